@@ -1,0 +1,37 @@
+"""Add up, over a whole table, figures that are easiest to compute on a matrix of zeros and ones."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from surveywaves.session import shipped
+
+
+@shipped
+def _indicator_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(lists), width), dtype=bool)
+    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten()] = True
+    return matrix
+
+
+def sum_over_indicators(sets: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Apply `measure` to every batch of rows, and add up the vectors that it returns.
+
+    `sets` has one column, a list of numbers below `width`; `measure` gets a batch as a boolean matrix with
+    `width` columns. Each task sends on one vector, so the shuffle and the result do not grow with the rows.
+    """
+    length = len(measure(np.zeros((0, width), dtype=bool)))
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum((measure(_indicator_matrix(batch.column(0), width)) for batch in batches), np.zeros(length))
+        places = np.flatnonzero(totals)
+        yield pa.record_batch({"place": places, "total": totals[places]})
+
+    sums = sets.mapInArrow(sum_partition, "place bigint, total double").groupBy("place").agg(F.sum("total"))
+    places, totals = (values.to_numpy() for values in sums.toArrow().columns)
+    return np.bincount(places, totals, length)

@@ -32,17 +32,21 @@ def source_columns(waves: DataFrame) -> DataFrame:
     return exploded.withColumn(HEADER, F.coalesce(HEADER, F.lit("")))
 
 
-def parsed_columns(waves: DataFrame) -> DataFrame:
-    """Add each header's code and text to `source_columns`, and whether it `fits` its wave's style."""
+def parse_headers(columns: DataFrame) -> DataFrame:
+    """Add each header's code and text to source columns, and whether it `fits` its wave's style."""
     header, style = F.col(HEADER), F.col("header_style")
-    return source_columns(waves).withColumns(
+    return columns.withColumns(
         {CODE: header_code(header, style), TEXT: header_text(header, style), "fits": header_fits(header, style)}
     )
 
 
+def with_keys(columns: DataFrame) -> DataFrame:
+    """Add each header's code and question key to source columns."""
+    return computed_once(parse_headers(columns), KEY, text_key(F.col(TEXT))).drop(TEXT, "fits", "header_style")
+
+
 def keyed_columns(waves: DataFrame) -> DataFrame:
-    """Add each header's code and question key to `source_columns`."""
-    return computed_once(parsed_columns(waves), KEY, text_key(F.col(TEXT))).drop(TEXT, "fits", "header_style")
+    return with_keys(source_columns(waves))
 
 
 def key_status(waves_with_key: Column, column_count: Column, wave_count: Column) -> Column:
@@ -57,7 +61,7 @@ def key_status(waves_with_key: Column, column_count: Column, wave_count: Column)
 
 def wordings(waves: DataFrame) -> DataFrame:
     """List each distinct question text with its key, its columns and the number of texts sharing the key."""
-    texts = parsed_columns(waves).groupBy(TEXT).agg(F.count("*").alias("column_count"))
+    texts = parse_headers(source_columns(waves)).groupBy(TEXT).agg(F.count("*").alias("column_count"))
     keyed = materialize(texts.select(TEXT, text_key(F.col(TEXT)).alias(KEY), "column_count"))
     return lookup(keyed, keyed.groupBy(KEY).agg(F.count("*").alias("spellings")), [KEY])
 

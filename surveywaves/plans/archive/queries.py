@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveywaves.names import CODE, TEXT
 from surveywaves.operators import audit
-from surveywaves.operators.crosswalk import Crosswalk, keyed_columns, parsed_columns, wordings
+from surveywaves.operators.crosswalk import Crosswalk, keyed_columns, parse_headers, source_columns, wordings
 from surveywaves.operators.drift import questionnaire_drift
 from surveywaves.operators.families import wording_families
 from surveywaves.operators.similarity import near_identical_keys
@@ -19,7 +19,8 @@ def _crosswalk(spark: SparkSession, data_dir: str) -> Crosswalk:
 
 def header_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every header into question code and question text, by its wave's convention."""
-    return parsed_columns(read_archive(spark, data_dir)).select("wave_id", "column_no", CODE, TEXT, "fits")
+    columns = source_columns(read_archive(spark, data_dir))
+    return parse_headers(columns).select("wave_id", "column_no", CODE, TEXT, "fits")
 
 
 def question_key(spark: SparkSession, data_dir: str) -> DataFrame:
