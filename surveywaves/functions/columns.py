@@ -34,14 +34,16 @@ def label_at(index: Column, labels: Sequence[str]) -> Column:
     return F.get(constant(list(labels), "array<string>"), index)
 
 
-def packed(names: Sequence[str]) -> Column:
-    """Gather string columns into one array."""
-    return F.expr(f"array({', '.join(map(quoted, names))})") if names else constant([], "array<string>")
+def packed(names: Sequence[str], template: str = "{}") -> Column:
+    """Gather string columns into one array, each put through an SQL `template` such as `length({})`."""
+    elements = [template.format(name) for name in map(quoted, names)]
+    nothing = template.format("''")
+    return F.expr(f"array({', '.join(elements)})" if elements else f"array_repeat({nothing}, 0)")
 
 
 def count_filled(names: Sequence[str]) -> Column:
-    """Count the non-null values that a row has in these string columns."""
-    return F.size(F.array_compact(packed(names)))
+    """Count the non-null values that a row has in these columns."""
+    return F.size(F.array_remove(packed(names, "{} IS NULL"), True))
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -27,8 +27,7 @@ def as_number(answer: Column) -> Column:
 
 def as_flag(answer: Column) -> Column:
     """Give true for the number 1, false for the number 0 and null for anything else."""
-    number = as_number(answer)
-    return F.when(number.isin(0.0, 1.0), number == 1.0)
+    return F.try_element_at(F.expr("map(0D, false, 1D, true)"), as_number(answer))
 
 
 def band_value(answer: Column, bands: Sequence[Band]) -> Column:

@@ -7,17 +7,17 @@ import unicodedata
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveywaves.functions.columns import column, computed_once
+
 # No character beyond the first two Unicode planes decomposes into ASCII.
 _FOLDABLE = range(0x20000)
-# Latin-1 without its three fractions: none of these folds to more than one character.
-_PLAIN = r"\x00-\xBB\xBF-\xFF"
 
 
 class _Folding(NamedTuple):
-    """Characters that fold one to one, their targets, and the others as `;character=letters` entries."""
+    """Characters that fold one to one, their targets, and the others as entries like `;½12`."""
 
     sources: str
     targets: str
@@ -25,33 +25,36 @@ class _Folding(NamedTuple):
 
 
 @cache
-def _folding() -> _Folding:
+def _folding(spared: str) -> _Folding:
     folded = {}
     for character in map(chr, _FOLDABLE):
         kept = "".join(filter(str.isascii, unicodedata.normalize("NFKD", character.lower())))
-        if kept:
+        if kept and character not in spared:
             folded[character] = re.sub("[^a-z0-9]+", " ", kept)
     single = {source: target for source, target in folded.items() if len(target) == 1 and source != target}
-    several = "".join(f";{source}={target}" for source, target in folded.items() if len(target) > 1)
+    several = "".join(f";{source}{target}" for source, target in folded.items() if len(target) > 1)
     return _Folding("".join(single), "".join(single.values()), several)
 
 
-def _spell_out(piece: Column) -> Column:
-    """Replace a ligature, fraction or the like by its letters, and leave any other piece alone."""
-    after = F.split_part(F.lit(_folding().expansions), F.concat(F.lit(";"), piece, F.lit("=")), F.lit(2))
-    return F.coalesce(F.nullif(F.substring_index(after, ";", 1), F.lit("")), piece)
-
-
-def text_key(text: Column) -> Column:
-    """Lower the case, decompose (NFKD), delete non-ASCII, and keep letters and digits as single-spaced words.
+def with_text_key(df: DataFrame, text: str, name: str, spared: str = "") -> DataFrame:
+    """Add a text's key: lower case, decomposed (NFKD), non-ASCII deleted, letters and digits as single-spaced words.
 
     Spark has no Unicode normalisation, but all these steps act on one character at a time, so a
-    translation table derived from the Unicode database does them inside the JVM.
+    translation table derived from the Unicode database does them inside the JVM. Only a text with
+    a character left over, such as a ligature or a dash, takes the slower way of looking that one up.
+    The ASCII punctuation in `spared` is kept as it is.
     """
-    pieces = F.regexp_extract_all(text, F.lit(f"[{_PLAIN}]+|[^{_PLAIN}]"), 0)
-    spelled = F.when(text.rlike(f"[^{_PLAIN}]"), F.array_join(F.transform(pieces, _spell_out), "")).otherwise(text)
-    folded = F.translate(spelled, _folding().sources, _folding().targets)
-    return F.trim(F.regexp_replace(F.regexp_replace(folded, r"\P{ASCII}+", ""), " {2,}", " "))
+    folding, folded = _folding(spared), column(name)
+
+    def spell_out(piece: Column) -> Column:
+        from_entry = F.call_function("substring_index", F.lit(folding.expansions), piece, F.lit(-1))
+        return F.when(F.ascii(piece) < 128, piece).otherwise(F.substring_index(from_entry, ";", 1))
+
+    pieces = F.regexp_extract_all(folded, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
+    is_ascii = F.octet_length(folded) == F.length(folded)
+    plain = F.when(is_ascii, folded).otherwise(F.array_join(F.transform(pieces, spell_out), ""))
+    translated = df.withColumn(name, F.translate(column(text), folding.sources, folding.targets))
+    return computed_once(translated, name, F.trim(F.regexp_replace(plain, "  +", " ")))
 
 
 def key_words(key: Column) -> Column:

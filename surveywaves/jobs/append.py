@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import quoted
+from surveywaves.functions.columns import packed
 from surveywaves.jobs.bronze import landed_headers, write_catalog
 from surveywaves.jobs.silver import silver_figures, unify
 from surveywaves.names import QUESTION, WAVE
@@ -15,23 +15,18 @@ from surveywaves.operators.alignment import align_wave
 from surveywaves.operators.layout import Layout, resolve_layout
 from surveywaves.session import concurrently, local_table
 from surveywaves.sources.raw import RawWave
-from surveywaves.sources.storage import Folders, StoredTable, completed_folders, write_summary, write_table
+from surveywaves.sources.storage import Folders, completed_folders, open_table, write_summary, write_table
 from surveywaves.spec import Aliases, Wave
 
 REPORT_SCHEMA = f"{QUESTION} string, outcome string, answers_before bigint, answers_after bigint"
 
 
-def _open(spark: SparkSession, path: str) -> StoredTable:
-    rows = spark.read.parquet(path)
-    return StoredTable(rows, rows.count())
-
-
 def _stored_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.parquet(path).columns if completed_folders(spark, path) else []
 
 
 def _answers_per_question(silver: DataFrame) -> dict[str, int]:
-    filled = F.expr(f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in silver.columns)})")
+    filled = packed(silver.columns, "{} IS NOT NULL")
     cells = silver.select(filled.alias("filled")).select(F.posexplode("filled").alias("place", "filled"))
     totals = dict(cells.where("filled").groupBy("place").count().collect())
     return {name: totals.get(place, 0) for place, name in enumerate(silver.columns)}
@@ -61,7 +56,7 @@ def append_wave(
 
     def land(name: str) -> tuple[str, StoredTable]:
         path = folders.bronze(name)
-        return name, write_table(new.rows, path) if name == label else _open(spark, path)
+        return name, write_table(new.rows, path) if name == label else open_table(spark, path)
 
     bronze = dict(concurrently(spark, land, after.labels))
     answers_before = _answers_per_question(unify(bronze, before))
@@ -70,7 +65,7 @@ def append_wave(
     # The catalog is extended before Silver changes, so a wave that it lacked has no rows in Silver.
     if label not in headers and _stored_columns(spark, folders.silver) == [*after.questions, WAVE]:
         align_wave(bronze[label].rows, after, label).write.mode("append").parquet(folders.silver)
-        silver = _open(spark, folders.silver)
+        silver = open_table(spark, folders.silver)
     else:
         silver = write_table(unify(bronze, after), folders.silver)
     write_summary(spark, silver_figures(bronze, after, silver), folders.silver_summary)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveywaves.functions.columns import packed
 from surveywaves.functions.headers import bronze_name
 from surveywaves.names import BRONZE_COLUMN, HEADER, WAVE
 from surveywaves.operators.alignment import stack
@@ -49,15 +50,12 @@ def land_bronze(spark: SparkSession, raw: Sequence[RawWave], folders: Folders) -
 def measure_bronze(catalog: DataFrame, tables: Mapping[str, StoredTable]) -> DataFrame:
     """Give every landed column its header, its wave's rows, its non-null answers and their total length."""
 
-    def lengths(label: str, rows: DataFrame) -> DataFrame:
-        per_column = F.expr(f"array({', '.join(f'length({name})' for name in rows.columns)})")
-        return rows.select(F.lit(label).alias(WAVE), per_column.alias("lengths"))
-
-    sizes = (
-        stack([lengths(label, table.rows) for label, table in tables.items()])
-        .select(WAVE, F.posexplode("lengths").alias("column_no", "length"))
-        .groupBy(WAVE, "column_no")
-        .agg(F.count("*").alias("linhas"), F.count("length").alias("answers"), F.sum("length").alias("chars"))
-        .withColumn(BRONZE_COLUMN, bronze_name(F.col("column_no")))
-    )
-    return catalog.join(sizes.drop("column_no"), [WAVE, BRONZE_COLUMN], "left").fillna(0)
+    def measure(label: str, rows: DataFrame) -> DataFrame:
+        cells = rows.select(packed(rows.columns, "length({})").alias("lengths")).select(F.posexplode("lengths"))
+        sizes = cells.groupBy("pos").agg(
+            F.count("*").alias("linhas"), F.count("col").alias("answers"), F.sum("col").alias("chars")
+        )
+        return sizes.withColumns({WAVE: F.lit(label), BRONZE_COLUMN: bronze_name(F.col("pos"))}).drop("pos")
+
+    measured = stack([measure(label, table.rows) for label, table in tables.items()])
+    return catalog.join(measured, [WAVE, BRONZE_COLUMN], "left").fillna(0)

@@ -10,18 +10,18 @@ from surveywaves.functions.text import character_grams, jaccard, key_words
 from surveywaves.models.learning import HELD_OUT, is_held_out, training_rows, with_probability
 from surveywaves.names import CODE, KEY
 from surveywaves.operators.crosswalk import source_columns, with_keys
+from surveywaves.operators.families import reviewed_columns
 from surveywaves.session import materialize
 
 PENALTY = 0.1
 
 
-def _reviewed_columns(waves: DataFrame, reviews: DataFrame) -> DataFrame:
+def _column_pairs(waves: DataFrame, reviews: DataFrame) -> DataFrame:
     """Give each review whose columns both exist those columns as `a` and `b`, whichever way it names them."""
-    ends = F.stack(F.lit(2), "wave_id_a", "column_no_a", "wave_id_b", "column_no_b").alias("wave_id", "column_no")
-    found = reviews.select("review_id", "same_question", ends).join(source_columns(waves), ["wave_id", "column_no"])
-    described = F.struct("survey_id", "wave_id", "column_no", CODE, KEY)
-    pairs = with_keys(found).groupBy("review_id", "same_question").agg(F.sort_array(F.collect_list(described)).alias("ends"))
-    return pairs.where(F.size("ends") == 2).selectExpr("review_id", "same_question", "ends[0] AS a", "ends[1] AS b")
+    found = with_keys(reviewed_columns(reviews, source_columns(waves)))
+    ends = F.sort_array(F.collect_list(F.struct("survey_id", "wave_id", "column_no", CODE, KEY)))
+    pairs = found.groupBy("review_id", "same_question").agg(ends.alias("ends")).where(F.size("ends") == 2)
+    return pairs.selectExpr("review_id", "same_question", "ends[0] AS a", "ends[1] AS b")
 
 
 def _overlaps(one: Column, other: Column) -> list[Column]:
@@ -54,7 +54,7 @@ def score_reviews(waves: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     held_out = is_held_out(F.least("a.survey_id", "b.survey_id"))
     pairs = materialize(
-        _reviewed_columns(waves, reviews).select("review_id", held_out, "same_question", _signals().alias("features"))
+        _column_pairs(waves, reviews).select("review_id", held_out, "same_question", _signals().alias("features"))
     )
     training_count = training_rows(pairs, "same_question").count()
     scored = with_probability(pairs.withColumn("features", array_to_vector("features")), "same_question", training_count, PENALTY)

@@ -11,9 +11,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import constant
+from surveywaves.functions.columns import computed_once, constant
 from surveywaves.models.learning import HELD_OUT, is_held_out, training_rows, with_probability
-from surveywaves.names import RESPONSE_ID, WAVE
+from surveywaves.names import CELLS, RESPONSE_ID, WAVE
 from surveywaves.operators.survey import Survey
 from surveywaves.session import materialize
 
@@ -29,7 +29,7 @@ def _featured_responses(survey: Survey, questions: Sequence[str], label: Column)
 
     The features are the answers that are common among the training rows, which leaves out free text.
     """
-    answers = F.transform(survey.answer_array(questions), lambda answer, place: F.concat(place, F.lit("="), answer))
+    answers = F.transform(survey.column_nos(questions), lambda no, place: F.concat(place, F.lit("="), F.get(CELLS, no)))
     terms = F.concat(F.array(F.lit(_EVERY_ROW), F.concat(F.lit("wave="), WAVE)), F.array_compact(answers))
     responses = materialize(
         survey.current_values(is_held_out(F.col(RESPONSE_ID)), label.alias("label"), terms.alias("terms"))
@@ -62,7 +62,7 @@ def predict_band(survey: Survey, questions: Sequence[str], value: Column, band_v
     if training_count:
         learner = LinearRegression(regParam=PENALTY / training_count, standardization=False, solver="normal")
         model = learner.fit(training_rows(responses, "label").select("features", F.log("label").alias("label")))
-        responses = model.transform(responses)
+        responses = computed_once(model.transform(responses), "prediction", F.col("prediction"))
         borders = constant([math.log(lower * upper) / 2 for lower, upper in pairwise(values)], "array<double>")
         band_no = F.size(F.filter(borders, lambda border: border < F.col("prediction")))
     prediction = F.get(constant(values, "array<int>"), band_no).alias("prediction")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import computed_once
-from surveywaves.functions.text import key_words, text_key
+from surveywaves.functions.text import key_words, with_text_key
 from surveywaves.models.learning import HELD_OUT, is_held_out, training_rows
 from surveywaves.names import RESPONSE_ID
 from surveywaves.operators.counts import counts, with_total
@@ -43,7 +42,7 @@ def autocode(survey: Survey, typed: str, closed: str, min_examples: int) -> Data
     A text without any known cue gets the most common label.
     """
     answers = survey.current_values(survey.answer(typed).alias("text"), survey.answer(closed).alias("label"))
-    keyed = computed_once(answers, "text", text_key(F.col("text"))).where(F.col("text") != "")
+    keyed = with_text_key(answers, "text", "text").where(F.col("text") != "")
     responses = materialize(keyed.select(RESPONSE_ID, is_held_out(F.col(RESPONSE_ID)), "text", "label"))
 
     examples = counts(training_rows(responses, "label"), ["text", "label"])

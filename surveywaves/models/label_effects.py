@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, label_at
+from surveywaves.models.vector_sums import fetch_columns
 from surveywaves.names import ANSWER, QUESTION
 from surveywaves.operators.counts import answered
 from surveywaves.operators.joins import lookup
@@ -42,21 +43,17 @@ def _conjugate_gradient(product: Product, right_side: np.ndarray, diagonal: np.n
     raise ArithmeticError("the regression did not converge")
 
 
-def _arrays(df: DataFrame) -> list[np.ndarray]:
-    return [values.to_numpy() for values in df.toArrow().columns]
-
-
 def _pair_product(pairs: DataFrame, width: int, max_fetched: int) -> Product:
     """Multiply by the symmetric matrix of pair counts: in memory if it is small, else by a join for each product."""
     entries = materialize(pairs).select(F.stack(F.lit(2), "one", "other", "other", "one").alias("row", "term"), "n")
     if entries.count() <= max_fetched:
-        rows, terms, sizes = _arrays(entries)
+        rows, terms, sizes = fetch_columns(entries)
         return lambda vector: np.bincount(rows, sizes * vector[terms], width)
 
     def product(vector: np.ndarray) -> np.ndarray:
         values = entries.sparkSession.createDataFrame(pa.table({"term": np.arange(width), "value": vector}))
         sums = entries.join(values, "term").groupBy("row").agg(F.sum(F.col("n") * F.col("value")))
-        return np.bincount(*_arrays(sums), width)
+        return np.bincount(*fetch_columns(sums), width)
 
     return product
 
@@ -108,7 +105,7 @@ def ridge_effects(
     width = terms.count()
     if width > MAX_COEFFICIENTS:
         raise ValueError(f"{width} labels are too many for one model; raise min_count")
-    numbers, *figures = _arrays(terms.select("term", "n", "total"))
+    numbers, *figures = fetch_columns(terms.select("term", "n", "total"))
     sizes, totals = (np.bincount(numbers, figure, width) for figure in figures)
 
     # The normal equations, with the unpenalised intercept eliminated by centring.

@@ -30,8 +30,10 @@ def with_probability(df: DataFrame, label: str, training_count: int, penalty: fl
     if not training_count:
         return df.withColumn("probability", F.lit(0.5))
     learner = LogisticRegression(
-        labelCol="_label", regParam=penalty / training_count, standardization=False, maxIter=50, tol=1e-4
+        labelCol="_label", regParam=penalty / training_count, standardization=False, maxIter=30, tol=1e-4
     )
     model = learner.fit(training_rows(df, label).select("features", F.col(label).cast("double").alias("_label")))
+    # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a query.
+    model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())
     chance = F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS)
     return model.transform(df).withColumn("probability", chance)

@@ -13,9 +13,10 @@ from functools import partial
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from surveywaves.models.indicators import sum_over_indicators
+from surveywaves.models.vector_sums import sum_vectors
 from surveywaves.operators.adoption import flag_questions, ticked_options
 from surveywaves.operators.survey import Survey
 from surveywaves.session import local_table, materialize, shipped
@@ -28,11 +29,14 @@ OptionSet = tuple[int, ...]
 
 
 @shipped
-def _supports(levels: Sequence[np.ndarray], ticks: np.ndarray) -> np.ndarray:
+def _supports(levels: Sequence[np.ndarray], ticks: pa.Array) -> np.ndarray:
     """Count the rows that tick each candidate, by intersecting one bitmap of rows per option."""
-    bitmaps = np.ascontiguousarray(np.packbits(np.pad(ticks, [(0, -len(ticks) % 64), (0, 0)]), axis=0).T).view(np.uint64)
+    ticked = np.frombuffer("".join(ticks.to_pylist()).encode(), np.uint8).reshape(len(ticks), -1) == ord("1")
+    in_whole_words = np.pad(ticked, [(0, -len(ticks) % 64), (0, 0)])
+    bitmaps = np.ascontiguousarray(np.packbits(in_whole_words, axis=0).T).view(np.uint64)
     steps = [step for level in levels for step in np.array_split(level, 1 + len(level) // _CANDIDATES_PER_STEP)]
-    return np.concatenate([np.bitwise_count(np.bitwise_and.reduce(bitmaps[step], axis=1)).sum(axis=1) for step in steps])
+    intersections = (np.bitwise_and.reduce(bitmaps[step], axis=1) for step in steps)
+    return np.concatenate([np.bitwise_count(rows).sum(axis=1) for rows in intersections])
 
 
 def _one_larger(sets: Sequence[OptionSet]) -> list[OptionSet]:
@@ -53,8 +57,8 @@ def _frequent_sets(baskets: DataFrame, option_count: int, min_count: int) -> dic
         levels = [level]
         while (larger := _one_larger(levels[-1])) and sum(map(len, levels)) + len(larger) <= CANDIDATES_PER_PASS:
             levels.append(larger)
-        supports = sum_over_indicators(baskets, option_count, partial(_supports, [np.array(sets) for sets in levels]))
-        candidates = (options for sets in levels for options in sets)
+        candidates = [options for sets in levels for options in sets]
+        supports = sum_vectors(baskets, "ticks", partial(_supports, list(map(np.array, levels))), len(candidates))
         frequent.update((options, int(n)) for options, n in zip(candidates, supports) if n >= min_count)
         level = _one_larger([options for options in levels[-1] if options in frequent])
     return frequent
@@ -66,7 +70,7 @@ def frequent_sets(survey: Survey, min_share: Fraction = Fraction(5, 100)) -> Dat
     `lift` is the set's share divided by the share it would have if its options were independent.
     """
     flags = flag_questions(survey)
-    baskets = materialize(ticked_options(survey, flags).select("options"))
+    baskets = materialize(ticked_options(survey, flags).select("ticks"))
     total = baskets.count()
     frequent = _frequent_sets(baskets, len(flags), max(math.ceil(min_share * total), 1))
 

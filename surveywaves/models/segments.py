@@ -9,30 +9,27 @@ from pyspark.sql import functions as F
 
 from surveywaves.names import RESPONSE_ID, WAVE
 from surveywaves.operators.adoption import flag_questions, ticked_options
-from surveywaves.operators.counts import counts
 from surveywaves.operators.survey import Survey
 from surveywaves.session import materialize
 
-RESPONSES_PER_PARTITION = 200_000
+MIN_PARTITIONS, RESPONSES_PER_PARTITION = 8, 200_000
+
+
+def _with_features(df: DataFrame) -> DataFrame:
+    return df.withColumn("features", array_to_vector(F.split("ticks", "").cast("array<tinyint>")))
 
 
 def segment_respondents(survey: Survey, segment_count: int = 5, seed: int = 1) -> DataFrame:
     """Give each current response that ticks any option the number it `ticked` and its k-means `segment`.
 
-    Waves are pooled, so a segment means the same in all of them. Equal profiles are fitted as one
-    weighted point. Their partitions and order follow from the data alone, which makes the seeded
-    start, and with it the grouping, the same on any cluster.
+    Waves are pooled, so a segment means the same in all of them. The responses' partitions and order
+    follow from the data alone, which makes the seeded start, and so the grouping, the same on any cluster.
     """
-    flags, ticked = flag_questions(survey), F.size("options").alias("ticked")
-    responses = materialize(ticked_options(survey, flags).where(F.size("options") > 0))
-    response_count = responses.count()
-    if not response_count:
-        return responses.select(RESPONSE_ID, WAVE, ticked, F.lit(0).alias("segment"))
-
-    coordinates = ", ".join(f"double(array_contains(options, {place}))" for place in range(len(flags)))
-    features = array_to_vector(F.expr(f"array({coordinates})"))
-    partitions = 1 + response_count // RESPONSES_PER_PARTITION
-    profiles = counts(responses, ["options"]).repartition(partitions, "options").sortWithinPartitions("options")
-    learner = KMeans(k=segment_count, seed=seed, weightCol="n", predictionCol="segment", maxIter=100, tol=0.005)
-    model = learner.fit(profiles.withColumn("features", features))
-    return model.transform(responses.withColumn("features", features)).select(RESPONSE_ID, WAVE, ticked, "segment")
+    partitions = MIN_PARTITIONS + survey.records.count() // RESPONSES_PER_PARTITION
+    ticked = F.length(F.replace("ticks", F.lit("0")))
+    profiles = ticked_options(survey, flag_questions(survey)).withColumn("ticked", ticked).where(F.col("ticked") > 0)
+    responses = _with_features(materialize(profiles.repartition(partitions, RESPONSE_ID).sortWithinPartitions(RESPONSE_ID)))
+    if responses.isEmpty():
+        return responses.select(RESPONSE_ID, WAVE, "ticked", F.lit(0).alias("segment"))
+    model = KMeans(k=segment_count, seed=seed, predictionCol="segment", maxIter=100, tol=0.005).fit(responses)
+    return model.transform(responses).select(RESPONSE_ID, WAVE, "ticked", "segment")

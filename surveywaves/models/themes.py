@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import constant, label_at, label_index
-from surveywaves.functions.text import key_words, text_key
-from surveywaves.models.indicators import sum_over_indicators
+from surveywaves.functions.columns import computed_once, constant, label_at, label_index
+from surveywaves.functions.text import key_words, with_text_key
+from surveywaves.models.vector_sums import sum_vectors
 from surveywaves.names import WAVE
 from surveywaves.operators.counts import answered, counts
 from surveywaves.operators.survey import Survey
@@ -25,12 +27,14 @@ MIN_THEME_WORDS, SHOWN_WORDS = 3, 8
 
 def _stop_words(spark: SparkSession, language: str) -> list[str]:
     text = local_table(spark, [(" ".join(StopWordsRemover.loadDefaultStopWords(language)),)], "text string")
-    return text.select(key_words(text_key(F.col("text")))).first()[0]
+    return with_text_key(text, "text", "key").select(key_words(F.col("key"))).first()[0]
 
 
 @shipped
-def _word_links(uses: np.ndarray) -> np.ndarray:
+def _word_links(width: int, texts: pa.ListArray) -> np.ndarray:
     """Sum how often two words share a text. Each use of a word weighs 1 in all, so long texts do not dominate."""
+    uses = np.zeros((len(texts), width))
+    uses[np.repeat(np.arange(len(texts)), texts.value_lengths()), texts.flatten()] = 1
     links = (uses.T / np.maximum(uses.sum(axis=1) - 1, 1)) @ uses
     np.fill_diagonal(links, 0)
     return links.ravel()
@@ -71,17 +75,17 @@ def theme_shares(survey: Survey, question: str, language: str) -> DataFrame:
     A text goes to the theme whose words weigh most in it; texts without any form the null theme.
     """
     spark = survey.records.sparkSession
-    words = F.array_except(key_words(text_key(F.col("text"))), constant(_stop_words(spark, language), "array<string>"))
+    words = F.array_except(key_words(F.col("key")), constant(_stop_words(spark, language), "array<string>"))
     written = answered(survey.current_values(survey.answer(question).alias("text")), "text")
-    texts = materialize(written.select(WAVE, words.alias("words")))
+    texts = materialize(with_text_key(written, "text", "key").select(WAVE, words.alias("words")))
 
     used = counts(texts.select(F.explode("words").alias("word")), ["word"])
     usable = used.where((F.length("word") >= MIN_WORD_LENGTH) & (F.col("n") >= MIN_WORD_COUNT))
     frequencies = dict(usable.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE))
     vocabulary, width = list(frequencies), len(frequencies)
-    coded = texts.withColumn("words", F.array_compact(F.transform("words", lambda word: label_index(word, vocabulary))))
+    coded = computed_once(texts, "words", F.array_compact(F.transform("words", lambda word: label_index(word, vocabulary))))
 
-    links = sum_over_indicators(coded.select("words"), width, _word_links).reshape(width, width)
+    links = sum_vectors(coded, "words", partial(_word_links, width), width * width).reshape(width, width)
     weights = _theme_weights(links.round(6))
     headlines = [_headline(theme, vocabulary, np.array(list(frequencies.values()))) for theme in weights]
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column
 from surveywaves.functions.numbers import as_flag, as_number, rate_percent
-from surveywaves.names import ANSWER, QUESTION, WAVE
+from surveywaves.names import ANSWER, CELLS, QUESTION, WAVE
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_previous
 
@@ -50,9 +50,13 @@ def flag_questions(survey: Survey) -> list[str]:
 
 
 def ticked_options(survey: Survey, flags: Sequence[str]) -> DataFrame:
-    """Give each current response the places in `flags` of the options it ticked, as `options`."""
-    places = F.transform(survey.answer_array(flags), lambda answer, place: F.when(as_flag(answer), place))
-    return survey.current_values(F.array_compact(places).alias("options"))
+    """Give each current response its `ticks`: a text with a 1 for each of `flags` it ticked and a 0 for each other."""
+
+    def digit(column_no: Column) -> Column:
+        answer = F.get(CELLS, column_no)
+        return F.when(answer.isNotNull() & (as_number(answer) == 1), "1").otherwise("0")
+
+    return survey.current_values(F.array_join(F.transform(survey.column_nos(flags), digit), "").alias("ticks"))
 
 
 def option_trend(survey: Survey) -> DataFrame:

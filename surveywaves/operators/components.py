@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,9 @@ MAX_EDGES_PER_TASK = 200_000
 
 
 @shipped
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parents = {node: node for end in ("high", "low") for node in edges[end]}
+def _union_find(edges: pa.Table) -> pa.Table:
+    highs, lows = edges["high"].to_pylist(), edges["low"].to_pylist()
+    parents = {node: node for node in highs + lows}
 
     def root(node: str) -> str:
         while parents[node] != node:
@@ -22,10 +23,11 @@ def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
             node = parents[node]
         return node
 
-    for ends in zip(edges["high"], edges["low"]):
+    for ends in zip(highs, lows):
         smaller, larger = sorted(map(root, ends))
         parents[larger] = smaller
-    return pd.DataFrame({"graph": edges["graph"].iloc[0], "node": list(parents), "root": list(map(root, parents))})
+    nodes = list(parents)
+    return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "node": nodes, "root": list(map(root, nodes))})
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     large = edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph")
 
     def solve_in_tasks(small: DataFrame) -> DataFrame:
-        return small.groupBy("graph").applyInPandas(_union_find, "graph bigint, node string, root string")
+        return small.groupBy("graph").applyInArrow(_union_find, "graph bigint, node string, root string")
 
     if large.isEmpty():
         return solve_in_tasks(edges)

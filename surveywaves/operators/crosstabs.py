@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, label_at, label_index, packed
 from surveywaves.functions.numbers import as_flag
-from surveywaves.functions.text import text_key
+from surveywaves.functions.text import with_text_key
 from surveywaves.names import ANSWER, CELLS, QUESTION, WAVE
 from surveywaves.operators.adoption import only_flag_questions
 from surveywaves.operators.bands import summarise
@@ -49,9 +49,10 @@ def listed_options(survey: Survey, question: str) -> DataFrame:
     question with the option's key, and is null if there is no such question.
     """
     safe_keys, option = survey.layout.safe_keys, F.col("option_key")
-    options = F.array_remove(F.array_distinct(F.transform(F.split(survey.answer(question), ","), text_key)), "")
+    lists = with_text_key(survey.declared.withColumn("list", survey.answer(question)), "list", "list", spared=",")
+    options = F.array_remove(F.array_distinct(F.split("list", " ?, ?")), "")
     own_flag = F.get(CELLS, F.get(survey.column_nos(safe_keys), label_index(option, safe_keys)))
-    named = survey.declared.select("*", F.posexplode(options).alias("place", "option_key"))
+    named = lists.select("*", F.posexplode(options).alias("place", "option_key"))
     totals = materialize(
         named.withColumn("own_flag", own_flag)
         .groupBy(WAVE, "option_key")

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import computed_once
 from surveywaves.functions.headers import bronze_name, header_code, header_fits, header_text
-from surveywaves.functions.text import listed, text_key
+from surveywaves.functions.text import listed, with_text_key
 from surveywaves.names import BRONZE_COLUMN, CODE, HEADER, KEY, TEXT
 from surveywaves.operators.joins import lookup
 from surveywaves.session import materialize
@@ -42,7 +41,7 @@ def parse_headers(columns: DataFrame) -> DataFrame:
 
 def with_keys(columns: DataFrame) -> DataFrame:
     """Add each header's code and question key to source columns."""
-    return computed_once(parse_headers(columns), KEY, text_key(F.col(TEXT))).drop(TEXT, "fits", "header_style")
+    return with_text_key(parse_headers(columns), TEXT, KEY).drop(TEXT, "fits", "header_style")
 
 
 def keyed_columns(waves: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def key_status(waves_with_key: Column, column_count: Column, wave_count: Column)
 def wordings(waves: DataFrame) -> DataFrame:
     """List each distinct question text with its key, its columns and the number of texts sharing the key."""
     texts = parse_headers(source_columns(waves)).groupBy(TEXT).agg(F.count("*").alias("column_count"))
-    keyed = materialize(texts.select(TEXT, text_key(F.col(TEXT)).alias(KEY), "column_count"))
+    keyed = materialize(with_text_key(texts, TEXT, KEY).select(TEXT, KEY, "column_count"))
     return lookup(keyed, keyed.groupBy(KEY).agg(F.count("*").alias("spellings")), [KEY])
 
 

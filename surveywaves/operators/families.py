@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from surveywaves.names import KEY
 from surveywaves.operators.components import connected_components
+from surveywaves.operators.counts import answered
 from surveywaves.operators.crosswalk import SURVEY_KEY, Crosswalk
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.versions import latest
 from surveywaves.session import materialize
 
 
+def reviewed_columns(reviews: DataFrame, columns: DataFrame) -> DataFrame:
+    """Give each review once for each of its two columns that exists, with what `columns` says about that column."""
+    ends = F.stack(F.lit(2), "wave_id_a", "column_no_a", "wave_id_b", "column_no_b").alias("wave_id", "column_no")
+    return reviews.select("review_id", "same_question", ends).join(columns, ["wave_id", "column_no"])
+
+
 def confirmed_links(crosswalk: Crosswalk, reviews: DataFrame) -> DataFrame:
     """Give the survey and the two keys of each pair of columns whose last verdict says that they match."""
-    ends = [F.struct(F.col(f"wave_id_{end}").alias("wave_id"), F.col(f"column_no_{end}").alias("column_no")) for end in "ab"]
-    verdicts = reviews.where(F.col("same_question").isNotNull()).select(
-        F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), "filed_at", "review_id", "same_question"
-    )
-    confirmed = latest(verdicts, ["one", "other"], ["filed_at", "review_id"]).where("same_question")
-    columns = crosswalk.columns.where(F.col(KEY) != "").select(F.struct("wave_id", "column_no"), *SURVEY_KEY)
-    first = lookup(confirmed, columns.toDF("one", "survey_id", "key_a"), ["one"])
-    both = lookup(first, columns.toDF("other", "survey_id", "key_b"), ["other", "survey_id"])
-    return both.select("survey_id", "key_a", "key_b")
+    pair = F.sort_array(F.array(*[F.array(f"wave_id_{end}", f"column_no_{end}") for end in "ab"]))
+    verdicts = answered(reviews, "same_question").withColumn("pair", pair)
+    confirmed = latest(verdicts, ["pair"], ["filed_at", "review_id"]).where("same_question")
+    ends = reviewed_columns(confirmed, crosswalk.columns.where(F.col(KEY) != ""))
+    links = ends.groupBy("review_id", "survey_id").agg(F.min(KEY).alias("key_a"), F.max(KEY).alias("key_b"))
+    # A review with a missing column, or across two surveys, leaves one key per group and so no link.
+    return links.where(F.col("key_a") != F.col("key_b")).drop("review_id")
 
 
 def wording_families(crosswalk: Crosswalk, reviews: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import constant
 from surveywaves.functions.numbers import as_number
-from surveywaves.functions.text import listed, text_key
+from surveywaves.functions.text import listed, with_text_key
 from surveywaves.names import ANSWER, CELLS, KEY, QUESTION, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import with_total
 from surveywaves.operators.crosswalk import SAFE
@@ -88,7 +88,7 @@ def _most_common_answer() -> Column:
 def spelling_variants(survey: Survey, questions: Sequence[str]) -> DataFrame:
     """List the answers that share their key with another one, and the most common as their `standard`."""
     labels = survey.answer_counts(questions).groupBy(QUESTION, ANSWER).agg(F.sum("n").alias("n"))
-    keyed = materialize(labels.select(QUESTION, ANSWER, text_key(F.col(ANSWER)).alias("answer_key"), "n"))
+    keyed = materialize(with_text_key(labels, ANSWER, "answer_key").select(QUESTION, ANSWER, "answer_key", "n"))
     groups = keyed.groupBy(QUESTION, "answer_key").agg(
         F.count("*").alias("spellings"), _most_common_answer().alias("standard")
     )
@@ -133,10 +133,11 @@ def copies(survey: Survey, questions: Sequence[str]) -> DataFrame:
 
     Records are grouped by the SHA-256 digest of their answers, so the answers themselves are never shuffled.
     """
-    digests = survey.declared.withColumn("answers", survey.answer_array(questions)).select(
+    answers = F.transform(survey.column_nos(questions), lambda column_no: F.coalesce(F.get(CELLS, column_no), F.lit("")))
+    digests = survey.declared.withColumn("answers", answers).select(
         WAVE,
         F.unhex(F.sha2(F.to_json("answers"), 256)).alias("digest"),
-        F.size(F.array_compact("answers")).alias("answered"),
+        F.size(F.array_remove("answers", "")).alias("answered"),
         RESPONSE_ID,
         RECEIVED_AT,
     )

@@ -19,6 +19,12 @@ from surveywaves.spec import Wave
 _ABSENT = -1
 
 
+def cell_sql(column_no: int | str) -> str:
+    """Read a record's cell, as null if it is empty or missing. It is SQL text, so hundreds can go in one call."""
+    cell = f"get({CELLS}, {column_no})"
+    return f"IF(octet_length({cell}) > 0, {cell}, NULL)"
+
+
 @dataclass(frozen=True)
 class Survey:
     """Raw records (a wave label and an array of cells; a table or a stream) with their layout.
@@ -58,7 +64,7 @@ class Survey:
     def _answer_sql(self, question: str) -> str:
         positions = self._positions(question) or [_ABSENT]
         by_wave = f"get(array({', '.join(map(str, positions))}), wave_index)"
-        return f"nullif(get({CELLS}, {positions[0] if len(set(positions)) == 1 else by_wave}), '')"
+        return cell_sql(positions[0] if len(set(positions)) == 1 else by_wave)
 
     def answer(self, question: str) -> Column:
         """Give the answer to one question, as an expression over `declared`."""
@@ -70,10 +76,6 @@ class Survey:
         by_wave = [[numbers[index] for numbers in positions] for index in range(len(self.layout.waves))]
         return F.get(constant(by_wave, "array<array<int>>"), "wave_index")
 
-    def answer_array(self, questions: Sequence[str]) -> Column:
-        """List the answers to `questions`, as an expression over `declared`."""
-        return F.expr(f"CAST(array({', '.join(map(self._answer_sql, questions))}) AS array<string>)")
-
     def silver(self, questions: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Stack the waves as one row per record: the `keep` columns, the questions, then the wave."""
         questions = self.layout.questions if questions is None else questions

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from surveywaves.functions.columns import constant, packed
-from surveywaves.names import CELLS, WAVE
+from surveywaves.names import WAVE
+from surveywaves.operators.survey import cell_sql
 from surveywaves.spec import Wave, WaveFolder
 
 # Naming CRLF as the record end makes the parser accept both CRLF and LF. Left to guess, it goes by
@@ -69,5 +70,5 @@ def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
 
 def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:
     """Take one wave out of a table of records that are already split into `cells`."""
-    cells = [f"nullif(get({CELLS}, {column_no}), '') AS c{column_no}" for column_no in range(len(wave.headers))]
+    cells = [f"{cell_sql(column_no)} AS c{column_no}" for column_no in range(len(wave.headers))]
     return RawWave(wave, records.where(F.col(WAVE) == wave.label).selectExpr(*cells))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from surveywaves.session import local_table
 
@@ -62,17 +62,22 @@ class Folders:
 
 
 class StoredTable(NamedTuple):
-    """A table that has just been written: a scan of its files, and how many rows went into them."""
+    """A scan of a table's files, and how many rows they hold."""
 
     rows: DataFrame
     row_count: int
 
 
+def open_table(spark: SparkSession, path: str, schema: StructType | None = None) -> StoredTable:
+    """Open a Parquet table. Counting its rows reads only the files' footers."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return StoredTable(rows, rows.count())
+
+
 def write_table(df: DataFrame, path: str) -> StoredTable:
-    """Replace the Parquet table at `path`. Rows are counted while they are written, not by a second pass."""
-    written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return StoredTable(df.sparkSession.read.schema(df.schema).parquet(path), written.get["rows"])
+    """Replace the Parquet table at `path`, and open what was written."""
+    df.write.mode("overwrite").parquet(path)
+    return open_table(df.sparkSession, path, df.schema)
 
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -69,5 +69,5 @@ class UploadIngest:
             F.max("last_uploaded_at").alias("last_uploaded_at"),
         )
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        return start(self._uploads.writeStream.foreachBatch(self.load_batch), f"{self._root}/checkpoint", interval)
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+        return [start(self._uploads.writeStream.foreachBatch(self.load_batch), f"{self._root}/checkpoint", interval)]

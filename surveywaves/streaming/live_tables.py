@@ -45,10 +45,10 @@ class LiveSalaries(_LiveTable):
     def _publish(self, histogram: DataFrame, number: int) -> None:
         self._states.write(number, level_salaries(histogram))
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
         salaries = with_salary(self._survey.silver([q.LEVEL, q.SALARY_BAND]), self._bands)
         writer = counts(salaries, [WAVE, q.LEVEL, q.SALARY]).writeStream.outputMode("complete")
-        return start(writer.foreachBatch(self._publish), self._checkpoint, interval)
+        return [start(writer.foreachBatch(self._publish), self._checkpoint, interval)]
 
 
 class LiveFieldwork(_LiveTable):
@@ -60,10 +60,10 @@ class LiveFieldwork(_LiveTable):
     def _publish(self, days: DataFrame, number: int) -> None:
         self._states.write(number, days)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
         writer = daily_deliveries(self._survey).writeStream.outputMode("complete").foreachBatch(self._publish)
         with state_on_disk(self._survey.records.sparkSession):
-            return start(writer, self._checkpoint, interval)
+            return [start(writer, self._checkpoint, interval)]
 
 
 class LiveAnswerCounts(_LiveTable):
@@ -95,9 +95,9 @@ class LiveAnswerCounts(_LiveTable):
             known.unpersist()
             arrived.unpersist()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
         versions = self._survey.silver([self._question], keep=[RESPONSE_ID, RECEIVED_AT])
-        return start(versions.writeStream.foreachBatch(self.count_batch), self._checkpoint, interval)
+        return [start(versions.writeStream.foreachBatch(self.count_batch), self._checkpoint, interval)]
 
     def read(self) -> DataFrame:
         """Read the last published counts, without the groups that edits have emptied."""
