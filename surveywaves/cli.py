@@ -137,6 +137,7 @@ OPTIONS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="surveywaves", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True)
     for command in COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -150,4 +151,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command: Callable[..., None] = options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    command(SparkSession.getActiveSession() or build_session(settings=settings), **options)

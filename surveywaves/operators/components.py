@@ -60,7 +60,8 @@ def _contract(edges: DataFrame) -> DataFrame:
     """Run the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014)."""
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()))
-    return edges.toDF("graph", "node", "root")
+    roots = edges.select("graph", F.col("low").alias("high"), "low").distinct()
+    return edges.unionByName(roots).toDF("graph", "node", "root")
 
 
 def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:

@@ -12,7 +12,7 @@ from pathlib import Path
 
 # DuckDB has no NFKD, so the common compatibility characters are spelled out before accents are stripped.
 TEXT_KEY_SQL = r"""trim(regexp_replace(regexp_replace(strip_accents(
-    replace(replace(translate(lower({}), 'ºª¹²³™…' || chr(160), 'oa123   '), '½', '12'), 'ﬁ', 'fi')
+    replace(replace(translate(lower({}), 'ºª¹²³™…，' || chr(160), 'oa123    '), '½', '12'), 'ﬁ', 'fi')
 ), '[^\x00-\x7f]', '', 'g'), '[^a-z0-9]+', ' ', 'g'))"""
 
 

@@ -29,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Answers compress about tenfold, so even a small file is worth splitting across cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Surveys are wide: the JVM never compiles a generated method over 8,000 bytes, and generating one is slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,16 +24,16 @@ class Batches:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema: StructType | None = None
 
     def numbers(self) -> list[int]:
         """List the complete batches in ascending order."""
-        return sorted(int(name.split("=")[1]) for name in completed_folders(self._spark, f"{self._path}/{BATCH}=*"))
+        return sorted(int(name.split("=")[1]) for name in completed_folders(self._spark, f"{self.path}/{BATCH}=*"))
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store a batch. Doing so again after a stop changes nothing."""
-        folder = f"{self._path}/{BATCH}={number}"
+        folder = f"{self.path}/{BATCH}={number}"
         if not completed_folders(self._spark, folder):
             marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             marked.mode("overwrite").parquet(folder)
@@ -43,10 +43,10 @@ class Batches:
         """Read some or all of the complete batches, with each row's `batch_no`."""
         numbers = self.numbers() if numbers is None else numbers
         if not numbers:
-            raise FileNotFoundError(f"no batch has been completed in {self._path}")
-        reader = self._spark.read.option("basePath", self._path)
+            raise FileNotFoundError(f"no batch has been completed in {self.path}")
+        reader = self._spark.read.option("basePath", self.path)
         reader = reader.schema(self._schema) if self._schema else reader
-        return reader.parquet(*[f"{self._path}/{BATCH}={number}" for number in numbers])
+        return reader.parquet(*[f"{self.path}/{BATCH}={number}" for number in numbers])
 
     def last(self) -> DataFrame:
         return self.read(self.numbers()[-1:]).drop(BATCH)
@@ -56,7 +56,7 @@ class Batches:
         numbers = self.numbers()
         if number not in numbers:
             if numbers and numbers[-1] > number:
-                raise ValueError(f"batch {number} comes too late: {self._path} already includes batch {numbers[-1]}")
+                raise ValueError(f"batch {number} comes too late: {self.path} already includes batch {numbers[-1]}")
             rows = self.last().unionByName(increments) if numbers else increments
             self.write(number, rows.groupBy(*map(column, keys)).agg(*totals))
         return self.read([number]).drop(BATCH)

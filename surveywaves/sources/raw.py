@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from surveywaves.functions.columns import constant, packed
+from surveywaves.functions.csv_text import csv_fields, first_record, first_record_end
 from surveywaves.names import WAVE
+from surveywaves.operators.alignment import stack
 from surveywaves.operators.survey import cell_sql
 from surveywaves.spec import Wave, WaveFolder
 
-# Naming CRLF as the record end makes the parser accept both CRLF and LF. Left to guess, it goes by
-# the first line break it sees, which is the wrong one if a header holds a quoted line feed.
-CSV_OPTIONS = {"multiLine": True, "escape": '"', "lineSep": "\r\n", "recursiveFileLookup": True}
+# A header record spans several lines if its headers hold line breaks.
+MAX_HEADER_LINES = 200
+_FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
@@ -26,46 +26,47 @@ class RawWave:
     rows: DataFrame
 
 
-def _positional(width: int) -> list[str]:
-    return [f"c{column_no}" for column_no in range(width)]
-
-
-def _reader(spark: SparkSession, names: list[str]) -> DataFrameReader:
-    return spark.read.options(**CSV_OPTIONS).schema(StructType([StructField(name, StringType()) for name in names]))
-
-
-def _require_same_header(spark: SparkSession, path: str, headers: list[str]) -> None:
-    """Compare the first record of every file with `headers`, at the cost of one more pass over the files."""
-    names = _positional(len(headers) + 1)
-    records = _reader(spark, names).csv(path).select(
-        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("place"), packed(names).alias("fields")
+def _file_formats(spark: SparkSession, path: str) -> DataFrame:
+    """Group a folder's `files` by their `headers` and `record_end`, from a scan of lines that parses only the heads."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    head = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n"), F.lit("\n"))
+    return (
+        lines.select(F.col(_FILE).alias("file"), F.monotonically_increasing_id().alias("place"), "value")
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("place")))
+        .where(F.col("line_no") <= MAX_HEADER_LINES)
+        .groupBy("file")
+        .agg(first_record(head).alias("header"), first_record_end(head).alias("record_end"))
+        .groupBy(csv_fields(F.col("header")).alias("headers"), "record_end")
+        .agg(F.collect_list("file").alias("files"))
     )
-    expected = constant([header or None for header in [*headers, ""]], "array<string>")
-    firsts = records.groupBy("file").agg(F.min_by("fields", "place").alias("fields"))
-    stray = firsts.where(F.col("fields") != expected).first()
-    if stray:
-        raise ValueError(f"the header of {stray.file} differs from that of the other files in {path}")
 
 
 def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
     """Read a folder of CSV files that share one header record.
 
     Empty and missing fields become null, surplus fields are dropped and nothing is trimmed or typed.
-    A file with another header fails the read, since its answers would land under the wrong questions.
     A file with quoted line breaks cannot be split, so a large wave should come as many files.
+
+    Every file's head is inspected first, because Spark's reader fails silently in two ways: it puts the
+    answers of a file with reordered headers under the wrong questions, and it takes a line feed inside
+    a header for the file's record end.
     """
-    first = spark.read.options(**CSV_OPTIONS).csv(folder.path).first()
-    if first is None:
-        raise ValueError(f"wave {folder.label!r} has no header record in {folder.path}")
-    headers = [header or "" for header in first]
-    names = _positional(len(headers))
-    if all(headers) and len({header.lower() for header in headers}) == len(headers):
-        rows = _reader(spark, headers).csv(folder.path, header=True, enforceSchema=False).toDF(*names)
-    else:
-        # Spark checks each file's header while parsing only if the headers are valid column names.
-        _require_same_header(spark, folder.path, headers)
-        rows = _reader(spark, names).csv(folder.path, header=True)
-    return RawWave(Wave(folder.label, folder.header_style, tuple(headers)), rows)
+    formats = _file_formats(spark, folder.path).take(3)
+    if not formats or not all(found.record_end for found in formats):
+        raise ValueError(f"wave {folder.label!r} needs a whole header record in every file of {folder.path}")
+    headers = formats[0].headers
+    for other in formats:
+        if other.headers != headers:
+            raise ValueError(f"{formats[0].files[0]} and {other.files[0]} have different headers")
+
+    def read(record_end: str, files: list[str]) -> DataFrame:
+        schema = ", ".join(f"c{column_no} string" for column_no in range(len(headers)))
+        dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": record_end}
+        rows = spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
+        return rows.where(F.col(_FILE).isin(files)) if len(formats) > 1 else rows
+
+    wave = Wave(folder.label, folder.header_style, tuple(headers))
+    return RawWave(wave, stack([read(found.record_end, found.files) for found in formats]))
 
 
 def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:

@@ -30,6 +30,12 @@ class _LiveTable:
         self._checkpoint = f"{root}/checkpoint"
         self._states = Batches(survey.records.sparkSession, f"{root}/published")
 
+    def _publish(self, table: DataFrame, number: int) -> None:
+        """Store a table computed from streaming state. A replay must compute it too, or the state is not saved."""
+        if number in self._states.numbers():
+            table.write.format("noop").mode("overwrite").save()
+        self._states.write(number, table)
+
     def read(self) -> DataFrame:
         """Read the last published state."""
         return self._states.last()
@@ -42,13 +48,13 @@ class LiveSalaries(_LiveTable):
         super().__init__(survey, root)
         self._bands = bands
 
-    def _publish(self, histogram: DataFrame, number: int) -> None:
-        self._states.write(number, level_salaries(histogram))
+    def _publish_medians(self, histogram: DataFrame, number: int) -> None:
+        self._publish(level_salaries(histogram), number)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         salaries = with_salary(self._survey.silver([q.LEVEL, q.SALARY_BAND]), self._bands)
         writer = counts(salaries, [WAVE, q.LEVEL, q.SALARY]).writeStream.outputMode("complete")
-        return [start(writer.foreachBatch(self._publish), self._checkpoint, interval)]
+        return [start(writer.foreachBatch(self._publish_medians), self._checkpoint, interval)]
 
 
 class LiveFieldwork(_LiveTable):
@@ -57,9 +63,6 @@ class LiveFieldwork(_LiveTable):
     Recognising a repeat at any delay takes one state entry per delivery, so the state is kept on disk.
     """
 
-    def _publish(self, days: DataFrame, number: int) -> None:
-        self._states.write(number, days)
-
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         writer = daily_deliveries(self._survey).writeStream.outputMode("complete").foreachBatch(self._publish)
         with state_on_disk(self._survey.records.sparkSession):

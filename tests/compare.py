@@ -58,3 +58,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def rows(df: DataFrame) -> list[tuple]:
     """Fetch a small result as sorted tuples, nulls last."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return list(zip(*(values.to_pylist() for values in run_sql(data_dir, sql).columns)))
