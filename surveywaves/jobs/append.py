@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import packed
 from surveywaves.jobs.bronze import landed_headers, write_catalog
 from surveywaves.jobs.silver import silver_figures, unify
 from surveywaves.names import QUESTION, WAVE
 from surveywaves.operators.alignment import align_wave
+from surveywaves.operators.counts import column_sizes
 from surveywaves.operators.layout import Layout, resolve_layout
 from surveywaves.session import concurrently, local_table
 from surveywaves.sources.raw import RawWave
-from surveywaves.sources.storage import Folders, completed_folders, open_table, write_summary, write_table
+from surveywaves.sources.storage import Folders, StoredTable, completed_folders, open_table, write_summary, write_table
 from surveywaves.spec import Aliases, Wave
 
 REPORT_SCHEMA = f"{QUESTION} string, outcome string, answers_before bigint, answers_after bigint"
@@ -26,10 +25,8 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def _answers_per_question(silver: DataFrame) -> dict[str, int]:
-    filled = packed(silver.columns, "{} IS NOT NULL")
-    cells = silver.select(filled.alias("filled")).select(F.posexplode("filled").alias("place", "filled"))
-    totals = dict(cells.where("filled").groupBy("place").count().collect())
-    return {name: totals.get(place, 0) for place, name in enumerate(silver.columns)}
+    answers = dict(column_sizes(silver).select("column_no", "answers").collect())
+    return {name: answers.get(column_no, 0) for column_no, name in enumerate(silver.columns)}
 
 
 def _outcome(question: str, layout: Layout) -> str:

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import packed
 from surveywaves.functions.headers import bronze_name
 from surveywaves.names import BRONZE_COLUMN, HEADER, WAVE
 from surveywaves.operators.alignment import stack
+from surveywaves.operators.counts import column_sizes
 from surveywaves.operators.crosswalk import source_columns
 from surveywaves.session import collect_bounded, concurrently, local_table
 from surveywaves.sources.raw import RawWave
@@ -22,8 +22,9 @@ MAX_CATALOG_ROWS = 1_000_000
 
 def write_catalog(spark: SparkSession, waves: Sequence[Wave], folders: Folders) -> StoredTable:
     """Replace the column catalog: one row per wave and Bronze column, with the untouched header."""
-    records = local_table(spark, [(wave.label, wave.headers) for wave in waves], f"{WAVE} string, headers array<string>")
-    catalog = source_columns(records).select(WAVE, bronze_name(F.col("column_no")).alias(BRONZE_COLUMN), HEADER)
+    records = [(wave.label, wave.headers) for wave in waves]
+    columns = source_columns(local_table(spark, records, f"{WAVE} string, headers array<string>"))
+    catalog = columns.select(WAVE, bronze_name(F.col("column_no")).alias(BRONZE_COLUMN), HEADER)
     return write_table(catalog, folders.column_catalog)
 
 
@@ -41,7 +42,7 @@ def landed_headers(spark: SparkSession, folders: Folders) -> dict[str, tuple[str
 
 
 def land_bronze(spark: SparkSession, raw: Sequence[RawWave], folders: Folders) -> dict[str, StoredTable]:
-    """Replace one table per wave, and then the column catalog. This is the only pass over the raw data."""
+    """Replace one table per wave, and then the column catalog. Raw data is parsed only here."""
     tables = concurrently(spark, lambda source: write_table(source.rows, folders.bronze(source.wave.label)), raw)
     write_catalog(spark, [source.wave for source in raw], folders)
     return {source.wave.label: table for source, table in zip(raw, tables)}
@@ -49,13 +50,6 @@ def land_bronze(spark: SparkSession, raw: Sequence[RawWave], folders: Folders) -
 
 def measure_bronze(catalog: DataFrame, tables: Mapping[str, StoredTable]) -> DataFrame:
     """Give every landed column its header, its wave's rows, its non-null answers and their total length."""
-
-    def measure(label: str, rows: DataFrame) -> DataFrame:
-        cells = rows.select(packed(rows.columns, "length({})").alias("lengths")).select(F.posexplode("lengths"))
-        sizes = cells.groupBy("pos").agg(
-            F.count("*").alias("linhas"), F.count("col").alias("answers"), F.sum("col").alias("chars")
-        )
-        return sizes.withColumns({WAVE: F.lit(label), BRONZE_COLUMN: bronze_name(F.col("pos"))}).drop("pos")
-
-    measured = stack([measure(label, table.rows) for label, table in tables.items()])
-    return catalog.join(measured, [WAVE, BRONZE_COLUMN], "left").fillna(0)
+    sizes = stack([column_sizes(table.rows).withColumn(WAVE, F.lit(label)) for label, table in tables.items()])
+    measured = sizes.withColumn(BRONZE_COLUMN, bronze_name(F.col("column_no"))).drop("column_no")
+    return catalog.join(measured, [WAVE, BRONZE_COLUMN], "left").withColumnRenamed("row_count", "linhas").fillna(0)

@@ -18,7 +18,7 @@ class IngestedUploads(NamedTuple):
 
 
 def ingest_uploads(uploads: DataFrame, layout: Layout, root: str) -> IngestedUploads:
-    """Replace two tables under `root`: the accepted records in Silver's shape, and the rejected files with the reason."""
+    """Replace two tables under `root`: accepted records in Silver's shape, and rejected files with the reason."""
     judged = with_status(uploads, layout.waves)
     tables = {"records": accepted_records(judged, layout), "quarantine": rejected_files(judged)}
     return IngestedUploads(

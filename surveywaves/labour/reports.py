@@ -66,21 +66,24 @@ def tech_ranking(tech_adoption: DataFrame) -> DataFrame:
 class Report:
     """A report, its Gold table, and the columns that hold its keys, its count and its headline figure."""
 
-    name: str
-    mart: marts.Mart
     build: Callable[[DataFrame], DataFrame]
+    mart: marts.Mart
     keys: tuple[str, ...]
     count: str
     figure: str | None = None
 
+    @property
+    def name(self) -> str:
+        return f"report_{self.build.__name__}"
+
 
 REPORTS = (
-    Report("report_llm_trend", marts.LLM_ADOPTION, llm_trend, (WAVE,), "respondentes_bloco", "pct_adocao"),
-    Report("report_gender_share", marts.GENDER_BY_LEVEL, gender_share, (q.LEVEL, q.GENDER), "n", "percentual"),
-    Report("report_top_roles", marts.SALARY_BY_ROLE, top_roles, ("cargo",), "respondentes", "salario_mediano"),
-    Report("report_salary_trend", marts.SALARY_BY_LEVEL, salary_trend, (WAVE, q.LEVEL), "respondentes", "salario_mediano"),
-    Report("report_education_pay", marts.SALARY_BY_EDUCATION, education_pay, (q.EDUCATION,), "n", "mediana"),
-    Report("report_region_totals", marts.REGION_BY_LEVEL, region_totals, ("regiao",), "total"),
-    Report("report_work_model", marts.WORK_MODEL, work_model, (WAVE, q.WORK_MODEL), "n"),
-    Report("report_tech_ranking", marts.TECH_ADOPTION, tech_ranking, ("tecnologia",), "respondentes_bloco", "pct_adocao"),
+    Report(llm_trend, marts.LLM_ADOPTION, (WAVE,), "respondentes_bloco", "pct_adocao"),
+    Report(gender_share, marts.GENDER_BY_LEVEL, (q.LEVEL, q.GENDER), "n", "percentual"),
+    Report(top_roles, marts.SALARY_BY_ROLE, ("cargo",), "respondentes", "salario_mediano"),
+    Report(salary_trend, marts.SALARY_BY_LEVEL, (WAVE, q.LEVEL), "respondentes", "salario_mediano"),
+    Report(education_pay, marts.SALARY_BY_EDUCATION, (q.EDUCATION,), "n", "mediana"),
+    Report(region_totals, marts.REGION_BY_LEVEL, ("regiao",), "total"),
+    Report(work_model, marts.WORK_MODEL, (WAVE, q.WORK_MODEL), "n"),
+    Report(tech_ranking, marts.TECH_ADOPTION, ("tecnologia",), "respondentes_bloco", "pct_adocao"),
 )

@@ -57,5 +57,6 @@ def score_reviews(waves: DataFrame, reviews: DataFrame) -> DataFrame:
         _column_pairs(waves, reviews).select("review_id", held_out, "same_question", _signals().alias("features"))
     )
     training_count = training_rows(pairs, "same_question").count()
-    scored = with_probability(pairs.withColumn("features", array_to_vector("features")), "same_question", training_count, PENALTY)
+    featured = pairs.withColumn("features", array_to_vector("features"))
+    scored = with_probability(featured, "same_question", training_count, PENALTY)
     return scored.select("review_id", HELD_OUT, "same_question", "probability")

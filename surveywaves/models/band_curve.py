@@ -60,9 +60,8 @@ def fit_log_normal(df: DataFrame, by: Sequence[str], answer: str, bands: Sequenc
     Unlike a median of bands, the fitted one moves with growth smaller than a band. Each group is
     reduced to one count per band and fitted inside a task.
     """
-    limits = np.array(
-        [(math.log(band.floor) if band.floor > 0 else -_FAR, math.log(band.top) if band.top else _FAR) for band in bands]
-    )
+    floors = [math.log(band.floor) if band.floor > 0 else -_FAR for band in bands]
+    limits = np.column_stack([floors, [math.log(band.top) if band.top else _FAR for band in bands]])
 
     @F.pandas_udf("fitted_median double, sigma double")
     def fit(histograms: pd.Series) -> pd.DataFrame:

@@ -35,7 +35,7 @@ def _rake(cells: np.ndarray, sizes: np.ndarray, shares: Sequence[np.ndarray]) ->
             step = np.divide(target, totals(question), out=np.ones(len(target)), where=target > 0)
             factors[question] *= step
             weighted *= step[cells[:, question]]
-        if all(np.allclose(totals(question), target, rtol=TOLERANCE, atol=0) for question, target in enumerate(targets)):
+        if all(np.allclose(totals(number), target, rtol=TOLERANCE, atol=0) for number, target in enumerate(targets)):
             break
     return [factor.tolist() for factor in factors]
 

@@ -83,7 +83,8 @@ def theme_shares(survey: Survey, question: str, language: str) -> DataFrame:
     usable = used.where((F.length("word") >= MIN_WORD_LENGTH) & (F.col("n") >= MIN_WORD_COUNT))
     frequencies = dict(usable.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE))
     vocabulary, width = list(frequencies), len(frequencies)
-    coded = computed_once(texts, "words", F.array_compact(F.transform("words", lambda word: label_index(word, vocabulary))))
+    places = F.array_compact(F.transform("words", lambda word: label_index(word, vocabulary)))
+    coded = computed_once(texts, "words", places)
 
     links = sum_vectors(coded, "words", partial(_word_links, width), width * width).reshape(width, width)
     weights = _theme_weights(links.round(6))

@@ -39,10 +39,11 @@ def _median(value: str) -> Column:
     return _value_at(value, F.col("_size") / 2)
 
 
-def summarise(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def summarise(histogram: DataFrame, by: Sequence[str], value: str, *further: Column) -> DataFrame:
     """Reduce a histogram (`by`, `value`, `n`) to `row_count`, `value_count`, `mediana` and `media`.
 
-    The median is the lower one and so always a band's value: 10, 20, 30, 40 give 20.
+    The median is the lower one and so always a band's value: 10, 20, 30, 40 give 20. `n` may be a sum
+    of weights, and `further` aggregates over the histogram's rows are computed alongside.
     """
     return (
         _with_positions(histogram, by, value)
@@ -52,6 +53,7 @@ def summarise(histogram: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             F.max("_size").alias("value_count"),
             _median(value).alias("mediana"),
             F.try_divide(F.sum(column(value) * F.col("n")), F.max("_size")).alias("media"),
+            *further,
         )
     )
 
@@ -61,6 +63,19 @@ def band_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return summarise(counts(df, [*by, value]), by, value)
 
 
+def weighted_band_stats(df: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Give the weighted `mediana` and `media` of each group's `n` rows that have a value and a weight.
+
+    `effective_n` is the size of an unweighted sample that would be as precise (Kish, 1965).
+    """
+    histogram = answered(df, value, weight).groupBy(*map(column, [*by, value])).agg(
+        F.sum(weight).alias("n"), F.count("*").alias("rows"), F.sum(F.pow(weight, 2)).alias("squares")
+    )
+    effective_n = (F.pow(F.sum("n"), 2) / F.sum("squares")).alias("effective_n")
+    stats = summarise(histogram, by, value, F.sum("rows").alias("n"), effective_n)
+    return stats.select(*map(column, by), "n", "effective_n", "mediana", "media")
+
+
 def band_cube(df: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """Give the figures of `summarise` for every subset of the dimensions.
 

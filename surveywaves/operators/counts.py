@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import column, quoted
+from surveywaves.functions.columns import column, packed, quoted
 from surveywaves.functions.numbers import exact_percent
 from surveywaves.operators.joins import lookup
 
@@ -22,6 +22,16 @@ def counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(column, by)).agg(F.count("*").alias("n"))
 
 
+def column_sizes(df: DataFrame) -> DataFrame:
+    """Give each string column's `column_no`, `row_count`, non-null `answers` and their total length in `chars`."""
+    lengths = df.select(packed(df.columns, "length({})").alias("lengths"))
+    # The array is never empty, but an inner explode would build it a second time just to check that.
+    cells = lengths.select(F.posexplode_outer("lengths").alias("column_no", "length"))
+    return cells.groupBy("column_no").agg(
+        F.count("*").alias("row_count"), F.count("length").alias("answers"), F.sum("length").alias("chars")
+    )
+
+
 def with_total(df: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
     """Add the sum of `value` over the row's group, or over the whole table if `within` is empty."""
     totals = df.groupBy(*map(column, within)).agg(F.sum(column(value)).alias(name))

@@ -1,4 +1,4 @@
-"""Tables that cross many questions with a few breakdowns in one scan."""
+"""Tables that cross many questions with a few breakdowns at once."""
 
 from __future__ import annotations
 
@@ -22,14 +22,22 @@ from surveywaves.session import materialize
 QUANTILE_ACCURACY = 40_000
 
 
+def _possibly_closed(survey: Survey, max_labels: int) -> list[str]:
+    """Rule out the questions whose answers fill more than `max_labels` hash buckets, shuffling no text."""
+    buckets = F.lit(16 * max_labels)
+    filled = survey.answer_counts(survey.layout.questions, read_as=lambda answer: F.pmod(F.hash(answer), buckets))
+    few = filled.groupBy(QUESTION).agg((F.count_distinct(ANSWER) <= max_labels).alias("few")).where("few")
+    return sorted(row[QUESTION] for row in few.collect())
+
+
 def banner_tables(survey: Survey, banners: Sequence[str], max_labels: int = 100) -> DataFrame:
     """Cross every closed question, one with at most `max_labels` distinct answers, with each banner question.
 
-    `base` counts the records with that banner answer and any answer to the question. Cells are
-    counted by all banners at once and only then split by banner, so each is hashed a single time.
+    `base` counts the records with that banner answer and any answer to the question. A first scan sets
+    tokens and free text aside; the second counts the other cells by all banners at once.
     """
     by = [survey.answer(banner).alias(banner) for banner in banners]
-    cells = materialize(survey.answer_counts(survey.layout.questions, by))
+    cells = materialize(survey.answer_counts(_possibly_closed(survey, max_labels), by))
     labels = cells.groupBy(QUESTION).agg(F.count_distinct(ANSWER).alias("labels"))
     closed = lookup(cells, labels.where(F.col("labels") <= max_labels), [QUESTION], "left_semi")
     crossed = (

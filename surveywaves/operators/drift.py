@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.numbers import as_number
 from surveywaves.names import ANSWER, CODE, KEY, QUESTION, WAVE
+from surveywaves.operators.counts import with_total
 from surveywaves.operators.crosswalk import keyed_columns
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_previous
-from surveywaves.session import materialize
+from surveywaves.session import local_table, materialize
 
 
 def consecutive_waves(waves: DataFrame) -> DataFrame:
@@ -86,18 +87,23 @@ def questionnaire_drift(waves: DataFrame) -> DataFrame:
     )
 
 
-def answer_shift(survey: Survey, questions: Sequence[str]) -> DataFrame:
-    """Give the total variation `distance` between a question's answers in a wave and in the previous one.
-
-    Numbers compare by value, so `1` equals `1.0`. The distance is the share gained by the answers
-    that gained share, which takes only sums of counts and is exactly 0 or 1 at the extremes.
-    """
-    labels, number = survey.layout.labels, as_number(F.col(ANSWER))
-    values = materialize(
+def _value_counts(survey: Survey, questions: Sequence[str]) -> DataFrame:
+    """Count answers as a `number` if they are one, so that `1` equals `1.0`, and as a `label` otherwise."""
+    number = as_number(F.col(ANSWER))
+    return materialize(
         survey.answer_counts(questions)
         .groupBy(QUESTION, WAVE, number.alias("number"), F.when(number.isNull(), F.col(ANSWER)).alias("label"))
         .agg(F.sum("n").alias("n"))
     )
+
+
+def answer_shift(survey: Survey, questions: Sequence[str]) -> DataFrame:
+    """Give the total variation `distance` between a question's answers in a wave and in the previous one.
+
+    The distance is the share gained by the answers that gained share, which takes only sums of counts
+    and is exactly 0 or 1 at the extremes.
+    """
+    labels, values = survey.layout.labels, _value_counts(survey, questions)
     totals = values.groupBy(QUESTION, WAVE).agg(F.sum("n").alias("answers"))
     totals = with_previous(totals, "answers", [QUESTION], labels).dropna()
     paired = with_previous(values, "n", [QUESTION, "number", "label"], labels).fillna({"previous_n": 0})
@@ -108,3 +114,32 @@ def answer_shift(survey: Survey, questions: Sequence[str]) -> DataFrame:
 
     distance = share_of_gainers("n", "answers") - share_of_gainers("previous_n", "previous_answers")
     return lookup(paired, totals, [QUESTION, WAVE]).groupBy(*totals.columns).agg(distance.alias("distance"))
+
+
+def successors_by_answers(survey: Survey, min_overlap: float = 0.5) -> DataFrame:
+    """Pair each question that a wave drops with those it adds whose answers are distributed alike.
+
+    This finds a reworded header even if it shares no word with the old one. `overlap` is the share of
+    answers that the two distributions have in common; it means little with only two `shared_answers`,
+    as any yes-or-no options look alike. Only counts are compared, and only between the columns that
+    changed from one header record to the next.
+    """
+    layout = survey.layout.of_incomplete_keys()
+    changes = [
+        (match.key, layout.labels[index], layout.labels[max(index, other)], index > other)
+        for match in layout.matches
+        for index in range(len(layout.waves))
+        for other in (index - 1, index + 1)
+        if other in range(len(layout.waves)) and match.column_nos[index] and not match.column_nos[other]
+    ]
+    schema = f"{QUESTION} string, {WAVE} string, later_wave string, is_added boolean"
+    values = with_total(_value_counts(Survey(survey.records, layout), layout.questions), "n", [QUESTION, WAVE], "total")
+    shares = values.join(local_table(values.sparkSession, changes, schema), [QUESTION, WAVE]).select(
+        QUESTION, "is_added", F.struct("later_wave", "number", "label").alias("value"), "n", "total"
+    )
+    dropped = shares.where("NOT is_added").drop("is_added").toDF("dropped_key", "value", "old_n", "old_total")
+    added = shares.where("is_added").drop("is_added").toDF("added_key", "value", "new_n", "new_total")
+    overlap = F.sum(F.least(F.col("old_n") / F.col("old_total"), F.col("new_n") / F.col("new_total")))
+    pairs = dropped.join(added, "value").groupBy(F.col("value.later_wave").alias(WAVE), "dropped_key", "added_key")
+    scored = pairs.agg(F.count("*").alias("shared_answers"), F.round(overlap, 6).alias("overlap"))
+    return scored.where(F.col("overlap") >= min_overlap)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, constant, label_at, label_index
 from surveywaves.functions.times import SECONDS_PER_DAY, gap_exceeds, time_slot, utc_date
-from surveywaves.names import CELLS, INVITE_ID, RECEIVED_AT, RESPONSE_ID, SUBMITTED_AT, WAVE
+from surveywaves.names import CELLS, HEADER, INVITE_ID, RECEIVED_AT, RESPONSE_ID, SUBMITTED_AT, WAVE
 from surveywaves.operators.counts import answered, counts
 from surveywaves.operators.survey import Survey
 
@@ -92,20 +92,36 @@ def panel_moves(survey: Survey, question: str, breakdown: str) -> DataFrame:
     return counts(moves, moves.columns)
 
 
+def break_offs(survey: Survey) -> DataFrame:
+    """List the columns just before which current responses end, with how many `reached` them and `stopped` there."""
+    responses = survey.current_values(
+        F.col("wave_index"), F.least(F.size(CELLS), survey.header_count()).alias("column_no")
+    )
+    headers = constant([wave.headers for wave in survey.layout.waves], "array<array<string>>")
+    this_far_or_further = Window.partitionBy("wave_index").orderBy(F.desc("column_no"))
+    ends = counts(responses, [WAVE, "wave_index", "column_no"]).select(
+        WAVE,
+        "column_no",
+        F.get(F.get(headers, "wave_index"), "column_no").alias(HEADER),
+        F.sum("n").over(this_far_or_further).alias("reached"),
+        F.col("n").alias("stopped"),
+    )
+    return answered(ends, HEADER).withColumn("stop_rate", F.col("stopped") / F.col("reached"))
+
+
 def daily_deliveries(survey: Survey, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Count, per wave and UTC day of submission, the distinct deliveries and the late and broken-off ones.
 
     It works on a table and on a stream. A stream gets no watermark, because respondents' clocks are
     unreliable and no delivery may be dropped.
     """
-    widths = constant([len(wave.headers) for wave in survey.layout.waves], "array<int>")
     deliveries = survey.declared.select(
         RESPONSE_ID,
         RECEIVED_AT,
         WAVE,
         utc_date(F.col(SUBMITTED_AT)).alias("submitted_on"),
         gap_exceeds(F.col(SUBMITTED_AT), F.col(RECEIVED_AT), late_after_seconds).alias("late"),
-        (F.size(CELLS) < F.get(widths, "wave_index")).alias("short"),
+        (F.size(CELLS) < survey.header_count()).alias("short"),
     )
     return deliveries.dropDuplicates([RESPONSE_ID, RECEIVED_AT]).groupBy(WAVE, "submitted_on").agg(
         F.count("*").alias("deliveries"),

@@ -2,47 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import constant
 from surveywaves.functions.numbers import as_number
 from surveywaves.functions.text import listed, with_text_key
 from surveywaves.names import ANSWER, CELLS, KEY, QUESTION, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import with_total
-from surveywaves.operators.crosswalk import SAFE
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.layout import Layout
 from surveywaves.operators.survey import Survey
 from surveywaves.session import local_table, materialize
 from surveywaves.spec import Band
 
-# Relative standard deviation of a distinct count; an error of 5% is over four of them.
-DISTINCT_COUNT_ERROR = 0.0125
+# Relative standard deviation of a distinct count; an error of 5% is five of them.
+DISTINCT_COUNT_ERROR = 0.01
 
 
-def _lineage_rows(layout: Layout) -> list[tuple]:
+def _lineage_rows(layout: Layout) -> Iterator[tuple]:
+    """Describe each column with the question that reads it: its own key if that is safe, else the smallest alias."""
     readers: dict[tuple[int, int | None], str] = {}
-    for alias in sorted(layout.aliases):
-        for source in enumerate(layout.positions[alias]):
-            readers.setdefault(source, alias)
-    return [
-        (index, wave.label, number, match.key, match.status, match.key if match.status == SAFE else readers.get((index, number)))
-        for match in layout.matches
-        for index, wave in enumerate(layout.waves)
-        for number in match.column_nos[index]
-    ]
+    for question in [*layout.safe_keys, *sorted(layout.aliases)]:
+        for source in enumerate(layout.positions[question]):
+            readers.setdefault(source, question)
+    for match in layout.matches:
+        for index, wave in enumerate(layout.waves):
+            for column_no in match.column_nos[index]:
+                yield index, wave.label, column_no, match.key, match.status, readers.get((index, column_no))
 
 
 def _per_raw_column(survey: Survey, *measures: Column) -> DataFrame:
     """Describe every declared column and aggregate its non-empty cells. An unanswered column measures 0."""
     schema = f"wave_index int, {WAVE} string, column_no int, {KEY} string, status string, silver_column string"
     columns = local_table(survey.records.sparkSession, _lineage_rows(survey.layout), schema)
-    widths = constant([len(wave.headers) for wave in survey.layout.waves], "array<int>")
     cells = survey.declared.select("wave_index", F.posexplode(CELLS).alias("column_no", ANSWER))
-    filled = cells.where((F.col(ANSWER) != "") & (F.col("column_no") < F.get(widths, "wave_index")))
+    filled = cells.where((F.col(ANSWER) != "") & (F.col("column_no") < survey.header_count()))
     measured = filled.groupBy("wave_index", "column_no").agg(F.count("*").alias("answers"), *measures)
     return columns.join(measured, ["wave_index", "column_no"], "left").fillna(0)
 
@@ -133,7 +129,7 @@ def copies(survey: Survey, questions: Sequence[str]) -> DataFrame:
 
     Records are grouped by the SHA-256 digest of their answers, so the answers themselves are never shuffled.
     """
-    answers = F.transform(survey.column_nos(questions), lambda column_no: F.coalesce(F.get(CELLS, column_no), F.lit("")))
+    answers = F.transform(survey.column_nos(questions), lambda number: F.coalesce(F.get(CELLS, number), F.lit("")))
     digests = survey.declared.withColumn("answers", answers).select(
         WAVE,
         F.unhex(F.sha2(F.to_json("answers"), 256)).alias("digest"),

@@ -24,10 +24,7 @@ def _subset_buckets(hashes: Column) -> Column:
     size = F.size(hashes)
     whole = F.col("whole_hash")
     less_one = F.transform(hashes, lambda word: whole.bitwiseXOR(word))
-    less_two = F.transform(
-        hashes,
-        lambda word, place: F.transform(F.slice(hashes, 1, place), lambda other: whole.bitwiseXOR(word).bitwiseXOR(other)),
-    )
+    less_two = F.transform(less_one, lambda rest, place: F.transform(F.slice(hashes, 1, place), rest.bitwiseXOR))
     return (
         F.when(size < _ONE_WORD_FROM, F.array(whole))
         .when(size < _TWO_WORDS_FROM, F.concat(F.array(whole), less_one))

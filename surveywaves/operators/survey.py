@@ -76,6 +76,10 @@ class Survey:
         by_wave = [[numbers[index] for numbers in positions] for index in range(len(self.layout.waves))]
         return F.get(constant(by_wave, "array<array<int>>"), "wave_index")
 
+    def header_count(self) -> Column:
+        """Give the number of headers of the record's wave, as an expression over `declared`."""
+        return F.get(constant([len(wave.headers) for wave in self.layout.waves], "array<int>"), "wave_index")
+
     def silver(self, questions: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Stack the waves as one row per record: the `keep` columns, the questions, then the wave."""
         questions = self.layout.questions if questions is None else questions

@@ -117,6 +117,11 @@ def panel_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fieldwork.panel_moves(read_survey(spark, data_dir, with_aliases=False), q.LEVEL, q.GENDER)
 
 
+def break_off_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which questions respondents give up, and so why later questions have fewer answers."""
+    return fieldwork.break_offs(read_survey(spark, data_dir, with_aliases=False))
+
+
 def submission_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find three or more current responses sent within a minute of each other through one link."""
     survey = read_survey(spark, data_dir, with_aliases=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.numbers import as_flag, band_value
 from surveywaves.labour import questions as q
+from surveywaves.labour.marts import with_salary
 from surveywaves.models.alias_matching import score_reviews
 from surveywaves.models.answer_models import predict_band, predict_flag
 from surveywaves.models.autocoding import autocode
@@ -17,6 +18,7 @@ from surveywaves.models.raking import rake
 from surveywaves.models.segments import segment_respondents
 from surveywaves.models.themes import theme_shares
 from surveywaves.names import WAVE
+from surveywaves.operators.bands import weighted_band_stats
 from surveywaves.operators.counts import answered
 from surveywaves.plans.common import salaries
 from surveywaves.sources.tables import read_archive, read_bands, read_survey, read_table, read_targets
@@ -30,6 +32,13 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rake(read_survey(spark, data_dir), read_targets(spark, data_dir))
 
 
+def weighted_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the salary per wave and level under those weights, so that a change in who answers is no pay trend."""
+    weighted = rake(read_survey(spark, data_dir), read_targets(spark, data_dir), keep=[q.LEVEL, q.SALARY_BAND])
+    responses = with_salary(answered(weighted, q.LEVEL), read_bands(spark, data_dir))
+    return weighted_band_stats(responses, [WAVE, q.LEVEL], q.SALARY, "weight")
+
+
 def salary_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a log-normal salary distribution to the bands of each wave and level."""
     responses = answered(read_survey(spark, data_dir, with_aliases=False).current([q.LEVEL, q.SALARY_BAND]), q.LEVEL)
@@ -83,5 +92,5 @@ def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the pairs of columns in `alias_reviews`, so that likely matches among the pending ones are looked at first."""
+    """Score the pairs of columns in `alias_reviews`, so that likely matches among the pending ones come first."""
     return score_reviews(read_archive(spark, data_dir), read_table(spark, data_dir, "alias_reviews"))

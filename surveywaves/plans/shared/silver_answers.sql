@@ -1,6 +1,5 @@
 -- uses: declared_records, question_columns
 -- Silver in long form, null answers included.
-SELECT response_id, age, ano_pesquisa, wave_no, pergunta, nullif(cells[column_no + 1], '') AS resposta,
-       CASE WHEN regexp_full_match(resposta, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
-            THEN regexp_replace(resposta, '[\s\v]', '', 'g')::DOUBLE END AS number
+SELECT response_id, age, ano_pesquisa, pergunta, nullif(cells[column_no + 1], '') AS resposta,
+       AS_NUMBER(resposta) AS number
 FROM declared_records JOIN question_columns USING (ano_pesquisa)

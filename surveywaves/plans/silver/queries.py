@@ -9,7 +9,7 @@ from surveywaves.labour import questions as q
 from surveywaves.labour.marts import with_salary
 from surveywaves.names import QUESTION, RESPONSE_ID, WAVE
 from surveywaves.operators import quality
-from surveywaves.operators.drift import answer_shift
+from surveywaves.operators.drift import answer_shift, successors_by_answers
 from surveywaves.plans.common import underscored
 from surveywaves.sources.tables import read_bands, read_survey
 
@@ -86,6 +86,11 @@ def answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_shift(survey, survey.layout.without(q.TOKEN, q.COMMENT))
 
 
+def alias_by_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest aliases from the answers: a dropped and an added question that were answered alike may be one."""
+    return successors_by_answers(read_survey(spark, data_dir, with_aliases=False))
+
+
 def repeated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that inflate Silver's counts: equal in everything but their token and duration."""
     survey = read_survey(spark, data_dir)

@@ -1,7 +1,7 @@
 """Load the DuckDB statements that lie beside the queries.
 
-A statement names the other statements that it reads as tables in lines like `-- uses: a, b`, and
-may write `TEXT_KEY(column)` for the key of a text.
+A statement names the other statements that it reads as tables in lines like `-- uses: a, b`. It may
+write `TEXT_KEY(column)` for the key of a text and `AS_NUMBER(column)` for the number in an answer.
 """
 
 from __future__ import annotations
@@ -12,9 +12,14 @@ from pathlib import Path
 
 # DuckDB has no NFKD, so the common compatibility characters are spelled out before accents are stripped.
 TEXT_KEY_SQL = r"""trim(regexp_replace(regexp_replace(strip_accents(
-    replace(replace(translate(lower({}), 'ºª¹²³™…，' || chr(160), 'oa123    '), '½', '12'), 'ﬁ', 'fi')
+    replace(replace(translate(lower({0}), 'ºª¹²³™…，' || chr(160), 'oa123    '), '½', '12'), 'ﬁ', 'fi')
 ), '[^\x00-\x7f]', '', 'g'), '[^a-z0-9]+', ' ', 'g'))"""
 
+AS_NUMBER_SQL = r"""CASE WHEN regexp_full_match({0}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
+    THEN regexp_replace({0}, '[\s\v]', '', 'g')::DOUBLE END"""
+
+_SHORTHANDS = {"TEXT_KEY": TEXT_KEY_SQL, "AS_NUMBER": AS_NUMBER_SQL}
+
 
 @cache
 def _texts() -> dict[str, str]:
@@ -31,8 +36,8 @@ def has_statement(name: str) -> bool:
 
 
 def statement(*names: str, body: str | None = None) -> str:
-    """Give self-contained SQL over the input tables: the last named statement, or a `body` that reads the named ones."""
+    """Give self-contained SQL over the input tables: the last named statement, or a `body` that reads them all."""
     parts = dict.fromkeys(part for name in names for part in _with_dependencies(name))
     tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in parts)
     text = f"WITH {tables}\n{body or f'SELECT * FROM {names[-1]}'}"
-    return re.sub(r"TEXT_KEY\((\w+)\)", lambda call: TEXT_KEY_SQL.format(call[1]), text)
+    return re.sub(rf"({'|'.join(_SHORTHANDS)})\((\w+)\)", lambda call: _SHORTHANDS[call[1]].format(call[2]), text)

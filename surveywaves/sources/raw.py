@@ -29,7 +29,8 @@ class RawWave:
 def _file_formats(spark: SparkSession, path: str) -> DataFrame:
     """Group a folder's `files` by their `headers` and `record_end`, from a scan of lines that parses only the heads."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    head = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n"), F.lit("\n"))
+    first_lines = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    head = F.concat(F.array_join(first_lines, "\n"), F.lit("\n"))
     return (
         lines.select(F.col(_FILE).alias("file"), F.monotonically_increasing_id().alias("place"), "value")
         .withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("place")))

@@ -13,7 +13,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Resume from `checkpoint`. With an `interval` such as "1 minute" it keeps polling; without, it catches up and stops."""
+    """Resume from `checkpoint`. With an `interval` such as "1 minute" keep polling; without, catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

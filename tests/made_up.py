@@ -162,7 +162,7 @@ def _uploads(rng: random.Random, waves: dict) -> list[tuple]:
 
 
 def _archive(rng: random.Random) -> list[tuple]:
-    texts = ["Outros", "outros!", "Idade", "Nº de filhos", "Nota do curso", "Nota do curso hoje", "Nota", "Curso ½", "?"]
+    texts = ["Outros", "outros!", "Idade", "Nº de filhos", "Nota do curso", "Nota do dia", "Nota", "Curso ½", "?"]
     codes = ["1", "1.a", "1.a.1", "1.a.2", "1.b", "1.b.1", "2", "", ".x"]
     odd = [None, "", "plain", "_", "('P1', \"text\")", "('P1',\xa0'\u2003it's\nfine\t')", "('', '')", "('a', 'b')\n"]
     waves = [

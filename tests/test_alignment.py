@@ -16,7 +16,7 @@ from surveywaves.sources.storage import write_table
 from surveywaves.sources.tables import SCHEMAS, read_survey
 from tests.compare import rows
 
-OLD = Wave("old", "tuple", ("('P2 ', 'Nível')", "id", "('P3', 'Onde?')", "('P4', 'C#')", "('P5', '?')", "('P6', 'Setor')"))
+OLD = Wave("old", "tuple", ("('P2 ', 'Nível')", "id", "('P3', 'Onde?')", "('P4', 'C#')", "('P5', '?')", "Setor"))
 NEW = Wave("new", "prefixed", ("0_ID", "1_local", "1_local", "2_nivel", "3_C#", "4_C++", "5_"))
 
 
@@ -57,7 +57,8 @@ def test_layout_and_crosswalk_agree_for_any_number_of_waves(spark, headers):
 
     layout = resolve_layout(spark, [Wave(str(no), "prefixed", tuple(wave)) for no, wave in enumerate(headers)])
     assert (sorted(layout.complete_keys), sorted(layout.safe_keys)) == (complete, safe)
-    archive = local_table(spark, [(no, 1, no, "prefixed", wave) for no, wave in enumerate(headers)], SCHEMAS["archive_waves"])
+    waves = [(no, 1, no, "prefixed", wave) for no, wave in enumerate(headers)]
+    archive = local_table(spark, waves, SCHEMAS["archive_waves"])
     statuses = Crosswalk.of(archive).questions().select("pergunta_normalizada", "status")
     assert dict(statuses.collect()) == {match.key: match.status for match in layout.matches}
 
@@ -70,16 +71,17 @@ def test_cells_are_read_untouched_wherever_the_wave_keeps_them(spark):
         ("new", ["", "short"]),
         ("pilot", ["c"]),
     ]
-    survey = Survey(local_table(spark, records, "ano_pesquisa string, cells array<string>"), resolve_layout(spark, [OLD, NEW]))
-    assert rows(survey.silver()) == [(" ", "b", "new"), (" Pleno", "a", "old"), (" Pleno", "a", "old"), (None, None, "new")]
+    table = local_table(spark, records, "ano_pesquisa string, cells array<string>")
+    survey = Survey(table, resolve_layout(spark, [OLD, NEW]))
+    assert rows(survey.silver()) == [(" ", "b", "new"), *[(" Pleno", "a", "old")] * 2, (None, None, "new")]
     assert rows(survey.silver(["setor"]).distinct()) == [(None, "new"), (None, "old")]
     assert rows(survey.undeclared) == [("pilot", ["c"])]
 
 
 def test_stacked_wave_tables_equal_aligned_records(spark, awkward_dir):
     survey = read_survey(spark, awkward_dir)
-    layout = survey.layout
-    stacked = stack([align_wave(wave_from_records(survey.records, wave).rows, layout, wave.label) for wave in layout.waves])
+    raw_waves = [wave_from_records(survey.records, wave) for wave in survey.layout.waves]
+    stacked = stack([align_wave(raw.rows, survey.layout, raw.wave.label) for raw in raw_waves])
     assert stacked.columns == survey.silver().columns
     assert rows(stacked) == rows(survey.silver())
 

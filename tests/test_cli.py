@@ -51,7 +51,8 @@ def test_jobs_on_the_input_tables(spark, awkward_dir, tmp_path, capsys):
 def test_a_query_and_a_stream_store_the_same_table(spark, awkward_dir, tmp_path):
     run("query", name="gold_salary_by_level", data=awkward_dir, out=tmp_path / "batch")
     run("stream", table="salaries", data=awkward_dir, root=tmp_path / "live")
-    for stored in (spark.read.parquet(str(tmp_path / "batch")), Batches(spark, str(tmp_path / "live" / "published")).last()):
+    live = Batches(spark, str(tmp_path / "live" / "published")).last()
+    for stored in (spark.read.parquet(str(tmp_path / "batch")), live):
         assert_matches_sql(stored, awkward_dir, statement("gold_salary_by_level"))
 
 

@@ -60,7 +60,8 @@ def test_text_key_examples(spark):
 
 
 def test_text_key_agrees_with_unicode_on_every_assigned_character(spark):
-    characters = [chr(point) for point in range(sys.maxunicode) if unicodedata.category(chr(point)) not in ("Cs", "Cn", "Co")]
+    everything = map(chr, range(sys.maxunicode))
+    characters = [character for character in everything if unicodedata.category(character) not in ("Cs", "Cn", "Co")]
     samples = ["x".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
     assert keys(spark, samples) == list(map(python_key, samples))
 
@@ -77,13 +78,14 @@ def _split(style: str):
 
 
 def test_tuple_headers(spark):
+    misfits = ["('P9', \"text\")", "('a', 'b')\n", " ('a', 'b')", "1_a", ""]
     expected = {
         "('P9 ', ' it's ok ')": ("P9", "it's ok", True),
         "('P9','two\nlines')": ("P9", "two\nlines", True),
         "('\tP9',\xa0' costs $1\\\xa0')": ("P9", "costs $1\\", True),
         "('', ' ')": ("", "", True),
         "('a', 'b', 'c')": ("a", "b', 'c", True),
-        **{header: (header, header, False) for header in ["('P9', \"text\")", "('a', 'b')\n", " ('a', 'b')", "1_a", ""]},
+        **{header: (header, header, False) for header in misfits},
     }
     assert evaluate(spark, _split("tuple"), expected) == expected
 
@@ -149,7 +151,8 @@ def _parse(text):
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a ,"\n\r\\é😀', max_size=5), min_size=1, max_size=5), min_size=10, max_size=30))
 def test_csv_text_survives_any_line_end_and_quoting(spark, records):
-    files = [csv_text(records), "\N{BYTE ORDER MARK}" + csv_text(records, "\r\n\n", quote_all=True), csv_text(records)[:-1]]
+    plain = csv_text(records)
+    files = [plain, plain[:-1], "\N{BYTE ORDER MARK}" + csv_text(records, "\r\n\n", quote_all=True)]
     assert list(evaluate(spark, _parse, files).values()) == [records] * 3
 
 

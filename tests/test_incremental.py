@@ -14,6 +14,7 @@ from surveywaves import Survey
 from surveywaves.jobs.current import current_silver, merge_uploads, upsert
 from surveywaves.jobs.refresh import RoleSalaryRefresh
 from surveywaves.labour import questions as q
+from surveywaves.names import DELIVERY_COLUMNS
 from surveywaves.operators.uploads import accepted_records, rejected_files, with_status
 from surveywaves.plans.common import underscored
 from surveywaves.plans.statements import statement
@@ -46,7 +47,8 @@ def test_a_keyed_table_replaces_rows_across_snapshots(spark, tmp_path):
 def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.put(pairs(spark, (1, "old")))
-    unmarked = pairs(spark, (1, "half written"), (5, "too")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half_written = pairs(spark, (1, "lost"), (5, "lost"))
+    unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "changes" / f"{BATCH}=1"))
     assert rows(table.read()) == [(1, "old")]
     table.put(pairs(spark, (2, "new")))
@@ -63,11 +65,12 @@ def test_upserts_in_any_order_and_replayed_give_current_silver(spark, awkward_di
 
 
 def test_a_failed_merge_changes_nothing_and_a_repeated_one_no_more(spark, awkward_dir, tmp_path, monkeypatch):
-    survey, uploads, table = read_survey(spark, awkward_dir), read_uploads(spark, awkward_dir), current_silver(spark, str(tmp_path))
+    survey, uploads = read_survey(spark, awkward_dir), read_uploads(spark, awkward_dir)
+    table, failure = current_silver(spark, str(tmp_path)), F.raise_error("executor lost").cast("string")
     upsert(table, survey)
     before, put = rows(table.read()), table.put
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr(table, "put", lambda changes: put(changes.withColumn(q.LEVEL, F.raise_error("executor lost").cast("string"))))
+        patch.setattr(table, "put", lambda changes: put(changes.withColumn(q.LEVEL, failure)))
         merge_uploads(table, uploads, survey.layout, q.TOKEN)
     assert rows(table.read()) == before
 
@@ -138,8 +141,8 @@ def test_live_tables_survive_batches_and_stops(spark, tmp_path, run_with_stops,
 
 def test_streamed_uploads_are_stored_once_despite_stops(spark, tmp_path, run_with_stops):
     for data_dir in deliveries(tmp_path / "in"):
-        layout = read_layout(spark, data_dir)
-        ingest = run_with_stops(lambda: UploadIngest(stream_table(spark, data_dir, "csv_uploads"), layout, str(tmp_path / "out")))
+        uploads, layout = stream_table(spark, data_dir, "csv_uploads"), read_layout(spark, data_dir)
+        ingest = run_with_stops(lambda: UploadIngest(uploads, layout, str(tmp_path / "out")))
         assert_matches_sql(ingest.tallies.last(), data_dir, statement("stream_upload_ingest"))
     judged = with_status(read_uploads(spark, data_dir), layout.waves)
     assert rows(ingest.records.read().drop(BATCH)) == rows(accepted_records(judged, layout))
@@ -152,5 +155,5 @@ def test_streamed_responses_reach_silver_or_quarantine_once_across_restarts(spar
             ingest = SilverIngest(stream_survey(spark, data_dir), str(tmp_path / "out"))
             wait_for(ingest.start())
     survey = read_survey(spark, data_dir)
-    assert rows(ingest.silver().drop("invite_id", "submitted_at")) == rows(survey.silver(keep=["response_id", "received_at"]))
+    assert rows(ingest.silver()) == rows(survey.silver(keep=DELIVERY_COLUMNS))
     assert rows(ingest.quarantine().drop("cells")) == rows(survey.undeclared.drop("cells")) != []

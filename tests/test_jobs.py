@@ -78,12 +78,9 @@ def test_permuting_a_waves_columns_changes_no_value(spark, tmp_path):
         assert rows(silver) == [("1", "2", "3", "x"), ("4", "5", "6", "y")]
 
 
-@pytest.mark.parametrize(
-    ("header", "other"),
-    [(["a", "b"], ["b", "a"]), (["a", "b"], ["a", "b", "c"]), (["a", "a", "b"], ["a", "b", "a"]), (["a", ""], ["a", "", "c"])],
-)
+@pytest.mark.parametrize(("header", "other"), [("a,b", "b,a"), ("a,b", "a,b,c"), ("a,a,b", "a,b,a"), ("a,", "a,,")])
 def test_files_with_different_headers_are_refused(spark, tmp_path, header, other):
-    folder = wave_folder(tmp_path, "x", [header, ["1", "2"]], [other, ["3", "4"]])
+    folder = wave_folder(tmp_path, "x", [header.split(","), ["1", "2"]], [other.split(","), ["3", "4"]])
     with pytest.raises(ValueError, match="different headers"):
         read_csv_wave(spark, folder)
 
@@ -96,10 +93,11 @@ def test_a_file_without_a_whole_header_is_refused(spark, tmp_path, text):
 
 
 def test_any_characters_survive_either_record_end_and_any_quoting(spark, tmp_path):
-    rng, header = random.Random(9), ["two\nlines", "", "b", "B"]
-    records = [["".join(rng.choices('aaa ,"\n\r\\#é\t', k=rng.randrange(9))) or None for _ in header] for _ in range(40_000)]
+    rng, header, marks = random.Random(9), ["two\nlines", "", "b", "B"], 'aaa ,"\n\r\\#é\t'
+    records = [["".join(rng.choices(marks, k=rng.randrange(9))) or None for _ in header] for _ in range(40_000)]
     for number, (record_end, quote_all) in enumerate(product(["\n", "\r\n"], [False, True])):
-        (tmp_path / f"part {number}.csv").write_bytes(csv_text([header, *records[number::4]], record_end, quote_all).encode())
+        text = csv_text([header, *records[number::4]], record_end, quote_all)
+        (tmp_path / f"part {number}.csv").write_bytes(text.encode())
     raw = read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)))
     assert raw.wave.headers == tuple(header)
     assert Counter(map(tuple, raw.rows.collect())) == Counter(map(tuple, records))
@@ -112,7 +110,8 @@ def test_a_wrong_alias_stops_the_job_before_it_writes(spark, spec, folders):
 
 
 def test_no_wave_label_can_leave_or_share_its_bronze_folder():
-    paths = [Path(Folders("/out").bronze(label)) for label in ["2025-2026", "..", "a/b", "a~2f~b", "", "_mapeamento_colunas"]]
+    labels = ["2025-2026", "..", "a/b", "a~2f~b", "", "_mapeamento_colunas"]
+    paths = [Path(Folders("/out").bronze(label)) for label in labels]
     assert paths[0].name == "2025-2026" and {path.resolve().parent for path in paths} == {Path("/out/bronze")}
     assert len({*paths, Path(Folders("/out").column_catalog)}) == len(paths) + 1
 
@@ -186,7 +185,12 @@ def test_appending_a_wave_keeps_old_files_unless_questions_are_dropped(spark, tm
         return report
 
     old_files = run_silver(spark, SurveySpec((first,), aliases), folders.root).rows.inputFiles()
-    assert append(first, second) == [("a", "kept", 2, 3), ("also_b", "kept", 1, 1), ("b", "kept", 1, 2), ("c", "kept", 1, 2)]
+    assert append(first, second) == [
+        ("a", "kept", 2, 3),
+        ("also_b", "kept", 1, 1),
+        ("b", "kept", 1, 2),
+        ("c", "kept", 1, 2),
+    ]
     assert set(old_files) < set(spark.read.parquet(folders.silver).inputFiles())
     for _ in range(2):
         assert append(first, second, third) == [

@@ -45,7 +45,8 @@ def by_response(df) -> pd.DataFrame:
 
 
 def ticks(data_dir: str) -> dict[int, list[str]]:
-    body = "SELECT response_id, list(pergunta ORDER BY pergunta) FROM flag_answers WHERE age = 1 AND number = 1 GROUP BY ALL"
+    body = """SELECT response_id, list(pergunta ORDER BY pergunta) FROM flag_answers
+              WHERE age = 1 AND number = 1 GROUP BY ALL"""
     return dict(sorted(sql_rows(data_dir, statement("flag_answers", body=body))))
 
 
@@ -71,6 +72,17 @@ def test_raking_equals_scaling_every_response(spark, any_dir):
     np.testing.assert_allclose(result.weight, expected, rtol=1e-7)
 
 
+def test_weighted_salaries_follow_from_the_weights(spark, any_dir):
+    weights = by_response(queries.raking_weights(spark, any_dir)).weight
+    paid = current_responses(any_dir).join(weights).dropna(subset=["salario", "weight"]).sort_values("salario")
+    result = rows(queries.weighted_salary_by_level(spark, any_dir))
+    for (key, group), row in zip(paid.groupby(["ano_pesquisa", "nivel"]), result, strict=True):
+        total = group.weight.sum()
+        median = group.salario[group.weight.cumsum() >= total / 2].min()
+        expected = (len(group), total**2 / (group.weight**2).sum(), median, group.salario @ group.weight / total)
+        assert row[:2] == key and row[2:] == pytest.approx(expected)
+
+
 def _log_likelihood(sizes: Counter, median: float, sigma: float) -> float:
     """Integrate the density over each band by quadrature, which stays accurate far out in the tails."""
     nodes, weights = np.polynomial.legendre.leggauss(200)
@@ -99,10 +111,16 @@ def test_no_nearby_curve_is_more_likely(spark, any_dir):
 
 
 def test_curves_fit_lopsided_groups(spark):
-    shapes = {"ends": {0: 20, 6: 1, 12: 20}, "peak": {3: 1, 4: 3000, 5: 1}, "top": {10: 1, 11: 1, 12: 99}, "two": {1: 40, 2: 40}}
+    shapes = {
+        "ends": {0: 20, 6: 1, 12: 20},
+        "peak": {3: 1, 4: 3000, 5: 1},
+        "top": {10: 1, 11: 1, 12: 99},
+        "two": {1: 40, 2: 40},
+    }
     sizes = {name: Counter({q.SALARY_BANDS[no].label: n for no, n in shape.items()}) for name, shape in shapes.items()}
     answers = [(name, label) for name in sizes for label in [*sizes[name].elements(), "unknown", None]]
-    fitted = rows(fit_log_normal(local_table(spark, answers, "g string, band string"), ["g"], "band", q.SALARY_BANDS, 30))
+    table = local_table(spark, answers, "g string, band string")
+    fitted = rows(fit_log_normal(table, ["g"], "band", q.SALARY_BANDS, 30))
     assert [row[:2] for row in fitted] == [("ends", 41), ("peak", 3002), ("top", 101)]
     for name, _, median, sigma in fitted:
         _assert_most_likely(sizes[name], median, sigma)
@@ -111,7 +129,8 @@ def test_curves_fit_lopsided_groups(spark):
 def _dense_ridge(table: pd.DataFrame, factors: list[str], target: pd.Series, min_count: int, penalty: float) -> dict:
     terms = [(name, label, n) for name in factors for label, n in table[name].value_counts().items() if n >= min_count]
     design = np.column_stack([np.ones(len(table)), *[table[name] == label for name, label, _ in terms]])
-    effects = np.linalg.solve(design.T @ design + penalty * len(table) * np.diag([0] + [1] * len(terms)), design.T @ target)
+    ridge = penalty * len(table) * np.diag([0] + [1] * len(terms))
+    effects = np.linalg.solve(design.T @ design + ridge, design.T @ target)
     return dict(zip([("intercept", "intercept", len(table)), *terms], effects))
 
 
@@ -128,9 +147,8 @@ def test_the_regression_also_solves_by_joins_and_without_any_term(spark, min_cou
     rng = random.Random(5)
     data = [(rng.choice(["x", "y", None]), rng.choice("xz"), rng.random()) for _ in range(60)] + [("rare", "x", 9.0)]
     table = pd.DataFrame(data, columns=["a", "b", "v"])
-    effects = ridge_effects(
-        local_table(spark, data, "a string, b string, v double"), ["a", "b"], F.col("v"), min_count, 0.01, max_fetched_pairs
-    )
+    df = local_table(spark, data, "a string, b string, v double")
+    effects = ridge_effects(df, ["a", "b"], F.col("v"), min_count, 0.01, max_fetched_pairs)
     expected = _dense_ridge(table, ["a", "b"], table.v, min_count, 0.01)
     assert {row[:3]: row[3] for row in rows(effects)} == pytest.approx(expected, abs=1e-9)
 
@@ -195,8 +213,8 @@ def test_typed_titles_are_coded_into_roles(spark, any_dir):
 
 
 def test_unknown_titles_get_the_commonest_role_and_no_class_gives_null(spark):
-    answers = [("zzz", "B")] + [("Analista Jr", "A")] * 9 + [("Gerente", "B")] * 5 + [("GERENTE sênior", None), ("?", "A")]
-    survey = small_survey(spark, ["title", "role"], answers)
+    answers = [("zzz", "B")] + [("Analista Jr", "A")] * 9 + [("Gerente", "B")] * 5
+    survey = small_survey(spark, ["title", "role"], [*answers, ("GERENTE sênior", None), ("?", "A")])
     predicted = dict(rows(autocode(survey, "title", "role", 3).select("text", "prediction")))
     assert predicted == {"zzz": "A", "analista jr": "A", "gerente": "B", "gerente senior": "B"}
     assert rows(autocode(survey, "title", "role", 99).select("prediction").distinct()) == [(None,)]
@@ -214,7 +232,7 @@ def test_unknown_titles_get_the_commonest_role_and_no_class_gives_null(spark):
 def test_held_out_labels_influence_no_prediction(spark, learn):
     honest = [("held" if number % 10 == 0 else "ab"[number % 2], str(number % 2)) for number in range(600)]
     flipped = [(x, str(1 - int(y)) if number % 5 == 0 else y) for number, (x, y) in enumerate(honest)]
-    before, after = (rows(learn(small_survey(spark, ["x", "y"], answers)).drop("label")) for answers in (honest, flipped))
+    before, after = (rows(learn(small_survey(spark, ["x", "y"], given)).drop("label")) for given in (honest, flipped))
     assert before == after and before[1][-1] > before[2][-1]
 
 
@@ -264,7 +282,11 @@ def test_alias_scores_ignore_sides_and_held_out_verdicts_in_a_session_that_obser
 def test_planted_themes_are_recovered(spark):
     # The comments are made up: words of one topic each, with stop words and a word common to all.
     rng = random.Random(6)
-    topics = [["salário", "bônus", "piso", "aumento"], ["ônibus", "casa", "remoto", "trânsito"], ["aula", "curso", "livro"]]
+    topics = [
+        ["salário", "bônus", "piso", "aumento"],
+        ["ônibus", "casa", "remoto", "trânsito"],
+        ["aula", "curso", "livro"],
+    ]
     chosen = [0, 0, 0, 1, 1, 1, 2, 2] * 30
     comments = [(" de ".join([*rng.sample(topics[topic], 3), *["piorou"] * rng.randint(0, 1)]),) for topic in chosen]
     survey = small_survey(spark, ["text"], [*comments, ("👍",), ("Não!",), (None,), ("",)], waves=("b", "a"))
@@ -274,7 +296,9 @@ def test_planted_themes_are_recovered(spark):
         return {row.ano_pesquisa: row.n for row in result if word in (row.top_words or "none")}
 
     assert sizes("salario") == sizes("piso") == {"b": 60, "a": 30}
-    assert [sizes(word) for word in ("remoto", "curso", "none")] == [{"b": 30, "a": 60}, {"b": 30, "a": 30}, {"b": 1, "a": 1}]
+    assert sizes("remoto") == {"b": 30, "a": 60}
+    assert sizes("curso") == {"b": 30, "a": 30}
+    assert sizes("none") == {"b": 1, "a": 1}
     assert {row.share_change for row in result if "remoto" in (row.top_words or "")} == {None, 30 / 121}
 
 

@@ -32,7 +32,8 @@ def test_the_median_is_the_lower_one_and_counts_are_kept_apart(spark):
 
 
 def test_a_constant_column_has_no_rank_correlation(spark):
-    pairs = local_table(spark, [("flat", 1, 5), ("flat", 2, 5), ("down", 1, 900), ("down", 2, 5)], "g string, x int, y int")
+    values = [("flat", 1, 5), ("flat", 2, 5), ("down", 1, 900), ("down", 2, 5)]
+    pairs = local_table(spark, values, "g string, x int, y int")
     assert rows(rank_correlation(pairs, ["g"], "x", "y")) == [("down", 2, -1.0), ("flat", 2, None)]
 
 
@@ -102,7 +103,7 @@ def _similarity(one: set, other: set) -> float:
 def _missed_keys(found: list[tuple], keys: set[str]) -> tuple[set[str], set[str]]:
     """Check the found pairs, and give the keys that were missed and all that have a partner."""
     words = {key: set(key.split()) for key in keys}
-    matched = {key for pair in combinations(keys, 2) if _similarity(words[pair[0]], words[pair[1]]) >= 0.8 for key in pair}
+    matched = {key for pair in combinations(keys, 2) if _similarity(*map(words.get, pair)) >= 0.8 for key in pair}
     assert len({key for key, _, _ in found}) == len(found)
     for key, other, similarity in found:
         assert key != other and similarity == _similarity(words[key], words[other]) >= 0.8
@@ -140,7 +141,8 @@ def test_distinct_estimates_are_close(spark, any_dir):
 
 def test_quartiles_stand_at_their_positions(spark, any_dir):
     body = """SELECT ano_pesquisa, nivel, pergunta, list(number ORDER BY number) FROM (
-                  SELECT r.ano_pesquisa, nivel, pergunta, number FROM silver_rows r JOIN silver_answers USING (response_id, age)
+                  SELECT r.ano_pesquisa, nivel, pergunta, number
+                  FROM silver_rows r JOIN silver_answers USING (response_id, age)
                   WHERE pergunta IN ('idade', 'horas por semana', 'duracao em segundos')
                   UNION ALL SELECT ano_pesquisa, nivel, 'salario_estimado', salario FROM silver_rows
               ) WHERE number IS NOT NULL GROUP BY ALL"""

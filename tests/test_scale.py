@@ -55,7 +55,8 @@ def test_gold_and_analyses_read_only_their_columns_of_stored_silver(spark, awkwa
     survey = read_survey(spark, awkward_dir)
     silver = write_table(survey.silver(), str(tmp_path / "silver")).rows
     plan = executed_plan(marts.WORK_MODEL.build(marts.with_salary(silver)))
-    assert "PushedFilters: [IsNotNull(modelo_trabalho)], ReadSchema: struct<modelo_trabalho:string,ano_pesquisa:string>" in plan
+    assert "PushedFilters: [IsNotNull(modelo_trabalho)]" in plan
+    assert "ReadSchema: struct<modelo_trabalho:string,ano_pesquisa:string>" in plan
     stored = Survey.from_silver(silver, survey.layout.labels)
     assert "ReadSchema: struct<nivel:string,ano_pesquisa:string>" in executed_plan(stored.silver(["nivel"]))
 
@@ -70,7 +71,8 @@ def test_a_group_with_a_third_of_the_rows_is_split_across_tasks(spark, settings)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     with settings(nothing_is_small):
-        assert "skew=true" in executed_plan(with_total(skewed, "id", ["g"], "total").agg(F.sum(F.col("id") + F.col("total"))))
+        joined = with_total(skewed, "id", ["g"], "total")
+        assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") + F.col("total"))))
 
 
 def test_an_oversized_setting_table_fails_instead_of_being_cut(spark):
