@@ -16,12 +16,12 @@ _NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 def as_number(answer: Column) -> Column:
     """Read a decimal numeral such as ` 1`, `0.0` or `4e1`. `True`, `1,0` and `NaN` give null.
 
-    The usual spellings of a flag are tested first, because they are most of a survey's cells.
+    Most cells are a flag in a usual spelling, or text that sorts after the digits; neither needs the pattern.
     """
     return (
         F.when(answer.isin("0", "0.0"), 0.0)
         .when(answer.isin("1", "1.0"), 1.0)
-        .when(answer.rlike(_NUMERAL), answer.try_cast("double"))
+        .when((answer < ":") & answer.rlike(_NUMERAL), answer.try_cast("double"))
     )
 
 

@@ -6,41 +6,34 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import computed_once, constant
-from surveywaves.models.learning import HELD_OUT, is_held_out, training_rows, with_probability
-from surveywaves.names import CELLS, RESPONSE_ID, WAVE
+from surveywaves.models.learning import HELD_OUT, is_held_out, ridge_settings, training_rows, with_probability
+from surveywaves.names import RECEIVED_AT, RESPONSE_ID
 from surveywaves.operators.survey import Survey
 from surveywaves.session import materialize
 
-# Spark solves a linear model with up to 4,096 features in a single pass.
-MAX_FEATURES = 2_000
-MIN_FEATURE_COUNT, MIN_FEATURE_SHARE = 10, 0.002
+FEATURE_SLOTS = 2**15
 PENALTY = 40.0
-_EVERY_ROW = "*"
 
 
 def _featured_responses(survey: Survey, questions: Sequence[str], label: Column) -> tuple[DataFrame, int]:
     """Give each current response its `label` and one-hot `features`, and count those to learn from.
 
-    The features are the answers that are common among the training rows, which leaves out free text.
+    The answers and the wave are hashed into a fixed number of slots, so the model's size does not depend
+    on how many different answers there are, and an unseen one needs no special care.
     """
-    answers = F.transform(survey.column_nos(questions), lambda no, place: F.concat(place, F.lit("="), F.get(CELLS, no)))
-    terms = F.concat(F.array(F.lit(_EVERY_ROW), F.concat(F.lit("wave="), WAVE)), F.array_compact(answers))
-    responses = materialize(
-        survey.current_values(is_held_out(F.col(RESPONSE_ID)), label.alias("label"), terms.alias("terms"))
-    )
-    frequencies = training_rows(responses, "label").select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = dict(frequencies.orderBy(F.desc("count"), "term").take(MAX_FEATURES))
-    training_count = commonest.pop(_EVERY_ROW, 0)
-    floor = max(MIN_FEATURE_COUNT, MIN_FEATURE_SHARE * training_count)
-    vocabulary = [term for term, count in commonest.items() if count >= floor] or [_EVERY_ROW]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    return encoder.transform(responses), training_count
+    labelled = Survey(survey.declared.withColumn("_label", label), survey.layout)
+    inputs = [f"input_{number}" for number in range(len(questions) + 1)]
+    current = labelled.current(questions, keep=["_label"]).drop(RECEIVED_AT).toDF(RESPONSE_ID, "label", *inputs)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
+    featured = hasher.transform(current).select(RESPONSE_ID, is_held_out(F.col(RESPONSE_ID)), "label", "features")
+    responses = materialize(featured)
+    return responses, training_rows(responses, "label").count()
 
 
 def predict_flag(survey: Survey, questions: Sequence[str], flag: Column) -> DataFrame:
@@ -60,7 +53,7 @@ def predict_band(survey: Survey, questions: Sequence[str], value: Column, band_v
     values = sorted(set(band_values))
     band_no = F.lit(len(values) // 2)
     if training_count:
-        learner = LinearRegression(regParam=PENALTY / training_count, standardization=False, solver="normal")
+        learner = LinearRegression(solver="l-bfgs", **ridge_settings(PENALTY, training_count))
         model = learner.fit(training_rows(responses, "label").select("features", F.log("label").alias("label")))
         responses = computed_once(model.transform(responses), "prediction", F.col("prediction"))
         borders = constant([math.log(lower * upper) / 2 for lower, upper in pairwise(values)], "array<double>")

@@ -21,17 +21,19 @@ def training_rows(df: DataFrame, label: str) -> DataFrame:
     return df.where(~F.col(HELD_OUT) & F.col(label).isNotNull())
 
 
+def ridge_settings(penalty: float, training_count: int) -> dict:
+    """Set up a linear learner. `penalty` weighs against the summed loss, so it fades as the data grows."""
+    return {"regParam": penalty / training_count, "standardization": False, "maxIter": 20, "tol": 1e-4}
+
+
 def with_probability(df: DataFrame, label: str, training_count: int, penalty: float) -> DataFrame:
     """Add the `probability` that the boolean `label` is true, learned from the `features` of the training rows.
 
-    `penalty` weighs against the summed loss, so it fades as data grows. With nothing to learn from,
-    every probability is one half.
+    With nothing to learn from, every probability is one half.
     """
     if not training_count:
         return df.withColumn("probability", F.lit(0.5))
-    learner = LogisticRegression(
-        labelCol="_label", regParam=penalty / training_count, standardization=False, maxIter=30, tol=1e-4
-    )
+    learner = LogisticRegression(labelCol="_label", **ridge_settings(penalty, training_count))
     model = learner.fit(training_rows(df, label).select("features", F.col(label).cast("double").alias("_label")))
     # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a query.
     model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())

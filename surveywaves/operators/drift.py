@@ -20,10 +20,10 @@ from surveywaves.session import local_table, materialize
 def consecutive_waves(waves: DataFrame) -> DataFrame:
     """Pair each wave that has a predecessor with its `previous_wave_id`.
 
-    Waves are ordered inside blocks of 2^16 wave numbers and the blocks among themselves, so neither
-    window exceeds 2^16 rows even if one survey holds most of the archive.
+    Waves are ordered inside blocks of 1,024 wave numbers and the blocks among themselves, so no task
+    has to sort a whole survey even if it holds most of the archive.
     """
-    blocked = waves.select("wave_id", "survey_id", "wave_no", F.shiftright("wave_no", 16).alias("block"))
+    blocked = waves.select("wave_id", "survey_id", "wave_no", F.shiftright("wave_no", 10).alias("block"))
     block = ["survey_id", "block"]
     last_before = F.lag(F.max_by("wave_id", "wave_no")).over(Window.partitionBy("survey_id").orderBy("block"))
     blocks = blocked.groupBy(*block).agg(last_before.alias("before_block"))

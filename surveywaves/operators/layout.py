@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,12 @@ class Layout:
         return replace(self, positions=incomplete)
 
 
-def _match_keys(spark: SparkSession, waves: Sequence[Wave]) -> tuple[KeyMatch, ...]:
-    """Run the crosswalk over one survey and fetch one row per key, as a projection needs its names."""
+@lru_cache(maxsize=16)
+def match_keys(spark: SparkSession, waves: tuple[Wave, ...]) -> tuple[KeyMatch, ...]:
+    """Run the crosswalk over one survey and fetch one row per key, as a projection needs its names.
+
+    The result follows from the header records alone, so a session that meets them again reuses it.
+    """
     records = [(wave_no, wave.header_style, wave.headers) for wave_no, wave in enumerate(waves)]
     columns = keyed_columns(local_table(spark, records, "wave_no int, header_style string, headers array<string>"))
     status = key_status(F.size(F.collect_set("wave_no")), F.count("*"), F.lit(len(waves)))
@@ -99,7 +104,7 @@ def resolve_layout(spark: SparkSession, waves: Sequence[Wave], aliases: Aliases
     """
     if len({wave.label for wave in waves}) < len(waves):
         raise ValueError("wave labels must be unique")
-    matches = _match_keys(spark, waves)
+    matches = match_keys(spark, tuple(waves))
     positions = {match.key: match.positions for match in matches if match.status == SAFE}
     for name, headers in (aliases or {}).items():
         if name.lower() in {taken.lower() for taken in (*positions, WAVE, *DELIVERY_COLUMNS)}:
