@@ -7,11 +7,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import computed_once, constant, label_at, label_index
+from surveywaves.functions.columns import constant, label_at
 from surveywaves.functions.text import key_words, with_text_key
 from surveywaves.models.vector_sums import sum_vectors
 from surveywaves.names import WAVE
@@ -30,12 +31,21 @@ def _stop_words(spark: SparkSession, language: str) -> list[str]:
     return with_text_key(text, "text", "key").select(key_words(F.col("key"))).first()[0]
 
 
+def _word_uses(vocabulary: Sequence[str], texts: pa.ListArray) -> np.ndarray:
+    """Give a batch of word lists as a matrix with a 1 for each word of the vocabulary that a text uses."""
+    places = pc.index_in(texts.flatten(), pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(texts)), texts.value_lengths())
+    uses = np.zeros((len(texts), len(vocabulary)))
+    uses[rows[places >= 0], places[places >= 0]] = 1
+    return uses
+
+
 @shipped
-def _word_links(width: int, texts: pa.ListArray) -> np.ndarray:
+def _word_links(vocabulary: Sequence[str], texts: pa.ListArray) -> np.ndarray:
     """Sum how often two words share a text. Each use of a word weighs 1 in all, so long texts do not dominate."""
-    uses = np.zeros((len(texts), width))
-    uses[np.repeat(np.arange(len(texts)), texts.value_lengths()), texts.flatten()] = 1
-    links = (uses.T / np.maximum(uses.sum(axis=1) - 1, 1)) @ uses
+    uses = _word_uses(vocabulary, texts)
+    uses /= np.sqrt(np.maximum(uses.sum(axis=1, keepdims=True) - 1, 1))
+    links = uses.T @ uses
     np.fill_diagonal(links, 0)
     return links.ravel()
 
@@ -83,19 +93,18 @@ def theme_shares(survey: Survey, question: str, language: str) -> DataFrame:
     usable = used.where((F.length("word") >= MIN_WORD_LENGTH) & (F.col("n") >= MIN_WORD_COUNT))
     frequencies = dict(usable.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE))
     vocabulary, width = list(frequencies), len(frequencies)
-    places = F.array_compact(F.transform("words", lambda word: label_index(word, vocabulary)))
-    coded = computed_once(texts, "words", places)
 
-    links = sum_vectors(coded, "words", partial(_word_links, width), width * width).reshape(width, width)
+    links = sum_vectors(texts, "words", partial(_word_links, vocabulary), width * width).reshape(width, width)
     weights = _theme_weights(links.round(6))
     headlines = [_headline(theme, vocabulary, np.array(list(frequencies.values()))) for theme in weights]
 
-    scores = F.transform(
-        constant(weights.tolist(), "array<array<double>>"),
-        lambda theme: F.aggregate("words", F.lit(0.0), lambda score, word: score + theme[word]),
-    )
-    theme = F.when(F.array_max("scores") > 0, F.array_position("scores", F.array_max("scores")).cast("int"))
-    sizes = counts(coded.withColumn("scores", scores).withColumn("theme", theme), [WAVE, "theme"])
+    @F.arrow_udf("int")
+    def theme_of(batch: pa.Array) -> pa.Array:
+        scores = np.column_stack([np.zeros(len(batch)), _word_uses(vocabulary, batch) @ weights.T])
+        best = scores.argmax(axis=1)
+        return pa.array(best, pa.int32(), mask=best == 0)
+
+    sizes = counts(texts.withColumn("theme", theme_of("words")), [WAVE, "theme"])
     shares = sizes.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(WAVE)))
     return with_previous(shares, "share", ["theme"], survey.layout.labels).select(
         WAVE,

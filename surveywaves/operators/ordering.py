@@ -34,6 +34,7 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = ORDINAL) -> Dat
     Each range of the sort numbers its own rows; only the ranges' sizes are fetched, to offset them.
     """
     part = F.spark_partition_id()
+    # An increasing id is the partition's number, followed by 33 bits for the row's place in it.
     place = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     placed = materialize(df.orderBy(*order).withColumns({"_part": part, "_place": place}))
     parts = partition_count(placed)

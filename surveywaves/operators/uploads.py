@@ -1,6 +1,7 @@
 """Validate and read CSV files that were uploaded by hand and are held, one per row, in `csv_text`.
 
 Nothing is shuffled: a file is judged and split where it is read, so a bad file cannot affect another.
+A file is a single value in its table, so even the largest is no more than one task's usual input.
 """
 
 from __future__ import annotations

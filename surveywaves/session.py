@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -43,14 +44,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach. Only a local session may go without one."""
+    """Return the folder that every executor can reach, and checkpoint there. Only a local session may name none."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (in_use and urlparse(configured).path in in_use):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not runs_locally(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="surveywaves-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="surveywaves-"))
     return configured or context.getCheckpointDir()
 
 

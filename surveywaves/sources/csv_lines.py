@@ -1,0 +1,75 @@
+"""Work on CSV files line by line, which unlike Spark's reader for quoted line breaks can split a file across tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from surveywaves.functions.csv_text import csv_fields, first_record, first_record_end, is_cut_off
+from surveywaves.names import CELLS
+from surveywaves.session import materialize
+
+# A header record spans several lines if its headers hold line breaks.
+MAX_HEADER_LINES = 200
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Give each `line` of a folder with its `file`, the `file_size` and the byte at which its `split` starts."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("place", F.struct("split", F.monotonically_increasing_id()))
+
+
+def _joined_lines() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+
+
+def file_heads(lines: DataFrame) -> DataFrame:
+    """Give each file's `headers` and the `record_end` after them, which is empty if the header is not whole."""
+    head = F.concat(_joined_lines(), F.lit("\n"))
+    return (
+        _in_order(lines.where(F.col("split") == 0))
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("place")))
+        .where(F.col("line_no") <= MAX_HEADER_LINES)
+        .groupBy("file", "file_size")
+        .agg(first_record(head).alias("headers"), first_record_end(head).alias("record_end"))
+        .withColumn("headers", csv_fields(F.col("headers")))
+    )
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Give the `cells` of every record after its file's header, with no task seeing more than one split.
+
+    A record that spans lines starts and ends with a line that has an odd number of quotes. Counting
+    such lines, per split and then across splits, therefore tells which record each line belongs to.
+    The lines are stored first, because a second scan could split the files elsewhere.
+    """
+    marked = materialize(_in_order(lines).withColumn("odd", is_cut_off(F.col("line")).cast("int")))
+    earlier_splits = Window.partitionBy("file").orderBy("split")
+    offsets = marked.groupBy("file", "split").agg(
+        (F.sum(F.sum("odd")).over(earlier_splits) - F.sum("odd")).alias("offset")
+    )
+    so_far = Window.partitionBy("file", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    has_text = ~F.col("line").isin("", "\r")
+    counted = marked.join(offsets, ["file", "split"]).withColumns(
+        {
+            "odd_before": F.col("offset") + F.sum("odd").over(so_far) - F.col("odd"),
+            "starts_file": (F.col("split") == 0) & has_text & (F.count_if(has_text).over(so_far) == 1),
+        }
+    )
+    spans_lines = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
+    records = (
+        counted.where(spans_lines | has_text)
+        .groupBy("file", F.shiftright("odd_before", 1), F.when(~spans_lines, F.col("place")))
+        .agg(F.regexp_replace(_joined_lines(), r"\r\z", "").alias("record"), F.bool_or("starts_file").alias("header"))
+    )
+    broken = F.raise_error(F.concat("file", F.lit(" is cut off or has a stray quote")))
+    cells = F.when(is_cut_off(F.col("record")), broken).otherwise(csv_fields(F.col("record")))
+    return records.where(~F.col("header")).select(cells.alias(CELLS))

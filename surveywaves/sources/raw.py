@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from surveywaves.functions.csv_text import csv_fields, first_record, first_record_end
 from surveywaves.names import WAVE
 from surveywaves.operators.alignment import stack
 from surveywaves.operators.survey import cell_sql
+from surveywaves.sources.csv_lines import file_heads, read_lines, records_from_lines
 from surveywaves.spec import Wave, WaveFolder
 
-# A header record spans several lines if its headers hold line breaks.
-MAX_HEADER_LINES = 200
-_FILE = "_metadata.file_path"
+MAX_BYTES_PER_TASK = 2**30
 
 
 @dataclass(frozen=True)
@@ -26,51 +24,52 @@ class RawWave:
     rows: DataFrame
 
 
-def _file_formats(spark: SparkSession, path: str) -> DataFrame:
-    """Group a folder's `files` by their `headers` and `record_end`, from a scan of lines that parses only the heads."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    first_lines = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    head = F.concat(F.array_join(first_lines, "\n"), F.lit("\n"))
-    return (
-        lines.select(F.col(_FILE).alias("file"), F.monotonically_increasing_id().alias("place"), "value")
-        .withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("place")))
-        .where(F.col("line_no") <= MAX_HEADER_LINES)
-        .groupBy("file")
-        .agg(first_record(head).alias("header"), first_record_end(head).alias("record_end"))
-        .groupBy(csv_fields(F.col("header")).alias("headers"), "record_end")
-        .agg(F.collect_list("file").alias("files"))
-    )
+def _positional(records: DataFrame, width: int) -> DataFrame:
+    return records.selectExpr(*[f"{cell_sql(column_no)} AS c{column_no}" for column_no in range(width)])
 
 
-def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
+def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:
+    """Take one wave out of a table of records that are already split into `cells`."""
+    return RawWave(wave, _positional(records.where(F.col(WAVE) == wave.label), len(wave.headers)))
+
+
+def _kinds_of_file(lines: DataFrame, folder: WaveFolder, max_bytes_per_task: int) -> list[Row]:
+    """Check that all files have the same `headers`, and list the `files` by `record_end` and by being `large`."""
+    large = (F.col("file_size") > max_bytes_per_task).alias("large")
+    grouped = file_heads(lines).groupBy("headers", "record_end", large).agg(F.collect_list("file").alias("files"))
+    # A sound folder has four kinds at most, so any five show what is wrong with it.
+    kinds = grouped.take(5)
+    if not kinds or not all(kind.record_end for kind in kinds):
+        raise ValueError(f"wave {folder.label!r} needs a whole header record in every file of {folder.path}")
+    for kind in kinds:
+        if kind.headers != kinds[0].headers:
+            raise ValueError(f"{kinds[0].files[0]} and {kind.files[0]} have different headers")
+    return kinds
+
+
+def read_csv_wave(spark: SparkSession, folder: WaveFolder, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> RawWave:
     """Read a folder of CSV files that share one header record.
 
     Empty and missing fields become null, surplus fields are dropped and nothing is trimmed or typed.
-    A file with quoted line breaks cannot be split, so a large wave should come as many files.
 
     Every file's head is inspected first, because Spark's reader fails silently in two ways: it puts the
     answers of a file with reordered headers under the wrong questions, and it takes a line feed inside
-    a header for the file's record end.
+    a header for the file's record end. That reader also gives each file to a single task, so a file
+    larger than `max_bytes_per_task` is read in splits instead and its records are put together again.
     """
-    formats = _file_formats(spark, folder.path).take(3)
-    if not formats or not all(found.record_end for found in formats):
-        raise ValueError(f"wave {folder.label!r} needs a whole header record in every file of {folder.path}")
-    headers = formats[0].headers
-    for other in formats:
-        if other.headers != headers:
-            raise ValueError(f"{formats[0].files[0]} and {other.files[0]} have different headers")
-
-    def read(record_end: str, files: list[str]) -> DataFrame:
-        schema = ", ".join(f"c{column_no} string" for column_no in range(len(headers)))
-        dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": record_end}
-        rows = spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
-        return rows.where(F.col(_FILE).isin(files)) if len(formats) > 1 else rows
+    lines = read_lines(spark, folder.path)
+    kinds = _kinds_of_file(lines, folder, max_bytes_per_task)
+    headers = tuple(kinds[0].headers)
 
-    wave = Wave(folder.label, folder.header_style, tuple(headers))
-    return RawWave(wave, stack([read(found.record_end, found.files) for found in formats]))
+    def read(kind: Row) -> DataFrame:
+        def only_these(rows: DataFrame, file: str) -> DataFrame:
+            return rows.where(F.col(file).isin(kind.files)) if len(kinds) > 1 else rows
 
+        if kind.large:
+            return _positional(records_from_lines(only_these(lines, "file")), len(headers))
+        schema = ", ".join(f"c{column_no} string" for column_no in range(len(headers)))
+        dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": kind.record_end}
+        parsed = spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
+        return only_these(parsed, "_metadata.file_path")
 
-def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:
-    """Take one wave out of a table of records that are already split into `cells`."""
-    cells = [f"{cell_sql(column_no)} AS c{column_no}" for column_no in range(len(wave.headers))]
-    return RawWave(wave, records.where(F.col(WAVE) == wave.label).selectExpr(*cells))
+    return RawWave(Wave(folder.label, folder.header_style, headers), stack(list(map(read, kinds))))

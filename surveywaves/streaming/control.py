@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from surveywaves.session import runs_locally
+
+# For state that grows with the input: keep it on disk, and checkpoint only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+MIN_STATE_PARTITIONS_ON_A_CLUSTER = 200
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -29,13 +37,19 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside a RocksDB state store, unless the session has chosen a store itself."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def state_settings(spark: SparkSession, further: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Give the stateful queries started inside one state partition per core, and `further` settings.
+
+    Adaptive execution cannot resize state, whose partitions are fixed at a query's first start. What
+    the session has set itself is left alone, and the session is unchanged afterwards.
+    """
+    floor = 1 if runs_locally(spark) else MIN_STATE_PARTITIONS_ON_A_CLUSTER
+    wanted = {"spark.sql.shuffle.partitions": max(floor, spark.sparkContext.defaultParallelism), **(further or {})}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

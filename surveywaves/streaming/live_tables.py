@@ -21,7 +21,7 @@ from surveywaves.operators.survey import Survey
 from surveywaves.operators.versions import latest
 from surveywaves.sources.batches import Batches, KeyedTable
 from surveywaves.spec import Band
-from surveywaves.streaming.control import start, state_on_disk
+from surveywaves.streaming.control import STATE_ON_DISK, start, state_settings
 
 
 class _LiveTable:
@@ -54,7 +54,8 @@ class LiveSalaries(_LiveTable):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         salaries = with_salary(self._survey.silver([q.LEVEL, q.SALARY_BAND]), self._bands)
         writer = counts(salaries, [WAVE, q.LEVEL, q.SALARY]).writeStream.outputMode("complete")
-        return [start(writer.foreachBatch(self._publish_medians), self._checkpoint, interval)]
+        with state_settings(self._survey.records.sparkSession):
+            return [start(writer.foreachBatch(self._publish_medians), self._checkpoint, interval)]
 
 
 class LiveFieldwork(_LiveTable):
@@ -65,7 +66,7 @@ class LiveFieldwork(_LiveTable):
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         writer = daily_deliveries(self._survey).writeStream.outputMode("complete").foreachBatch(self._publish)
-        with state_on_disk(self._survey.records.sparkSession):
+        with state_settings(self._survey.records.sparkSession, STATE_ON_DISK):
             return [start(writer, self._checkpoint, interval)]
 
 

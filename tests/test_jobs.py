@@ -92,15 +92,27 @@ def test_a_file_without_a_whole_header_is_refused(spark, tmp_path, text):
         read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)))
 
 
-def test_any_characters_survive_either_record_end_and_any_quoting(spark, tmp_path):
+@pytest.mark.parametrize("files_read_whole", [4, 2, 0])
+def test_any_characters_survive_either_record_end_and_any_quoting(spark, tmp_path, settings, files_read_whole):
     rng, header, marks = random.Random(9), ["two\nlines", "", "b", "B"], 'aaa ,"\n\r\\#é\t'
     records = [["".join(rng.choices(marks, k=rng.randrange(9))) or None for _ in header] for _ in range(40_000)]
+    records.append(["longer than\n\na split" * 1_000, None, "x", None])
     for number, (record_end, quote_all) in enumerate(product(["\n", "\r\n"], [False, True])):
         text = csv_text([header, *records[number::4]], record_end, quote_all)
-        (tmp_path / f"part {number}.csv").write_bytes(text.encode())
-    raw = read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)))
-    assert raw.wave.headers == tuple(header)
-    assert Counter(map(tuple, raw.rows.collect())) == Counter(map(tuple, records))
+        (tmp_path / f"part {number}.csv").write_bytes(f"{record_end}{text}{record_end}".encode("utf-8-sig"))
+    max_bytes_per_task = sorted([0, *(path.stat().st_size for path in tmp_path.iterdir())])[files_read_whole]
+
+    with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
+        raw = read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)), max_bytes_per_task)
+        assert raw.wave.headers == tuple(header)
+        assert Counter(map(tuple, raw.rows.collect())) == Counter(map(tuple, records))
+
+
+def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
+    # A made-up export that ends inside a quoted field.
+    (tmp_path / "export.csv").write_text('a,b\n1,2\n3,"four\n')
+    with pytest.raises(Exception, match="export.csv is cut off"):
+        read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)), max_bytes_per_task=0).rows.collect()
 
 
 def test_a_wrong_alias_stops_the_job_before_it_writes(spark, spec, folders):
