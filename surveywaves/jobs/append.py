@@ -13,8 +13,9 @@ from surveywaves.operators.alignment import align_wave
 from surveywaves.operators.counts import column_sizes
 from surveywaves.operators.layout import Layout, resolve_layout
 from surveywaves.session import concurrently, local_table
+from surveywaves.sources.filesystem import completed_folders
 from surveywaves.sources.raw import RawWave
-from surveywaves.sources.storage import Folders, StoredTable, completed_folders, open_table, write_summary, write_table
+from surveywaves.sources.storage import Folders, StoredTable, open_table, write_summary, write_table
 from surveywaves.spec import Aliases, Wave
 
 REPORT_SCHEMA = f"{QUESTION} string, outcome string, answers_before bigint, answers_after bigint"

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import column
 from surveywaves.operators.joins import lookup
-from surveywaves.sources.storage import completed_folders
+from surveywaves.sources.filesystem import completed_folders
 
 BATCH = "batch_no"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import constant, quoted
+from surveywaves.sources.filesystem import absolute
 
 
 def table_name(namespace: str, table: str) -> str:
@@ -13,7 +14,7 @@ def table_name(namespace: str, table: str) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :location", {"location": location})
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": absolute(spark, location)})
 
 
 def unregister(spark: SparkSession, namespace: str, table: str) -> None:
@@ -28,7 +29,7 @@ def unregister(spark: SparkSession, namespace: str, table: str) -> None:
 def register(spark: SparkSession, namespace: str, table: str, path: str) -> None:
     """Make a folder queryable by name, in place. The schema is read afresh from its files."""
     unregister(spark, namespace, table)
-    spark.catalog.createTable(table_name(namespace, table), path=path, source="parquet")
+    spark.catalog.createTable(table_name(namespace, table), path=absolute(spark, path), source="parquet")
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:

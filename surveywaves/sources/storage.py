@@ -80,13 +80,6 @@ def write_table(df: DataFrame, path: str) -> StoredTable:
     return open_table(df.sparkSession, path, df.schema)
 
 
-def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Name the folders matching a glob pattern whose write has finished."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(markers)
-    return [marker.getPath().getParent().getName() for marker in found or ()]
-
-
 class Figure(NamedTuple):
     """One line of a run summary. The value is None for a table that was skipped."""
 

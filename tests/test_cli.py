@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import asdict, replace
 
 import pytest
@@ -19,8 +20,8 @@ def run(command: str, **options) -> None:
     main([command, *(f"--{name}={value}" for name, value in options.items())])
 
 
-def test_from_csv_folders_to_reports(spark, tmp_path, capsys):
-    spec, root = write_csv_folders(tmp_path / "raw", awkward_tables()), tmp_path / "out"
+def test_from_csv_folders_to_reports_under_a_relative_root(spark, tmp_path, capsys):
+    spec, root = write_csv_folders(tmp_path / "raw", awkward_tables()), os.path.relpath(tmp_path / "team's output")
     for name, waves in {"earlier.json": spec.waves[:-1], "all.json": spec.waves}.items():
         (tmp_path / name).write_text(json.dumps(asdict(replace(spec, waves=waves))))
 
