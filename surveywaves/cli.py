@@ -22,7 +22,7 @@ from surveywaves.plans.index import all_queries
 from surveywaves.session import build_session
 from surveywaves.sources import tables
 from surveywaves.sources.raw import read_csv_wave
-from surveywaves.sources.storage import Folders, read_summary, write_table
+from surveywaves.sources.storage import Folders, read_summary
 from surveywaves.spec import SurveySpec
 from surveywaves.streaming.control import wait_for
 from surveywaves.streaming.ingest import SilverIngest, UploadIngest
@@ -109,7 +109,7 @@ def query(spark: SparkSession, name: str, data: str, out: str | None = None) ->
     """Run a ready-made query, and store its result or show the first rows."""
     result = all_queries()[name](spark, data)
     if out:
-        print(f"{write_table(result, out).row_count} rows written")
+        result.write.parquet(out)
     else:
         result.show(SHOWN_ROWS, truncate=60)
 
@@ -131,7 +131,7 @@ OPTIONS = {
     "table": {"choices": ("silver", "uploads", "salaries", "work-models", "fieldwork")},
     "interval": {"help": "keep polling, e.g. '1 minute'; by default the job catches up and stops"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "out": {"help": "Parquet folder to replace with the result"},
+    "out": {"help": "new Parquet folder for the result"},
 }
 
 
