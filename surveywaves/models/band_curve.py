@@ -19,37 +19,54 @@ from surveywaves.spec import Band
 MIN_BANDS = 3
 # Stands in for the logarithm of an open limit; unlike infinity, it can be multiplied by a zero density.
 _FAR = 1e100
-_MAX_STEPS = 200
+_UNDERFLOW_SCORE = 35
+_MAX_STEPS, _TOLERANCE = 200, 1e-11
 
 
-def _band_probabilities(scores: np.ndarray) -> np.ndarray:
-    """Give the normal probability between each pair of scores, from the nearer tail so that no digits cancel."""
+def _log_density(score: np.ndarray | float) -> np.ndarray | float:
+    return -(score**2 + math.log(2 * math.pi)) / 2
+
+
+def _log_tail(score: float) -> float:
+    """Give the logarithm of the normal probability above a score, by its asymptotic series where that underflows."""
+    if score < _UNDERFLOW_SCORE:
+        return math.log(math.erfc(score / math.sqrt(2)) / 2)
+    return _log_density(score) + math.log(np.polyval([105, -15, 3, -1, 1], score**-2) / score)
+
+
+def _log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Give the log-probability between each pair of scores, from the nearer tail so that no digits cancel."""
     mirrored = np.where(scores.sum(axis=1, keepdims=True) < 0, -scores[:, ::-1], scores)
-    return np.array([(math.erfc(low) - math.erfc(high)) / 2 for low, high in mirrored / math.sqrt(2)])
+    nearer, further = (np.array(list(map(_log_tail, limit))) for limit in mirrored.T)
+    return nearer + np.log(-np.expm1(further - nearer))
+
+
+def _newton_step(shares: np.ndarray, design: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Divide the log-likelihood's gradient by its curvature. The axes of `design` are band, limit and parameter."""
+    scores = design @ point
+    pulls = [-1, 1] * np.exp(_log_density(scores) - _log_probabilities(scores)[:, None])
+    gradients = np.einsum("bl,bli->bi", pulls, design)
+    curvature = np.einsum("b,bl,bli,blj->ij", shares, pulls * scores, design, design) + gradients.T * shares @ gradients
+    return np.linalg.solve(curvature, shares @ gradients)
 
 
 @shipped
 def _fit(sizes: np.ndarray, limits: np.ndarray) -> tuple[float, float]:
-    """Maximise the likelihood by Newton's method in (mean / sigma, 1 / sigma), where it is concave."""
-    sizes, limits = sizes[sizes > 0] / sizes.sum(), limits[sizes > 0]
+    """Find the median and sigma by Newton's method in (mean / sigma, 1 / sigma), where the likelihood is concave."""
+    shares, limits = sizes[sizes > 0] / sizes.sum(), limits[sizes > 0]
     design = np.stack([-np.ones_like(limits), limits], axis=-1)
 
-    def likelihood(point: np.ndarray) -> float:
-        probabilities = _band_probabilities(design @ point)
-        return sizes @ np.log(probabilities) if probabilities.min() > 0 else -math.inf
+    def log_likelihood(point: np.ndarray) -> float:
+        return shares @ _log_probabilities(design @ point) if point[1] > 0 else -math.inf
 
-    closed = limits[np.abs(limits) < _FAR]
-    point = np.array([closed.mean(), 1]) / closed.std()
+    closed_limits = limits[np.abs(limits) < _FAR]
+    point = np.array([closed_limits.mean(), 1]) / closed_limits.std()
     for _ in range(_MAX_STEPS):
-        scores = design @ point
-        densities = [-1, 1] * np.exp(-(scores**2) / 2) / math.sqrt(2 * math.pi) / _band_probabilities(scores)[:, None]
-        slopes = np.einsum("be,bei->bi", densities, design)
-        curvature = np.einsum("b,be,bei,bej->ij", sizes, densities * scores, design, design) + slopes.T * sizes @ slopes
-        step = np.linalg.solve(curvature, sizes @ slopes)
-        while likelihood(point + step) < likelihood(point) - 1e-12:
+        step = _newton_step(shares, design, point)
+        while log_likelihood(point + step) < log_likelihood(point) - _TOLERANCE:
             step /= 2
         point += step
-        if np.abs(step).max() < 1e-11 * np.abs(point).max():
+        if np.abs(step).max() < _TOLERANCE * np.abs(point).max():
             break
     return float(np.exp(point[0] / point[1])), 1 / point[1]
 

@@ -1,4 +1,7 @@
-"""Ridge regression of a number on answer labels, solved exactly from how often the labels occur together."""
+"""Ridge regression of a number on answer labels, solved exactly from how often the labels occur together.
+
+Spark's own regression is exact only up to 4,096 features, and a long tail of roles exceeds that.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, label_at
@@ -19,20 +22,23 @@ from surveywaves.operators.ordering import numbered
 from surveywaves.session import local_table, materialize
 
 INTERCEPT = "intercept"
-MAX_COEFFICIENTS = 20_000_000
+MAX_TERMS = 20_000_000
 MAX_FETCHED_PAIRS = 5_000_000
+
 _SCHEMA = f"{QUESTION} string, {ANSWER} string, n bigint, effect double"
-_MAX_STEPS = 5_000
+_LABEL_TYPE = "struct<factor:int,answer:string>"
+_MAX_STEPS, _RELATIVE_RESIDUAL = 5_000, 1e-13
 
-Product = Callable[[np.ndarray], np.ndarray]
+MatrixProduct = Callable[[np.ndarray], np.ndarray]
 
 
-def _conjugate_gradient(product: Product, right_side: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    solution, residual = np.zeros(len(right_side)), right_side.copy()
+def _conjugate_gradient(product: MatrixProduct, right_side: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system that is given only by its product with a vector."""
+    solution, residual = np.zeros(len(right_side)), right_side.astype(float)
     direction = residual / diagonal
     error = first_error = residual @ direction
     for _ in range(_MAX_STEPS):
-        if error <= 1e-26 * first_error:
+        if error <= _RELATIVE_RESIDUAL**2 * first_error:
             return solution
         moved = product(direction)
         step = error / (direction @ moved)
@@ -43,34 +49,48 @@ def _conjugate_gradient(product: Product, right_side: np.ndarray, diagonal: np.n
     raise ArithmeticError("the regression did not converge")
 
 
-def _pair_product(pairs: DataFrame, width: int, max_fetched: int) -> Product:
-    """Multiply by the symmetric matrix of pair counts: in memory if it is small, else by a join for each product."""
-    entries = materialize(pairs).select(F.stack(F.lit(2), "one", "other", "other", "one").alias("row", "term"), "n")
-    if entries.count() <= max_fetched:
-        rows, terms, sizes = fetch_columns(entries)
-        return lambda vector: np.bincount(rows, sizes * vector[terms], width)
+def _by_term(spark: SparkSession, vector: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"term": np.arange(len(vector)), "value": vector}))
 
-    def product(vector: np.ndarray) -> np.ndarray:
-        values = entries.sparkSession.createDataFrame(pa.table({"term": np.arange(width), "value": vector}))
-        sums = entries.join(values, "term").groupBy("row").agg(F.sum(F.col("n") * F.col("value")))
-        return np.bincount(*fetch_columns(sums), width)
 
-    return product
+def _labels(factors: Sequence[str]) -> list[Column]:
+    return [F.struct(F.lit(number), column(name)).cast(_LABEL_TYPE) for number, name in enumerate(factors)]
 
 
-def _label(factors: Sequence[str], number: int) -> Column:
-    return F.struct(F.lit(number).alias("factor"), column(factors[number]).alias("answer"))
+def _terms(cells: DataFrame, factors: Sequence[str], mean: float, min_count: int) -> DataFrame:
+    """Number, from 0, the labels that get an effect, each with its rows `n` and their summed `excess` over the mean."""
+    labels = (
+        cells.withColumn("label", F.explode(F.array(*_labels(factors))))
+        .groupBy("label")
+        .agg(F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * mean).alias("excess"))
+        .where(F.col("label.answer").isNotNull() & (F.col("n") >= min_count))
+    )
+    return numbered(labels, [F.col("label")], "term").withColumn("term", F.col("term") - 1)
 
 
 def _pair_counts(cells: DataFrame, terms: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Count the rows that have two terms of different factors, `one` and `other`."""
-    sides = [F.struct(_label(factors, a), _label(factors, b)) for a, b in combinations(range(len(factors)), 2)]
-    label_type = "struct<factor:int,answer:string>"
-    both = F.inline(F.array(*sides).cast(f"array<struct<first:{label_type},second:{label_type}>>"))
-    pairs = cells.select(both, "n").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    numbers = terms.select("label", "term")
-    known = lookup(lookup(pairs, numbers.toDF("first", "one"), ["first"]), numbers.toDF("second", "other"), ["second"])
-    return known.select("one", "other", "n")
+    """Count the rows that have both a `term` and a `partner` of another factor, in either order."""
+    pairs = F.array(*[F.struct(*pair) for pair in combinations(_labels(factors), 2)])
+    both = F.inline(pairs.cast(f"array<struct<first:{_LABEL_TYPE},second:{_LABEL_TYPE}>>"))
+    counted = cells.select(both, "n").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    for side in ("first", "second"):
+        counted = lookup(counted, terms.select("label", "term").toDF(side, f"{side}_term"), [side])
+    either_order = F.stack(F.lit(2), "first_term", "second_term", "second_term", "first_term")
+    return materialize(counted).select(either_order.alias("term", "partner"), "n")
+
+
+def _pair_product(pairs: DataFrame, term_count: int, max_fetched: int) -> MatrixProduct:
+    """Multiply by the matrix of pair counts: in memory if it is small, else by a join for each product."""
+    if pairs.count() <= max_fetched:
+        terms, partners, sizes = fetch_columns(pairs)
+        return lambda vector: np.bincount(partners, sizes * vector[terms], term_count)
+
+    def product(vector: np.ndarray) -> np.ndarray:
+        weighted = pairs.join(_by_term(pairs.sparkSession, vector), "term")
+        sums = weighted.groupBy("partner").agg(F.sum(F.col("n") * F.col("value")))
+        return np.bincount(*fetch_columns(sums), term_count)
+
+    return product
 
 
 def ridge_effects(
@@ -86,38 +106,31 @@ def ridge_effects(
     The fit minimises the mean squared error plus `penalty` times the sum of the squared effects. The
     rows are read once; the solver then holds only a few numbers per effect.
     """
+    spark = df.sparkSession
     cells = materialize(
         answered(df.withColumn("_target", target), "_target")
         .groupBy(*map(column, factors))
         .agg(F.count("*").alias("n"), F.sum("_target").alias("total"))
     )
-    row_count, total = cells.agg(F.sum("n"), F.sum("total")).first()
+    row_count, mean = cells.agg(F.sum("n"), F.sum("total") / F.sum("n")).first()
     if not row_count:
-        return local_table(df.sparkSession, [], _SCHEMA)
-
-    labels = (
-        cells.withColumn("label", F.explode(F.array(*[_label(factors, number) for number in range(len(factors))])))
-        .groupBy("label")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .where(F.col("label.answer").isNotNull() & (F.col("n") >= min_count))
-    )
-    terms = numbered(labels, [F.col("label")], "term").withColumn("term", F.col("term") - 1)
-    width = terms.count()
-    if width > MAX_COEFFICIENTS:
-        raise ValueError(f"{width} labels are too many for one model; raise min_count")
-    numbers, *figures = fetch_columns(terms.select("term", "n", "total"))
-    sizes, totals = (np.bincount(numbers, figure, width) for figure in figures)
-
-    # The normal equations, with the unpenalised intercept eliminated by centring.
-    together = _pair_product(_pair_counts(cells, terms, factors), width, max_fetched_pairs)
+        return local_table(spark, [], _SCHEMA)
+
+    terms = _terms(cells, factors, mean, min_count)
+    term_count = terms.count()
+    if term_count > MAX_TERMS:
+        raise ValueError(f"{term_count} labels are too many for one model; raise min_count")
+    numbers, *figures = fetch_columns(terms.select("term", "n", "excess"))
+    sizes, excess = (np.bincount(numbers, figure, term_count) for figure in figures)
+    together = _pair_product(_pair_counts(cells, terms, factors), term_count, max_fetched_pairs)
     diagonal = sizes + penalty * row_count
-    effects = _conjugate_gradient(
-        lambda vector: diagonal * vector + together(vector) - sizes * (sizes @ vector) / row_count,
-        totals - sizes * total / row_count,
-        diagonal,
-    )
 
-    fitted = df.sparkSession.createDataFrame(pa.table({"term": np.arange(width), "effect": effects}))
-    intercept = [(INTERCEPT, INTERCEPT, row_count, float(total - sizes @ effects) / row_count)]
-    named = terms.join(fitted, "term").select(label_at(F.col("label.factor"), factors), "label.answer", "n", "effect")
-    return local_table(df.sparkSession, intercept, _SCHEMA).union(named)
+    def normal_equations(vector: np.ndarray) -> np.ndarray:
+        """The last part centres the labels, which takes the unpenalised intercept out of the system."""
+        return diagonal * vector + together(vector) - sizes * (sizes @ vector) / row_count
+
+    effects = _conjugate_gradient(normal_equations, excess, diagonal)
+    intercept = (INTERCEPT, INTERCEPT, row_count, mean - float(sizes @ effects) / row_count)
+    fitted = terms.join(_by_term(spark, effects), "term")
+    named = fitted.select(label_at(F.col("label.factor"), factors), "label.answer", "n", "value")
+    return local_table(spark, [intercept], _SCHEMA).union(named)

@@ -56,7 +56,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return _neighbours(edges).groupBy("graph", "node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shrink_to_stars(edges: DataFrame) -> DataFrame:
     """Run the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014)."""
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()))
@@ -68,7 +68,7 @@ def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """Turn links (`graph` bigint; `a`, `b` strings) into `graph`, `node` and `root`, its component's smallest node.
 
     Nodes linked only to themselves are left out. A graph of up to `max_edges_per_task` edges is solved
-    inside one task; larger ones are contracted by joins, in about log(n) passes even for a chain.
+    inside one task; larger ones are shrunk to stars by joins, in about log(n) passes even for a chain.
     """
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
     edges = materialize(links.where(F.col("a") != F.col("b")).select("graph", *ends).distinct())
@@ -79,5 +79,5 @@ def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_P
 
     if large.isEmpty():
         return solve_in_tasks(edges)
-    contracted = _contract(lookup(edges, large, ["graph"], "left_semi"))
-    return solve_in_tasks(lookup(edges, large, ["graph"], "left_anti")).unionByName(contracted)
+    stars = _shrink_to_stars(lookup(edges, large, ["graph"], "left_semi"))
+    return solve_in_tasks(lookup(edges, large, ["graph"], "left_anti")).unionByName(stars)

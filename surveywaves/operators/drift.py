@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from surveywaves.names import ANSWER, CODE, KEY, QUESTION, WAVE
 from surveywaves.operators.counts import with_total
 from surveywaves.operators.crosswalk import keyed_columns
 from surveywaves.operators.joins import lookup
+from surveywaves.operators.layout import Layout
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_previous
 from surveywaves.session import local_table, materialize
@@ -33,7 +35,10 @@ def consecutive_waves(waves: DataFrame) -> DataFrame:
 
 
 def _questionnaires(waves: DataFrame) -> DataFrame:
-    """Describe each wave by a few sets of strings, none longer than its header record."""
+    """Describe each wave by a few sets of strings, none longer than its header record.
+
+    One shuffle of whole header records serves both windows and the aggregate.
+    """
     columns = keyed_columns(waves.repartition("wave_id")).where(F.col(KEY) != "")
     marked = columns.withColumns(
         {
@@ -116,6 +121,14 @@ def answer_shift(survey: Survey, questions: Sequence[str]) -> DataFrame:
     return lookup(paired, totals, [QUESTION, WAVE]).groupBy(*totals.columns).agg(distance.alias("distance"))
 
 
+def _changed_keys(layout: Layout) -> Iterator[tuple[str, str, str, bool]]:
+    """List each key that comes or goes between two waves: the wave that has it, the later wave, and if it comes."""
+    for match in layout.matches:
+        for (earlier, had_it), (later, has_it) in pairwise(zip(layout.labels, map(bool, match.column_nos))):
+            if had_it != has_it:
+                yield match.key, later if has_it else earlier, later, has_it
+
+
 def successors_by_answers(survey: Survey, min_overlap: float = 0.5) -> DataFrame:
     """Pair each question that a wave drops with those it adds whose answers are distributed alike.
 
@@ -125,16 +138,10 @@ def successors_by_answers(survey: Survey, min_overlap: float = 0.5) -> DataFrame
     changed from one header record to the next.
     """
     layout = survey.layout.of_incomplete_keys()
-    changes = [
-        (match.key, layout.labels[index], layout.labels[max(index, other)], index > other)
-        for match in layout.matches
-        for index in range(len(layout.waves))
-        for other in (index - 1, index + 1)
-        if other in range(len(layout.waves)) and match.column_nos[index] and not match.column_nos[other]
-    ]
     schema = f"{QUESTION} string, {WAVE} string, later_wave string, is_added boolean"
+    changes = local_table(survey.records.sparkSession, _changed_keys(layout), schema)
     values = with_total(_value_counts(Survey(survey.records, layout), layout.questions), "n", [QUESTION, WAVE], "total")
-    shares = values.join(local_table(values.sparkSession, changes, schema), [QUESTION, WAVE]).select(
+    shares = values.join(changes, [QUESTION, WAVE]).select(
         QUESTION, "is_added", F.struct("later_wave", "number", "label").alias("value"), "n", "total"
     )
     dropped = shares.where("NOT is_added").drop("is_added").toDF("dropped_key", "value", "old_n", "old_total")

@@ -84,8 +84,8 @@ def match_keys(spark: SparkSession, waves: tuple[Wave, ...]) -> tuple[KeyMatch,
     status = key_status(F.size(F.collect_set("wave_no")), F.count("*"), F.lit(len(waves)))
     per_wave = [F.expr(f"collect_list(IF(wave_no = {wave_no}, column_no, NULL))") for wave_no in range(len(waves))]
     matches = [
-        KeyMatch(key, status, tuple(tuple(sorted(numbers)) for numbers in column_nos))
-        for key, status, *column_nos in columns.groupBy(KEY).agg(status, *per_wave).collect()
+        KeyMatch(key, kind, tuple(tuple(sorted(numbers)) for numbers in column_nos))
+        for key, kind, *column_nos in columns.groupBy(KEY).agg(status, *per_wave).collect()
     ]
     return tuple(sorted(matches, key=lambda match: match.column_nos))
 

@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 from itertools import combinations, product
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -84,15 +83,16 @@ def test_weighted_salaries_follow_from_the_weights(spark, any_dir):
 
 
 def _log_likelihood(sizes: Counter, median: float, sigma: float) -> float:
-    """Integrate the density over each band by quadrature, which stays accurate far out in the tails."""
+    """Give it up to a constant, by quadrature over each band, which stays accurate far out in the tails."""
     nodes, weights = np.polynomial.legendre.leggauss(200)
 
-    def probability(band: Band) -> float:
+    def log_probability(band: Band) -> float:
         low, high = (math.log(limit / median) / sigma for limit in (band.floor or band.top, band.top or band.floor))
         low, high = low if band.floor else min(high, 0) - 12, high if band.top else max(low, 0) + 12
-        return (high - low) / 2 * weights @ list(map(NormalDist().pdf, low + (high - low) * (nodes + 1) / 2))
+        scores = low + (high - low) * (nodes + 1) / 2
+        return np.logaddexp.reduce(np.log(weights * (high - low)) - scores**2 / 2)
 
-    return sum(sizes[band.label] * math.log(probability(band)) for band in q.SALARY_BANDS if sizes[band.label])
+    return sum(sizes[band.label] * log_probability(band) for band in q.SALARY_BANDS if sizes[band.label])
 
 
 def _assert_most_likely(sizes: Counter, median: float, sigma: float) -> None:
@@ -113,6 +113,7 @@ def test_no_nearby_curve_is_more_likely(spark, any_dir):
 def test_curves_fit_lopsided_groups(spark):
     shapes = {
         "ends": {0: 20, 6: 1, 12: 20},
+        "outlier": {0: 1, 9: 7471, 10: 420},
         "peak": {3: 1, 4: 3000, 5: 1},
         "top": {10: 1, 11: 1, 12: 99},
         "two": {1: 40, 2: 40},
@@ -121,7 +122,7 @@ def test_curves_fit_lopsided_groups(spark):
     answers = [(name, label) for name in sizes for label in [*sizes[name].elements(), "unknown", None]]
     table = local_table(spark, answers, "g string, band string")
     fitted = rows(fit_log_normal(table, ["g"], "band", q.SALARY_BANDS, 30))
-    assert [row[:2] for row in fitted] == [("ends", 41), ("peak", 3002), ("top", 101)]
+    assert [row[:2] for row in fitted] == [("ends", 41), ("outlier", 7892), ("peak", 3002), ("top", 101)]
     for name, _, median, sigma in fitted:
         _assert_most_likely(sizes[name], median, sigma)
 
@@ -130,7 +131,8 @@ def _dense_ridge(table: pd.DataFrame, factors: list[str], target: pd.Series, min
     terms = [(name, label, n) for name in factors for label, n in table[name].value_counts().items() if n >= min_count]
     design = np.column_stack([np.ones(len(table)), *[table[name] == label for name, label, _ in terms]])
     ridge = penalty * len(table) * np.diag([0] + [1] * len(terms))
-    effects = np.linalg.solve(design.T @ design + ridge, design.T @ target)
+    effects = np.linalg.solve(design.T @ design + ridge, design.T @ (target - target.mean()))
+    effects[0] += target.mean()
     return dict(zip([("intercept", "intercept", len(table)), *terms], effects))
 
 
