@@ -24,8 +24,8 @@ def segment_respondents(survey: Survey, segment_count: int = 5, seed: int = 1) -
     partitions = MIN_PARTITIONS + survey.records.count() // RESPONSES_PER_PARTITION
     ticked = F.length(F.replace("ticks", F.lit("0")))
     profiles = ticked_options(survey, flag_questions(survey)).withColumn("ticked", ticked).where(F.col("ticked") > 0)
-    ordered = materialize(profiles.repartition(partitions, RESPONSE_ID).sortWithinPartitions(RESPONSE_ID))
-    responses = ordered.withColumn("features", array_to_vector(F.split("ticks", "").cast("array<tinyint>")))
+    ordered = profiles.repartition(partitions, RESPONSE_ID).sortWithinPartitions(RESPONSE_ID)
+    responses = materialize(ordered.withColumn("features", array_to_vector(F.split("ticks", "").cast("array<int>"))))
     if responses.isEmpty():
         return responses.select(RESPONSE_ID, WAVE, "ticked", F.lit(0).alias("segment"))
     model = KMeans(k=segment_count, seed=seed, predictionCol="segment", maxIter=100, tol=0.005).fit(responses)

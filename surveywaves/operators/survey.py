@@ -38,7 +38,10 @@ class Survey:
 
     @classmethod
     def from_silver(cls, silver: DataFrame, labels: Sequence[str]) -> Survey:
-        """Analyse a stored Silver table. `labels` lists its waves, oldest first."""
+        """Analyse a stored Silver table. `labels` lists its waves, oldest first.
+
+        `current` works only if the table has response ids and arrival times, which CSV exports lack.
+        """
         kept = [name for name in silver.columns if name in (WAVE, *DELIVERY_COLUMNS)]
         questions = tuple(name for name in silver.columns if name not in kept)
         matches = tuple(KeyMatch(name, SAFE, ((place,),) * len(labels)) for place, name in enumerate(questions))

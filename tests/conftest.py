@@ -4,12 +4,19 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from surveywaves.session import build_session
 from tests import made_up
 
+# Every example runs Spark jobs, so they are few and slow, and the same in every run.
+hypothesis.settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -39,7 +46,9 @@ def settings(spark):
             yield
         finally:
             for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+                spark.conf.unset(key)
+                if value is not None:
+                    spark.conf.set(key, value)
 
     return changed
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from surveywaves import Survey, Wave, resolve_layout
@@ -48,7 +48,6 @@ def test_wrong_settings_are_refused(spark, waves, aliases, message):
         resolve_layout(spark, waves, aliases)
 
 
-@settings(max_examples=6, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from("abcA?"), min_size=2, max_size=5), min_size=2, max_size=4))
 def test_layout_and_crosswalk_agree_for_any_number_of_waves(spark, headers):
     occurrences = {key: {"".join(wave).lower().count(key) for wave in headers} for key in "abc"}

@@ -8,7 +8,7 @@ import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -66,7 +66,6 @@ def test_text_key_agrees_with_unicode_on_every_assigned_character(spark):
     assert keys(spark, samples) == list(map(python_key, samples))
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(), min_size=30, max_size=30))
 def test_a_key_is_its_own_key(spark, samples):
     once = keys(spark, samples)
@@ -148,7 +147,6 @@ def _parse(text):
     return F.transform(csv_records(text), csv_fields)
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a ,"\n\r\\é😀', max_size=5), min_size=1, max_size=5), min_size=10, max_size=30))
 def test_csv_text_survives_any_line_end_and_quoting(spark, records):
     plain = csv_text(records)

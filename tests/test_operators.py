@@ -71,7 +71,9 @@ def test_bursts_cross_the_stretches_that_time_is_cut_into(spark):
     seconds = list(accumulate(gaps, initial=-700_000))
     runs = [[0]]
     for number in range(1, len(seconds)):
-        runs[-1].append(number) if gaps[number - 1] <= 60 else runs.append([number])
+        if gaps[number - 1] > 60:
+            runs.append([])
+        runs[-1].append(number)
 
     responses = local_table(spark, enumerate(seconds), "response_id bigint, at bigint").withColumns(
         {"ano_pesquisa": F.lit("w"), "invite_id": F.lit(1), "submitted_at": F.timestamp_seconds("at")}
