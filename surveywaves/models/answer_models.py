@@ -6,14 +6,14 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import computed_once, constant
 from surveywaves.models.learning import HELD_OUT, is_held_out, ridge_settings, training_rows, with_probability
-from surveywaves.names import RECEIVED_AT, RESPONSE_ID
+from surveywaves.names import CELLS, RESPONSE_ID, WAVE
 from surveywaves.operators.survey import Survey
 from surveywaves.session import materialize
 
@@ -24,13 +24,16 @@ PENALTY = 40.0
 def _featured_responses(survey: Survey, questions: Sequence[str], label: Column) -> tuple[DataFrame, int]:
     """Give each current response its `label` and one-hot `features`, and count those to learn from.
 
-    The answers and the wave are hashed into a fixed number of slots, so the model's size does not depend
-    on how many different answers there are, and an unseen one needs no special care.
+    The wave and each answer, or its absence, are hashed into a fixed number of slots. So the model's size
+    does not depend on how many different answers there are, and an unseen one needs no special care.
     """
-    labelled = Survey(survey.declared.withColumn("_label", label), survey.layout)
-    inputs = [f"input_{number}" for number in range(len(questions) + 1)]
-    current = labelled.current(questions, keep=["_label"]).drop(RECEIVED_AT).toDF(RESPONSE_ID, "label", *inputs)
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=FEATURE_SLOTS)
+
+    def term(column_no: Column, place: Column) -> Column:
+        return F.hash(place, F.coalesce(F.get(CELLS, column_no), F.lit("")))
+
+    terms = F.array_append(F.transform(survey.column_nos(questions), term), F.hash(WAVE))
+    current = survey.current_values(label.alias("label"), terms.alias("terms"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
     featured = hasher.transform(current).select(RESPONSE_ID, is_held_out(F.col(RESPONSE_ID)), "label", "features")
     responses = materialize(featured)
     return responses, training_rows(responses, "label").count()
