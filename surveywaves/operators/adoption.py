@@ -52,11 +52,12 @@ def flag_questions(survey: Survey) -> list[str]:
 def ticked_options(survey: Survey, flags: Sequence[str]) -> DataFrame:
     """Give each current response its `ticks`: a text with a 1 for each of `flags` it ticked and a 0 for each other."""
 
-    def digit(column_no: Column) -> Column:
+    def is_ticked(column_no: Column) -> Column:
         answer = F.get(CELLS, column_no)
-        return F.when(answer.isNotNull() & (as_number(answer) == 1), "1").otherwise("0")
+        return F.when(answer.contains("1"), as_number(answer) == 1)
 
-    return survey.current_values(F.array_join(F.transform(survey.column_nos(flags), digit), "").alias("ticks"))
+    digits = F.transform(survey.column_nos(flags), is_ticked).cast("array<int>").cast("array<string>")
+    return survey.current_values(F.array_join(digits, "", null_replacement="0").alias("ticks"))
 
 
 def option_trend(survey: Survey) -> DataFrame:

@@ -14,6 +14,7 @@ from surveywaves.labour import marts
 from surveywaves.operators.counts import with_total
 from surveywaves.plans.index import all_queries
 from surveywaves.session import collect_bounded, shared_folder
+from surveywaves.sources.csv_lines import file_heads, read_lines
 from surveywaves.sources.storage import write_table
 from surveywaves.sources.tables import read_survey
 
@@ -61,6 +62,11 @@ def test_gold_and_analyses_read_only_their_columns_of_stored_silver(spark, awkwa
     assert "ReadSchema: struct<nivel:string,ano_pesquisa:string>" in executed_plan(stored.silver(["nivel"]))
 
 
+def test_only_the_heads_of_csv_files_are_shuffled_to_check_their_headers(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a,b\n1,2\n")
+    assert re.search("WindowGroupLimit .* Partial", executed_plan(file_heads(read_lines(spark, str(tmp_path)))))
+
+
 def test_a_group_with_a_third_of_the_rows_is_split_across_tasks(spark, settings):
     skewed = spark.range(0, 300_000, numPartitions=8).withColumn("g", F.when(F.col("id") % 3 > 0, F.col("id")))
     nothing_is_small = {
