@@ -41,9 +41,9 @@ def append_wave(
 ) -> DataFrame:
     """Land `new` after the waves under `root`, whose labels and header styles are given oldest first.
 
-    If every question survives, only the new rows are written; otherwise Silver is rebuilt from Bronze.
-    Adding the same wave again replaces it. The result has one row per question of the earlier waves:
-    its `outcome` and its number of answers before and after.
+    If Silver's columns stay the same, only the new rows are written, so changing an alias of an earlier
+    wave needs a full run. Otherwise Silver is rebuilt from Bronze. Adding the same wave again replaces it.
+    The result gives each question of the earlier waves its `outcome` and its answers before and after.
     """
     folders, label = Folders(root), new.wave.label
     headers = landed_headers(spark, folders)

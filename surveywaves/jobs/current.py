@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surveywaves.functions.columns import column
 from surveywaves.names import DELIVERY_COLUMNS, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered
-from surveywaves.operators.joins import lookup
+from surveywaves.operators.joins import in_range_of, lookup
 from surveywaves.operators.layout import Layout
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.uploads import PROVENANCE, accepted_records, with_status
@@ -37,7 +37,8 @@ def upsert(table: KeyedTable, batch: Survey) -> None:
     )
     if table.exists():
         arrivals = batch.declared.groupBy(RESPONSE_ID).agg(F.max(RECEIVED_AT).alias("arrived_at"))
-        up_to_date = table.read().join(arrivals, RESPONSE_ID).where(F.col(RECEIVED_AT) >= F.col("arrived_at"))
+        stored = in_range_of(table.read(), batch.declared, RESPONSE_ID)
+        up_to_date = stored.join(arrivals, RESPONSE_ID).where(F.col(RECEIVED_AT) >= F.col("arrived_at"))
         rows = rows.join(up_to_date.select(RESPONSE_ID), RESPONSE_ID, "left_anti")
     table.put(rows)
 

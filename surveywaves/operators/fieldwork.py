@@ -109,22 +109,14 @@ def break_offs(survey: Survey) -> DataFrame:
     return answered(ends, HEADER).withColumn("stop_rate", F.col("stopped") / F.col("reached"))
 
 
-def daily_deliveries(survey: Survey, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Count, per wave and UTC day of submission, the distinct deliveries and the late and broken-off ones.
-
-    It works on a table and on a stream. A stream gets no watermark, because respondents' clocks are
-    unreliable and no delivery may be dropped.
-    """
-    deliveries = survey.declared.select(
+def deliveries(survey: Survey, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+    """Give each record its UTC day of submission, and say whether it arrived `late` and whether it is `short`."""
+    late = gap_exceeds(F.col(SUBMITTED_AT), F.col(RECEIVED_AT), late_after_seconds)
+    return survey.declared.select(
         RESPONSE_ID,
         RECEIVED_AT,
         WAVE,
         utc_date(F.col(SUBMITTED_AT)).alias("submitted_on"),
-        gap_exceeds(F.col(SUBMITTED_AT), F.col(RECEIVED_AT), late_after_seconds).alias("late"),
+        F.coalesce(late, F.lit(False)).alias("late"),
         (F.size(CELLS) < survey.header_count()).alias("short"),
     )
-    return deliveries.dropDuplicates([RESPONSE_ID, RECEIVED_AT]).groupBy(WAVE, "submitted_on").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if("late").alias("late_count"),
-        F.count_if("short").alias("short_count"),
-    )

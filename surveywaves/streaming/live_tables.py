@@ -16,7 +16,8 @@ from surveywaves.labour import questions as q
 from surveywaves.labour.marts import level_salaries, with_salary
 from surveywaves.names import RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered, counts
-from surveywaves.operators.fieldwork import daily_deliveries
+from surveywaves.operators.fieldwork import deliveries
+from surveywaves.operators.joins import in_range_of
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.versions import latest
 from surveywaves.sources.batches import Batches, KeyedTable
@@ -30,11 +31,10 @@ class _LiveTable:
         self._checkpoint = f"{root}/checkpoint"
         self._states = Batches(survey.records.sparkSession, f"{root}/published")
 
-    def _publish(self, table: DataFrame, number: int) -> None:
-        """Store a table computed from streaming state. A replay must compute it too, or the state is not saved."""
+    def _restore_state_if_replayed(self, batch: DataFrame, number: int) -> None:
+        """Spark saves streaming state only while a micro-batch is read, so read it even if it is already published."""
         if number in self._states.numbers():
-            table.write.format("noop").mode("overwrite").save()
-        self._states.write(number, table)
+            batch.write.format("noop").mode("overwrite").save()
 
     def read(self) -> DataFrame:
         """Read the last published state."""
@@ -48,24 +48,38 @@ class LiveSalaries(_LiveTable):
         super().__init__(survey, root)
         self._bands = bands
 
-    def _publish_medians(self, histogram: DataFrame, number: int) -> None:
-        self._publish(level_salaries(histogram), number)
+    def _publish(self, histogram: DataFrame, number: int) -> None:
+        self._restore_state_if_replayed(histogram, number)
+        self._states.write(number, level_salaries(histogram))
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         salaries = with_salary(self._survey.silver([q.LEVEL, q.SALARY_BAND]), self._bands)
         writer = counts(salaries, [WAVE, q.LEVEL, q.SALARY]).writeStream.outputMode("complete")
         with state_settings(self._survey.records.sparkSession):
-            return [start(writer.foreachBatch(self._publish_medians), self._checkpoint, interval)]
+            return [start(writer.foreachBatch(self._publish), self._checkpoint, interval)]
 
 
 class LiveFieldwork(_LiveTable):
-    """Deliveries per wave and day of submission; a late row corrects its day, however old.
+    """Distinct deliveries per wave and day of submission, with the late and the broken-off ones.
 
-    Recognising a repeat at any delay takes one state entry per delivery, so the state is kept on disk.
+    Respondents' clocks are unreliable and no delivery may be dropped, so there is no watermark: a late
+    row corrects its day however old that is, and every delivery keeps an entry in the state on disk.
     """
 
+    def _add_new_deliveries(self, seen: DataFrame, number: int) -> None:
+        self._restore_state_if_replayed(seen, number)
+        day = [WAVE, "submitted_on"]
+        marks = {"deliveries": "is_new", "late_count": "late", "short_count": "short"}
+        ones = seen.where("is_new").select(*day, *[F.col(mark).cast("int").alias(name) for name, mark in marks.items()])
+        self._states.accumulate(number, ones, day, *[F.sum(name).alias(name) for name in marks])
+
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        writer = daily_deliveries(self._survey).writeStream.outputMode("complete").foreachBatch(self._publish)
+        # Unlike dropDuplicates on a stream, an aggregate merges a delivery's repeats before the shuffle.
+        # The clock is fixed per micro-batch, so a delivery is new if it was only ever seen at one time.
+        rows = deliveries(self._survey)
+        is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+        seen = rows.withColumn("seen_at", F.current_timestamp()).groupBy(*rows.columns).agg(is_new)
+        writer = seen.writeStream.outputMode("update").foreachBatch(self._add_new_deliveries)
         with state_settings(self._survey.records.sparkSession, STATE_ON_DISK):
             return [start(writer, self._checkpoint, interval)]
 
@@ -85,7 +99,8 @@ class LiveAnswerCounts(_LiveTable):
     def count_batch(self, batch: DataFrame, number: int) -> None:
         """Apply one micro-batch. Counts are stored before the ledger, so a replay finds the ledger they came from."""
         arrived = latest(batch, [RESPONSE_ID], [RECEIVED_AT]).persist()
-        ledger = self._ledger.read() if self._ledger.exists() else arrived.where(F.lit(False))
+        started = self._ledger.exists()
+        ledger = in_range_of(self._ledger.read(), arrived, RESPONSE_ID) if started else arrived.where(F.lit(False))
         known = ledger.join(arrived.select(RESPONSE_ID, F.col(RECEIVED_AT).alias("arrived_at")), RESPONSE_ID).persist()
         try:
             outdated, keys = F.col(RECEIVED_AT) < F.col("arrived_at"), [WAVE, self._question]

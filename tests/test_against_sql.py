@@ -7,14 +7,16 @@ import pytest
 from surveywaves.plans.index import all_queries
 from surveywaves.plans.statements import has_statement, statement
 from surveywaves.session import concurrently
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, all_queries())))
 def test_query_matches_its_statement(spark, name, given_dir, awkward_dir, sparse_dir, empty_dir):
     def check(data_dir: str) -> None:
         try:
-            assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, statement(name))
+            result = all_queries()[name](spark, data_dir).toArrow()
+            assert_same_table(result, run_sql(data_dir, statement(name)))
+            assert result.num_rows or data_dir in (sparse_dir, empty_dir), "the comparison is empty"
         except Exception as error:
             raise AssertionError(f"on {data_dir}: {error}") from error
 

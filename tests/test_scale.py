@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from surveywaves import Survey
 from surveywaves.labour import marts
 from surveywaves.operators.counts import with_total
+from surveywaves.operators.joins import in_range_of
 from surveywaves.plans.index import all_queries
 from surveywaves.session import collect_bounded, shared_folder
+from surveywaves.sources.batches import KeyedTable
 from surveywaves.sources.csv_lines import file_heads, read_lines
 from surveywaves.sources.storage import write_table
 from surveywaves.sources.tables import read_survey
@@ -67,6 +69,15 @@ def test_only_the_heads_of_csv_files_are_shuffled_to_check_their_headers(spark,
     assert re.search("WindowGroupLimit .* Partial", executed_plan(file_heads(read_lines(spark, str(tmp_path)))))
 
 
+def test_a_batch_reads_only_its_own_range_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.put(spark.range(100))
+    table.put(spark.range(90, 200))
+    nearby = in_range_of(table.read(), spark.range(150, 153), "id")
+    assert "GreaterThanOrEqual(id,150), LessThanOrEqual(id,152)" in executed_plan(nearby)
+    assert nearby.count() == 3 and in_range_of(table.read(), spark.range(0), "id").isEmpty()
+
+
 def test_a_group_with_a_third_of_the_rows_is_split_across_tasks(spark, settings):
     skewed = spark.range(0, 300_000, numPartitions=8).withColumn("g", F.when(F.col("id") % 3 > 0, F.col("id")))
     nothing_is_small = {
