@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from surveywaves.operators.crosswalk import Crosswalk
-from surveywaves.session import concurrently
+from surveywaves.session import concurrently, materialize
 from surveywaves.sources.storage import StoredTable, write_table
 
 
@@ -19,7 +20,8 @@ class StoredCrosswalk(NamedTuple):
 
 def run_crosswalk(waves: DataFrame, root: str) -> StoredCrosswalk:
     """Replace three tables under `root`: every column with its key and status, and the complete and safe questions."""
-    crosswalk = Crosswalk.of(waves).materialized()
+    keyed = Crosswalk.materialized(waves)
+    crosswalk = replace(keyed, questions=materialize(keyed.questions))
     tables = {
         "colunas": crosswalk.classified_columns(),
         "perguntas_completas": crosswalk.complete_questions(),

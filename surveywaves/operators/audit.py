@@ -23,8 +23,7 @@ def lost_questions(crosswalk: Crosswalk) -> DataFrame:
     """
     priority = Window.partitionBy("survey_id").orderBy(F.col("missing_wave_no") != F.col("first_wave_no"), KEY)
     lost = (
-        crosswalk.questions()
-        .where(F.col("missing_wave_no").isNotNull())
+        crosswalk.questions.where(F.col("missing_wave_no").isNotNull())
         .select(*SURVEY_KEY, "missing_wave_no", F.row_number().over(priority).alias(ORDINAL))
     )
     found = (
@@ -48,7 +47,7 @@ def suggest_aliases(crosswalk: Crosswalk, best: int = 3) -> DataFrame:
     Keys meet only through a shared word within one wave, so the work per wave is bounded by the
     length of a header record however many waves the survey has.
     """
-    incomplete = materialize(crosswalk.questions().where(F.col("status") == INCOMPLETE))
+    incomplete = materialize(crosswalk.questions.where(F.col("status") == INCOMPLETE))
     words = key_words(F.col(KEY))
     lost = incomplete.where(F.col("missing_wave_id").isNotNull()).select(
         *SURVEY_KEY, F.col("missing_wave_id").alias("wave_id"), words.alias("words"), F.size(words).alias("size")

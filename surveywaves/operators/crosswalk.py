@@ -65,69 +65,75 @@ def wordings(waves: DataFrame) -> DataFrame:
     return lookup(keyed, keyed.groupBy(KEY).agg(F.count("*").alias("spellings")), [KEY])
 
 
+def surveys(waves: DataFrame) -> DataFrame:
+    """Give each survey's `wave_count` and `first_wave_no`, and the XOR of its waves' ids and numbers."""
+    return waves.groupBy("survey_id").agg(
+        F.count("*").cast("int").alias("wave_count"),
+        F.min("wave_no").alias("first_wave_no"),
+        F.bit_xor("wave_id").alias("all_wave_ids"),
+        F.bit_xor("wave_no").alias("all_wave_nos"),
+    )
+
+
+def _questions(waves: DataFrame, columns: DataFrame) -> DataFrame:
+    """Give one row per survey and key: its `status`, `waves_with_key` and `column_count`.
+
+    Where exactly one wave lacks the key, `missing_wave_id` and `missing_wave_no` name it. They are
+    the XOR of all waves with the present ones, which spares pairing every key with every wave.
+    """
+    per_wave = columns.groupBy(*SURVEY_KEY, "wave_id", "wave_no").agg(
+        F.count("*").alias("n"), F.min("column_no").alias("column_no")
+    )
+    per_key = per_wave.groupBy(*SURVEY_KEY).agg(
+        F.count("*").alias("waves_with_key"),
+        F.sum("n").alias("column_count"),
+        F.min_by("column_no", "wave_no").alias("first_column_no"),
+        F.bit_xor("wave_id").alias("wave_ids"),
+        F.bit_xor("wave_no").alias("wave_nos"),
+    )
+    present, wave_count = F.col("waves_with_key"), F.col("wave_count")
+    lost = (F.col(KEY) != "") & (present == wave_count - 1)
+    derived = {
+        "status": key_status(present, F.col("column_count"), wave_count),
+        "missing_wave_id": F.when(lost, F.expr("wave_ids ^ all_wave_ids")),
+        "missing_wave_no": F.when(lost, F.expr("wave_nos ^ all_wave_nos")),
+    }
+    questions = lookup(per_key, surveys(waves), ["survey_id"]).withColumns(derived)
+    return questions.drop("wave_ids", "wave_nos", "all_wave_ids", "all_wave_nos")
+
+
 @dataclass(frozen=True)
 class Crosswalk:
-    """The waves of many surveys, and their columns with question keys."""
+    """The waves of many surveys, their columns with question keys, and each survey's classified questions."""
 
     waves: DataFrame
     columns: DataFrame
+    questions: DataFrame
 
     @classmethod
     def of(cls, waves: DataFrame) -> Crosswalk:
-        return cls(waves, keyed_columns(waves))
+        columns = keyed_columns(waves)
+        return cls(waves, columns, _questions(waves, columns))
 
-    def materialized(self) -> Crosswalk:
+    @classmethod
+    def materialized(cls, waves: DataFrame) -> Crosswalk:
         """Parse and key every header now, for results that read the columns more than once."""
-        return Crosswalk(self.waves, materialize(self.columns))
-
-    def surveys(self) -> DataFrame:
-        """Give each survey's `wave_count` and `first_wave_no`, and the XOR of its waves' ids and numbers."""
-        return self.waves.groupBy("survey_id").agg(
-            F.count("*").cast("int").alias("wave_count"),
-            F.min("wave_no").alias("first_wave_no"),
-            F.bit_xor("wave_id").alias("all_wave_ids"),
-            F.bit_xor("wave_no").alias("all_wave_nos"),
-        )
-
-    def questions(self) -> DataFrame:
-        """Give one row per survey and key: its `status`, `waves_with_key` and `column_count`.
-
-        Where exactly one wave lacks the key, `missing_wave_id` and `missing_wave_no` name it. They are
-        the XOR of all waves with the present ones, which spares pairing every key with every wave.
-        """
-        per_wave = self.columns.groupBy(*SURVEY_KEY, "wave_id", "wave_no").agg(
-            F.count("*").alias("n"), F.min("column_no").alias("column_no")
-        )
-        per_key = per_wave.groupBy(*SURVEY_KEY).agg(
-            F.count("*").alias("waves_with_key"),
-            F.sum("n").alias("column_count"),
-            F.min_by("column_no", "wave_no").alias("first_column_no"),
-            F.bit_xor("wave_id").alias("wave_ids"),
-            F.bit_xor("wave_no").alias("wave_nos"),
-        )
-        present, wave_count = F.col("waves_with_key"), F.col("wave_count")
-        lost = (F.col(KEY) != "") & (present == wave_count - 1)
-        derived = {
-            "status": key_status(present, F.col("column_count"), wave_count),
-            "missing_wave_id": F.when(lost, F.expr("wave_ids ^ all_wave_ids")),
-            "missing_wave_no": F.when(lost, F.expr("wave_nos ^ all_wave_nos")),
-        }
-        questions = lookup(per_key, self.surveys(), ["survey_id"]).withColumns(derived)
-        return questions.drop("wave_ids", "wave_nos", "all_wave_ids", "all_wave_nos")
+        columns = materialize(keyed_columns(waves))
+        return cls(waves, columns, _questions(waves, columns))
 
     def classified_columns(self) -> DataFrame:
         """Give every column with the `status` of its key."""
-        classified = lookup(self.columns, self.questions().select(*SURVEY_KEY, "status"), SURVEY_KEY)
+        classified = lookup(self.columns, self.questions.select(*SURVEY_KEY, "status"), SURVEY_KEY)
         return classified.select("survey_id", "wave_id", "column_no", HEADER, CODE, KEY, "status")
 
     def complete_questions(self) -> DataFrame:
         """List the keys that every wave of their survey has."""
-        complete = self.questions().where(F.col("status").isin(SAFE, AMBIGUOUS))
+        complete = self.questions.where(F.col("status").isin(SAFE, AMBIGUOUS))
         return complete.select(*SURVEY_KEY, "wave_count", "column_count")
 
     def ambiguous_columns(self) -> DataFrame:
         """Give the columns of the ambiguous keys, with their survey's `wave_count`."""
-        ambiguous = self.questions().where(F.col("status") == AMBIGUOUS)
+        ambiguous = self.questions.where(F.col("status") == AMBIGUOUS)
         return lookup(self.columns, ambiguous.select(*SURVEY_KEY, "wave_count"), SURVEY_KEY)
 
     def ambiguous_questions(self) -> DataFrame:
@@ -145,7 +151,7 @@ class Crosswalk:
         A survey has no more safe keys than its first wave has headers, which bounds the window.
         """
         first_wave_order = Window.partitionBy("survey_id").orderBy("first_column_no")
-        safe = self.questions().where(F.col("status") == SAFE)
+        safe = self.questions.where(F.col("status") == SAFE)
         places = safe.select(*SURVEY_KEY, F.row_number().over(first_wave_order).alias("silver_no"))
         return lookup(self.columns, places, SURVEY_KEY).select(
             "survey_id", "wave_id", KEY, bronze_name(F.col("column_no")).alias(BRONZE_COLUMN), "silver_no"
@@ -157,7 +163,7 @@ class Crosswalk:
         sizes = self.waves.groupBy("survey_id").agg(
             F.count("*").cast("int").alias("wave_count"), F.sum(F.size("headers")).alias("column_count")
         )
-        keys = self.questions().groupBy("survey_id").agg(
+        keys = self.questions.groupBy("survey_id").agg(
             F.count_if(status != BLANK).alias("key_count"),
             F.count_if(status.isin(SAFE, AMBIGUOUS)).alias("complete_count"),
             F.count_if(status == AMBIGUOUS).alias("ambiguous_count"),

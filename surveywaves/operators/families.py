@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from surveywaves.names import KEY
 from surveywaves.operators.components import connected_components
 from surveywaves.operators.counts import answered
-from surveywaves.operators.crosswalk import SURVEY_KEY, Crosswalk
+from surveywaves.operators.crosswalk import SURVEY_KEY, Crosswalk, surveys
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.versions import latest
 from surveywaves.session import materialize
@@ -46,7 +46,7 @@ def wording_families(crosswalk: Crosswalk, reviews: DataFrame) -> DataFrame:
     )
     wave_count = F.col("wave_count")
     mergeable = (F.col("waves_covered") == wave_count) & (F.col("column_count") == wave_count)
-    families = lookup(coverage, crosswalk.surveys(), ["survey_id"])
+    families = lookup(coverage, surveys(crosswalk.waves), ["survey_id"])
     return lookup(members, families, family).select(
         *SURVEY_KEY, "family_key", "family_size", "waves_covered", mergeable.alias("mergeable")
     )

@@ -3,7 +3,8 @@ WITH closed AS (SELECT pergunta FROM silver_answers GROUP BY ALL HAVING count(DI
 crossed AS (
     SELECT a.ano_pesquisa, a.pergunta, a.resposta, b.pergunta AS banner, b.resposta AS banner_answer, count(*) AS n
     FROM silver_answers a JOIN silver_answers b USING (response_id, age)
-    WHERE a.pergunta IN (FROM closed) AND b.pergunta IN ('nivel', 'genero', 'regiao onde mora') AND a.pergunta <> b.pergunta
+    WHERE a.pergunta IN (FROM closed) AND b.pergunta IN ('nivel', 'genero', 'regiao onde mora')
+        AND a.pergunta <> b.pergunta
       AND a.resposta IS NOT NULL AND b.resposta IS NOT NULL
     GROUP BY ALL
 )

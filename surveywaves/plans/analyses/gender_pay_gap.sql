@@ -1,7 +1,8 @@
 -- uses: silver_rows
 WITH kept AS (
     SELECT ano_pesquisa, nivel, salario, genero = 'Feminino' AS woman,
-           avg(salario) FILTER (genero = 'Masculino' AND cargo IS NOT NULL) OVER (PARTITION BY ano_pesquisa, nivel, cargo) AS mens_mean
+           avg(salario) FILTER (genero = 'Masculino' AND cargo IS NOT NULL)
+               OVER (PARTITION BY ano_pesquisa, nivel, cargo) AS mens_mean
     FROM silver_rows WHERE salario IS NOT NULL AND nivel IS NOT NULL AND genero IN ('Feminino', 'Masculino')
 )
 SELECT ano_pesquisa, nivel, count(*) FILTER (woman) AS n_women, count(*) FILTER (NOT woman) AS n_men,

@@ -13,7 +13,8 @@ WITH RECURSIVE decided AS (
 ), reached AS (
     SELECT * FROM links
     UNION
-    SELECT r.survey_id, r.source, l.target FROM reached r JOIN links l ON l.survey_id = r.survey_id AND l.source = r.target
+    SELECT r.survey_id, r.source, l.target
+    FROM reached r JOIN links l ON l.survey_id = r.survey_id AND l.source = r.target
 ), members AS (
     SELECT survey_id, source AS pergunta_normalizada, min(target) AS family_key, count(*)::INTEGER AS family_size
     FROM reached GROUP BY ALL

@@ -7,6 +7,7 @@ WITH scored AS (
     WHERE status = 'incomplete' AND waves_with_key = 1
 )
 SELECT survey_id, pergunta_normalizada,
-       (row_number() OVER (PARTITION BY survey_id, pergunta_normalizada ORDER BY similarity DESC, column_no))::INTEGER AS ordem,
+       (row_number() OVER (PARTITION BY survey_id, pergunta_normalizada
+                           ORDER BY similarity DESC, column_no))::INTEGER AS ordem,
        wave_id, column_no, coluna_original, similarity
 FROM scored WHERE similarity > 0 QUALIFY ordem <= 3

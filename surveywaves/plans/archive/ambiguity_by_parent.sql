@@ -8,6 +8,7 @@ WITH parents AS (
     WHERE status = 'ambiguous'
 )
 SELECT survey_id, wave_id, column_no, pergunta_normalizada, parent_key,
-       coalesce(parent_key, '') <> '' AND count(*) OVER same = wave_count AND count(DISTINCT wave_id) OVER same = wave_count AS recoverable
+       coalesce(parent_key, '') <> '' AND count(*) OVER same = wave_count
+           AND count(DISTINCT wave_id) OVER same = wave_count AS recoverable
 FROM options
 WINDOW same AS (PARTITION BY survey_id, pergunta_normalizada, parent_key)

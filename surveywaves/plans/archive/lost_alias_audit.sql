@@ -6,6 +6,7 @@ WITH lost AS (
 )
 SELECT survey_id, pergunta_normalizada, wave_no AS missing_wave_no, array_to_string(present, ',') AS waves_present,
        colunas_originais,
-       (row_number() OVER (PARTITION BY survey_id ORDER BY wave_no > present[1], pergunta_normalizada))::INTEGER AS ordem
+       (row_number() OVER (PARTITION BY survey_id ORDER BY wave_no > present[1],
+           pergunta_normalizada))::INTEGER AS ordem
 FROM lost JOIN archive_waves USING (survey_id)
 WHERE NOT list_contains(present, wave_no)

@@ -14,7 +14,7 @@ from surveywaves.sources.tables import read_archive, read_table
 
 
 def _crosswalk(spark: SparkSession, data_dir: str) -> Crosswalk:
-    return Crosswalk.of(read_archive(spark, data_dir))
+    return Crosswalk.materialized(read_archive(spark, data_dir))
 
 
 def header_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,37 +30,37 @@ def question_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def questions_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the questions that a survey asked in all its waves."""
-    return _crosswalk(spark, data_dir).complete_questions()
+    return Crosswalk.of(read_archive(spark, data_dir)).complete_questions()
 
 
 def questions_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the waves in which several columns share the key of an otherwise complete question."""
-    return _crosswalk(spark, data_dir).materialized().ambiguous_questions()
+    return _crosswalk(spark, data_dir).ambiguous_questions()
 
 
 def questions_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the Bronze column that feeds each safely matched question in each wave."""
-    return _crosswalk(spark, data_dir).materialized().safe_questions()
+    return _crosswalk(spark, data_dir).safe_questions()
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each survey's columns and its complete, ambiguous, safe and nearly complete questions."""
-    return _crosswalk(spark, data_dir).summary()
+    return Crosswalk.of(read_archive(spark, data_dir)).summary()
 
 
 def lost_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the questions that just one wave lacks, which may need a manual alias."""
-    return audit.lost_questions(_crosswalk(spark, data_dir).materialized())
+    return audit.lost_questions(_crosswalk(spark, data_dir))
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest three headers that each such question may have been reworded to."""
-    return audit.suggest_aliases(_crosswalk(spark, data_dir).materialized())
+    return audit.suggest_aliases(_crosswalk(spark, data_dir))
 
 
 def ambiguity_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which ambiguous options become unique once their parent question is taken into account."""
-    return audit.qualify_by_parent(_crosswalk(spark, data_dir).materialized())
+    return audit.qualify_by_parent(_crosswalk(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def similar_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the wordings that confirmed matches connect, and tell which groups could become an alias."""
-    return wording_families(_crosswalk(spark, data_dir).materialized(), read_table(spark, data_dir, "alias_reviews"))
+    return wording_families(_crosswalk(spark, data_dir), read_table(spark, data_dir, "alias_reviews"))

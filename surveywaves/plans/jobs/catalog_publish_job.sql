@@ -5,5 +5,6 @@ SELECT tabela, column_no, coluna,
             WHEN coluna IN ('media', 'usa', 'usa_llm', 'pct_adocao') THEN 'double'
             ELSE 'string' END AS tipo,
        linhas
-FROM (SELECT tabela, linhas, generate_subscripts(columns, 1)::INTEGER AS column_no, unnest(columns) AS coluna FROM gold_tables)
+FROM (SELECT tabela, linhas, generate_subscripts(columns, 1)::INTEGER AS column_no, unnest(columns) AS coluna
+    FROM gold_tables)
 WHERE linhas IS NOT NULL

@@ -3,7 +3,8 @@
 SELECT 'genero_por_nivel' AS tabela, nivel AS chave_1, genero AS chave_2, n,
        NULL AS mediana, NULL AS media, NULL AS usa, NULL AS pct_adocao FROM gold_gender_by_level
 UNION ALL SELECT 'salario_por_nivel', ano_pesquisa, nivel, n, mediana, media, NULL, NULL FROM gold_salary_by_level
-UNION ALL SELECT 'adocao_ia', ano_pesquisa, NULL, respondentes_bloco, NULL, NULL, usa_llm, pct_adocao FROM gold_llm_adoption
+UNION ALL SELECT 'adocao_ia', ano_pesquisa, NULL, respondentes_bloco, NULL, NULL, usa_llm, pct_adocao
+FROM gold_llm_adoption
 UNION ALL SELECT 'tecnologia', tecnologia, NULL, respondentes_bloco, NULL, NULL, usa, pct_adocao FROM gold_tech_adoption
 UNION ALL SELECT 'regiao_por_nivel', regiao_onde_mora, nivel, n, NULL, NULL, NULL, NULL FROM gold_region_by_level
 UNION ALL SELECT 'cargo_salario', cargo_atual, NULL, n, mediana, NULL, NULL, NULL FROM gold_salary_by_role

@@ -5,8 +5,10 @@ UNION ALL SELECT 'bronze/' || ano_pesquisa, 'colunas', len(headers) FROM wave_he
 UNION ALL SELECT 'bronze/_mapeamento_colunas', 'linhas', count(*) FROM declared_columns
 UNION ALL SELECT 'silver', 'linhas', count(*) FROM declared_records
 UNION ALL SELECT 'silver', 'colunas', count(DISTINCT pergunta) + 1 FROM question_columns
-UNION ALL SELECT 'silver', 'perguntas_completas', count(DISTINCT pergunta_normalizada) FROM declared_columns WHERE status IN ('safe', 'ambiguous')
-UNION ALL SELECT 'silver', 'perguntas_seguras', count(DISTINCT pergunta_normalizada) FROM declared_columns WHERE status = 'safe'
+UNION ALL SELECT 'silver', 'perguntas_completas', count(DISTINCT pergunta_normalizada) FROM declared_columns
+WHERE status IN ('safe', 'ambiguous')
+UNION ALL SELECT 'silver', 'perguntas_seguras', count(DISTINCT pergunta_normalizada) FROM declared_columns
+WHERE status = 'safe'
 UNION ALL SELECT 'gold/' || tabela, 'linhas', linhas FROM gold_tables
 UNION ALL SELECT 'gold/' || tabela, 'anos_presentes',
                  CASE WHEN linhas IS NOT NULL THEN (SELECT count(DISTINCT ano_pesquisa) FROM gold_work_model) END

@@ -5,7 +5,8 @@ SELECT tabela, columns,
 FROM (VALUES
     ('genero_por_nivel', NULL, ['nivel', 'genero', 'n']),
     ('salario_por_nivel', NULL, ['ano_pesquisa', 'nivel', 'mediana', 'media', 'n']),
-    ('adocao_ia', 'utilizo llm s para solucionar problemas de negocio', ['ano_pesquisa', 'usa_llm', 'respondentes_bloco', 'pct_adocao']),
+    ('adocao_ia', 'utilizo llm s para solucionar problemas de negocio',
+        ['ano_pesquisa', 'usa_llm', 'respondentes_bloco', 'pct_adocao']),
     ('tecnologia', NULL, ['tecnologia', 'usa', 'respondentes_bloco', 'pct_adocao']),
     ('regiao_por_nivel', 'regiao onde mora', ['regiao onde mora', 'nivel', 'n']),
     ('cargo_salario', 'cargo atual', ['cargo atual', 'mediana', 'n']),

@@ -8,16 +8,19 @@ WITH waves AS (
     FROM waves
 ), matched AS (
     SELECT *, coalesce(header, '') AS coluna_original,
-           regexp_extract(coluna_original, '(?s)^(\()''([^'']*)'',[\s\v\x{85}\pZ]*''(.*)''\)$', ['bracket', 'code', 'text']) AS parts,
+           regexp_extract(coluna_original, '(?s)^(\()''([^'']*)'',[\s\v\x{85}\pZ]*''(.*)''\)$',
+               ['bracket', 'code', 'text']) AS parts,
            CASE WHEN header_style = 'tuple' THEN parts['bracket'] = '(' ELSE contains(coluna_original, '_') END AS fits
     FROM headers
 ), parsed AS (
     SELECT survey_id, wave_id, wave_no, column_no, coluna_original, fits,
            CASE WHEN NOT fits THEN coluna_original
-                WHEN header_style = 'tuple' THEN regexp_replace(parts.code, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+                WHEN header_style = 'tuple'
+                    THEN regexp_replace(parts.code, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
                 ELSE split_part(coluna_original, '_', 1) END AS codigo,
            CASE WHEN NOT fits THEN coluna_original
-                WHEN header_style = 'tuple' THEN regexp_replace(parts.text, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+                WHEN header_style = 'tuple'
+                    THEN regexp_replace(parts.text, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
                 ELSE substr(coluna_original, strpos(coluna_original, '_') + 1) END AS texto
     FROM matched
 )

@@ -11,5 +11,6 @@ WITH pieces AS (
 )
 SELECT upload_id, generate_subscripts(records, 1)::INTEGER - 1 AS record_no,
        list_transform(string_split(unnest(records), chr(31)),
-                      lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END) AS fields
+                      lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                          ELSE field END) AS fields
 FROM files

@@ -1,6 +1,7 @@
 -- uses: declared_columns, incomplete_question_counts, previous_waves
 WITH shares AS (
-    SELECT pergunta, ano_pesquisa, coalesce('#' || (AS_NUMBER(resposta) + 0), '=' || resposta) AS value, sum(fraction) AS share
+    SELECT pergunta, ano_pesquisa, coalesce('#' || (AS_NUMBER(resposta) + 0), '=' || resposta) AS value,
+           sum(fraction) AS share
     FROM incomplete_question_counts GROUP BY ALL
 ), asked AS (SELECT ano_pesquisa AS wave, pergunta_normalizada AS key FROM declared_columns)
 SELECT new.ano_pesquisa, old.pergunta AS dropped_key, new.pergunta AS added_key, count(*) AS shared_answers,

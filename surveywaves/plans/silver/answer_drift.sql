@@ -9,7 +9,9 @@ WITH counted AS (
            coalesce(sum(n) FILTER (ano_pesquisa = previous), 0) AS before
     FROM counted JOIN pairs ON ano_pesquisa IN (wave, previous) GROUP BY pergunta, wave, number, label
 ), totals AS (
-    SELECT pergunta, wave, sum(now)::BIGINT AS answers, sum(before)::BIGINT AS previous_answers FROM compared GROUP BY ALL
+    SELECT pergunta, wave, sum(now)::BIGINT AS answers, sum(before)::BIGINT AS previous_answers FROM compared
+    GROUP BY ALL
 )
-SELECT pergunta, wave AS ano_pesquisa, answers, previous_answers, sum(abs(now / answers - before / previous_answers)) / 2 AS distance
+SELECT pergunta, wave AS ano_pesquisa, answers, previous_answers,
+       sum(abs(now / answers - before / previous_answers)) / 2 AS distance
 FROM compared JOIN totals USING (pergunta, wave) WHERE answers > 0 AND previous_answers > 0 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: upload_records
 WITH files AS (
-    SELECT upload_id, max(record_no) AS records, first(fields ORDER BY record_no) AS header FROM upload_records GROUP BY ALL
+    SELECT upload_id, max(record_no) AS records, first(fields ORDER BY record_no) AS header FROM upload_records
+    GROUP BY ALL
 ), judged AS (
     SELECT upload_id, records, header, list_transform(headers, lambda name: coalesce(name, '')) AS declared,
            CASE WHEN headers IS NULL THEN 'unknown_wave'
@@ -14,6 +15,7 @@ WITH files AS (
 )
 SELECT upload_id, status,
        CASE WHEN readable THEN list_unique(declared || header) - list_unique(header) END::INTEGER AS missing_headers,
-       CASE WHEN readable THEN list_unique(declared || header) - list_unique(declared) END::INTEGER AS unexpected_headers,
+       CASE WHEN readable THEN list_unique(declared || header)
+           - list_unique(declared) END::INTEGER AS unexpected_headers,
        CASE WHEN readable THEN records END AS record_count
 FROM judged

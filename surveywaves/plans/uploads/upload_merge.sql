@@ -1,7 +1,8 @@
 -- uses: silver_rows, upload_ingest_job
 WITH winners AS (
     SELECT r.* FROM upload_ingest_job r JOIN csv_uploads USING (upload_id) WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY r.ano_pesquisa, id ORDER BY uploaded_at DESC, upload_id DESC, record_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY r.ano_pesquisa, id ORDER BY uploaded_at DESC, upload_id DESC,
+        record_no DESC) = 1
 )
 SELECT response_id, ano_pesquisa, id,
        CASE WHEN upload_id IS NULL THEN s.nivel ELSE w.nivel END AS nivel,

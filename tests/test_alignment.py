@@ -58,7 +58,7 @@ def test_layout_and_crosswalk_agree_for_any_number_of_waves(spark, headers):
     assert (sorted(layout.complete_keys), sorted(layout.safe_keys)) == (complete, safe)
     waves = [(no, 1, no, "prefixed", wave) for no, wave in enumerate(headers)]
     archive = local_table(spark, waves, SCHEMAS["archive_waves"])
-    statuses = Crosswalk.of(archive).questions().select("pergunta_normalizada", "status")
+    statuses = Crosswalk.of(archive).questions.select("pergunta_normalizada", "status")
     assert dict(statuses.collect()) == {match.key: match.status for match in layout.matches}
 
 

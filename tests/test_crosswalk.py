@@ -20,7 +20,7 @@ THIRD = ["1_Bancos", "1.1_Outros", "2_Modelo de trabalho", "0_ID", "9_?"]
 @pytest.fixture(scope="module")
 def crosswalk(spark) -> Crosswalk:
     waves = [(30, 7, 10, "prefixed", THIRD), (10, 7, 1, "tuple", FIRST), (20, 7, 2, "prefixed", SECOND)]
-    return Crosswalk.of(local_table(spark, waves, SCHEMAS["archive_waves"])).materialized()
+    return Crosswalk.materialized(local_table(spark, waves, SCHEMAS["archive_waves"]))
 
 
 def test_complete_keys_are_either_safe_or_ambiguous(crosswalk):
