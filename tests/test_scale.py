@@ -14,11 +14,13 @@ from surveywaves.labour import marts
 from surveywaves.operators.counts import with_total
 from surveywaves.operators.joins import in_range_of
 from surveywaves.plans.index import all_queries
+from surveywaves.plans.statements import statement
 from surveywaves.session import collect_bounded, shared_folder
 from surveywaves.sources.batches import KeyedTable
 from surveywaves.sources.csv_lines import file_heads, read_lines
 from surveywaves.sources.storage import write_table
 from surveywaves.sources.tables import read_survey
+from tests.compare import assert_matches_sql
 
 WITHOUT_SHUFFLE = ["stack_waves", "manual_alias", "band_midpoint"]
 IN_ONE_SCAN = [
@@ -92,6 +94,16 @@ def test_a_group_with_a_third_of_the_rows_is_split_across_tasks(spark, settings)
         assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") + F.col("total"))))
 
 
+@pytest.mark.parametrize("name", ["questions_safe", "role_frequency_vs_pay"])
+def test_intermediate_results_outlive_everything_an_executor_holds(spark, awkward_dir, name):
+    result, context = all_queries()[name](spark, awkward_dir), spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, awkward_dir, statement(name))
+
+
 def test_an_oversized_setting_table_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 3 bands"):
         collect_bounded(spark.range(4), 3, "bands")
