@@ -45,6 +45,8 @@ def upsert(table: KeyedTable, batch: Survey) -> None:
 
 def upsert_backlog(table: KeyedTable, backlog: Survey, batch_count: int) -> None:
     """Upsert a backlog by arrival in batches of about equal size, so that a stop loses one batch's work at most."""
+    if batch_count < 1:
+        raise ValueError("a backlog needs at least one batch")
     arrival = F.col(RECEIVED_AT)
     fractions = [number / batch_count for number in range(batch_count)]
     starts = backlog.records.agg(F.percentile_approx(F.unix_micros(arrival), fractions)).first()[0] or []

@@ -11,9 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from surveywaves.labour import marts
+from surveywaves.labour import questions as q
+from surveywaves.labour.reports import top_roles
 from surveywaves.operators.adoption import adoption, multi_adoption
 from surveywaves.operators.bands import band_stats, median_interval, rank_correlation
 from surveywaves.operators.components import connected_components
+from surveywaves.operators.crosstabs import banner_tables, quartiles
 from surveywaves.operators.fieldwork import bursts
 from surveywaves.operators.ordering import ascending, descending, in_label_order, numbered, top_k, with_dense_rank
 from surveywaves.operators.similarity import near_identical_keys
@@ -24,6 +28,7 @@ from surveywaves.plans.silver.queries import approx_distinct_answers
 from surveywaves.plans.statements import statement
 from surveywaves.session import local_table, partition_count
 from tests.compare import rows, sql_rows
+from tests.made_up import small_survey
 
 
 def test_the_median_is_the_lower_one_and_counts_are_kept_apart(spark):
@@ -44,6 +49,22 @@ def test_unreadable_flags_lower_the_rate(spark):
     assert multi_adoption(flags, [], "flag").dtypes == multi_adoption(flags, ["a"], "flag").dtypes
 
 
+def test_a_role_is_published_from_thirty_respondents_on_with_or_without_salaries(spark):
+    paid = q.SALARY_BANDS[0].label
+    answers = [("thirty", paid)] * 30 + [("twenty-nine", paid)] * 29 + [("unpaid", "none")] * 30 + [("", paid)] * 30
+    silver = small_survey(spark, [q.ROLE, q.SALARY_BAND], answers).silver()
+    published = marts.SALARY_BY_ROLE.build(marts.with_salary(silver))
+    assert rows(published) == [("thirty", 500, 30), ("unpaid", None, 30), (None, 500, 30)]
+    assert top_roles(published).collect() == [(1, "thirty", 500, 30), (2, "unpaid", None, 30)]
+
+
+def test_a_question_is_closed_up_to_a_hundred_distinct_answers_over_all_waves(spark):
+    answers = [(f"a{number % 100}", f"b{number}", "x") for number in range(101)]
+    survey = small_survey(spark, ["closed", "open", "banner"], answers, waves=("one", "two"))
+    tables = banner_tables(survey, ["banner"]).groupBy("ano_pesquisa", "pergunta", "base").sum("n")
+    assert rows(tables) == [("one", "closed", 51, 51), ("two", "closed", 50, 50)]
+
+
 def test_growth_follows_the_declared_order_and_skips_no_wave(spark):
     medians = local_table(spark, [("z", 10_000), ("a", 14_000), ("b", 18_000)], "ano_pesquisa string, v int")
     growth = with_growth(medians.withColumn("g", F.lit(1)), "v", ["g"], ["z", "a", "m", "b"])
@@ -157,6 +178,13 @@ def test_quartiles_stand_at_their_positions(spark, any_dir):
             assert first <= last and first - 1 <= math.ceil(share * n) <= last + 1
 
 
+def test_quartiles_stay_accurate_when_many_sketches_are_merged(spark):
+    size = 2_000_003
+    shuffled = spark.range(size, numPartitions=64).select((F.col("id") * 611_953 % size + 1).alias("position"))
+    result = quartiles(shuffled, [], {"position": F.col("position")}).first()
+    assert [result.p25, result.p50, result.p75] == pytest.approx([size / 4, size / 2, size * 3 / 4], abs=size / 10_000)
+
+
 @pytest.mark.parametrize("size", [30, 31, 400])
 def test_the_median_interval_is_that_of_real_resampling(spark, size):
     resamples = np.sort(np.random.default_rng(4).integers(1, size + 1, (20_000, size)))
