@@ -15,11 +15,13 @@ from itertools import combinations, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from surveywaves.functions.columns import constant, label_at
 from surveywaves.models.vector_sums import sum_vectors
 from surveywaves.operators.adoption import flag_questions, ticked_options
 from surveywaves.operators.survey import Survey
-from surveywaves.session import local_table, materialize, shipped
+from surveywaves.session import materialize, shipped
 
 # A pass takes on the candidates of further sizes while it has fewer than this, to save passes.
 CANDIDATES_PER_PASS = 10_000
@@ -74,10 +76,16 @@ def frequent_sets(survey: Survey, min_share: Fraction = Fraction(5, 100)) -> Dat
     total = baskets.count()
     frequent = _frequent_sets(baskets, len(flags), max(math.ceil(min_share * total), 1))
 
-    def describe(options: OptionSet) -> tuple:
-        expected_share = math.prod(frequent[option,] / total for option in options)
-        names = ",".join(flags[option] for option in options)
-        return names, len(options), frequent[options], frequent[options] / total / expected_share
-
-    rows = [describe(options) for options in frequent if len(options) > 1]
-    return local_table(baskets.sparkSession, rows, "option_set string, set_size int, n bigint, lift double")
+    found = {"options": pa.array(list(frequent), pa.list_(pa.int32())), "n": pa.array(frequent.values(), pa.int64())}
+    own_shares = constant([frequent.get((option,), 0) / total for option in range(len(flags))], "array<double>")
+    independent_share = F.aggregate("options", F.lit(1.0), lambda share, option: share * own_shares[option])
+    return (
+        baskets.sparkSession.createDataFrame(pa.table(found))
+        .where(F.size("options") > 1)
+        .select(
+            F.array_join(F.transform("options", lambda option: label_at(option, flags)), ",").alias("option_set"),
+            F.size("options").alias("set_size"),
+            "n",
+            (F.col("n") / total / independent_share).alias("lift"),
+        )
+    )

@@ -61,7 +61,10 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[data_type]) for column, data_type in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    # A running stream must never see half a file, so it is written under a hidden name first.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, tables: Tables, part: str = "first") -> str:

@@ -139,6 +139,21 @@ def test_live_tables_survive_batches_and_stops(spark, tmp_path, run_with_stops,
         assert_matches_sql(table.read(), data_dir, statement(name))
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_unchanged(spark, tmp_path):
+    arriving, settings_before = deliveries(tmp_path / "in"), spark.conf.getAll
+    table = LiveFieldwork(stream_survey(spark, next(arriving)), str(tmp_path / "out"))
+    (query,) = table.start(interval="100 milliseconds")
+    try:
+        assert spark.conf.getAll == settings_before
+        for data_dir in arriving:
+            # The first call may be answered by a poll that listed the folder just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_matches_sql(table.read(), data_dir, statement("stream_daily_fieldwork"))
+    finally:
+        query.stop()
+
+
 def test_streamed_uploads_are_stored_once_despite_stops(spark, tmp_path, run_with_stops):
     for data_dir in deliveries(tmp_path / "in"):
         uploads, layout = stream_table(spark, data_dir, "csv_uploads"), read_layout(spark, data_dir)
