@@ -21,8 +21,12 @@ from surveywaves.spec import Aliases, Wave
 REPORT_SCHEMA = f"{QUESTION} string, outcome string, answers_before bigint, answers_after bigint"
 
 
-def _stored_columns(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.parquet(path).columns if completed_folders(spark, path) else []
+def _stored_silver(spark: SparkSession, folders: Folders, layout: Layout) -> DataFrame | None:
+    """Open Silver, unless its last write did not finish or it has other questions than the layout."""
+    if not completed_folders(spark, folders.silver):
+        return None
+    silver = spark.read.parquet(folders.silver)
+    return silver if silver.columns == [*layout.questions, WAVE] else None
 
 
 def _answers_per_question(silver: DataFrame) -> dict[str, int]:
@@ -57,11 +61,12 @@ def append_wave(
         return name, write_table(new.rows, path) if name == label else open_table(spark, path)
 
     bronze = dict(concurrently(spark, land, after.labels))
-    answers_before = _answers_per_question(unify(bronze, before))
+    # The catalog is extended before Silver changes, so a wave that it lacks has no rows in Silver yet.
+    untouched = None if label in headers else _stored_silver(spark, folders, before)
+    answers_before = _answers_per_question(unify(bronze, before) if untouched is None else untouched)
     write_catalog(spark, after.waves, folders)
 
-    # The catalog is extended before Silver changes, so a wave that it lacked has no rows in Silver.
-    if label not in headers and _stored_columns(spark, folders.silver) == [*after.questions, WAVE]:
+    if untouched is not None and after.questions == before.questions:
         align_wave(bronze[label].rows, after, label).write.mode("append").parquet(folders.silver)
         silver = open_table(spark, folders.silver)
     else:
