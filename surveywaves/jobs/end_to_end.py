@@ -9,7 +9,7 @@ from surveywaves.jobs.silver import run_silver
 from surveywaves.labour.questions import SALARY_BANDS
 from surveywaves.labour.reports import REPORTS, Report
 from surveywaves.session import concurrently
-from surveywaves.sources.catalog import list_tables, table_name
+from surveywaves.sources.catalog import has_namespace, list_tables, table_name
 from surveywaves.sources.storage import Folders
 from surveywaves.spec import SurveySpec
 
@@ -32,7 +32,8 @@ def run_survey(
     """Run the stages from `start` on and return the reports by name.
 
     Stages share only stored files and catalog entries, and each replaces its own output. After a
-    stop it is therefore safe to start again from the stage that failed or from any earlier one.
+    stop it is therefore safe to start again from the stage that failed or from any earlier one. Gold is
+    registered again if the catalog has lost the namespace, as one without a metastore does at every stop.
     """
     if start not in STAGES:
         raise ValueError(f"the stage to start from must be one of {STAGES}")
@@ -41,6 +42,6 @@ def run_survey(
         run_silver(spark, spec, root)
     if "gold" in remaining:
         run_gold(spark, Folders(root).silver, root, spec.bands or SALARY_BANDS)
-    if "publish" in remaining:
+    if "publish" in remaining or not has_namespace(spark, namespace):
         publish_gold(spark, root, namespace)
     return run_reports(spark, namespace)

@@ -13,6 +13,10 @@ def table_name(namespace: str, table: str) -> str:
     return f"{quoted(namespace)}.{quoted(table)}"
 
 
+def has_namespace(spark: SparkSession, namespace: str) -> bool:
+    return spark.catalog.databaseExists(quoted(namespace))
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": absolute(spark, location)})
 

@@ -33,8 +33,9 @@ def test_from_csv_folders_to_reports_under_a_relative_root(spark, tmp_path, caps
     assert "010, 2025-2026, verão/9" in capsys.readouterr().out
     run("publish", root=root, namespace="from_the_shell")
     assert "regiao onde mora" in capsys.readouterr().out
-    run("run", spec=tmp_path / "all.json", root=root, namespace="from_the_shell", start="reports")
-    assert capsys.readouterr().out.count("report_") == 8
+    for namespace in ("from_the_shell", "lost_with_its_session"):
+        run("run", spec=tmp_path / "all.json", root=root, namespace=namespace, start="reports")
+        assert capsys.readouterr().out.count("report_") == 8
 
 
 def test_jobs_on_the_input_tables(spark, awkward_dir, tmp_path, capsys):
