@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import AnyStr
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def _union_find(edges: pa.Table) -> pa.Table:
     highs, lows = edges["high"].to_pylist(), edges["low"].to_pylist()
     parents = {node: node for node in highs + lows}
 
-    def root(node: str) -> str:
+    def root(node: AnyStr) -> AnyStr:
         while parents[node] != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
@@ -65,7 +67,7 @@ def _shrink_to_stars(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Turn links (`graph` bigint; `a`, `b` strings) into `graph`, `node` and `root`, its component's smallest node.
+    """Turn links (`graph` bigint; `a`, `b` text or bytes) into `graph`, `node` and `root`, the least node it reaches.
 
     Nodes linked only to themselves are left out. A graph of up to `max_edges_per_task` edges is solved
     inside one task; larger ones are shrunk to stars by joins, in about log(n) passes even for a chain.
@@ -75,7 +77,7 @@ def connected_components(links: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     large = edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph")
 
     def solve_in_tasks(small: DataFrame) -> DataFrame:
-        return small.groupBy("graph").applyInArrow(_union_find, "graph bigint, node string, root string")
+        return small.groupBy("graph").applyInArrow(_union_find, edges.toDF("graph", "node", "root").schema)
 
     if large.isEmpty():
         return solve_in_tasks(edges)
