@@ -48,15 +48,12 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("n_words", good=20, junk=9, min_words=0),
-    Labeller("word_chars", good=100, junk=45, min_words=0),
-    Labeller("n_distinct_words", good=16, junk=9, min_words=0),
     Labeller("word_length", good=9, junk=14),
-    Labeller("symbol_share", good=0.02, junk=0.05),
+    Labeller("symbol_share", good=0.02, junk=0.05, min_words=1),
     Labeller("punctuation_share", good=0.07, junk=0.1),
     Labeller("capital_share", good=0.12, junk=0.3),
     Labeller("digit_share", good=0.12, junk=0.3),
-    Labeller("small_letter_share", good=0.88, junk=0.65),
+    Labeller("small_letter_share", good=0.88, junk=0.6, min_words=3),
     Labeller("duplicate_line_share", good=0.15, junk=0.4),
     Labeller("repeat_share", good=0.2, junk=0.4),
     Labeller("word_variety", good=0.85, junk=0.78),
