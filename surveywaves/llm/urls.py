@@ -17,8 +17,8 @@ from surveywaves.llm.frames import stored, training_sample
 ALLOW, BLOCK = "allow", "block"
 MAX_TRAINING_URLS = 200_000
 
-# Words that give away gambling, drug, adult and piracy sites when they stand in a host name.
-UNWANTED_HOST_WORDS = ("bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "warez", "xxx")
+# Words that give away advertising, adult, gambling, drug, spam and piracy sites when they stand in a host name.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "warez", "xxx")
 
 # A suffix's block rate is pulled towards the overall rate as if it had been seen so many more times.
 _PRIOR_URLS = 20
