@@ -98,7 +98,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, suppo
 
 
 def fit_robust_covariance(
-    points: DataFrame, dimensions: int, support: float = 0.6, tolerance: float = 0.02, max_steps: int = 20
+    points: DataFrame, dimensions: int, support: float = 0.6, tolerance: float = 0.003, max_steps: int = 30
 ) -> DataFrame:
     """Turn rows of `group` and `point` into `group`, `n_points`, `centre` and the row-major `precision` matrix.
 
