@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.names import WAVE
 from surveywaves.operators.alignment import stack
 from surveywaves.operators.survey import cell_sql
-from surveywaves.sources.csv_lines import file_heads, read_lines, records_from_lines
+from surveywaves.session import scratch_folder
+from surveywaves.sources.csv_checks import inspect_files
+from surveywaves.sources.storage import write_table
 from surveywaves.spec import Wave, WaveFolder
 
-MAX_BYTES_PER_TASK = 2**30
-
 
 @dataclass(frozen=True)
 class RawWave:
@@ -33,43 +33,43 @@ def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:
     return RawWave(wave, _positional(records.where(F.col(WAVE) == wave.label), len(wave.headers)))
 
 
-def _kinds_of_file(lines: DataFrame, folder: WaveFolder, max_bytes_per_task: int) -> list[Row]:
-    """Check that all files have the same `headers`, and list the `files` by `record_end` and by being `large`."""
-    large = (F.col("file_size") > max_bytes_per_task).alias("large")
-    grouped = file_heads(lines).groupBy("headers", "record_end", large).agg(F.collect_list("file").alias("files"))
-    # A sound folder has four kinds at most, so any five show what is wrong with it.
-    kinds = grouped.take(5)
-    if not kinds or not all(kind.record_end for kind in kinds):
-        raise ValueError(f"wave {folder.label!r} needs a whole header record in every file of {folder.path}")
-    for kind in kinds:
+def _common_format(files: DataFrame, folder: WaveFolder) -> tuple[tuple[str, ...], list[str]]:
+    """Check that all files are sound and have the same headers, and give those and the record ends in use."""
+    # A sound folder has two kinds of file at most, so any three show what is wrong with it.
+    kinds = files.groupBy("headers", "record_end", "fault").agg(F.min("file").alias("example")).take(3)
+    if not kinds:
+        raise ValueError(f"wave {folder.label!r} has no file with a whole header record in {folder.path}")
+    for kind in sorted(kinds, key=lambda kind: not kind.fault):
+        if kind.fault:
+            raise ValueError(f"{kind.example} {kind.fault}")
         if kind.headers != kinds[0].headers:
-            raise ValueError(f"{kinds[0].files[0]} and {kind.files[0]} have different headers")
-    return kinds
+            raise ValueError(f"{kinds[0].example} and {kind.example} have different headers")
+    return tuple(kinds[0].headers), [kind.record_end for kind in kinds]
 
 
-def read_csv_wave(spark: SparkSession, folder: WaveFolder, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> RawWave:
-    """Read a folder of CSV files that share one header record.
+def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
+    """Read a folder of CSV files that share one header record, or raise a ValueError that names a faulty file.
 
     Empty and missing fields become null, surplus fields are dropped and nothing is trimmed or typed.
-
-    Every file's head is inspected first, because Spark's reader fails silently in two ways: it puts the
-    answers of a file with reordered headers under the wrong questions, and it takes a line feed inside
-    a header for the file's record end. That reader also gives each file to a single task, so a file
-    larger than `max_bytes_per_task` is read in splits instead and its records are put together again.
+    Quoted line breaks keep Spark from splitting a file, so a large wave should come as many files.
     """
-    lines = read_lines(spark, folder.path)
-    kinds = _kinds_of_file(lines, folder, max_bytes_per_task)
-    headers = tuple(kinds[0].headers)
-
-    def read(kind: Row) -> DataFrame:
-        def only_these(rows: DataFrame, file: str) -> DataFrame:
-            return rows.where(F.col(file).isin(kind.files)) if len(kinds) > 1 else rows
+    files = inspect_files(spark, folder.path)
+    headers, record_ends = _common_format(files, folder)
+    wave = Wave(folder.label, folder.header_style, headers)
 
-        if kind.large:
-            return _positional(records_from_lines(only_these(lines, "file")), len(headers))
+    def parse(record_end: str) -> DataFrame:
         schema = ", ".join(f"c{column_no} string" for column_no in range(len(headers)))
-        dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": kind.record_end}
-        parsed = spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
-        return only_these(parsed, "_metadata.file_path")
+        dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": record_end}
+        return spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
+
+    if len(record_ends) == 1:
+        return RawWave(wave, parse(record_ends[0]))
+
+    # A stored table has a known size, so Spark can match the files against it without shuffling their records.
+    ends = write_table(files.select("file", "record_end"), scratch_folder(spark, "record-ends")).rows
+
+    def own_files(record_end: str) -> DataFrame:
+        records = parse(record_end).withColumn("file", F.col("_metadata.file_path"))
+        return records.join(ends.where(F.col("record_end") == record_end), "file", "left_semi").drop("file")
 
-    return RawWave(Wave(folder.label, folder.header_style, headers), stack(list(map(read, kinds))))
+    return RawWave(wave, stack(list(map(own_files, record_ends))))
