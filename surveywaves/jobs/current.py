@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from surveywaves.functions.columns import column
 from surveywaves.names import DELIVERY_COLUMNS, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered
-from surveywaves.operators.joins import in_range_of, lookup
+from surveywaves.operators.joins import lookup
 from surveywaves.operators.layout import Layout
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.uploads import PROVENANCE, accepted_records, with_status
 from surveywaves.operators.versions import latest
 from surveywaves.session import materialize
-from surveywaves.sources.batches import KeyedTable
+from surveywaves.sources.keyed_table import KeyedTable
 
 # A row that an upload inserted has no response id; its wave and token identify it instead.
 INSERTED_AS = "inserted_as"
@@ -30,14 +30,14 @@ def current_silver(spark: SparkSession, path: str) -> KeyedTable:
 def upsert(table: KeyedTable, batch: Survey) -> None:
     """Insert the batch's new responses and replace older versions; repeats and late old versions change nothing.
 
-    Of the stored table only the ids and arrival times are read, and only the changed rows are written.
+    Only the buckets that hold the batch's ids are read, and only those with a change are written again.
     """
     rows = batch.current(keep=DELIVERY_COLUMNS).withColumns(
         {"upload_id": F.lit(None).cast("bigint"), INSERTED_AS: F.lit(None).cast("string")}
     )
     if table.exists():
         arrivals = batch.declared.groupBy(RESPONSE_ID).agg(F.max(RECEIVED_AT).alias("arrived_at"))
-        stored = in_range_of(table.read(), batch.declared, RESPONSE_ID)
+        stored = table.read(near=batch.declared)
         up_to_date = stored.join(arrivals, RESPONSE_ID).where(F.col(RECEIVED_AT) >= F.col("arrived_at"))
         rows = rows.join(up_to_date.select(RESPONSE_ID), RESPONSE_ID, "left_anti")
     table.put(rows)

@@ -1,11 +1,10 @@
-"""Joins that stay cheap when a group is huge or a stored table is long."""
+"""A join that stays cheap when a group is huge."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column
 
@@ -21,9 +20,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(column(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keep the stored rows that could match the batch on `key`. Where keys grow with time, old files go unread."""
-    lowest, highest = batch.agg(F.min(column(key)), F.max(column(key))).first()
-    return stored.where(column(key).between(F.lit(lowest), F.lit(highest)))

@@ -1,6 +1,6 @@
 """Validate and read CSV files that were uploaded by hand and are held, one per row, in `csv_text`.
 
-Nothing is shuffled: a file is judged and split where it is read, so a bad file cannot affect another.
+No text is shuffled: a file is judged and split where it is read, so a bad file cannot affect another.
 A file is a single value in its table, so even the largest is no more than one task's usual input.
 """
 
@@ -102,11 +102,11 @@ def accepted_records(judged: DataFrame, layout: Layout) -> DataFrame:
     return Survey(computed_once(_data_records(files), CELLS, cells), layout).silver(keep=PROVENANCE)
 
 
-def tally(judged: DataFrame) -> DataFrame:
-    """Count the files and the loaded records per wave and status."""
-    loaded = F.when(F.col("status").isin(*ACCEPTED), record_count()).otherwise(0)
-    return judged.groupBy(WAVE, "status").agg(
+def tally(judged: DataFrame, records: DataFrame) -> DataFrame:
+    """Count the files, and the `records` that were loaded from them, per wave and status."""
+    loaded = records.groupBy("upload_id").count()
+    return judged.join(loaded, "upload_id", "left").groupBy(WAVE, "status").agg(
         F.count("*").alias("file_count"),
-        F.sum(loaded).alias("records_loaded"),
+        F.sum(F.coalesce("count", F.lit(0))).alias("records_loaded"),
         F.max("uploaded_at").alias("last_uploaded_at"),
     )

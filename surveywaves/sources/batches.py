@@ -9,11 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import column
-from surveywaves.operators.joins import lookup
 from surveywaves.sources.filesystem import completed_folders
 
 BATCH = "batch_no"
@@ -26,17 +24,21 @@ class Batches:
         self._spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._accumulated: list[int] = []
 
     def numbers(self) -> list[int]:
         """List the complete batches in ascending order."""
         return sorted(int(name.split("=")[1]) for name in completed_folders(self._spark, f"{self.path}/{BATCH}=*"))
 
+    def has(self, number: int) -> bool:
+        """Tell whether one batch is complete, without listing the others."""
+        return bool(completed_folders(self._spark, f"{self.path}/{BATCH}={number}"))
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Store a batch. Doing so again after a stop changes nothing."""
-        folder = f"{self.path}/{BATCH}={number}"
-        if not completed_folders(self._spark, folder):
+        if not self.has(number):
             marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.mode("overwrite").parquet(folder)
+            marked.mode("overwrite").parquet(f"{self.path}/{BATCH}={number}")
             self._schema = rows.schema
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -53,56 +55,12 @@ class Batches:
 
     def accumulate(self, number: int, increments: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
         """Store and return running totals: the last state and `increments`, aggregated again by `keys`."""
-        numbers = self.numbers()
-        if number not in numbers:
-            if numbers and numbers[-1] > number:
-                raise ValueError(f"batch {number} comes too late: {self.path} already includes batch {numbers[-1]}")
-            rows = self.last().unionByName(increments) if numbers else increments
+        if not self.has(number):
+            # Only a job's first batch lists the history; after that, the job knows which state is the last.
+            last = self._accumulated or self.numbers()[-1:]
+            if last and last[0] > number:
+                raise ValueError(f"batch {number} comes too late: {self.path} already includes batch {last[0]}")
+            rows = self.read(last).drop(BATCH).unionByName(increments) if last else increments
             self.write(number, rows.groupBy(*map(column, keys)).agg(*totals))
+            self._accumulated = [number]
         return self.read([number]).drop(BATCH)
-
-
-class KeyedTable:
-    """A table whose rows can be replaced by key at a cost that follows the change, not the table.
-
-    Changes are stored beside the last snapshot and applied when the table is read, until
-    `max_pending` of them have gathered and are folded into a new snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_pending: int = 50) -> None:
-        self._snapshots = Batches(spark, f"{path}/snapshots")
-        self._changes = Batches(spark, f"{path}/changes")
-        self._keys = keys
-        self._max_pending = max_pending
-
-    def exists(self) -> bool:
-        return bool(self._snapshots.numbers())
-
-    def _versions(self) -> tuple[list[int], list[int]]:
-        """Give the number of the last snapshot, if there is one, and those of the changes made since."""
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [number for number in self._changes.numbers() if number > max(snapshot, default=0)]
-
-    def read(self) -> DataFrame:
-        snapshot, pending = self._versions()
-        rows = self._snapshots.read(snapshot)
-        if not pending:
-            return rows.drop(BATCH)
-        changes = self._changes.read(pending)
-        newest = changes.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
-        versions = lookup(rows.unionByName(changes), newest, self._keys, "left")
-        return versions.where(F.coalesce("_newest", BATCH) == F.col(BATCH)).drop(BATCH, "_newest")
-
-    def put(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, all or none. They must have distinct keys and the table's columns."""
-        snapshot, pending = self._versions()
-        if not snapshot:
-            self._snapshots.write(0, rows)
-            return
-        differing = set(rows.columns) ^ set(self._snapshots.last().columns)
-        if differing:
-            raise ValueError(f"the rows and the stored table differ in the columns {sorted(differing)}")
-        number = max(snapshot + pending) + 1
-        self._changes.write(number, rows)
-        if len(pending) + 1 >= self._max_pending:
-            self._snapshots.write(number, self.read())

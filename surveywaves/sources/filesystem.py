@@ -1,4 +1,4 @@
-"""The two questions about files that the DataFrame API cannot answer, for any file system that Spark can read."""
+"""The few questions about files that the DataFrame API cannot answer, for any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -20,3 +20,9 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Name the folders matching a glob pattern whose write has finished."""
     file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Name the files and folders that match a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(located) or ()]

@@ -56,13 +56,20 @@ class UploadIngest:
         self.tallies = Batches(uploads.sparkSession, f"{root}/tally")
 
     def load_batch(self, uploads: DataFrame, number: int) -> None:
-        """Store one micro-batch. The tally comes last, so it never counts a file that is not stored."""
-        judged = with_status(spread(uploads, "upload_id"), self._layout.waves)
+        """Judge the files of one micro-batch, once, and store the outcome."""
+        judged = with_status(spread(uploads, "upload_id"), self._layout.waves).persist()
+        try:
+            self._store(judged, number)
+        finally:
+            judged.unpersist()
+
+    def _store(self, judged: DataFrame, number: int) -> None:
+        """The tally comes last, so it never counts a file that is not stored."""
         outputs = {self.records: accepted_records(judged, self._layout), self.quarantine: rejected_files(judged)}
-        concurrently(uploads.sparkSession, lambda table: table.write(number, outputs[table]), outputs)
+        concurrently(judged.sparkSession, lambda table: table.write(number, outputs[table]), outputs)
         self.tallies.accumulate(
             number,
-            tally(judged),
+            tally(judged, self.records.read([number])),
             [WAVE, "status"],
             F.sum("file_count").alias("file_count"),
             F.sum("records_loaded").alias("records_loaded"),

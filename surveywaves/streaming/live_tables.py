@@ -17,10 +17,10 @@ from surveywaves.labour.marts import level_salaries, with_salary
 from surveywaves.names import RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered, counts
 from surveywaves.operators.fieldwork import deliveries
-from surveywaves.operators.joins import in_range_of
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.versions import latest
-from surveywaves.sources.batches import Batches, KeyedTable
+from surveywaves.sources.batches import Batches
+from surveywaves.sources.keyed_table import KeyedTable
 from surveywaves.spec import Band
 from surveywaves.streaming.control import STATE_ON_DISK, start, state_settings
 
@@ -33,7 +33,7 @@ class _LiveTable:
 
     def _restore_state_if_replayed(self, batch: DataFrame, number: int) -> None:
         """Spark saves streaming state only while a micro-batch is read, so read it even if it is already published."""
-        if number in self._states.numbers():
+        if self._states.has(number):
             batch.write.format("noop").mode("overwrite").save()
 
     def read(self) -> DataFrame:
@@ -66,20 +66,16 @@ class LiveFieldwork(_LiveTable):
     row corrects its day however old that is, and every delivery keeps an entry in the state on disk.
     """
 
-    def _add_new_deliveries(self, seen: DataFrame, number: int) -> None:
-        self._restore_state_if_replayed(seen, number)
+    def _add_new_deliveries(self, new: DataFrame, number: int) -> None:
+        self._restore_state_if_replayed(new, number)
         day = [WAVE, "submitted_on"]
-        marks = {"deliveries": "is_new", "late_count": "late", "short_count": "short"}
-        ones = seen.where("is_new").select(*day, *[F.col(mark).cast("int").alias(name) for name, mark in marks.items()])
+        marks = {"deliveries": F.lit(True), "late_count": F.col("late"), "short_count": F.col("short")}
+        ones = new.select(*day, *[mark.cast("int").alias(name) for name, mark in marks.items()])
         self._states.accumulate(number, ones, day, *[F.sum(name).alias(name) for name in marks])
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        # Unlike dropDuplicates on a stream, an aggregate merges a delivery's repeats before the shuffle.
-        # The clock is fixed per micro-batch, so a delivery is new if it was only ever seen at one time.
-        rows = deliveries(self._survey)
-        is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-        seen = rows.withColumn("seen_at", F.current_timestamp()).groupBy(*rows.columns).agg(is_new)
-        writer = seen.writeStream.outputMode("update").foreachBatch(self._add_new_deliveries)
+        first_deliveries = deliveries(self._survey).dropDuplicates([RESPONSE_ID, RECEIVED_AT])
+        writer = first_deliveries.writeStream.foreachBatch(self._add_new_deliveries)
         with state_settings(self._survey.records.sparkSession, STATE_ON_DISK):
             return [start(writer, self._checkpoint, interval)]
 
@@ -99,8 +95,7 @@ class LiveAnswerCounts(_LiveTable):
     def count_batch(self, batch: DataFrame, number: int) -> None:
         """Apply one micro-batch. Counts are stored before the ledger, so a replay finds the ledger they came from."""
         arrived = latest(batch, [RESPONSE_ID], [RECEIVED_AT]).persist()
-        started = self._ledger.exists()
-        ledger = in_range_of(self._ledger.read(), arrived, RESPONSE_ID) if started else arrived.where(F.lit(False))
+        ledger = self._ledger.read(near=arrived) if self._ledger.exists() else arrived.where(F.lit(False))
         known = ledger.join(arrived.select(RESPONSE_ID, F.col(RECEIVED_AT).alias("arrived_at")), RESPONSE_ID).persist()
         try:
             outdated, keys = F.col(RECEIVED_AT) < F.col("arrived_at"), [WAVE, self._question]

@@ -19,7 +19,8 @@ from surveywaves.operators.uploads import accepted_records, rejected_files, with
 from surveywaves.plans.common import underscored
 from surveywaves.plans.statements import statement
 from surveywaves.session import local_table
-from surveywaves.sources.batches import BATCH, Batches, KeyedTable
+from surveywaves.sources.batches import BATCH, Batches
+from surveywaves.sources.keyed_table import BUCKET, KeyedTable
 from surveywaves.sources.tables import read_layout, read_survey, read_uploads, stream_survey, stream_table
 from surveywaves.streaming.control import wait_for
 from surveywaves.streaming.ingest import SilverIngest, UploadIngest
@@ -32,14 +33,14 @@ def pairs(spark, *values):
     return local_table(spark, values, "k int, v string")
 
 
-def test_a_keyed_table_replaces_rows_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_replaces_rows_across_buckets(spark, tmp_path):
     expected = {}
     for step, key in enumerate([1, 2, None, 1, None, 3]):
-        table = KeyedTable(spark, str(tmp_path), ["k"], max_pending=3)
+        table = KeyedTable(spark, str(tmp_path), ["k"], bucket_count=3, ids_per_run=2)
         table.put(pairs(spark, (key, f"v{step}"), (9, f"v{step}")))
         expected |= {key: f"v{step}", 9: f"v{step}"}
         assert rows(table.read()) == rows(pairs(spark, *expected.items()))
-    assert Batches(spark, str(tmp_path / "snapshots")).numbers() == [0, 3]
+    assert Batches(spark, str(tmp_path / "manifests")).numbers() == list(range(6))
     with pytest.raises(ValueError, match="differ in the columns"):
         table.put(pairs(spark).drop("v"))
 
@@ -49,12 +50,22 @@ def test_files_of_an_unfinished_write_are_never_read(spark, tmp_path):
     table.put(pairs(spark, (1, "old")))
     half_written = pairs(spark, (1, "lost"), (5, "lost"))
     unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "changes" / f"{BATCH}=1"))
+    unmarked.parquet(str(tmp_path / "version-1" / f"{BUCKET}=0"))
     assert rows(table.read()) == [(1, "old")]
     table.put(pairs(spark, (2, "new")))
     assert rows(table.read()) == [(1, "old"), (2, "new")]
 
 
+def test_a_running_job_lists_no_history_and_a_reader_sees_its_changes(spark, tmp_path, monkeypatch):
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["k"]) for _ in range(2))
+    totals = Batches(spark, f"{tmp_path}/sums")
+    for number in range(3):
+        writer.put(pairs(spark, (1, f"v{number}")))
+        assert rows(reader.read()) == [(1, f"v{number}")]
+        assert rows(totals.accumulate(number, spark.range(1, 2), [], F.sum("id").alias("id"))) == [(number + 1,)]
+        monkeypatch.setattr(Batches, "numbers", None)
+
+
 def test_upserts_in_any_order_and_replayed_give_current_silver(spark, awkward_dir, tmp_path):
     survey = read_survey(spark, awkward_dir)
     for part in (2, 0, 1, 2):

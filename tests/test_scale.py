@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves import Survey
+from surveywaves import Survey, WaveFolder
 from surveywaves.labour import marts
 from surveywaves.operators.counts import with_total
-from surveywaves.operators.joins import in_range_of
 from surveywaves.plans.index import all_queries
 from surveywaves.plans.statements import statement
 from surveywaves.session import collect_bounded, shared_folder
-from surveywaves.sources.batches import KeyedTable
-from surveywaves.sources.csv_lines import file_heads, read_lines
+from surveywaves.sources.csv_checks import inspect_files
+from surveywaves.sources.keyed_table import KeyedTable
+from surveywaves.sources.raw import read_csv_wave
 from surveywaves.sources.storage import write_table
 from surveywaves.sources.tables import read_survey
 from tests.compare import assert_matches_sql
@@ -66,18 +66,28 @@ def test_gold_and_analyses_read_only_their_columns_of_stored_silver(spark, awkwa
     assert "ReadSchema: struct<nivel:string,ano_pesquisa:string>" in executed_plan(stored.silver(["nivel"]))
 
 
-def test_only_the_heads_of_csv_files_are_shuffled_to_check_their_headers(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("a,b\n1,2\n")
-    assert re.search("WindowGroupLimit .* Partial", executed_plan(file_heads(read_lines(spark, str(tmp_path)))))
-
-
-def test_a_batch_reads_only_its_own_range_of_a_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.put(spark.range(100))
-    table.put(spark.range(90, 200))
-    nearby = in_range_of(table.read(), spark.range(150, 153), "id")
-    assert "GreaterThanOrEqual(id,150), LessThanOrEqual(id,152)" in executed_plan(nearby)
-    assert nearby.count() == 3 and in_range_of(table.read(), spark.range(0), "id").isEmpty()
+@pytest.mark.parametrize("other_end", ["\n", "\r\n"])
+def test_no_csv_record_is_sorted_or_shuffled(spark, tmp_path, other_end):
+    for name, end in {"a.csv": "\n", "b.csv": other_end}.items():
+        (tmp_path / name).write_bytes(f"a,b{end}1,2{end}".encode())
+    below_the_summaries = executed_plan(inspect_files(spark, str(tmp_path))).split("MapInArrow")[1]
+    parsing = executed_plan(read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path))).rows)
+    assert not re.search(r"\b(Sort|Exchange|Window)", below_the_summaries + parsing)
+
+
+def test_a_keyed_table_is_read_by_a_plain_scan_and_a_batch_touches_only_its_buckets(spark, tmp_path, settings):
+    def buckets(df: DataFrame) -> set[str]:
+        return {path.rpartition("/")[0] for path in df.inputFiles()}
+
+    table, one_old_one_new = KeyedTable(spark, str(tmp_path), ["id"], ids_per_run=10), spark.range(5, 106, 100)
+    table.put(spark.range(103))
+    before = buckets(table.read())
+    assert len(before) == 11 and len(buckets(table.read(near=one_old_one_new))) == 2
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.put(one_old_one_new)
+        assert not re.search("Exchange|Join|Sort", executed_plan(table.read()))
+    assert len(buckets(table.read()) - before) == 2
+    assert table.read().count() == 104 and table.read(near=spark.range(0)).isEmpty()
 
 
 def test_a_group_with_a_third_of_the_rows_is_split_across_tasks(spark, settings):
