@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,31 @@ from surveywaves.jobs.bronze import landed_headers, write_catalog
 from surveywaves.jobs.silver import silver_figures, unify
 from surveywaves.names import QUESTION, WAVE
 from surveywaves.operators.alignment import align_wave
-from surveywaves.operators.counts import column_sizes
 from surveywaves.operators.layout import Layout, resolve_layout
 from surveywaves.session import concurrently, local_table
 from surveywaves.sources.filesystem import completed_folders
 from surveywaves.sources.raw import RawWave
-from surveywaves.sources.storage import Folders, StoredTable, open_table, write_summary, write_table
+from surveywaves.sources.storage import Folders, StoredTable, filled_counts, open_table, write_summary, write_table
 from surveywaves.spec import Aliases, Wave
 
 REPORT_SCHEMA = f"{QUESTION} string, outcome string, answers_before bigint, answers_after bigint"
 
 
-def _stored_silver(spark: SparkSession, folders: Folders, layout: Layout) -> DataFrame | None:
-    """Open Silver, unless its last write did not finish or it has other questions than the layout."""
-    if not completed_folders(spark, folders.silver):
-        return None
-    silver = spark.read.parquet(folders.silver)
-    return silver if silver.columns == [*layout.questions, WAVE] else None
+def _silver_is_built(spark: SparkSession, folders: Folders, layout: Layout) -> bool:
+    """Tell whether the last write of Silver finished and gave it the layout's questions."""
+    finished = bool(completed_folders(spark, folders.silver))
+    return finished and spark.read.parquet(folders.silver).columns == [*layout.questions, WAVE]
 
 
-def _answers_per_question(silver: DataFrame) -> dict[str, int]:
-    answers = dict(column_sizes(silver).select("column_no", "answers").collect())
-    return {name: answers.get(column_no, 0) for column_no, name in enumerate(silver.columns)}
+def _landed_answers(spark: SparkSession, folders: Folders, layout: Layout) -> Counter[str]:
+    """Count each question's answers in the layout's waves, from the footers of their Bronze files."""
+
+    def count(index: int) -> Counter[str]:
+        sources = {name: f"c{places[index]}" for name, places in layout.positions.items() if places[index] is not None}
+        answers = filled_counts(spark, folders.bronze(layout.labels[index]), list(sources.values()))
+        return Counter(dict(zip(sources, answers)))
+
+    return sum(concurrently(spark, count, range(len(layout.waves))), Counter())
 
 
 def _outcome(question: str, layout: Layout) -> str:
@@ -48,6 +52,7 @@ def append_wave(
     If Silver's columns stay the same, only the new rows are written, so changing an alias of an earlier
     wave needs a full run. Otherwise Silver is rebuilt from Bronze. Adding the same wave again replaces it.
     The result gives each question of the earlier waves its `outcome` and its answers before and after.
+    These counts come from Parquet footers, so a pure append reads no answer of an earlier wave.
     """
     folders, label = Folders(root), new.wave.label
     headers = landed_headers(spark, folders)
@@ -62,17 +67,16 @@ def append_wave(
 
     bronze = dict(concurrently(spark, land, after.labels))
     # The catalog is extended before Silver changes, so a wave that it lacks has no rows in Silver yet.
-    untouched = None if label in headers else _stored_silver(spark, folders, before)
-    answers_before = _answers_per_question(unify(bronze, before) if untouched is None else untouched)
+    untouched = label not in headers and _silver_is_built(spark, folders, before)
     write_catalog(spark, after.waves, folders)
 
-    if untouched is not None and after.questions == before.questions:
-        align_wave(bronze[label].rows, after, label).write.mode("append").parquet(folders.silver)
-        silver = open_table(spark, folders.silver)
+    if untouched and after.questions == before.questions:
+        silver = write_table(align_wave(bronze[label].rows, after, label), folders.silver, "append")
     else:
         silver = write_table(unify(bronze, after), folders.silver)
     write_summary(spark, silver_figures(bronze, after, silver), folders.silver_summary)
 
-    answers_after = _answers_per_question(silver.rows)
+    answers_before = _landed_answers(spark, folders, before)
+    answers_after = dict(zip(after.questions, filled_counts(spark, folders.silver, after.questions)))
     report = [(name, _outcome(name, after), answers_before[name], answers_after.get(name)) for name in before.questions]
     return local_table(spark, report, REPORT_SCHEMA)

@@ -13,8 +13,9 @@ from surveywaves.operators.alignment import stack
 from surveywaves.operators.counts import column_sizes
 from surveywaves.operators.crosswalk import source_columns
 from surveywaves.session import collect_bounded, concurrently, local_table
+from surveywaves.sources.filesystem import completed_folders, matching_names
 from surveywaves.sources.raw import RawWave
-from surveywaves.sources.storage import Folders, StoredTable, write_table
+from surveywaves.sources.storage import Folders, StoredTable, open_table, write_table
 from surveywaves.spec import Wave
 
 MAX_CATALOG_ROWS = 1_000_000
@@ -41,8 +42,32 @@ def landed_headers(spark: SparkSession, folders: Folders) -> dict[str, tuple[str
     return {label: tuple(record) for label, record in headers.items()}
 
 
+def landed_waves(spark: SparkSession, folders: Folders, styles: Mapping[str, str]) -> list[Wave]:
+    """Restore the waves of a stored run, given the header style of each label, oldest first."""
+    headers = landed_headers(spark, folders)
+    if set(headers) != set(styles):
+        raise ValueError(f"{folders.root} holds the waves {sorted(headers)}, not {sorted(styles)}")
+    return [Wave(label, style, headers[label]) for label, style in styles.items()]
+
+
+def open_bronze(spark: SparkSession, folders: Folders, labels: Sequence[str]) -> dict[str, StoredTable]:
+    return dict(zip(labels, concurrently(spark, lambda label: open_table(spark, folders.bronze(label)), labels)))
+
+
+def _refuse_leftovers(spark: SparkSession, labels: set[str], folders: Folders) -> None:
+    earlier = landed_headers(spark, folders) if completed_folders(spark, folders.column_catalog) else {}
+    leftovers = [path for path in map(folders.bronze, sorted(set(earlier) - labels)) if matching_names(spark, path)]
+    if leftovers:
+        raise ValueError(f"{leftovers} hold waves that are no longer declared; remove them or choose a new root")
+
+
 def land_bronze(spark: SparkSession, raw: Sequence[RawWave], folders: Folders) -> dict[str, StoredTable]:
-    """Replace one table per wave, and then the column catalog. Raw data is parsed only here."""
+    """Replace one table per wave, and then the column catalog. Raw data is parsed only here.
+
+    A rerun replaces all earlier output. If it could not, because a landed wave is no longer declared, it stops before
+    writing anything: that table may be the last copy of the wave's answers, so its owner must decide.
+    """
+    _refuse_leftovers(spark, {source.wave.label for source in raw}, folders)
     tables = concurrently(spark, lambda source: write_table(source.rows, folders.bronze(source.wave.label)), raw)
     write_catalog(spark, [source.wave for source in raw], folders)
     return {source.wave.label: table for source, table in zip(raw, tables)}

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from surveywaves.functions.columns import quoted
 from surveywaves.session import local_table
 
 COLUMN_CATALOG = "_mapeamento_colunas"
@@ -56,6 +57,22 @@ class Folders:
     def gold_summary(self) -> str:
         return self.gold(RUN_SUMMARY)
 
+    @property
+    def audit(self) -> str:
+        return f"{self.root}/auditoria"
+
+    @property
+    def analyses(self) -> str:
+        return f"{self.root}/analises"
+
+    @property
+    def report_statements(self) -> str:
+        return f"{self.root}/relatorios_sql"
+
+    @property
+    def validation(self) -> str:
+        return f"{self.root}/validacao"
+
     @property
     def namespace(self) -> str:
         return f"{self.root}/namespace"
@@ -74,12 +91,24 @@ def open_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return StoredTable(rows, rows.count())
 
 
-def write_table(df: DataFrame, path: str) -> StoredTable:
-    """Replace the Parquet table at `path`, and open what was written."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> StoredTable:
+    """Replace the Parquet table at `path`, or `append` to it, and open it."""
+    # Unless their extremes are shortened, a column with a long answer gets no statistics in the footer.
+    df.write.mode(mode).option("parquet.statistics.truncate.length", 64).parquet(path)
     return open_table(df.sparkSession, path, df.schema)
 
 
+def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> list[int]:
+    """Count the non-null values of columns that `write_table` stored. This reads only the files' footers."""
+    if not columns:
+        return []
+    footers = spark.newSession()
+    pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    for key, value in (spark.conf.getAll | pushdown).items() - footers.conf.getAll.items():
+        footers.conf.set(key, value)
+    return list(footers.read.parquet(path).selectExpr(*[f"count({quoted(name)})" for name in columns]).first())
+
+
 class Figure(NamedTuple):
     """One line of a run summary. The value is None for a table that was skipped."""
 

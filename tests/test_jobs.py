@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import uuid
 from collections import Counter
 from dataclasses import replace
@@ -92,27 +93,63 @@ def test_a_file_without_a_whole_header_is_refused(spark, tmp_path, text):
         read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)))
 
 
-@pytest.mark.parametrize("files_read_whole", [4, 2, 0])
-def test_any_characters_survive_either_record_end_and_any_quoting(spark, tmp_path, settings, files_read_whole):
+@pytest.mark.parametrize("split_size", ["128m", "8k"])
+def test_any_characters_survive_either_record_end_and_any_quoting(spark, tmp_path, settings, split_size):
     rng, header, marks = random.Random(9), ["two\nlines", "", "b", "B"], 'aaa ,"\n\r\\#é\t'
     records = [["".join(rng.choices(marks, k=rng.randrange(9))) or None for _ in header] for _ in range(40_000)]
     records.append(["longer than\n\na split" * 1_000, None, "x", None])
     for number, (record_end, quote_all) in enumerate(product(["\n", "\r\n"], [False, True])):
         text = csv_text([header, *records[number::4]], record_end, quote_all)
         (tmp_path / f"part {number}.csv").write_bytes(f"{record_end}{text}{record_end}".encode("utf-8-sig"))
-    max_bytes_per_task = sorted([0, *(path.stat().st_size for path in tmp_path.iterdir())])[files_read_whole]
 
-    with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
-        raw = read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)), max_bytes_per_task)
+    with settings({"spark.sql.files.maxPartitionBytes": split_size}):
+        raw = read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)))
         assert raw.wave.headers == tuple(header)
         assert Counter(map(tuple, raw.rows.collect())) == Counter(map(tuple, records))
 
 
-def test_a_large_file_that_is_cut_off_is_refused(spark, tmp_path):
-    # A made-up export that ends inside a quoted field.
-    (tmp_path / "export.csv").write_text('a,b\n1,2\n3,"four\n')
-    with pytest.raises(Exception, match="export.csv is cut off"):
-        read_csv_wave(spark, WaveFolder("x", "prefixed", str(tmp_path)), max_bytes_per_task=0).rows.collect()
+# Made-up exports: broken ones, and sound ones that look broken.
+@pytest.mark.parametrize("split_size", ["128m", "8b"])
+@pytest.mark.parametrize(
+    ("text", "outcome"),
+    [
+        ('a,b\n1,2\n3,"four\n', "export.csv is cut off"),
+        ('a,b\n1,2\n3,"four\n5,6\n', "export.csv is cut off"),
+        ("a,b\r\n1,2\n3,4\n5,6\n", "export.csv mixes LF and CRLF"),
+        ("a,b\n1,2\r\n3,4\r\n", "export.csv mixes LF and CRLF"),
+        ("a,b\r\n1,2\n", "export.csv mixes LF and CRLF"),
+        ('a,b\n1,tela 15"\n2,x\n3,tela 27"\n4,y\n', ['tela 15"', "x", 'tela 27"', "y"]),
+        ('a,b\r\n1,15"\r\n2,"x\ny"\r\n3,z', ['15"', "x\ny", "z"]),
+    ],
+)
+def test_records_are_right_or_the_file_is_refused(spark, tmp_path, settings, split_size, text, outcome):
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    folder = WaveFolder("x", "prefixed", str(tmp_path))
+    with settings({"spark.sql.files.maxPartitionBytes": split_size}):
+        if isinstance(outcome, str):
+            with pytest.raises(ValueError, match=outcome):
+                read_csv_wave(spark, folder)
+        else:
+            assert rows(read_csv_wave(spark, folder).rows) == [(str(n), cell) for n, cell in enumerate(outcome, 1)]
+
+
+def test_a_header_may_span_any_number_of_lines(spark, tmp_path, settings):
+    header, record = [f"question\n{number}" for number in range(250)], list(map(str, range(250)))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        raw = read_csv_wave(spark, wave_folder(tmp_path, "x", [header, record]))
+    assert (raw.wave.headers, rows(raw.rows)) == (tuple(header), [tuple(record)])
+
+
+def test_no_rerun_leaves_the_rows_of_a_wave_that_is_no_longer_declared(spark, tmp_path, folders):
+    kept, dropped = (wave_folder(tmp_path, label, [["a"], [label]]) for label in "xy")
+    run_silver(spark, SurveySpec((kept, dropped)), folders.root)
+    with pytest.raises(ValueError, match="bronze/y.*no longer declared"):
+        run_silver(spark, SurveySpec((kept,)), folders.root)
+    assert spark.read.parquet(folders.silver).count() == 2
+
+    shutil.rmtree(folders.bronze("y"))
+    assert rows(run_silver(spark, SurveySpec((kept,)), folders.root).rows) == [("x", "x")]
+    assert list(landed_headers(spark, folders)) == ["x"]
 
 
 def test_a_wrong_alias_stops_the_job_before_it_writes(spark, spec, folders):
@@ -215,6 +252,20 @@ def test_appending_a_wave_keeps_old_files_unless_questions_are_dropped(spark, tm
         append(first, third)
 
 
+def test_a_pure_append_reads_no_answer_of_an_earlier_wave(spark, tmp_path, folders):
+    first = wave_folder(tmp_path, "one", [["a", "b"], ["long " * 2000, ""], ["3", "4"]])
+    run_silver(spark, SurveySpec((first,)), folders.root)
+    # Blank everything but the footers of the stored answers, and drop the checksums that would give that away.
+    for path in [*Path(folders.silver).glob("*.parquet"), *Path(folders.bronze("one")).glob("*.parquet")]:
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4].ljust(footer_start, b"\0") + content[footer_start:])
+        path.with_name(f".{path.name}.crc").unlink()
+    second = read_csv_wave(spark, wave_folder(tmp_path, "two", [["b", "a"], ["5", "6"]]))
+    report = append_wave(spark, second, {"one": "prefixed"}, {}, folders.root)
+    assert rows(report) == [("a", "kept", 2, 3), ("b", "kept", 1, 2)]
+
+
 def test_the_crosswalk_job_stores_the_complete_and_safe_questions(spark, awkward_dir, folders):
     stored = run_crosswalk(read_archive(spark, awkward_dir), folders.root)
     assert_matches_sql(stored.complete_questions.rows, awkward_dir, statement("questions_complete"))
