@@ -1,8 +1,8 @@
-"""Find a nearly identical wording for each question key, in work that is linear in the number of keys."""
+"""Find a nearly identical wording for each question key, missing none."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.text import jaccard, key_words
@@ -10,72 +10,72 @@ from surveywaves.names import KEY
 from surveywaves.operators.joins import lookup
 from surveywaves.session import materialize
 
-MIN_SIMILARITY = 0.8
-# At that similarity a key lacks at most a fifth of its words in its partner: one word from 5 words
-# on, two from 10 on, three from 15 on. The partners of a key of 15 words have at least 12.
-_ONE_WORD_FROM, _TWO_WORDS_FROM, _THREE_WORDS_FROM, _SHORTEST_LONG_PARTNER = 5, 10, 15, 12
-# Hashes per MinHash band. Either width alone pairs over 97% of the keys at exactly 0.8; the narrow
-# bands lift that to 99.9%, and the wide ones keep the buckets pure in a very large archive.
-_BAND_WIDTHS = [5] * 12 + [10] * 32
-
-
-def _subset_buckets(hashes: Column) -> Column:
-    """Hash every subset of a short key's words that could be all it shares with a partner."""
-    size = F.size(hashes)
-    whole = F.col("whole_hash")
-    less_one = F.transform(hashes, lambda word: whole.bitwiseXOR(word))
-    less_two = F.transform(less_one, lambda rest, place: F.transform(F.slice(hashes, 1, place), rest.bitwiseXOR))
-    return (
-        F.when(size < _ONE_WORD_FROM, F.array(whole))
-        .when(size < _TWO_WORDS_FROM, F.concat(F.array(whole), less_one))
-        .when(size < _THREE_WORDS_FROM, F.concat(F.array(whole), less_one, F.flatten(less_two)))
-        .otherwise(F.array(whole))
+MIN_PERCENT = 80
+
+
+def _rarest_words(keys: DataFrame) -> DataFrame:
+    """List so many of each key's rarest words that two similar keys are sure to list a common one.
+
+    Each entry has the key's `size`, the words `left` from this one on, a 64-bit `sketch` of all its words and their
+    `least` hash.
+    """
+    hashes = F.transform(key_words(F.col(KEY)), lambda word: F.xxhash64(word))
+    uses = keys.select("id", F.explode(hashes).alias("word"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    ordered = lookup(uses, uses.groupBy("word").count(), ["word"]).groupBy("id").agg(
+        by_rarity.alias("words"),
+        F.count("*").cast("int").alias("size"),
+        F.expr("bit_or(shiftleft(1L, int(word & 63)))").alias("sketch"),
+        F.min("word").alias("least"),
     )
+    needed = F.floor(F.col("size") * (100 - MIN_PERCENT) / 100).cast("int") + 1
+    entries = ordered.select("*", F.posexplode(F.slice("words", 1, needed)).alias("place", "word"))
+    return entries.select("word", "id", "size", (F.col("size") - F.col("place")).alias("left"), "sketch", "least")
+
+
+def _verified(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the pairs of `id` and `other_id` that are similar enough, with both keys and their `similarity`."""
+    named = lookup(pairs.select("id", "other_id").distinct(), keys, ["id"])
+    words, other_words = key_words(F.col(KEY)), key_words(F.col("similar_key"))
+    similarity = jaccard(F.size(F.array_intersect(words, other_words)), F.size(words), F.size(other_words))
+    scored = lookup(named, keys.toDF("other_id", "similar_key"), ["other_id"]).withColumn("similarity", similarity)
+    return scored.where(F.col("similarity") >= MIN_PERCENT / 100)
+
 
+def _leader_pairs(entries: DataFrame) -> DataFrame:
+    """Pair each key with one member of each of its buckets, drawn by hash, so most likely from its largest family.
 
-def _minhash_buckets(hashes: Column) -> Column:
-    def bucket(width: Column, band: Column) -> Column:
-        def minimum(row: Column) -> Column:
-            return F.array_min(F.transform(hashes, lambda word: F.xxhash64(word, band, row)))
+    A listed word is one bucket. With the key's least hash it is another, which parts families that share the word.
+    """
+    members = entries.select("id", F.explode(F.array("word", F.xxhash64("word", "least"))).alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("other_id"))
+    return lookup(members, leaders, ["bucket"]).where("id <> other_id")
 
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), width), minimum))
 
-    bands = F.transform(F.lit(_BAND_WIDTHS), bucket)
-    return F.when(F.size(hashes) >= _SHORTEST_LONG_PARTNER, bands).otherwise(F.array())
+def _possible_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair keys that list the same word, unless the words left after it or their sketches rule out a match."""
+    others = entries.toDF("word", *[f"other_{name}" for name in entries.columns[1:]])
+    sizes = F.col("size") + F.col("other_size")
+    differing = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
+    most_shared = F.least("left", "other_left", F.shiftright(sizes - differing, 1))
+    enough = 100 * most_shared >= MIN_PERCENT * (sizes - most_shared)
+    return probes.join(others, "word").where((F.col("id") != F.col("other_id")) & enough)
 
 
 def near_identical_keys(columns: DataFrame) -> DataFrame:
     """Give each key one `similar_key` that shares at least 80% of their distinct words, with the exact `similarity`.
 
-    Keys meet in buckets, and each is compared only with its bucket's shortest key, so a huge family
-    of near copies costs one comparison per member. A key of up to 14 words enters one bucket per
-    subset of words that it could share with a partner. The shortest key holding that subset is the
-    closest one through it, so among such keys no match is missed. Longer keys have too many subsets
-    and meet through MinHash bands instead, which miss a match with a small probability.
+    Keys meet through their rarest words, which loses no match (Bayardo et al., 2007). A first pass compares each key
+    only with a few leaders, so a huge family of near copies costs a few comparisons per member. Only the keys still
+    unmatched after that are compared with all keys that list one of their rare words.
     """
-    words, hashes = key_words(F.col(KEY)), F.col("hashes")
-    # The word count in the top bits makes the smallest id of a bucket its shortest key.
-    size_bits = F.shiftleft(F.least(F.size(words), F.lit(_THREE_WORDS_FROM)).cast("bigint"), 59)
-    key_id = size_bits.bitwiseOR(F.shiftrightunsigned(F.xxhash64(KEY), 5))
-    keys = materialize(columns.select(KEY).where(F.col(KEY) != "").distinct().select(key_id.alias("id"), KEY))
-
-    members = (
-        keys.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
-        .withColumn("whole_hash", F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
-        .select("id", F.explode(F.concat(_subset_buckets(hashes), _minhash_buckets(hashes))).alias("bucket"))
-    )
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    candidates = lookup(members, leaders, ["bucket"]).where("id <> leader").select("id", "leader").distinct()
-    pairs = lookup(lookup(candidates, keys, ["id"]), keys.toDF("leader", "similar_key"), ["leader"])
+    keys = materialize(columns.select(KEY).where(F.col(KEY) != "").distinct().select(F.xxhash64(KEY).alias("id"), KEY))
+    entries = materialize(_rarest_words(keys))
+    led = materialize(_verified(_leader_pairs(entries), keys))
+    matched = led.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    probed = _verified(_possible_pairs(lookup(entries, matched, ["id"], "left_anti"), entries), keys)
 
-    other_words = key_words(F.col("similar_key"))
-    similarity = jaccard(F.size(F.array_intersect(words, other_words)), F.size(words), F.size(other_words))
     both_ways = F.stack(F.lit(2), KEY, "similar_key", "similar_key", KEY).alias(KEY, "similar_key")
-    matches = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
     closest = F.max(F.struct("similarity", "similar_key")).alias("closest")
-    return (
-        matches.select(both_ways, "similarity")
-        .groupBy(KEY)
-        .agg(closest)
-        .select(KEY, "closest.similar_key", "closest.similarity")
-    )
+    matches = led.unionByName(probed).select(both_ways, "similarity")
+    return matches.groupBy(KEY).agg(closest).select(KEY, "closest.similar_key", "closest.similarity")

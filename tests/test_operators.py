@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from surveywaves.labour import marts
 from surveywaves.labour import questions as q
 from surveywaves.labour.reports import top_roles
+from surveywaves.operators import similarity as similarity_search
 from surveywaves.operators.adoption import adoption, multi_adoption
 from surveywaves.operators.bands import band_stats, median_interval, rank_correlation
 from surveywaves.operators.components import connected_components
@@ -142,8 +143,27 @@ def test_similar_keys_of_every_length(spark):
         keys |= {" ".join(words[:size]), " ".join(rng.sample(variant, len(variant)))}
     columns = local_table(spark, [(key,) for key in [*keys, *keys, ""]], "pergunta_normalizada string")
     missed, matched = _missed_keys(rows(near_identical_keys(columns)), keys)
-    assert len(matched) > 400 and len(missed) <= 0.01 * len(matched)
-    assert all(len(key.split()) >= 12 for key in missed)
+    assert len(matched) > 400 and not missed
+
+
+@pytest.mark.parametrize(("stem_words", "own_words"), [(16, 2), (24, 3), (40, 5)])
+def test_grid_questions_with_a_long_stem_find_their_own_partner(spark, stem_words, own_words):
+    def key(number: int) -> str:
+        own = [f"own{number}x{place}" for place in range(own_words)]
+        return " ".join([*(f"stem{place}" for place in range(stem_words)), f"pair{number // 2}", *own])
+
+    columns = local_table(spark, [(key(number),) for number in range(1000)], "pergunta_normalizada string")
+    found = rows(near_identical_keys(columns).drop("similarity"))
+    assert found == sorted((key(number), key(number ^ 1)) for number in range(1000))
+
+
+def test_a_huge_family_of_near_copies_is_settled_by_its_leaders(spark, monkeypatch):
+    probed, possible_pairs = [], similarity_search._possible_pairs
+    monkeypatch.setattr(
+        similarity_search, "_possible_pairs", lambda *sides: probed.append(sides[0].count()) or possible_pairs(*sides)
+    )
+    columns = spark.range(20_000).selectExpr("concat('a b c d e f g h i j k l ', id) AS pergunta_normalizada")
+    assert near_identical_keys(columns).count() == 20_000 and probed == [0]
 
 
 def test_similar_questions_in_the_archive(spark, any_dir):
