@@ -1,110 +1,97 @@
-"""Ridge regression of a number on answer labels, solved exactly from how often the labels occur together.
+"""Ridge regression of a number on answer labels, solved from how often the labels occur together.
 
-Spark's own regression is exact only up to 4,096 features, and a long tail of roles exceeds that.
+Spark's own regression is exact only up to 4,096 features, and a long tail of roles exceeds that. Here the normal
+equations are a table, and conjugate gradients solve them with one join per step. Only sums per factor are fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations
+from collections.abc import Sequence
+from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import column, label_at
-from surveywaves.models.vector_sums import fetch_columns
+from surveywaves.functions.columns import column, constant, label_at, packed
 from surveywaves.names import ANSWER, QUESTION
 from surveywaves.operators.counts import answered
 from surveywaves.operators.joins import lookup
-from surveywaves.operators.ordering import numbered
 from surveywaves.session import local_table, materialize
 
 INTERCEPT = "intercept"
-MAX_TERMS = 20_000_000
-MAX_FETCHED_PAIRS = 5_000_000
 
 _SCHEMA = f"{QUESTION} string, {ANSWER} string, n bigint, effect double"
-_LABEL_TYPE = "struct<factor:int,answer:string>"
-_MAX_STEPS, _RELATIVE_RESIDUAL = 5_000, 1e-13
-
-MatrixProduct = Callable[[np.ndarray], np.ndarray]
-
-
-def _conjugate_gradient(product: MatrixProduct, right_side: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system that is given only by its product with a vector."""
-    solution, residual = np.zeros(len(right_side)), right_side.astype(float)
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if error <= _RELATIVE_RESIDUAL**2 * first_error:
-            return solution
-        moved = product(direction)
-        step = error / (direction @ moved)
-        solution += step * direction
-        residual -= step * moved
-        error, previous_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / previous_error * direction
-    raise ArithmeticError("the regression did not converge")
-
-
-def _by_term(spark: SparkSession, vector: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"term": np.arange(len(vector)), "value": vector}))
-
-
-def _labels(factors: Sequence[str]) -> list[Column]:
-    return [F.struct(F.lit(number), column(name)).cast(_LABEL_TYPE) for number, name in enumerate(factors)]
+_TERM = ["factor", "answer"]
+_PAIR_TYPE = "struct<factor:int,answer:string,other_factor:int,other_answer:string>"
+_MAX_STEPS, _RELATIVE_RESIDUAL = 1_000, 1e-11
 
 
 def _terms(cells: DataFrame, factors: Sequence[str], mean: float, min_count: int) -> DataFrame:
-    """Number, from 0, the labels that get an effect, each with its rows `n` and their summed `excess` over the mean."""
-    labels = (
-        cells.withColumn("label", F.explode(F.array(*_labels(factors))))
-        .groupBy("label")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * mean).alias("excess"))
-        .where(F.col("label.answer").isNotNull() & (F.col("n") >= min_count))
+    """List the labels that get an effect, each with its rows `n` and their summed excess over the mean."""
+    return (
+        cells.select(F.posexplode(packed(factors)).alias(*_TERM), "n", "total")
+        .groupBy(_TERM)
+        .agg(F.sum("n").alias("n"), F.sum(F.col("total") - F.col("n") * mean).alias("residual"))
+        .where(F.col("answer").isNotNull() & (F.col("n") >= min_count))
     )
-    return numbered(labels, [F.col("label")], "term").withColumn("term", F.col("term") - 1)
 
 
 def _pair_counts(cells: DataFrame, terms: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Count the rows that have both a `term` and a `partner` of another factor, in either order."""
-    pairs = F.array(*[F.struct(*pair) for pair in combinations(_labels(factors), 2)])
-    both = F.inline(pairs.cast(f"array<struct<first:{_LABEL_TYPE},second:{_LABEL_TYPE}>>"))
-    counted = cells.select(both, "n").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    for side in ("first", "second"):
-        counted = lookup(counted, terms.select("label", "term").toDF(side, f"{side}_term"), [side])
-    either_order = F.stack(F.lit(2), "first_term", "second_term", "second_term", "first_term")
-    return materialize(counted).select(either_order.alias("term", "partner"), "n")
-
-
-def _pair_product(pairs: DataFrame, term_count: int, max_fetched: int) -> MatrixProduct:
-    """Multiply by the matrix of pair counts: in memory if it is small, else by a join for each product."""
-    if pairs.count() <= max_fetched:
-        terms, partners, sizes = fetch_columns(pairs)
-        return lambda vector: np.bincount(partners, sizes * vector[terms], term_count)
-
-    def product(vector: np.ndarray) -> np.ndarray:
-        weighted = pairs.join(_by_term(pairs.sparkSession, vector), "term")
-        sums = weighted.groupBy("partner").agg(F.sum(F.col("n") * F.col("value")))
-        return np.bincount(*fetch_columns(sums), term_count)
-
-    return product
-
-
-def ridge_effects(
-    df: DataFrame,
-    factors: Sequence[str],
-    target: Column,
-    min_count: int,
-    penalty: float,
-    max_fetched_pairs: int = MAX_FETCHED_PAIRS,
-) -> DataFrame:
+    """Count the rows that have two terms of different factors `together`, in either order."""
+    labels = [(F.lit(number), column(name)) for number, name in enumerate(factors)]
+    both = F.inline(F.array(*[F.struct(*one, *other).cast(_PAIR_TYPE) for one, other in permutations(labels, 2)]))
+    other = [f"other_{name}" for name in _TERM]
+    pairs = cells.select(both, "n").groupBy(*_TERM, *other).agg(F.sum("n").alias("together"))
+    for side in (_TERM, other):
+        pairs = lookup(pairs, terms.select(_TERM).toDF(*side), side, "left_semi")
+    return pairs
+
+
+def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the `product` of the matrix of counts, whose diagonal is the column `diagonal`, with `direction`."""
+    sent = pairs.join(state.select(*_TERM, "direction"), _TERM).selectExpr(
+        "other_factor AS factor", "other_answer AS answer", "together * direction AS product"
+    )
+    own = state.withColumn("product", F.col("diagonal") * F.col("direction"))
+    sums = [F.sum(name).alias(name) for name in own.columns if name not in _TERM]
+    return own.unionByName(sent, allowMissingColumns=True).groupBy(_TERM).agg(*sums)
+
+
+def _preconditioned(state: DataFrame, factor_count: int, row_count: int) -> tuple[Column, float]:
+    """Solve for the residual as if each factor were the only one, and give that solution's product with it."""
+    alone, share = F.col("residual") / F.col("diagonal"), F.col("n") / F.col("diagonal")
+    pull = F.sum(share * F.col("residual"))
+    shift = pull / (row_count - F.sum(share * F.col("n")))
+    by_factor = state.groupBy("factor").agg(shift, F.sum(alone * F.col("residual")) + shift * pull).collect()
+    shifts = {factor: own_shift for factor, own_shift, _ in by_factor}
+    table = constant([shifts.get(factor, 0.0) for factor in range(factor_count)], "array<double>")
+    return alone + share * table[F.col("factor")], sum(error for _, _, error in by_factor)
+
+
+def _solve(terms: DataFrame, pairs: DataFrame, factor_count: int, row_count: int, penalty: float) -> DataFrame:
+    """Add each term's `effect`. The labels are centred, which takes the unpenalised intercept out of the system."""
+    n, direction = F.col("n"), F.col("direction")
+    state = terms.withColumns({"diagonal": n + penalty * row_count, "effect": F.lit(0.0), "direction": F.lit(0.0)})
+    errors: list[float] = []
+    for _ in range(_MAX_STEPS):
+        guess, error = _preconditioned(state, factor_count, row_count)
+        if error <= _RELATIVE_RESIDUAL**2 * (errors[0] if errors else 0):
+            return state
+        aimed = state.withColumn("direction", guess + direction * (error / errors[-1] if errors else 0))
+        state = materialize(_with_product(aimed, pairs))
+        centre, curvature = state.agg(F.sum(n * direction) / row_count, F.sum(direction * F.col("product"))).first()
+        step = error / (curvature - row_count * centre**2)
+        residual = F.col("residual") - step * (F.col("product") - n * centre)
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual})
+        errors.append(error)
+    raise ArithmeticError("the regression did not converge")
+
+
+def ridge_effects(df: DataFrame, factors: Sequence[str], target: Column, min_count: int, penalty: float) -> DataFrame:
     """Model `target` as an intercept plus one `effect` per label that at least `min_count` rows have.
 
-    The fit minimises the mean squared error plus `penalty` times the sum of the squared effects. The
-    rows are read once; the solver then holds only a few numbers per effect.
+    The fit minimises the mean squared error plus the positive `penalty` times the sum of the squared effects.
+    The rows are read once.
     """
     spark = df.sparkSession
     cells = materialize(
@@ -116,21 +103,8 @@ def ridge_effects(
     if not row_count:
         return local_table(spark, [], _SCHEMA)
 
-    terms = _terms(cells, factors, mean, min_count)
-    term_count = terms.count()
-    if term_count > MAX_TERMS:
-        raise ValueError(f"{term_count} labels are too many for one model; raise min_count")
-    numbers, *figures = fetch_columns(terms.select("term", "n", "excess"))
-    sizes, excess = (np.bincount(numbers, figure, term_count) for figure in figures)
-    together = _pair_product(_pair_counts(cells, terms, factors), term_count, max_fetched_pairs)
-    diagonal = sizes + penalty * row_count
-
-    def normal_equations(vector: np.ndarray) -> np.ndarray:
-        """The last part centres the labels, which takes the unpenalised intercept out of the system."""
-        return diagonal * vector + together(vector) - sizes * (sizes @ vector) / row_count
-
-    effects = _conjugate_gradient(normal_equations, excess, diagonal)
-    intercept = (INTERCEPT, INTERCEPT, row_count, mean - float(sizes @ effects) / row_count)
-    fitted = terms.join(_by_term(spark, effects), "term")
-    named = fitted.select(label_at(F.col("label.factor"), factors), "label.answer", "n", "value")
-    return local_table(spark, [intercept], _SCHEMA).union(named)
+    terms = materialize(_terms(cells, factors, mean, min_count))
+    fitted = _solve(terms, materialize(_pair_counts(cells, terms, factors)), len(factors), row_count, penalty)
+    mean_effect = fitted.agg(F.sum(F.col("n") * F.col("effect")) / row_count).first()[0] or 0.0
+    intercept = local_table(spark, [(INTERCEPT, INTERCEPT, row_count, mean - mean_effect)], _SCHEMA)
+    return intercept.union(fitted.select(label_at(F.col("factor"), factors), "answer", "n", "effect"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveywaves.functions.columns import constant
+
 HELD_OUT = "held_out"
 # Far coarser than the noise from adding floats in another order, so that a rerun gives the same rows.
 PROBABILITY_DECIMALS = 4
@@ -26,6 +27,14 @@ def ridge_settings(penalty: float, training_count: int) -> dict:
     return {"regParam": penalty / training_count, "standardization": False, "maxIter": 20, "tol": 1e-4}
 
 
+def _dot(vector: Column, weights: list[float]) -> Column:
+    """Multiply a sparse or dense vector by constant weights, so that tasks need nothing of the fitted model."""
+    parts, table = F.unwrap_udt(vector), constant(weights, "array<double>")
+    slots = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.lit(len(weights) - 1)))
+    products = F.zip_with(slots, parts["values"], lambda slot, value: F.get(table, slot) * value)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def with_probability(df: DataFrame, label: str, training_count: int, penalty: float) -> DataFrame:
     """Add the `probability` that the boolean `label` is true, learned from the `features` of the training rows.
 
@@ -35,7 +44,5 @@ def with_probability(df: DataFrame, label: str, training_count: int, penalty: fl
         return df.withColumn("probability", F.lit(0.5))
     learner = LogisticRegression(labelCol="_label", **ridge_settings(penalty, training_count))
     model = learner.fit(training_rows(df, label).select("features", F.col(label).cast("double").alias("_label")))
-    # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a query.
-    model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())
-    chance = F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS)
-    return model.transform(df).withColumn("probability", chance)
+    margin = _dot(F.col("features"), model.coefficients.toArray().tolist()) + model.intercept
+    return df.withColumn("probability", F.round(1 / (1 + F.exp(-margin)), PROBABILITY_DECIMALS))

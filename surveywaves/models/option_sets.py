@@ -1,91 +1,42 @@
-"""Find the sets of options that many respondents tick together.
-
-This is the Apriori algorithm with counting spread over the cluster. FP-growth would send everyone who
-ticked a popular option to one task; here responses stay where they are and only counts move.
-"""
+"""Find the sets of options that many respondents tick together."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
-from itertools import combinations, groupby
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import constant, label_at
-from surveywaves.models.vector_sums import sum_vectors
 from surveywaves.operators.adoption import flag_questions, ticked_options
 from surveywaves.operators.survey import Survey
-from surveywaves.session import materialize, shipped
-
-# A pass takes on the candidates of further sizes while it has fewer than this, to save passes.
-CANDIDATES_PER_PASS = 10_000
-_CANDIDATES_PER_STEP = 1_024
-
-OptionSet = tuple[int, ...]
-
-
-@shipped
-def _supports(levels: Sequence[np.ndarray], ticks: pa.Array) -> np.ndarray:
-    """Count the rows that tick each candidate, by intersecting one bitmap of rows per option."""
-    ticked = np.frombuffer("".join(ticks.to_pylist()).encode(), np.uint8).reshape(len(ticks), -1) == ord("1")
-    in_whole_words = np.pad(ticked, [(0, -len(ticks) % 64), (0, 0)])
-    bitmaps = np.ascontiguousarray(np.packbits(in_whole_words, axis=0).T).view(np.uint64)
-    steps = [step for level in levels for step in np.array_split(level, 1 + len(level) // _CANDIDATES_PER_STEP)]
-    intersections = (np.bitwise_and.reduce(bitmaps[step], axis=1) for step in steps)
-    return np.concatenate([np.bitwise_count(rows).sum(axis=1) for rows in intersections])
-
-
-def _one_larger(sets: Sequence[OptionSet]) -> list[OptionSet]:
-    """List the sets with one more option whose subsets are all among the sorted `sets`."""
-    known = set(sets)
-    joined = (
-        first + second[-1:]
-        for _, siblings in groupby(sets, key=lambda options: options[:-1])
-        for first, second in combinations(siblings, 2)
-    )
-    return [options for options in joined if known.issuperset(combinations(options, len(options) - 1))]
-
-
-def _frequent_sets(baskets: DataFrame, option_count: int, min_count: int) -> dict[OptionSet, int]:
-    frequent: dict[OptionSet, int] = {}
-    level = [(option,) for option in range(option_count)]
-    while level:
-        levels = [level]
-        while (larger := _one_larger(levels[-1])) and sum(map(len, levels)) + len(larger) <= CANDIDATES_PER_PASS:
-            levels.append(larger)
-        candidates = [options for sets in levels for options in sets]
-        supports = sum_vectors(baskets, "ticks", partial(_supports, list(map(np.array, levels))), len(candidates))
-        frequent.update((options, int(n)) for options, n in zip(candidates, supports) if n >= min_count)
-        level = _one_larger([options for options in levels[-1] if options in frequent])
-    return frequent
+from surveywaves.session import materialize
 
 
 def frequent_sets(survey: Survey, min_share: Fraction = Fraction(5, 100)) -> DataFrame:
     """List every set of two or more options that at least `min_share` of the current responses tick.
 
-    `lift` is the set's share divided by the share it would have if its options were independent.
+    `lift` is the set's share divided by the share it would have if its options were independent. Parallel FP-growth
+    merges each task's responses into prefix trees before the shuffle, and the sets are made in the tasks. Only one
+    count per option is fetched.
     """
     flags = flag_questions(survey)
-    baskets = materialize(ticked_options(survey, flags).select("ticks"))
-    total = baskets.count()
-    frequent = _frequent_sets(baskets, len(flags), max(math.ceil(min_share * total), 1))
-
-    found = {"options": pa.array(list(frequent), pa.list_(pa.int32())), "n": pa.array(frequent.values(), pa.int64())}
-    own_shares = constant([frequent.get((option,), 0) / total for option in range(len(flags))], "array<double>")
-    independent_share = F.aggregate("options", F.lit(1.0), lambda share, option: share * own_shares[option])
-    return (
-        baskets.sparkSession.createDataFrame(pa.table(found))
-        .where(F.size("options") > 1)
-        .select(
-            F.array_join(F.transform("options", lambda option: label_at(option, flags)), ",").alias("option_set"),
-            F.size("options").alias("set_size"),
-            "n",
-            (F.col("n") / total / independent_share).alias("lift"),
-        )
+    numbers = F.array_compact(F.transform(F.split("ticks", ""), lambda tick, option: F.when(tick == "1", option)))
+    baskets = materialize(ticked_options(survey, flags).select(numbers.alias("items")))
+    total = max(baskets.count(), 1)
+    # Half a response below the limit, so that the miner's rounding cannot move it.
+    min_support = (max(math.ceil(min_share * total), 1) - 0.5) / total
+    found = FPGrowth(minSupport=min_support, numPartitions=max(len(flags), 1)).fit(baskets).freqItemsets
+
+    ticks = dict(baskets.select(F.explode("items").alias("option")).groupBy("option").count().collect())
+    own_shares = constant([ticks.get(option, 0) / total for option in range(len(flags))], "array<double>")
+    options = F.sort_array("items")
+    independent_share = F.aggregate(options, F.lit(1.0), lambda share, option: share * own_shares[option])
+    return found.where(F.size("items") > 1).select(
+        F.array_join(F.transform(options, lambda option: label_at(option, flags)), ",").alias("option_set"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("n"),
+        (F.col("freq") / total / independent_share).alias("lift"),
     )

@@ -1,116 +1,136 @@
-"""Discover the themes of free-text answers as groups of words that are used together."""
+"""Discover the themes of free-text answers as groups of words that are used together.
 
-from __future__ import annotations
+Every word stays in a table, however large the vocabulary. Words start with random coordinates and move, a few times,
+to the mean of the texts that use them, so those of one theme end up pointing the same way. The signs of a word's
+coordinates name its cell, and themes are communities in the fixed-size graph of cells.
+"""
 
-from collections.abc import Sequence
-from functools import partial
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveywaves.functions.columns import constant, label_at
+from surveywaves.functions.columns import constant
 from surveywaves.functions.text import key_words, with_text_key
-from surveywaves.models.vector_sums import sum_vectors
-from surveywaves.names import WAVE
+from surveywaves.models.vector_sums import fetch_columns, sum_vectors
+from surveywaves.names import RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered, counts
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_previous
 from surveywaves.session import local_table, materialize, shipped
 
-VOCABULARY_SIZE = 1_000
 MIN_WORD_LENGTH, MIN_WORD_COUNT = 3, 3
 MIN_THEME_WORDS, SHOWN_WORDS = 3, 8
 
+_AXES = [f"axis_{number}" for number in range(10)]
+_CELLS = 2 ** len(_AXES)
+_SMOOTHING_STEPS = 4
+
 
 def _stop_words(spark: SparkSession, language: str) -> list[str]:
     text = local_table(spark, [(" ".join(StopWordsRemover.loadDefaultStopWords(language)),)], "text string")
     return with_text_key(text, "text", "key").select(key_words(F.col("key"))).first()[0]
 
 
-def _word_uses(vocabulary: Sequence[str], texts: pa.ListArray) -> np.ndarray:
-    """Give a batch of word lists as a matrix with a 1 for each word of the vocabulary that a text uses."""
-    places = pc.index_in(texts.flatten(), pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(texts)), texts.value_lengths())
-    uses = np.zeros((len(texts), len(vocabulary)))
-    uses[rows[places >= 0], places[places >= 0]] = 1
-    return uses
+def _word_cells(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """Add to each `word`, which `n` texts use, the `cell` of the words that keep the same company."""
+    means = [F.avg(axis).alias(axis) for axis in _AXES]
+    places = words.withColumns({axis: F.hash("word", F.lit(axis)) / 2**31 for axis in _AXES})
+    for _ in range(_SMOOTHING_STEPS):
+        texts = uses.join(places, "word").groupBy(RESPONSE_ID).agg(F.collect_list("word").alias("words"), *means)
+        moved = texts.withColumn("word", F.explode("words")).groupBy("word").agg(F.count("*").alias("n"), *means)
+        places = materialize(moved)
+    centre = places.agg(*[F.sum(F.col("n") * F.col(axis)) / F.sum("n") for axis in _AXES]).first()
+    sides = [(F.round(F.col(axis) - F.lit(middle), 9) > 0).cast("int") for axis, middle in zip(_AXES, centre)]
+    return places.select("word", "n", sum(side * 2**place for place, side in enumerate(sides)).alias("cell"))
 
 
 @shipped
-def _word_links(vocabulary: Sequence[str], texts: pa.ListArray) -> np.ndarray:
-    """Sum how often two words share a text. Each use of a word weighs 1 in all, so long texts do not dominate."""
-    uses = _word_uses(vocabulary, texts)
-    uses /= np.sqrt(np.maximum(uses.sum(axis=1, keepdims=True) - 1, 1))
-    links = uses.T @ uses
-    np.fill_diagonal(links, 0)
+def _cell_links(texts: pa.ListArray) -> np.ndarray:
+    """Sum how often words of two cells share a text. Each use of a word weighs 1, so long texts do not dominate."""
+    lengths = texts.value_lengths().to_numpy()
+    cells, columns = np.unique(texts.flatten(), return_inverse=True)
+    uses = np.zeros((len(texts), len(cells)))
+    np.add.at(uses, (np.repeat(np.arange(len(texts)), lengths), columns), 1)
+    weighted = uses / np.maximum(lengths - 1, 1)[:, None]
+    links = np.zeros((_CELLS, _CELLS))
+    links[np.ix_(cells, cells)] = weighted.T @ uses - np.diag(weighted.sum(axis=0))
     return links.ravel()
 
 
-def _theme_weights(links: np.ndarray) -> np.ndarray:
-    """Group words by greedy modularity (Newman, 2004), which also settles the number of groups.
+def _cell_themes(links: np.ndarray, word_counts: np.ndarray) -> tuple[list[int | None], list[float]]:
+    """Group cells by greedy modularity (Newman, 2004), which also settles the number of groups.
 
-    The result has a row per theme, largest first. A member's weight is the share of its links that
-    stay in the theme beyond chance, so words that go with everything weigh next to nothing.
+    Give each cell its theme, numbered from 1 by size, and the share of all links that its group has.
     """
-    if not links.any():
-        return np.zeros((0, len(links)))
-    shares = links.sum(axis=1) / links.sum()
-    excess = links / links.sum() - np.outer(shares, shares)
-    groups, gains = np.arange(len(links)), excess.copy()
+    links = links / (links.sum() or 1)
+    shares, groups = links.sum(axis=1), np.arange(len(links))
+    gains = links - np.outer(shares, shares)
     np.fill_diagonal(gains, -np.inf)
     while gains.max() > 0:
         kept, merged = np.unravel_index(gains.argmax(), gains.shape)
         groups[groups == merged] = kept
         gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
         gains[merged] = gains[:, merged] = -np.inf
-    themes = [groups == group for group in np.flatnonzero(np.bincount(groups) >= MIN_THEME_WORDS)]
-    themes.sort(key=lambda members: -shares[members].sum())
-    weights = [members * excess[:, members].sum(axis=1).clip(0) / np.where(members, shares, 1) for members in themes]
-    return np.reshape(weights, (len(themes), len(links)))
+    group_shares = np.bincount(groups, shares)
+    large = np.flatnonzero(np.bincount(groups, word_counts) >= MIN_THEME_WORDS)
+    numbers = {group: number for number, group in enumerate(sorted(large, key=lambda group: -group_shares[group]), 1)}
+    return list(map(numbers.get, groups)), group_shares[groups].tolist()
+
+
+def _word_themes(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """Give each `word` its `n` texts, its `theme` and its `weight` there.
+
+    The weight is the share of a word's company that is of its theme beyond chance, so words that go with everything
+    weigh next to nothing.
+    """
+    cells = _word_cells(uses, words)
+    texts = uses.join(cells, "word").groupBy(RESPONSE_ID).agg(F.collect_list(F.struct("word", "cell")).alias("words"))
+    texts = materialize(texts.withColumn("cells", F.col("words.cell")))
+    links = sum_vectors(texts, "cells", _cell_links, _CELLS**2).reshape(_CELLS, _CELLS)
+    themes, shares = _cell_themes(links.round(6), np.bincount(*fetch_columns(cells.groupBy("cell").count()), _CELLS))
+
+    themed = texts.select(RESPONSE_ID, F.size("words").alias("length"), F.inline("words")).withColumns(
+        {
+            "theme": F.get(constant(themes, "array<int>"), "cell"),
+            "chance": F.get(constant(shares, "array<double>"), "cell"),
+        }
+    )
+    company = F.try_divide(F.count("*").over(Window.partitionBy(RESPONSE_ID, "theme")) - 1, F.col("length") - 1)
+    weight = F.round(F.avg(F.col("company") - F.col("chance")), 6).alias("weight")
+    weighted = answered(themed, "theme").withColumn("company", company).groupBy("word", "theme")
+    return weighted.agg(F.count("*").alias("n"), weight).where("weight > 0")
 
 
-def _headline(weights: np.ndarray, vocabulary: Sequence[str], frequencies: np.ndarray) -> str:
-    telling = np.argsort(-weights * frequencies, kind="stable")[:SHOWN_WORDS]
-    return ", ".join(vocabulary[place] for place in telling if weights[place] > 0)
+def _headlines(word_themes: DataFrame) -> DataFrame:
+    telling = Window.partitionBy("theme").orderBy(F.desc(F.col("weight") * F.col("n")), "word")
+    shown = word_themes.withColumn("place", F.row_number().over(telling)).where(F.col("place") <= SHOWN_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return shown.groupBy("theme").agg(F.array_join(in_order, ", ").alias("top_words"))
 
 
 def theme_shares(survey: Survey, question: str, language: str) -> DataFrame:
     """Give each `theme` its `top_words` and, per wave, its `n` texts, its `share` and the change in that share.
 
-    Themes are learned from every current response with waves pooled, over the most frequent words.
+    Themes are learned from every current response with waves pooled, over all words that three texts use.
     A text goes to the theme whose words weigh most in it; texts without any form the null theme.
     """
     spark = survey.records.sparkSession
     words = F.array_except(key_words(F.col("key")), constant(_stop_words(spark, language), "array<string>"))
     written = answered(survey.current_values(survey.answer(question).alias("text")), "text")
-    texts = materialize(with_text_key(written, "text", "key").select(WAVE, words.alias("words")))
-
-    used = counts(texts.select(F.explode("words").alias("word")), ["word"])
-    usable = used.where((F.length("word") >= MIN_WORD_LENGTH) & (F.col("n") >= MIN_WORD_COUNT))
-    frequencies = dict(usable.orderBy(F.desc("n"), "word").take(VOCABULARY_SIZE))
-    vocabulary, width = list(frequencies), len(frequencies)
-
-    links = sum_vectors(texts, "words", partial(_word_links, vocabulary), width * width).reshape(width, width)
-    weights = _theme_weights(links.round(6))
-    headlines = [_headline(theme, vocabulary, np.array(list(frequencies.values()))) for theme in weights]
-
-    @F.arrow_udf("int")
-    def theme_of(batch: pa.Array) -> pa.Array:
-        scores = np.column_stack([np.zeros(len(batch)), _word_uses(vocabulary, batch) @ weights.T])
-        best = scores.argmax(axis=1)
-        return pa.array(best, pa.int32(), mask=best == 0)
-
-    sizes = counts(texts.withColumn("theme", theme_of("words")), [WAVE, "theme"])
+    texts = materialize(with_text_key(written, "text", "key").select(RESPONSE_ID, WAVE, words.alias("words")))
+    uses = texts.select(RESPONSE_ID, F.explode("words").alias("word")).where(F.length("word") >= MIN_WORD_LENGTH)
+    word_themes = materialize(_word_themes(uses, counts(uses, ["word"]).where(F.col("n") >= MIN_WORD_COUNT)))
+
+    score = F.round(F.sum("weight"), 6).alias("score")
+    scores = uses.join(word_themes, "word").groupBy(RESPONSE_ID, "theme").agg(score)
+    best = scores.groupBy(RESPONSE_ID).agg(F.max_by("theme", F.struct("score", -F.col("theme"))).alias("theme"))
+    sizes = counts(texts.join(best, RESPONSE_ID, "left"), [WAVE, "theme"])
     shares = sizes.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(WAVE)))
-    return with_previous(shares, "share", ["theme"], survey.layout.labels).select(
-        WAVE,
-        "theme",
-        label_at(F.col("theme") - 1, headlines).alias("top_words"),
-        "n",
-        "share",
-        (F.col("share") - F.col("previous_share")).alias("share_change"),
+    compared = with_previous(shares, "share", ["theme"], survey.layout.labels)
+    return compared.join(_headlines(word_themes), "theme", "left").select(
+        WAVE, "theme", "top_words", "n", "share", (F.col("share") - F.col("previous_share")).alias("share_change")
     )

@@ -144,13 +144,13 @@ def test_salary_effects_equal_a_dense_regression(spark, any_dir):
     assert result == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("min_count", "max_fetched_pairs"), [(2, 0), (1_000, 100)])
-def test_the_regression_also_solves_by_joins_and_without_any_term(spark, min_count, max_fetched_pairs):
+@pytest.mark.parametrize("min_count", [2, 1_000])
+def test_the_regression_skips_rare_labels_and_solves_without_any_term(spark, min_count):
     rng = random.Random(5)
     data = [(rng.choice(["x", "y", None]), rng.choice("xz"), rng.random()) for _ in range(60)] + [("rare", "x", 9.0)]
     table = pd.DataFrame(data, columns=["a", "b", "v"])
     df = local_table(spark, data, "a string, b string, v double")
-    effects = ridge_effects(df, ["a", "b"], F.col("v"), min_count, 0.01, max_fetched_pairs)
+    effects = ridge_effects(df, ["a", "b"], F.col("v"), min_count, 0.01)
     expected = _dense_ridge(table, ["a", "b"], table.v, min_count, 0.01)
     assert {row[:3]: row[3] for row in rows(effects)} == pytest.approx(expected, abs=1e-9)
 
@@ -176,13 +176,17 @@ def test_option_sets_equal_an_exhaustive_search(spark, any_dir):
     assert {row[:3]: row[3] for row in rows(queries.frequent_option_sets(spark, any_dir))} == pytest.approx(expected)
 
 
-def test_a_large_set_at_exactly_the_minimum_share_is_found_pass_by_pass(spark, monkeypatch):
-    monkeypatch.setattr(option_sets, "CANDIDATES_PER_PASS", 30)
+def test_a_large_set_at_exactly_the_minimum_share_is_found(spark):
     survey = small_survey(spark, list("abcdefg"), [tuple("1111110")] * 3 + [tuple("1000001")] * 2 + [()] * 55)
     expected = sorted((",".join(options), 3) for size in range(2, 7) for options in combinations("abcdef", size))
     assert rows(option_sets.frequent_sets(survey).select("option_set", "n")) == expected
 
 
+def test_millions_of_option_sets_are_made_in_the_tasks(spark):
+    survey = small_survey(spark, [f"option {number}" for number in range(22)], [("1",) * 22] * 100)
+    assert option_sets.frequent_sets(survey).count() == 2**22 - 23
+
+
 def test_imputed_salaries_beat_the_median(spark, any_dir):
     responses, result = current_responses(any_dir), by_response(queries.salary_imputation(spark, any_dir))
     np.testing.assert_array_equal(result.salario_estimado, responses.salario)
@@ -304,6 +308,15 @@ def test_planted_themes_are_recovered(spark):
     assert {row.share_change for row in result if "remoto" in (row.top_words or "")} == {None, 30 / 121}
 
 
+def test_a_small_theme_survives_a_large_vocabulary(spark):
+    # The comments are made up: eight of a topic's 300 words each.
+    rng, sizes = random.Random(7), [1500, 1500, 1500, 1500, 600]
+    topics = [[f"t{topic}w{number}" for number in range(300)] for topic in range(5)]
+    comments = [(" ".join(rng.sample(words, 8)),) for words, size in zip(topics, sizes) for _ in range(size)]
+    result = theme_shares(small_survey(spark, ["text"], comments), "text", "portuguese").collect()
+    assert sorted((row.top_words[:2], row.n) for row in result) == [(f"t{topic}", n) for topic, n in enumerate(sizes)]
+
+
 def test_every_comment_is_counted_once(spark, any_dir):
     written = current_responses(any_dir).dropna(subset="comentario_livre").ano_pesquisa.value_counts().to_dict()
     assert dict(queries.comment_themes(spark, any_dir).groupBy("ano_pesquisa").sum("n").collect()) == written
