@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, constant, label_index
@@ -46,7 +46,7 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = ORDINAL) -> Dat
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """Keep and number the first `k` rows."""
-    return numbered(df.orderBy(*order).limit(k), order)
+    return df.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias(ORDINAL), "*")
 
 
 def with_dense_rank(df: DataFrame, value: str, name: str) -> DataFrame:
