@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.times import utc_date
 from surveywaves.labour import questions as q
-from surveywaves.labour.marts import median_salaries, with_salary
+from surveywaves.labour.marts import SALARY_BY_ROLE, median_salaries, with_salary
 from surveywaves.names import RECEIVED_AT
 from surveywaves.operators.counts import counts
 from surveywaves.operators.survey import Survey
@@ -36,11 +36,13 @@ class RoleSalaryRefresh:
         self.published.write(number, median_salaries(histogram, q.ROLE, q.MIN_GROUP_SIZE))
 
     def apply_by_year(self, survey: Survey) -> None:
-        """Apply one batch per UTC year of arrival, numbered by that year; without records, publish an empty table.
+        """Apply one batch per UTC year of arrival, numbered by that year.
 
-        Each batch is a range of `received_at`, so the scan skips the files of other years.
+        Each batch is a range of `received_at`, so the scan skips the files of other years. Without records, or
+        without a role question, an empty table is published.
         """
         silver, arrival = survey.silver([q.ROLE, q.SALARY_BAND], keep=[RECEIVED_AT]), F.col(RECEIVED_AT)
+        silver = silver.where(F.lit(SALARY_BY_ROLE.can_be_built_from(survey.layout.questions)))
         years = silver.agg(F.sort_array(F.collect_set(F.year(utc_date(arrival))))).first()[0]
         for year in years or [0]:
             start, end = (F.expr(f"make_timestamp({year + step}, 1, 1, 0, 0, 0, 'UTC')") for step in (0, 1))
