@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveywaves.functions.numbers import as_number
+from surveywaves.functions.text import character_grams, jaccard
 from surveywaves.names import ANSWER, CODE, KEY, QUESTION, WAVE
-from surveywaves.operators.counts import with_total
 from surveywaves.operators.crosswalk import keyed_columns
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.layout import Layout
@@ -129,24 +129,38 @@ def _changed_keys(layout: Layout) -> Iterator[tuple[str, str, str, bool]]:
                 yield match.key, later if has_it else earlier, later, has_it
 
 
-def successors_by_answers(survey: Survey, min_overlap: float = 0.5) -> DataFrame:
-    """Pair each question that a wave drops with those it adds whose answers are distributed alike.
+def successors_by_answers(survey: Survey, min_overlap: float = 0.5, min_wording: float = 0.5) -> DataFrame:
+    """Pair a question that a wave drops with one that it adds, if each is the other's best match by their answers.
 
-    This finds a reworded header even if it shares no word with the old one. `overlap` is the share of
-    answers that the two distributions have in common; it means little with only two `shared_answers`,
-    as any yes-or-no options look alike. Only counts are compared, and only between the columns that
-    changed from one header record to the next.
+    This finds a reworded header even if it shares no word with the old one. `overlap` is the share of answers that
+    the two distributions have in common. All yes-or-no options look alike, so these are paired only if their keys
+    also share `min_wording` of their trigrams. Only counts are compared, and only between the columns that changed.
     """
     layout = survey.layout.of_incomplete_keys()
     schema = f"{QUESTION} string, {WAVE} string, later_wave string, is_added boolean"
     changes = local_table(survey.records.sparkSession, _changed_keys(layout), schema)
-    values = with_total(_value_counts(Survey(survey.records, layout), layout.questions), "n", [QUESTION, WAVE], "total")
-    shares = values.join(changes, [QUESTION, WAVE]).select(
-        QUESTION, "is_added", F.struct("later_wave", "number", "label").alias("value"), "n", "total"
+    values = _value_counts(Survey(survey.records, layout), layout.questions)
+    ticks = F.sum(F.when(F.col("number").isin(0, 1), F.col("n")).otherwise(0))
+    totals = values.groupBy(QUESTION, WAVE).agg(F.sum("n").alias("total"), (2 * ticks > F.sum("n")).alias("is_flag"))
+    shares = lookup(values, totals.join(changes, [QUESTION, WAVE]), [QUESTION, WAVE]).select(
+        QUESTION, "is_added", F.struct("later_wave", "is_flag", "number", "label"), F.col("n") / F.col("total")
     )
-    dropped = shares.where("NOT is_added").drop("is_added").toDF("dropped_key", "value", "old_n", "old_total")
-    added = shares.where("is_added").drop("is_added").toDF("added_key", "value", "new_n", "new_total")
-    overlap = F.sum(F.least(F.col("old_n") / F.col("old_total"), F.col("new_n") / F.col("new_total")))
-    pairs = dropped.join(added, "value").groupBy(F.col("value.later_wave").alias(WAVE), "dropped_key", "added_key")
-    scored = pairs.agg(F.count("*").alias("shared_answers"), F.round(overlap, 6).alias("overlap"))
-    return scored.where(F.col("overlap") >= min_overlap)
+    dropped = shares.where("NOT is_added").drop("is_added").toDF("dropped_key", "value", "old_share")
+    added = shares.where("is_added").drop("is_added").toDF("added_key", "value", "new_share")
+
+    old_grams, new_grams = (character_grams(F.col(key), 3) for key in ("dropped_key", "added_key"))
+    wording = jaccard(F.size(F.array_intersect(old_grams, new_grams)), F.size(old_grams), F.size(new_grams))
+    overlap = F.round(F.sum(F.least("old_share", "new_share")), 6)
+    scored = (
+        dropped.join(added, "value")
+        .where(~F.col("value.is_flag") | (wording >= min_wording))
+        .groupBy(F.col("value.later_wave").alias(WAVE), "dropped_key", "added_key")
+        .agg(F.count("*").alias("shared_answers"), overlap.alias("overlap"))
+        .where(F.col("overlap") >= min_overlap)
+    )
+
+    def is_best(own: str, other: str) -> Column:
+        return F.row_number().over(Window.partitionBy(WAVE, own).orderBy(F.desc("overlap"), other)) == 1
+
+    mutual = is_best("dropped_key", "added_key") & is_best("added_key", "dropped_key")
+    return scored.withColumn("mutual", mutual).where("mutual").drop("mutual")
