@@ -9,7 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from surveywaves.jobs.analyses import run_analyses
 from surveywaves.jobs.append import append_wave
+from surveywaves.jobs.audit import audit_csv, audit_run
+from surveywaves.jobs.backfill import backfill_aliases
 from surveywaves.jobs.crosswalk import run_crosswalk
 from surveywaves.jobs.current import current_silver, merge_uploads, upsert_backlog
 from surveywaves.jobs.end_to_end import STAGES, run_survey
@@ -17,12 +20,14 @@ from surveywaves.jobs.gold import describe_namespace, publish_gold, run_gold
 from surveywaves.jobs.refresh import RoleSalaryRefresh
 from surveywaves.jobs.silver import run_silver
 from surveywaves.jobs.uploads import ingest_uploads
+from surveywaves.jobs.validation import validate_gold
+from surveywaves.jobs.views import publish_report_views
 from surveywaves.labour import questions as q
 from surveywaves.plans.index import all_queries
 from surveywaves.session import build_session
 from surveywaves.sources import tables
 from surveywaves.sources.raw import read_csv_wave
-from surveywaves.sources.storage import Folders, read_summary
+from surveywaves.sources.storage import RUN_SUMMARY, Folders, read_summary
 from surveywaves.spec import SurveySpec
 from surveywaves.streaming.control import wait_for
 from surveywaves.streaming.ingest import SilverIngest, UploadIngest
@@ -56,6 +61,37 @@ def publish(spark: SparkSession, root: str, namespace: str) -> None:
     describe_namespace(spark, namespace).show(SHOWN_ROWS, truncate=False)
 
 
+def views(spark: SparkSession, root: str, namespace: str) -> None:
+    """Register Gold, define the eight reports as SQL views over it, and store their statements."""
+    publish_gold(spark, root, namespace)
+    print("\n".join(publish_report_views(spark, namespace, Folders(root).report_statements)))
+
+
+def audit(spark: SparkSession, spec: SurveySpec, root: str, source: str = "csv") -> None:
+    """Store the waves' crosswalk, and show the questions that just one wave lacks and that may need an alias."""
+    out = Folders(root).audit
+    stored = audit_csv(spark, spec, out) if source == "csv" else audit_run(spark, root, spec.styles, spec.aliases, out)
+    stored.lost_questions.rows.orderBy("ordem").show(SHOWN_ROWS, truncate=False)
+
+
+def analyses(spark: SparkSession, spec: SurveySpec, root: str) -> None:
+    """Write the published analyses from stored Silver and Gold."""
+    out = Folders(root).analyses
+    run_analyses(spark, root, list(spec.styles), out)
+    read_summary(spark, f"{out}/{RUN_SUMMARY}").show(SHOWN_ROWS, truncate=False)
+
+
+def backfill(spark: SparkSession, spec: SurveySpec, root: str, namespace: str) -> None:
+    """Repair stored Silver and Gold from Bronze after the spec's aliases were corrected."""
+    backfill_aliases(spark, root, spec.styles, spec.aliases, namespace, spec.bands or q.SALARY_BANDS)
+    read_summary(spark, Folders(root).gold_summary).show(SHOWN_ROWS, truncate=False)
+
+
+def validate(spark: SparkSession, spec: SurveySpec, root: str) -> None:
+    """Account for every Bronze row in every Gold table, and fail if one does not balance."""
+    validate_gold(spark, root, spec.styles, spec.aliases, spec.bands or q.SALARY_BANDS).rows.show(SHOWN_ROWS)
+
+
 def append(spark: SparkSession, spec: SurveySpec, root: str) -> None:
     """Add the last wave of the spec to stored Silver, and show the questions that are dropped."""
     *earlier, newest = spec.waves
@@ -114,7 +150,8 @@ def query(spark: SparkSession, name: str, data: str, out: str | None = None) ->
         result.show(SHOWN_ROWS, truncate=60)
 
 
-COMMANDS = (run, silver, gold, publish, append, crosswalk, uploads, upsert, merge, refresh, stream, query)
+ON_A_SURVEY = (run, audit, silver, gold, publish, views, analyses, validate, append, backfill)
+ON_INPUT_TABLES = (crosswalk, uploads, upsert, merge, refresh, stream, query)
 
 # A command's parameters after the session are its options.
 OPTIONS = {
@@ -126,6 +163,7 @@ OPTIONS = {
     "data": {"help": "folder of the input tables"},
     "namespace": {"help": "catalog namespace of the Gold tables"},
     "start": {"choices": STAGES, "help": "stage to start from"},
+    "source": {"choices": ("csv", "bronze"), "help": "read the CSV folders, or the Bronze tables under the root"},
     "batches": {"type": int, "help": "number of batches to cut the delivery into"},
     "number": {"type": int, "help": "number of the delivery, higher than all earlier ones"},
     "table": {"choices": ("silver", "uploads", "salaries", "work-models", "fieldwork")},
@@ -139,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="surveywaves", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True)
-    for command in COMMANDS:
+    for command in (*ON_A_SURVEY, *ON_INPUT_TABLES):
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

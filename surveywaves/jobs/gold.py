@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from surveywaves.sources.storage import (
     Figure,
     Folders,
     StoredTable,
+    open_table,
     read_summary,
     size_figures,
     write_summary,
@@ -43,11 +44,16 @@ def _wave_figure(mart: Mart, written: Mapping[str, StoredTable]) -> Figure:
 
 
 def run_gold(
-    spark: SparkSession, silver_path: str, root: str, bands: Sequence[Band] = SALARY_BANDS
+    spark: SparkSession,
+    silver_path: str,
+    root: str,
+    bands: Sequence[Band] = SALARY_BANDS,
+    unchanged: Collection[Mart] = (),
 ) -> dict[str, StoredTable]:
     """Replace every Gold table that stored Silver has the questions for, and then the run summary.
 
     Each table reads only its own few columns of Silver, once, and the tables are built side by side.
+    Stored tables that the caller knows to be `unchanged` are kept.
     """
     folders, silver = Folders(root), spark.read.parquet(silver_path)
     lacking = [name for name in (*REQUIRED_QUESTIONS, WAVE) if name not in silver.columns]
@@ -55,9 +61,12 @@ def run_gold(
         raise ValueError(f"Silver at {silver_path} lacks the required columns {lacking}")
 
     salaries = with_salary(silver, bands)
-    possible = [mart for mart in MARTS if mart.can_be_built_from(silver.columns)]
-    tables = concurrently(spark, lambda mart: write_table(mart.build(salaries), folders.gold(mart.name)), possible)
-    written = {mart.name: table for mart, table in zip(possible, tables)}
+
+    def store(mart: Mart) -> tuple[str, StoredTable]:
+        path = folders.gold(mart.name)
+        return mart.name, open_table(spark, path) if mart in unchanged else write_table(mart.build(salaries), path)
+
+    written = dict(concurrently(spark, store, [mart for mart in MARTS if mart.can_be_built_from(silver.columns)]))
 
     figures = [
         *size_figures("silver", StoredTable(silver, silver.count())),
@@ -68,6 +77,12 @@ def run_gold(
     return written
 
 
+def written_marts(spark: SparkSession, folders: Folders) -> list[Mart]:
+    """Read from the run summary which tables the last Gold run wrote."""
+    counted = {row.item for row in read_summary(spark, folders.gold_summary).where("valor IS NOT NULL").collect()}
+    return [mart for mart in MARTS if _item(mart) in counted]
+
+
 def publish_gold(spark: SparkSession, root: str, namespace: str) -> list[str]:
     """Register the tables of the last Gold run in `namespace`, and return the names that it then lists.
 
@@ -75,11 +90,10 @@ def publish_gold(spark: SparkSession, root: str, namespace: str) -> list[str]:
     the folder left by an earlier run cannot pass for current.
     """
     folders = Folders(root)
-    counted = read_summary(spark, folders.gold_summary).where(F.col("valor").isNotNull())
-    written = {row.item for row in counted.collect()}
+    written = written_marts(spark, folders)
 
     def publish(mart: Mart) -> None:
-        if _item(mart) in written:
+        if mart in written:
             catalog.register(spark, namespace, mart.name, folders.gold(mart.name))
         else:
             catalog.unregister(spark, namespace, mart.name)

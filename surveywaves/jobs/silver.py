@@ -39,6 +39,15 @@ def silver_figures(bronze: Mapping[str, StoredTable], layout: Layout, silver: St
     ]
 
 
+def write_silver(
+    spark: SparkSession, bronze: Mapping[str, StoredTable], layout: Layout, folders: Folders
+) -> StoredTable:
+    """Replace Silver, and then its run summary."""
+    silver = write_table(unify(bronze, layout), folders.silver)
+    write_summary(spark, silver_figures(bronze, layout, silver), folders.silver_summary)
+    return silver
+
+
 def build_silver(spark: SparkSession, raw: Sequence[RawWave], aliases: Aliases, root: str) -> StoredTable:
     """Replace Bronze, the column catalog, Silver and, last of all, the run summary under `root`.
 
@@ -46,10 +55,7 @@ def build_silver(spark: SparkSession, raw: Sequence[RawWave], aliases: Aliases,
     """
     folders = Folders(root)
     layout = resolve_layout(spark, [source.wave for source in raw], aliases)
-    bronze = land_bronze(spark, raw, folders)
-    silver = write_table(unify(bronze, layout), folders.silver)
-    write_summary(spark, silver_figures(bronze, layout, silver), folders.silver_summary)
-    return silver
+    return write_silver(spark, land_bronze(spark, raw, folders), layout, folders)
 
 
 def run_silver(spark: SparkSession, spec: SurveySpec, root: str) -> StoredTable:

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, label_index
+from surveywaves.labour import marts
 from surveywaves.labour import questions as q
 from surveywaves.labour.reports import respondents_per_region
-from surveywaves.names import WAVE
+from surveywaves.names import ANSWER, QUESTION, WAVE
 from surveywaves.operators.bands import rank_correlation
-from surveywaves.operators.counts import answered, with_share
+from surveywaves.operators.counts import answered, counts, with_share
 from surveywaves.operators.ordering import with_dense_rank
+from surveywaves.operators.quality import label_coverage
+from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_growth, with_previous
 from surveywaves.session import materialize
 
 
+def gender_shares(silver: DataFrame) -> DataFrame:
+    """Give each gender's percentage of its wave. A null gender stays in the denominator."""
+    return with_share(counts(silver, [WAVE, q.GENDER]), "n", [WAVE])
+
+
+def label_check(survey: Survey) -> DataFrame:
+    """List the waves in which each label occurs, for all questions but the token and the free comment."""
+    return label_coverage(survey, survey.layout.without(q.TOKEN, q.COMMENT))
+
+
 def median_growth(salary_by_level: DataFrame, waves: Sequence[str]) -> DataFrame:
     """Give each level's percentage change in median salary since the previous wave."""
     medians = answered(salary_by_level, q.LEVEL).select(WAVE, q.LEVEL, "mediana")
@@ -83,3 +97,23 @@ def pay_gap(salaries: DataFrame) -> DataFrame:
         F.try_divide(earned, at_mens_pay).alias("same_role_ratio"),
     )
     return levels.where((F.col("n_women") > 0) & (F.col("n_men") > 0))
+
+
+class Analysis(NamedTuple):
+    """A published analysis. `build` takes its Gold table, or Silver if it has none, and the waves in order."""
+
+    name: str
+    keys: tuple[str, ...]
+    mart: marts.Mart | None
+    build: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+ANALYSES = (
+    Analysis("gender_share_by_wave", (WAVE, q.GENDER), None, lambda silver, _: gender_shares(silver)),
+    Analysis("salary_growth", (WAVE, q.LEVEL), marts.SALARY_BY_LEVEL, median_growth),
+    Analysis("region_share", ("regiao",), marts.REGION_BY_LEVEL, lambda gold, _: region_shares(gold)),
+    Analysis("region_seniority_mix", ("regiao", q.LEVEL), marts.REGION_BY_LEVEL, lambda gold, _: seniority_mix(gold)),
+    Analysis("role_frequency_vs_pay", ("cargo",), marts.SALARY_BY_ROLE, lambda gold, _: role_ranks(gold)),
+    Analysis("work_model_shift", (WAVE, q.WORK_MODEL), marts.WORK_MODEL, work_model_change),
+    Analysis("label_consistency", (QUESTION, ANSWER), None, lambda *run: label_check(Survey.from_silver(*run))),
+)

@@ -71,7 +71,7 @@ def _work_model(silver: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A Gold table: its name, its key columns, how it is built from Silver with salaries, and what it needs.
+    """A Gold table: its name, its key columns, how it is built from Silver with salaries, and what it reads.
 
     The table is skipped if Silver lacks its `optional_question`.
     """
@@ -79,20 +79,23 @@ class Mart:
     name: str
     keys: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
+    reads: tuple[str, ...]
     optional_question: str | None = None
 
     def can_be_built_from(self, questions: Sequence[str]) -> bool:
         return self.optional_question is None or self.optional_question in questions
 
 
-GENDER_BY_LEVEL = Mart("genero_por_nivel", (q.LEVEL, q.GENDER), _gender_by_level)
-SALARY_BY_LEVEL = Mart("salario_por_nivel", (WAVE, q.LEVEL), _salary_by_level)
-LLM_ADOPTION = Mart("adocao_ia", (WAVE,), _llm_adoption, q.USES_LLM)
-TECH_ADOPTION = Mart("tecnologia", ("tecnologia",), _tech_adoption)
-REGION_BY_LEVEL = Mart("regiao_por_nivel", (q.REGION, q.LEVEL), _region_by_level, q.REGION)
-SALARY_BY_ROLE = Mart("cargo_salario", (q.ROLE,), _salary_by_role, q.ROLE)
-SALARY_BY_EDUCATION = Mart("ensino_salario", (q.EDUCATION,), _salary_by_education, q.EDUCATION)
-WORK_MODEL = Mart("modelo_trabalho", (WAVE, q.WORK_MODEL), _work_model, q.WORK_MODEL)
+GENDER_BY_LEVEL = Mart("genero_por_nivel", (q.LEVEL, q.GENDER), _gender_by_level, (q.LEVEL, q.GENDER))
+SALARY_BY_LEVEL = Mart("salario_por_nivel", (WAVE, q.LEVEL), _salary_by_level, (q.LEVEL, q.SALARY_BAND))
+LLM_ADOPTION = Mart("adocao_ia", (WAVE,), _llm_adoption, (q.USES_LLM,), q.USES_LLM)
+TECH_ADOPTION = Mart("tecnologia", ("tecnologia",), _tech_adoption, q.TECHNOLOGIES)
+REGION_BY_LEVEL = Mart("regiao_por_nivel", (q.REGION, q.LEVEL), _region_by_level, (q.REGION, q.LEVEL), q.REGION)
+SALARY_BY_ROLE = Mart("cargo_salario", (q.ROLE,), _salary_by_role, (q.ROLE, q.SALARY_BAND), q.ROLE)
+SALARY_BY_EDUCATION = Mart(
+    "ensino_salario", (q.EDUCATION,), _salary_by_education, (q.EDUCATION, q.SALARY_BAND), q.EDUCATION
+)
+WORK_MODEL = Mart("modelo_trabalho", (WAVE, q.WORK_MODEL), _work_model, (q.WORK_MODEL,), q.WORK_MODEL)
 
 MARTS = (
     GENDER_BY_LEVEL,

@@ -23,6 +23,8 @@ TECHNOLOGIES = ("python", "r", "sql", "scala", "julia", "rust", "c c c", "sql se
 WORK_MODEL = "modelo_trabalho"
 # Not a question: the estimate of the respondent's salary band.
 SALARY = "salario_estimado"
+# The questions that are answered with a label whose spelling may stray.
+LABELLED = (GENDER, LEVEL, SALARY_BAND, REGION, ROLE, EDUCATION, WORK_MODEL, JOB_TITLE)
 
 WOMEN, MEN = "Feminino", "Masculino"
 # Seniority in career order, and education from lowest to highest.

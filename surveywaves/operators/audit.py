@@ -14,18 +14,20 @@ from surveywaves.operators.ordering import ORDINAL
 from surveywaves.session import materialize
 
 
-def lost_questions(crosswalk: Crosswalk) -> DataFrame:
-    """List the keys that exactly one wave lacks, with the headers under which the other waves ask them.
+def lost_keys(crosswalk: Crosswalk) -> DataFrame:
+    """Number, within each survey, the keys that exactly one wave lacks.
 
-    Such a question has often just been reworded. Keys missing from the first wave come first, as its
-    conventions differ most. Every lost key stands in one of the survey's first two header records,
-    which bounds the window.
+    Keys missing from the first wave come first, as its conventions differ most. Every lost key stands
+    in one of the survey's first two header records, which bounds the window.
     """
     priority = Window.partitionBy("survey_id").orderBy(F.col("missing_wave_no") != F.col("first_wave_no"), KEY)
-    lost = (
-        crosswalk.questions.where(F.col("missing_wave_no").isNotNull())
-        .select(*SURVEY_KEY, "missing_wave_no", F.row_number().over(priority).alias(ORDINAL))
-    )
+    lost = crosswalk.questions.where(F.col("missing_wave_no").isNotNull())
+    return lost.select(*SURVEY_KEY, "missing_wave_no", F.row_number().over(priority).alias(ORDINAL))
+
+
+def lost_questions(crosswalk: Crosswalk) -> DataFrame:
+    """List the lost keys with the headers under which the other waves ask them. Often they were just reworded."""
+    lost = lost_keys(crosswalk)
     found = (
         lookup(crosswalk.columns, lost, SURVEY_KEY)
         .groupBy(*lost.columns)

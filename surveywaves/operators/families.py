@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.names import KEY
+from surveywaves.names import HEADER, KEY
 from surveywaves.operators.components import connected_components
 from surveywaves.operators.counts import answered
 from surveywaves.operators.crosswalk import SURVEY_KEY, Crosswalk, surveys
@@ -50,3 +50,11 @@ def wording_families(crosswalk: Crosswalk, reviews: DataFrame) -> DataFrame:
     return lookup(members, families, family).select(
         *SURVEY_KEY, "family_key", "family_size", "waves_covered", mergeable.alias("mergeable")
     )
+
+
+def planned_aliases(crosswalk: Crosswalk, reviews: DataFrame) -> DataFrame:
+    """Give the alias entries that would merge each mergeable family: its one exact header in every wave."""
+    mergeable = wording_families(crosswalk, reviews).where("mergeable").select(*SURVEY_KEY, "family_key")
+    name = F.concat(F.lit("alias_"), F.translate("family_key", " ", "_")).alias("alias_name")
+    entries = lookup(crosswalk.columns, mergeable, SURVEY_KEY)
+    return entries.select("survey_id", name, "family_key", "wave_id", "wave_no", "column_no", HEADER)

@@ -67,6 +67,10 @@ class Layout:
     def without(self, *questions: str) -> list[str]:
         return [question for question in self.positions if question not in questions]
 
+    def of_questions(self, questions: Sequence[str]) -> Layout:
+        """Give a layout with only those of these questions that this one has."""
+        return replace(self, positions={question: self.positions[question] for question in self.present(questions)})
+
     def of_incomplete_keys(self) -> Layout:
         """Give a layout whose questions are the keys that Silver drops because some wave lacks them."""
         incomplete = {match.key: match.positions for match in self.matches if match.status == INCOMPLETE}

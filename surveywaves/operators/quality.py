@@ -76,7 +76,7 @@ def label_coverage(survey: Survey, questions: Sequence[str]) -> DataFrame:
     )
 
 
-def _most_common_answer() -> Column:
+def most_common_answer() -> Column:
     """Aggregate answer counts to the most frequent answer, the smallest on ties."""
     return F.min(F.when(F.col(ANSWER).isNotNull(), F.struct(-F.col("n"), ANSWER)))[ANSWER]
 
@@ -86,7 +86,7 @@ def spelling_variants(survey: Survey, questions: Sequence[str]) -> DataFrame:
     labels = survey.answer_counts(questions).groupBy(QUESTION, ANSWER).agg(F.sum("n").alias("n"))
     keyed = materialize(with_text_key(labels, ANSWER, "answer_key").select(QUESTION, ANSWER, "answer_key", "n"))
     groups = keyed.groupBy(QUESTION, "answer_key").agg(
-        F.count("*").alias("spellings"), _most_common_answer().alias("standard")
+        F.count("*").alias("spellings"), most_common_answer().alias("standard")
     )
     split = groups.where((F.col("answer_key") != "") & (F.col("spellings") > 1)).drop("spellings")
     return lookup(keyed, split, [QUESTION, "answer_key"])
@@ -112,7 +112,7 @@ def profile(survey: Survey, questions: Sequence[str]) -> DataFrame:
         F.sum(given).alias("answers"),
         F.count(ANSWER).alias("distinct_answers"),
         F.max(F.length(ANSWER)).alias("max_length"),
-        _most_common_answer().alias("top_answer"),
+        most_common_answer().alias("top_answer"),
         F.max(given).alias("top_count"),
     )
 
@@ -124,15 +124,23 @@ def incomplete_counts(survey: Survey) -> DataFrame:
     return totals.select(QUESTION, WAVE, ANSWER, "n", (F.col("n") / F.col("total")).alias("fraction"))
 
 
+def form_of(survey: Survey, questions: Sequence[str]) -> Column:
+    """List a record's answers to these questions, with the empty text for no answer."""
+    return F.transform(survey.column_nos(questions), lambda number: F.coalesce(F.get(CELLS, number), F.lit("")))
+
+
+def form_digest(form: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(form), 256))
+
+
 def copies(survey: Survey, questions: Sequence[str]) -> DataFrame:
     """Describe each group of two or more records that give the same answers to all these questions in one wave.
 
     Records are grouped by the SHA-256 digest of their answers, so the answers themselves are never shuffled.
     """
-    answers = F.transform(survey.column_nos(questions), lambda number: F.coalesce(F.get(CELLS, number), F.lit("")))
-    digests = survey.declared.withColumn("answers", answers).select(
+    digests = survey.declared.withColumn("answers", form_of(survey, questions)).select(
         WAVE,
-        F.unhex(F.sha2(F.to_json("answers"), 256)).alias("digest"),
+        form_digest(F.col("answers")).alias("digest"),
         F.size(F.array_remove("answers", "")).alias("answered"),
         RESPONSE_ID,
         RECEIVED_AT,

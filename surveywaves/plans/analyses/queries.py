@@ -12,16 +12,16 @@ from surveywaves.labour import questions as q
 from surveywaves.names import INVITE_ID, RESPONSE_ID, SUBMITTED_AT, WAVE
 from surveywaves.operators import crosstabs, fieldwork
 from surveywaves.operators.adoption import option_trend
+from surveywaves.operators.associations import associations
 from surveywaves.operators.bands import band_cube, median_interval, with_standing
-from surveywaves.operators.counts import answered, counts, with_share
+from surveywaves.operators.counts import answered
 from surveywaves.plans.common import mart_of, read_mart, salaries
 from surveywaves.sources.tables import read_bands, read_survey
 
 
 def gender_share_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each gender's percentage of its wave. A null gender stays in the denominator."""
-    silver = read_survey(spark, data_dir, with_aliases=False).silver([q.GENDER])
-    return with_share(counts(silver, [WAVE, q.GENDER]), "n", [WAVE])
+    return analyses.gender_shares(read_survey(spark, data_dir, with_aliases=False).silver([q.GENDER]))
 
 
 def salary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,11 @@ def banner_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs.banner_tables(read_survey(spark, data_dir), [q.LEVEL, q.GENDER, q.REGION])
 
 
+def question_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly every two closed questions go together, to find relations that Gold does not tabulate."""
+    return associations(read_survey(spark, data_dir), min_responses=q.MIN_GROUP_SIZE)
+
+
 def multi_select_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the programming languages that respondents list, and check them against each language's own flag."""
     return crosstabs.listed_options(read_survey(spark, data_dir, with_aliases=False), q.LANGUAGES)

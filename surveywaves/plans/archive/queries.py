@@ -8,7 +8,7 @@ from surveywaves.names import CODE, TEXT
 from surveywaves.operators import audit
 from surveywaves.operators.crosswalk import Crosswalk, keyed_columns, parse_headers, source_columns, wordings
 from surveywaves.operators.drift import questionnaire_drift
-from surveywaves.operators.families import wording_families
+from surveywaves.operators.families import planned_aliases, wording_families
 from surveywaves.operators.similarity import near_identical_keys
 from surveywaves.sources.tables import read_archive, read_table
 
@@ -76,3 +76,8 @@ def similar_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the wordings that confirmed matches connect, and tell which groups could become an alias."""
     return wording_families(_crosswalk(spark, data_dir), read_table(spark, data_dir, "alias_reviews"))
+
+
+def alias_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out the alias entries for each such group: the exact header that feeds it in every wave."""
+    return planned_aliases(_crosswalk(spark, data_dir), read_table(spark, data_dir, "alias_reviews"))

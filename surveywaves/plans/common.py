@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from surveywaves.operators.survey import Survey
 from surveywaves.sources.tables import read_bands, read_survey
 from surveywaves.spec import Band
 
+GOLD_MEASURES = {"n": "bigint", "mediana": "int", "media": "double", "usa": "double", "pct_adocao": "double"}
+
 
 def underscored(df: DataFrame) -> DataFrame:
     """Put underscores for the spaces in column names, so that SQL needs no quoting."""
@@ -35,6 +37,17 @@ def two_keys(keys: Sequence[str]) -> list[Column]:
     return [first.alias("chave_1"), second.alias("chave_2")]
 
 
+def or_null(table: DataFrame, types: Mapping[str, str]) -> list[Column]:
+    """Select these columns, with a null of the given type for each that the table lacks."""
+    nulls = {name: F.lit(None).cast(kind).alias(name) for name, kind in types.items() if name not in table.columns}
+    return [nulls.get(name, F.col(name)) for name in types]
+
+
+def with_common_measures(gold: DataFrame) -> DataFrame:
+    """Give a Gold table's figures their names in `GOLD_MEASURES`."""
+    return gold.withColumnsRenamed({"respondentes_bloco": "n", "usa_llm": "usa"})
+
+
 def salaries(spark: SparkSession, data_dir: str, *questions: str, current: bool = False) -> DataFrame:
     """Read some questions with the estimated salary, of every record or only of each response's latest."""
     survey = read_survey(spark, data_dir, with_aliases=q.WORK_MODEL in questions)

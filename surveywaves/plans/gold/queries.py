@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveywaves.labour import marts, reports
-from surveywaves.plans.common import read_mart, underscored
+from surveywaves.labour import questions as q
+from surveywaves.operators.alignment import stack
+from surveywaves.operators.cleaning import cleaned_silver
+from surveywaves.plans.common import GOLD_MEASURES, read_mart, two_keys, underscored, with_common_measures
+from surveywaves.session import materialize
+from surveywaves.sources.tables import read_bands, read_survey
 
 
 def gold_gender_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,34 @@ def report_work_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tech_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the technologies by adoption rate."""
     return reports.tech_ranking(read_mart(spark, data_dir, marts.TECH_ADOPTION))
+
+
+def _gold_figures(salaries: DataFrame) -> DataFrame:
+    """Give one row per figure of every Gold table that can be built."""
+
+    def figures(mart: marts.Mart) -> DataFrame:
+        table = with_common_measures(mart.build(salaries))
+        parts = [part for name in GOLD_MEASURES if name in table.columns for part in (F.lit(name), table[name])]
+        measures = F.explode(F.create_map(*parts).cast("map<string,double>")).alias("medida", "value")
+        return table.select(F.lit(mart.name).alias("tabela"), *two_keys(mart.keys), measures)
+
+    return stack([figures(mart) for mart in marts.MARTS if mart.can_be_built_from(salaries.columns)])
+
+
+def cleaned_gold_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each Gold figure moves once old versions and copies go and stray spellings are standardised."""
+    survey, bands = read_survey(spark, data_dir), read_bands(spark, data_dir)
+    optional = survey.layout.present([question for mart in marts.MARTS for question in mart.reads])
+    questions = sorted({*marts.REQUIRED_QUESTIONS, *optional})
+    silvers = {
+        "original": survey.silver(questions),
+        "cleaned": cleaned_silver(survey, questions, survey.layout.without(q.TOKEN, q.DURATION), q.LABELLED),
+    }
+    sides = [
+        _gold_figures(materialize(marts.with_salary(silver, bands))).withColumn("side", F.lit(side))
+        for side, silver in silvers.items()
+    ]
+    presence = F.when(F.count("*") > 1, "both").otherwise(F.concat(F.lit("only_"), F.max("side"))).alias("presence")
+    values = [F.max(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_value") for side in silvers]
+    compared = stack(sides).groupBy("tabela", "chave_1", "chave_2", "medida").agg(presence, *values)
+    return compared.withColumn("difference", F.col("cleaned_value") - F.col("original_value"))

@@ -15,25 +15,28 @@ from surveywaves.jobs.current import current_silver, upsert_backlog
 from surveywaves.jobs.gold import describe_namespace, publish_gold, run_gold
 from surveywaves.jobs.refresh import RoleSalaryRefresh
 from surveywaves.jobs.silver import build_silver
+from surveywaves.jobs.validation import validate_gold
 from surveywaves.labour import questions as q
 from surveywaves.labour.marts import MARTS, Mart
 from surveywaves.names import RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.alignment import stack
-from surveywaves.plans.common import overview, two_keys, underscored
+from surveywaves.plans.common import GOLD_MEASURES, or_null, overview, two_keys, underscored, with_common_measures
 from surveywaves.session import local_table, scratch_folder
 from surveywaves.sources.batches import BATCH
 from surveywaves.sources.raw import RawWave, wave_from_records
 from surveywaves.sources.storage import Folders, StoredTable, read_summary, write_table
 from surveywaves.sources.tables import read_aliases, read_archive, read_bands, read_survey, read_table, read_waves
 
-_GOLD_MEASURES = {"n": "bigint", "mediana": "int", "media": "double", "usa": "double", "pct_adocao": "double"}
-
 
 def _raw_waves(spark: SparkSession, data_dir: str) -> list[RawWave]:
     records = read_table(spark, data_dir, "responses")
     return [wave_from_records(records, wave) for wave in read_waves(spark, data_dir)]
 
 
+def _styles(raw: list[RawWave]) -> dict[str, str]:
+    return {source.wave.label: source.wave.header_style for source in raw}
+
+
 def _store_gold(spark: SparkSession, data_dir: str, root: str) -> dict[str, StoredTable]:
     silver_path = Folders(root).silver
     write_table(read_survey(spark, data_dir).silver(), silver_path)
@@ -41,12 +44,8 @@ def _store_gold(spark: SparkSession, data_dir: str, root: str) -> dict[str, Stor
 
 
 def _in_common_shape(mart: Mart, table: DataFrame) -> DataFrame:
-    rows = table.withColumnsRenamed({"respondentes_bloco": "n", "usa_llm": "usa"})
-    measures = [
-        F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
-        for name, data_type in _GOLD_MEASURES.items()
-    ]
-    return rows.select(F.lit(mart.name).alias("tabela"), *two_keys(mart.keys), *measures)
+    rows = with_common_measures(table)
+    return rows.select(F.lit(mart.name).alias("tabela"), *two_keys(mart.keys), *or_null(rows, GOLD_MEASURES))
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,15 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, folders.silver_summary, folders.gold_summary).drop("nota").distinct()
 
 
+def gold_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Bronze, Silver and Gold, and account for every Bronze row in every Gold table."""
+    folders, raw = Folders(scratch_folder(spark, "validation")), _raw_waves(spark, data_dir)
+    aliases, bands = read_aliases(spark, data_dir), read_bands(spark, data_dir)
+    build_silver(spark, raw, aliases, folders.root)
+    run_gold(spark, folders.silver, folders.root, bands)
+    return validate_gold(spark, folders.root, _styles(raw), aliases, bands).rows
+
+
 def crosswalk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the whole archive, and return every stored column with its code, key and status."""
     return run_crosswalk(read_archive(spark, data_dir), scratch_folder(spark, "crosswalk")).columns.rows
@@ -100,7 +108,7 @@ def wave_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     *earlier, newest = waves
     root, aliases = scratch_folder(spark, "append"), read_aliases(spark, data_dir)
     build_silver(spark, earlier, aliases, root)
-    return append_wave(spark, newest, {raw.wave.label: raw.wave.header_style for raw in earlier}, aliases, root)
+    return append_wave(spark, newest, _styles(earlier), aliases, root)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

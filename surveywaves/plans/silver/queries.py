@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveywaves.functions.columns import column
 from surveywaves.labour import questions as q
+from surveywaves.labour.analyses import label_check
 from surveywaves.labour.marts import with_salary
 from surveywaves.names import QUESTION, RESPONSE_ID, WAVE
 from surveywaves.operators import quality
@@ -13,8 +14,6 @@ from surveywaves.operators.drift import answer_shift, successors_by_answers
 from surveywaves.plans.common import underscored
 from surveywaves.sources.tables import read_bands, read_survey
 
-_LABELLED = (q.GENDER, q.LEVEL, q.SALARY_BAND, q.REGION, q.ROLE, q.EDUCATION, q.WORK_MODEL, q.JOB_TITLE)
-
 
 def stack_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack all waves as one row per record and answered Silver question."""
@@ -49,13 +48,12 @@ def waves_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every answer label occurs in every wave, since a matched header is no use if its labels changed."""
-    survey = read_survey(spark, data_dir)
-    return quality.label_coverage(survey, survey.layout.without(q.TOKEN, q.COMMENT))
+    return label_check(read_survey(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spellings that split the counts of the questions which Gold groups by, and of job titles."""
-    return quality.spelling_variants(read_survey(spark, data_dir), _LABELLED)
+    return quality.spelling_variants(read_survey(spark, data_dir), q.LABELLED)
 
 
 def unusable_answers(spark: SparkSession, data_dir: str) -> DataFrame:

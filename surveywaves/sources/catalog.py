@@ -37,8 +37,10 @@ def register(spark: SparkSession, namespace: str, table: str, path: str) -> None
 
 
 def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    listing = spark.sql(f"SHOW TABLES IN {quoted(namespace)}").collect()
-    return sorted(row.tableName for row in listing if not row.isTemporary)
+    """Name the tables of a namespace, without its views."""
+    tables, views = (spark.sql(f"SHOW {kind} IN {quoted(namespace)}").collect() for kind in ("TABLES", "VIEWS"))
+    lasting_views = {row.viewName for row in views if not row.isTemporary}
+    return sorted(row.tableName for row in tables if not row.isTemporary and row.tableName not in lasting_views)
 
 
 def describe_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:

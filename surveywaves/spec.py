@@ -50,6 +50,11 @@ class SurveySpec:
         if not self.waves:
             raise ValueError("a survey needs at least one wave")
 
+    @property
+    def styles(self) -> dict[str, str]:
+        """The header style of each wave's label, oldest first."""
+        return {wave.label: wave.header_style for wave in self.waves}
+
     @classmethod
     def from_json(cls, text: str) -> SurveySpec:
         document = json.loads(text)

@@ -55,6 +55,8 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def given_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

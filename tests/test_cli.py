@@ -36,6 +36,16 @@ def test_from_csv_folders_to_reports_under_a_relative_root(spark, tmp_path, caps
     for namespace in ("from_the_shell", "lost_with_its_session"):
         run("run", spec=tmp_path / "all.json", root=root, namespace=namespace, start="reports")
         assert capsys.readouterr().out.count("report_") == 8
+    run("views", root=root, namespace="from_the_shell")
+    assert capsys.readouterr().out.count("report_") == 8
+    for command, further, shown in [
+        ("audit", {"source": "bronze"}, "modelo atual"),
+        ("backfill", {"namespace": "from_the_shell"}, "anos_presentes"),
+        ("analyses", {}, "work_model_shift"),
+        ("validate", {}, "balanced"),
+    ]:
+        run(command, spec=tmp_path / "all.json", root=root, **further)
+        assert shown in capsys.readouterr().out
 
 
 def test_jobs_on_the_input_tables(spark, awkward_dir, tmp_path, capsys):
