@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -70,12 +70,13 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
     asked = F.ceil(F.size(words) * 0.75).cast("int")
-    unmarked = {1: F.slice(words, 1, asked), 2: F.slice(words, asked + 1, F.size(words))}
     marks = r"(?is)^(.*)\banswer *:(.*)", r"(?s)^(.*\?)(.*)"
-    question, answer = (
-        F.coalesce(*(F.when(text.rlike(mark), F.regexp_extract(text, mark, part)) for mark in marks), F.array_join(own, " "))
-        for part, own in unmarked.items()
-    )
+
+    def part(group: int, unmarked: Column) -> Column:
+        marked = [F.when(text.rlike(mark), F.regexp_extract(text, mark, group)) for mark in marks]
+        return F.coalesce(*marked, F.array_join(unmarked, " "))
+
+    question, answer = part(1, F.slice(words, 1, asked)), part(2, F.slice(words, asked + 1, F.size(words)))
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 

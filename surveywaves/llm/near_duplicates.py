@@ -75,7 +75,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """Keep exactly one row of each group of `near_duplicate_groups`, that with the smallest id, with all its columns."""
+    """Keep exactly one whole row of each group of `near_duplicate_groups`: that with the smallest id."""
     first = F.min(F.struct(F.col("doc_id").isNull(), *IDENTITY)).alias("first")
     firsts = _grouped(docs, percent, shingle_words, TILE_SHINGLES).groupBy("group").agg(first)
     survivors = firsts.select(*(f"first.{name}" for name in IDENTITY))

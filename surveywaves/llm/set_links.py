@@ -97,7 +97,7 @@ def _with_first_tile(tiled: DataFrame) -> GroupedData:
 
 
 def _with_tiles(tiled: DataFrame, n_partners: str) -> GroupedData:
-    """Bring each tile together with each of the first `n_partners` other tiles of its cluster. A sole tile stays alone."""
+    """Bring each tile together with each of the first `n_partners` other tiles of its cluster, if there are any."""
     met = tiled.withColumn("partner", F.explode(_up_to(n_partners))).where("partner != tile OR n_tiles = 1")
     pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     return met.withColumns(pair).groupBy("graph", *pair)
@@ -125,7 +125,7 @@ def _family_links(tiled: DataFrame, percent: int, tile_shingles: int) -> DataFra
 
     # The stragglers' tiles are numbered first. They meet all tiles, while those of the core meet only theirs.
     dealt = _tiled(stored(marked, "family-sets"), tile_shingles, ["graph", "core"])
-    n_straggling, n_core = (F.max(F.when(F.col("core") == core, F.col("n_tiles")).otherwise(0)) for core in (False, True))
+    n_straggling, n_core = F.expr("max(IF(core, 0, n_tiles))"), F.expr("max(IF(core, n_tiles, 0))")
     counts = dealt.groupBy("graph").agg(n_straggling.alias("n_straggling"), (n_straggling + n_core).alias("n_tiles"))
     numbered = lookup(dealt.drop("n_tiles"), counts.where("n_straggling > 0"), ["graph"]).withColumns(
         {

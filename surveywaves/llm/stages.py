@@ -1,4 +1,4 @@
-"""The steps from raw documents to token ids. Each takes what the step before it kept, and the folder of input tables."""
+"""The steps from raw documents to token ids. Each takes what the step before kept, and the folder of input tables."""
 
 from __future__ import annotations
 

@@ -62,7 +62,8 @@ class Vocabulary:
         tokens = sorted(numbered, key=numbered.get)
 
         share = spark.sparkContext.broadcast
-        self._fast = share(tiktoken.Encoding("bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=self.special))
+        fast = tiktoken.Encoding("bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=self.special)
+        self._fast = share(fast)
         self._tokenizer = share(tokenizer)
         self._tokens = share(pa.array(tokens, pa.binary()))
         self._lengths = share(np.array([len(token) for token in tokens], np.int32))
