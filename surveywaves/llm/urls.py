@@ -111,7 +111,7 @@ class UrlModel:
 
 
 def seed_labels(urls: DataFrame, rules: Sequence[Rule], host_words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Label the URLs that need no reviewer: `url` and `blocked`. All others are left out.
+    """Label the URLs whose case is evident: `url` and `blocked`. All others are left out.
 
     A URL is blocked if its host has one of `host_words`, and otherwise good if a rule allows it. Block rules label
     nothing, since they may close a section of a site for reasons that its URLs do not show.
