@@ -4,8 +4,9 @@ A window of words can only repeat if every shorter window inside it repeats. So
 windows, and each later level compares windows twice as long, but only inside the spans that survived. Texts without
 a surviving span drop out, and the search ends when none is left or the wanted length is reached.
 
-Windows cross the shuffle as hashes, packed into one row of arrays per batch and bucket. The number of buckets grows
-with the text, so a bucket always fits a task.
+A window crosses the shuffle as its hash and its place in a batch of texts, packed into one row of arrays per batch and
+bucket. The number of buckets grows with the text, so a bucket always fits a task. The places of the repeated windows
+are then gathered by batch, where a directory of the batch's documents turns them into spans.
 """
 
 from __future__ import annotations
@@ -15,30 +16,23 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveywaves.llm.arrays import covered, flat, lists, mix, ranges, repeats, sizes
+from surveywaves.llm.arrays import covered, flat, lists, offsets, ranges, repeats, sizes
 from surveywaves.llm.frames import IDENTITY, identified, map_texts, stored
 from surveywaves.llm.words import Words, window_hashes
 
 BUCKET_TEXT_BYTES = 8 * 2**20
 
 _BATCH_TEXT_BYTES = 2 * 2**20
-_PLACES = "bucket long, doc_key array<long>, text_key array<int>, start array<int>"
+# Beyond this many, a task takes several buckets, one after the other.
+_MAX_TASKS = 100_000
+_PLACES = "batch binary, directory array<struct<doc_key long, text_key int, origin long>>, places array<int>"
 _SPANS = "doc_key long, text_key int, starts array<int>, ends array<int>"
 
 
-def _packed(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Make one row per bucket, holding its share of each column."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    ordered = buckets[order].astype(np.int64)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    bounds = np.append(firsts, len(order))
-    shares = {name: lists(bounds, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"bucket": ordered[firsts], **shares})
-
-
 def _span_bounds(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Locate the batch's spans among its words. Before the first level, each whole text is one span."""
     if "starts" not in batch.schema.names:
@@ -48,57 +42,70 @@ def _span_bounds(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.nd
 
 
 def _candidate_windows(batch: pa.RecordBatch, length: int, n_buckets: int, hash_type: type) -> pa.RecordBatch:
-    words = Words(batch["text"])
+    """Give one row of `places` and `hashes` per bucket. The first row also carries the batch's directory."""
+    words, keys = Words(batch["text"]), [batch[name].to_numpy() for name in IDENTITY]
     starts, ends = _span_bounds(batch, words)
-    places = ranges(starts, ends - length + 1)
-    word_hashes = words.hashes()
+    places, word_hashes = ranges(starts, ends - length + 1), words.hashes()
     hashes, routes = (window_hashes(word_hashes, length, seed)[places] for seed in (0, 1))
+    name = xxhash.xxh3_128_digest(b"".join(key.tobytes() for key in keys))
 
     # Copies within the batch confirm each other in a salted bucket, and only one of them goes to the window's own.
     # So even a passage that is everywhere adds one entry per batch to its bucket.
     copies, witnesses = repeats(hashes)
     places, hashes, routes = (np.append(values, values[witnesses]) for values in (places, hashes, routes))
-    routes[copies] += mix(batch["doc_key"].to_numpy()[:1].view(np.uint64))
+    routes[copies] += np.frombuffer(name, np.uint64, 1)
 
-    owners = words.owners()[places]
-    columns = {name: batch[name].to_numpy()[owners] for name in IDENTITY}
-    columns |= {"start": (places - words.bounds[owners]).astype(np.int32), "hash": hashes.astype(hash_type)}
-    return _packed(routes % np.uint64(n_buckets), columns)
+    buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    bounds = np.append(firsts, len(order))
+    directory = pa.StructArray.from_arrays([*keys, words.bounds[:-1]], [*IDENTITY, "origin"])
+    return pa.record_batch(
+        {
+            "batch": pa.repeat(name, len(firsts)),
+            "directory": lists(np.sign(bounds) * len(directory), directory),
+            "places": lists(bounds, places[order].astype(np.int32)),
+            "hashes": lists(bounds, hashes[order].astype(hash_type)),
+            "bucket": buckets[order[firsts]].astype(np.int64),
+        }
+    )
 
 
-def _repeated_places(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """Keep the windows of a bucket that have a twin, and address them to their documents' buckets."""
-    found = np.sort(repeats(flat(bucket["hash"]))[0])
-    columns = {name: flat(bucket[name])[found] for name in (*IDENTITY, "start")}
-    routes = mix((columns["doc_key"] + columns["text_key"]).view(np.uint64))
-    return pa.table(_packed(routes % np.uint64(n_buckets), columns))
+def _repeated_places(bucket: pa.Table) -> pa.Table:
+    """Keep the places of those windows of a bucket that have a twin, and pass the directories on."""
+    found = np.sort(repeats(flat(bucket["hashes"]))[0])
+    bounds = np.searchsorted(found, offsets(sizes(bucket["places"])))
+    places = lists(bounds, flat(bucket["places"])[found])
+    answers = bucket.select(["batch", "directory"]).append_column("places", places)
+    return answers.filter(np.diff(bounds) + sizes(bucket["directory"]) > 0)
 
 
-def _join_into_spans(bucket: pa.Table, length: int, min_words: int) -> pa.Table:
+def _join_into_spans(batch: pa.Table, length: int, min_words: int) -> pa.Table:
     """Merge windows at consecutive words into spans, and list those of `min_words` or more by document."""
-    doc, text, start = (flat(bucket[name]) for name in (*IDENTITY, "start"))
-    order = np.lexsort((start, text, doc))
-    doc, text, start = doc[order], text[order], start[order]
-    new_document = np.append(True, (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]))
-    firsts = np.flatnonzero(new_document | (np.diff(start, prepend=0) > 1))
-    ends = start[np.append(firsts[1:], len(start)) - 1] + length
-    long_enough = ends - start[firsts] >= min_words
-    firsts, ends = firsts[long_enough], ends[long_enough]
-    rows = np.flatnonzero(np.diff(np.cumsum(new_document)[firsts], prepend=0))
-    bounds = np.append(rows, len(firsts))
-    keys = {"doc_key": doc[firsts[rows]], "text_key": text[firsts[rows]]}
-    return pa.table({**keys, "starts": lists(bounds, start[firsts]), "ends": lists(bounds, ends)})
+    directory = batch["directory"][sizes(batch["directory"]).argmax()].values
+    origins, places = directory.field("origin").to_numpy(), np.sort(flat(batch["places"]))
+    owners = np.searchsorted(origins, places, "right") - 1
+    starts = (places - origins[owners]).astype(np.int32)
+    opens_span = (np.diff(places, prepend=0) > 1) | (np.diff(owners, prepend=-1) > 0)
+    owners, starts, ends = owners[opens_span], starts[opens_span], starts[np.roll(opens_span, -1)] + length
+    long_enough = ends - starts >= min_words
+    documents, n_spans = np.unique(owners[long_enough], return_counts=True)
+    keys = {name: directory.field(name).take(documents) for name in IDENTITY}
+    bounds = offsets(n_spans)
+    return pa.table({**keys, "starts": lists(bounds, starts[long_enough]), "ends": lists(bounds, ends[long_enough])})
 
 
 def _repeated_spans(texts: DataFrame, n_buckets: int, length: int, min_words: int) -> DataFrame:
     """Run one level. Below `min_words` it only filters, so short hashes do: a collision just adds a candidate."""
     hash_type, sql_type = (np.int32, "int") if length < min_words else (np.int64, "long")
     hashing = partial(_candidate_windows, length=length, n_buckets=n_buckets, hash_type=hash_type)
-    # Salting depends on the batch, so a task that is run again must see its rows in the same order.
+    # A task that is run again must form the same batches, so it must see its rows in the same order.
     ordered = texts.sortWithinPartitions(*IDENTITY)
-    windows = map_texts(ordered, hashing, f"{_PLACES}, hash array<{sql_type}>", _BATCH_TEXT_BYTES)
-    places = windows.groupBy("bucket").applyInArrow(lambda bucket: _repeated_places(bucket, n_buckets), _PLACES)
-    return places.groupBy("bucket").applyInArrow(lambda bucket: _join_into_spans(bucket, length, min_words), _SPANS)
+    windows = map_texts(ordered, hashing, f"{_PLACES}, hashes array<{sql_type}>, bucket long", _BATCH_TEXT_BYTES)
+    buckets = windows.repartition(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+    places = buckets.applyInArrow(_repeated_places, _PLACES)
+    spans = places.groupBy("batch").applyInArrow(lambda batch: _join_into_spans(batch, length, min_words), _SPANS)
+    return spans.dropDuplicates(IDENTITY)
 
 
 def _levels(docs: DataFrame, first_length: int, min_words: int) -> Iterator[tuple[int, DataFrame]]:
