@@ -22,6 +22,7 @@ from surveywaves.llm.frames import stored
 
 _BANDS_PER_DOUBLING = 16
 _MEDIAN_STEPS_PER_UNIT = 8
+_REWEIGHTED_SHARE = 0.975
 
 
 def _cube_root_of_chi_square(degrees: int) -> NormalDist:
@@ -78,23 +79,32 @@ def _estimate(moments: Column, dimensions: int, factor: float) -> Column:
     return F.arrow_udf(solve, "centre array<double>, precision array<double>, log_determinant double")(moments)
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """Estimate each group anew from the share `support` of its points that lie nearest under its last estimate."""
+def _bands(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
+    """Give the count `n` and the moments' `sums` of each group's points, by `band` of distance from its estimate."""
     pairs = combinations_with_replacement(range(dimensions), 2)
     moments = [*(f"point[{i}]" for i in range(dimensions)), *(f"point[{i}] * point[{j}]" for i, j in pairs)]
     sums = F.expr(f"array({', '.join(f'sum({moment})' for moment in moments)})").alias("sums")
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + squared_distance(dimensions))).alias("band")
-    bands = points.join(estimates, "group").groupBy("group", "log_determinant", band).agg(F.count("*").alias("n"), sums)
+    return points.join(estimates, "group").groupBy("group", "log_determinant", band).agg(F.count("*").alias("n"), sums)
 
+
+def _nearest(share: float) -> Column:
+    """Weigh the bands so that they hold just that share of their group's points, from the centre outwards."""
     group = Window.partitionBy("group")
-    missing = support * F.sum("n").over(group) - F.sum("n").over(group.orderBy("band")) + F.col("n")
-    weighted = bands.withColumn("weight", F.greatest(F.lit(0.0), F.least(F.lit(1.0), missing / F.col("n"))))
-    means = F.expr(f"array({', '.join(f'sum(weight * sums[{k}]) / sum(weight * n)' for k in range(len(moments)))})")
-    nearest = weighted.groupBy("group").agg(
+    missing = share * F.sum("n").over(group) - F.sum("n").over(group.orderBy("band")) + F.col("n")
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), missing / F.col("n")))
+
+
+def _refit(bands: DataFrame, weight: Column, dimensions: int, share: float) -> DataFrame:
+    """Estimate each group anew from its weighted bands, which would hold the central `share` of normal data."""
+    n_moments = dimensions * (dimensions + 3) // 2
+    means = F.expr(f"array({', '.join(f'sum(weight * sums[{k}]) / sum(weight * n)' for k in range(n_moments))})")
+    totals = bands.withColumn("weight", weight).groupBy("group").agg(
         F.sum("n").alias("n_points"), F.max("log_determinant").alias("before"), means.alias("means")
     )
-    solved = nearest.withColumn("fit", _estimate(F.col("means"), dimensions, _consistency_factor(support, dimensions)))
-    return solved.select("group", "n_points", "fit.*", (F.col("before") - F.col("fit.log_determinant")).alias("gain"))
+    solved = totals.withColumn("fit", _estimate(F.col("means"), dimensions, _consistency_factor(share, dimensions)))
+    gain = (F.col("before") - F.col("fit.log_determinant")).alias("gain")
+    return stored(solved.select("group", "n_points", "fit.*", gain), "covariances")
 
 
 def fit_robust_covariance(
@@ -103,11 +113,15 @@ def fit_robust_covariance(
     """Turn rows of `group` and `point` into `group`, `n_points`, `centre` and the row-major `precision` matrix.
 
     The estimate withstands outliers up to a share of 1 - `support`. Steps end once no group's log determinant falls
-    by more than `tolerance`. Each step reads `points` again, so they should come from a stored table.
+    by more than `tolerance`. A last step takes back all points that are not far out, which makes the estimate more
+    precise. Each step reads `points` again, so they should come from a stored table.
     """
     estimates = stored(_medians(points, dimensions), "medians")
     for _ in range(max_steps):
-        estimates = stored(_concentrate(points, estimates, dimensions, support), "covariances")
+        estimates = _refit(_bands(points, estimates, dimensions), _nearest(support), dimensions, support)
         if estimates.where(F.col("gain") > tolerance).isEmpty():
             break
-    return estimates.select("group", "n_points", "centre", "precision")
+    last_band = _BANDS_PER_DOUBLING * math.log2(1 + chi_square_quantile(_REWEIGHTED_SHARE, dimensions))
+    weight = F.when(F.col("band") <= last_band, 1.0).otherwise(_nearest(support))
+    reweighted = _refit(_bands(points, estimates, dimensions), weight, dimensions, _REWEIGHTED_SHARE)
+    return reweighted.select("group", "n_points", "centre", "precision")
