@@ -108,6 +108,11 @@ def _repeated_spans(texts: DataFrame, n_buckets: int, length: int, min_words: in
     return spans.dropDuplicates(IDENTITY)
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Spans grow with the corpus, so they are never broadcast. A hash join spares sorting the texts."""
+    return texts.drop("starts", "ends").join(spans.hint("shuffle_hash"), IDENTITY, how)
+
+
 def _levels(docs: DataFrame, first_length: int, min_words: int) -> Iterator[tuple[int, DataFrame]]:
     """Yield the spans of repeated windows for `min_words`, twice that, and so on until no candidates survive."""
     if min(first_length, min_words) < 1:
@@ -118,7 +123,7 @@ def _levels(docs: DataFrame, first_length: int, min_words: int) -> Iterator[tupl
         spans = stored(_repeated_spans(texts, n_buckets, length, min_words), "repeated-spans")
         if length >= min_words:
             yield length, spans
-        texts = stored(texts.select(*IDENTITY, "text").join(spans, IDENTITY), "candidate-texts")
+        texts = stored(_with_spans(texts, spans, "inner"), "candidate-texts")
         length = min(2 * length, min_words) if length < min_words else 2 * length
 
 
@@ -153,5 +158,5 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, first_length: int = 9)
     null or repeated; repeated rows therefore remove each other. Other columns are ignored; no rows give no rows.
     """
     _, spans = next(_levels(docs, first_length, min_words), (0, docs.sparkSession.createDataFrame([], _SPANS)))
-    marked = identified(docs).join(spans, IDENTITY, "left")
+    marked = _with_spans(identified(docs), spans, "left")
     return map_texts(marked, _cut, "doc_id long, n_words long, n_removed long, text string")
