@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from surveywaves.llm.arrays import lists, offsets
 from surveywaves.llm.frames import IDENTITY, boxed, identified, map_texts, stored
 from surveywaves.llm.minhash import band_keys, band_width, shingle_sets, signatures
-from surveywaves.llm.set_links import TILE_SHINGLES, bucket_clusters, confirmed_links
-from surveywaves.operators.components import connected_components
+from surveywaves.llm.set_links import TILE_SHINGLES, bucket_clusters, confirmed_links, merge_groups
 from surveywaves.operators.joins import lookup
 
 
@@ -52,7 +51,7 @@ def _grouped(docs: DataFrame, percent: int, shingle_words: int, tile_shingles: i
     sets = map_texts(candidates, shingling, "graph long, node binary, n_shingles long, shingles array<long>")
     links = confirmed_links(stored(sets.dropDuplicates(["node"]), "shingle-sets"), percent, tile_shingles)
 
-    roots = stored(connected_components(stored(links, "links")).select("node", "root"), "roots")
+    roots = stored(merge_groups(links).select("node", "root"), "roots")
     alone = F.concat_ws(" ", *IDENTITY).cast("binary")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(alone)
     return sketches.join(roots, "node", "left").select(*IDENTITY, "doc_id", "n_shingles", group.alias("group"))

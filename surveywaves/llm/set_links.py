@@ -30,12 +30,24 @@ _MIN_WEIGHT = 256
 _SET_COLUMNS = ["graph", "node", "n_shingles", "shingles"]
 
 
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """Merge the groups that share a node: rows of `graph`, `node` and `leader` become `graph`, `node` and `root`.
+
+    A leader must be a member of its own group. Union-find runs on the leaders alone, so the members of a huge group
+    never meet in one task.
+    """
+    leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
+    nodes = stored(groups.groupBy("graph", "node").agg(leaders), "leaders").withColumn("a", F.col("leaders")[0])
+    roots = connected_components(nodes.select("graph", "a", F.explode("leaders").alias("b")))
+    rooted = lookup(nodes, roots.select(F.col("node").alias("a"), "root"), ["a"], "left")
+    return rooted.select("graph", "node", F.coalesce("root", "a").alias("root"))
+
+
 def bucket_clusters(members: DataFrame) -> DataFrame:
     """Connect the nodes of a `graph` that share a `bucket`: `node` and its new `graph`. Lone nodes are left out."""
     keys = ["graph", "bucket"]
-    leaders = members.groupBy(keys).agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    edges = lookup(members, leaders, keys).select("graph", F.col("node").alias("a"), "b").distinct()
-    return connected_components(stored(edges, "bucket-edges")).select("node", F.xxhash64("root").alias("graph"))
+    leaders = members.groupBy(keys).agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return merge_groups(lookup(members, leaders, keys)).select("node", F.xxhash64("root").alias("graph"))
 
 
 def _shared_bits(sets: pa.Table) -> np.ndarray:
@@ -61,9 +73,8 @@ def _spanning_links(sets: pa.Table, percent: int) -> pa.Table:
         similar = others[100 * common >= percent * (n_shingles[one] + n_shingles[others] - common)]
         if len(similar):
             roots[np.isin(roots, roots[similar])] = roots[one]
-    linked = np.flatnonzero(roots != np.arange(len(sets)))
-    nodes = sets["node"]
-    return pa.table({"graph": sets["graph"].take(linked), "a": nodes.take(linked), "b": nodes.take(roots[linked])})
+    linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    return sets.select(["graph", "node"]).take(linked).append_column("leader", sets["node"].take(roots[linked]))
 
 
 def _rare_shingles(sets: pa.Table, percent: int) -> pa.Table:
@@ -104,7 +115,7 @@ def _with_tiles(tiled: DataFrame, n_partners: str) -> GroupedData:
 
 
 def _compare(tasks: GroupedData, percent: int) -> DataFrame:
-    return tasks.applyInArrow(lambda sets: _spanning_links(sets, percent), "graph long, a binary, b binary")
+    return tasks.applyInArrow(lambda sets: _spanning_links(sets, percent), "graph long, node binary, leader binary")
 
 
 def _split(tiled: DataFrame, percent: int) -> DataFrame:
@@ -117,7 +128,7 @@ def _split(tiled: DataFrame, percent: int) -> DataFrame:
 
 def _family_links(tiled: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     first_links = stored(_compare(_with_first_tile(tiled), percent), "family-links")
-    roots = stored(connected_components(first_links), "family-roots")
+    roots = stored(merge_groups(first_links), "family-roots")
     largest = F.max_by("root", F.struct("count", "root")).alias("root")
     cores = roots.groupBy("graph", "root").count().groupBy("graph").agg(largest).select("root")
     in_core = lookup(roots, cores, ["root"], "left_semi").select("node", F.lit(True).alias("core"))
@@ -137,7 +148,7 @@ def _family_links(tiled: DataFrame, percent: int, tile_shingles: int) -> DataFra
 
 
 def confirmed_links(sets: DataFrame, percent: int, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
-    """Give links (`graph`, `a`, `b`) that connect exactly what all pairs of `percent` similarity or more connect.
+    """Link nodes to leaders so that `merge_groups` connects exactly what all pairs of `percent` similarity do.
 
     `sets` is a stored table of `graph` (the cluster), `node`, `n_shingles` and `shingles`.
     """
