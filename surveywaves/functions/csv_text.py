@@ -31,11 +31,6 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def first_record_end(text: Column) -> Column:
-    """Give the LF or CRLF that ends the header record, or the empty string if nothing does."""
-    return F.regexp_extract(text, rf"{_RECORD}(\r?\n)?", 1)
-
-
 def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
