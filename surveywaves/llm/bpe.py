@@ -26,6 +26,7 @@ from surveywaves.llm.words import NON_SPACE, flags
 
 CHUNK_BYTES = 1024
 
+_COUNTS = "doc_id long, n_tokens long, n_reused_chunks long"
 _NO_IDS = np.empty(0, np.uint32)
 _LAST_BYTES_OF_SPACES = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
 _ENDS_NO_SPACE = bytes(value not in _LAST_BYTES_OF_SPACES for value in range(256))
@@ -117,6 +118,16 @@ def _assemble(batch: pa.RecordBatch, vocabulary: Vocabulary, chunk_bytes: int) -
     return pa.record_batch({"doc_id": batch["doc_id"], **counts, "ids": lists(bounds, ids.view(np.int32))})
 
 
+def _with_reused_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
+    """Give each document's compressed `text` and the encodings of the chunks that it shares, as `reused`."""
+    texts = identified(docs)
+    chunking = partial(_fingerprint_chunks, chunk_bytes=chunk_bytes)
+    places = map_texts(texts, chunking, "doc_key long, text_key int, start long, end long, chunk binary")
+    compressed = map_texts(texts, _compress, "doc_key long, text_key int, doc_id long, text binary")
+    reused = stored(_shared_encodings(stored(places, "chunk-places"), compressed, vocabulary), "reused-chunks")
+    return compressed.join(reused, IDENTITY, "left")
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Encode every whole text: `doc_id`, `n_tokens`, `n_reused_chunks` and `ids`, one row per input row.
 
@@ -124,22 +135,34 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
     one is never truncated. Repeated rows and null ids stay as they are. Other columns are ignored, and no rows give
     no rows.
     """
-    texts = identified(docs)
-    chunking = partial(_fingerprint_chunks, chunk_bytes=chunk_bytes)
-    places = map_texts(texts, chunking, "doc_key long, text_key int, start long, end long, chunk binary")
-    compressed = map_texts(texts, _compress, "doc_key long, text_key int, doc_id long, text binary")
-    reused = stored(_shared_encodings(stored(places, "chunk-places"), compressed, vocabulary), "reused-chunks")
-    return map_texts(
-        compressed.join(reused, IDENTITY, "left"),
-        partial(_assemble, vocabulary=vocabulary, chunk_bytes=chunk_bytes),
-        "doc_id long, n_tokens long, n_reused_chunks long, ids array<int>",
-    )
+    assembling = partial(_assemble, vocabulary=vocabulary, chunk_bytes=chunk_bytes)
+    return map_texts(_with_reused_chunks(docs, vocabulary, chunk_bytes), assembling, f"{_COUNTS}, ids array<int>")
+
+
+def _spelled(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    return pa.array(map(vocabulary.decode, rows_of(ids)), pa.string())
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """Turn a column of id lists back into text, special tokens included. A null list gives the empty text."""
 
     def spell(batch: pa.Array) -> pa.Array:
-        return pa.array(map(vocabulary.decode, rows_of(batch)), pa.string())
+        return _spelled(batch, vocabulary)
 
     return F.arrow_udf(spell, "string")(ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like `encode`, with the `ids` packed as little-endian 32-bit numbers and the `text` that they decode to.
+
+    Both directions run in one Python worker, where `encode` followed by `decoded` needs two for each task.
+    """
+
+    def there_and_back(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encoded = _assemble(batch, vocabulary, chunk_bytes)
+        packed = pa.array([ids.astype("<u4").tobytes() for ids in rows_of(encoded["ids"])], pa.binary())
+        text = _spelled(encoded["ids"], vocabulary)
+        return encoded.drop_columns("ids").append_column("ids", packed).append_column("text", text)
+
+    schema = f"{_COUNTS}, ids binary, text string"
+    return map_texts(_with_reused_chunks(docs, vocabulary, chunk_bytes), there_and_back, schema)

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.llm import bpe
-from surveywaves.llm.arrays import rows_of
 from surveywaves.llm.credentials import KINDS, scan_credentials
 from surveywaves.llm.decontamination import contamination_report, split_items
 from surveywaves.llm.licenses import LICENSE_NAMES, scan_licenses
@@ -39,18 +35,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _digest_ids(batch: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows_of(batch)], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again. The ids are digested as little-endian 32-bit numbers."""
-    vocabulary = Vocabulary(spark)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), Vocabulary(spark)).select(
         "doc_id",
         "n_tokens",
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
         "n_reused_chunks",
     )
 
