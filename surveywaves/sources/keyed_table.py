@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import column
 from surveywaves.operators.joins import lookup
-from surveywaves.session import local_table, materialize
+from surveywaves.session import local_table
 from surveywaves.sources.batches import Batches
 from surveywaves.sources.filesystem import matching_names
 
 BUCKET = "bucket_no"
 
+# Lets several tasks write a change that touches just one bucket.
+_SHARES_PER_BUCKET = 16
+
 
 class _Manifest(NamedTuple):
     number: int
@@ -79,18 +82,18 @@ class KeyedTable:
         return self._scan(self._known.versions if near is None else self._buckets_of(near))
 
     def put(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, all or none. They must have distinct keys and the table's columns."""
+        """Insert or replace `rows`, all or none. They must be repeatable, with distinct keys and the same columns."""
         if self.exists():
             differing = set(rows.columns) ^ set(self._scan([]).columns)
             if differing:
                 raise ValueError(f"the rows and the stored table differ in the columns {sorted(differing)}")
-            changes = materialize(rows)
-            touched = self._scan(self._buckets_of(changes))
-            rows = lookup(touched, changes.select(*self._keys), self._keys, "left_anti").unionByName(changes)
+            touched = self._scan(self._buckets_of(rows))
+            rows = lookup(touched, rows.select(*self._keys), self._keys, "left_anti").unionByName(rows)
 
         number = self._known.number + 1
         folder = f"{self._path}/version-{number}"
-        bucketed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        places = {BUCKET: self._bucket(), "_share": F.pmod(F.hash(*self._keys), F.lit(_SHARES_PER_BUCKET))}
+        bucketed = rows.withColumns(places).hint("rebalance", *places).drop("_share")
         bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(folder)
         written = {name.split("=")[1]: number for name in matching_names(self._spark, f"{folder}/{BUCKET}=*")}
         versions = self._known.versions | written
