@@ -103,8 +103,9 @@ def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> lis
     if not columns:
         return []
     footers = spark.newSession()
+    file_system_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
     pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
-    for key, value in (spark.conf.getAll | pushdown).items() - footers.conf.getAll.items():
+    for key, value in (file_system_settings | pushdown).items():
         footers.conf.set(key, value)
     return list(footers.read.parquet(path).selectExpr(*[f"count({quoted(name)})" for name in columns]).first())
 
