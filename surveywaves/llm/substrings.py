@@ -66,7 +66,7 @@ def _candidate_windows(batch: pa.RecordBatch, length: int, n_buckets: int, hash_
             "directory": lists(np.sign(bounds) * len(directory), directory),
             "places": lists(bounds, places[order].astype(np.int32)),
             "hashes": lists(bounds, hashes[order].astype(hash_type)),
-            "bucket": buckets[order[firsts]].astype(np.int64),
+            "bucket": buckets[order[firsts]].astype(np.int32),
         }
     )
 
@@ -101,8 +101,8 @@ def _repeated_spans(texts: DataFrame, n_buckets: int, length: int, min_words: in
     hashing = partial(_candidate_windows, length=length, n_buckets=n_buckets, hash_type=hash_type)
     # A task that is run again must form the same batches, so it must see its rows in the same order.
     ordered = texts.sortWithinPartitions(*IDENTITY)
-    windows = map_texts(ordered, hashing, f"{_PLACES}, hashes array<{sql_type}>, bucket long", _BATCH_TEXT_BYTES)
-    buckets = windows.repartition(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+    windows = map_texts(ordered, hashing, f"{_PLACES}, hashes array<{sql_type}>, bucket int", _BATCH_TEXT_BYTES)
+    buckets = windows.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
     places = buckets.applyInArrow(_repeated_places, _PLACES)
     spans = places.groupBy("batch").applyInArrow(lambda batch: _join_into_spans(batch, length, min_words), _SPANS)
     return spans.dropDuplicates(IDENTITY)
