@@ -107,7 +107,9 @@ def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> lis
     pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
     for key, value in (file_system_settings | pushdown).items():
         footers.conf.set(key, value)
-    return list(footers.read.parquet(path).selectExpr(*[f"count({quoted(name)})" for name in columns]).first())
+    totals = footers.read.parquet(path).selectExpr(*[f"count({quoted(name)})" for name in columns]).first()
+    # For a table without rows, the footers' counts add up to null.
+    return [total or 0 for total in totals]
 
 
 class Figure(NamedTuple):
