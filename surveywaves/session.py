@@ -44,6 +44,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Open a session on the same cluster and file systems, whose `settings` affect no other query."""
+    session = spark.newSession()
+    file_system_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
+    for key, value in {**file_system_settings, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

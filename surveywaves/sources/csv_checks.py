@@ -1,13 +1,14 @@
 """Check CSV files for the faults that Spark's reader would pass over in silence.
 
 That reader puts the answers of a file with reordered headers under the wrong questions, fuses records where LF and
-CRLF ends are mixed, and lets a quote that is never closed swallow the rest of the file. Here each split of a file
-shrinks to one small row where it is read, so no record is parsed, sorted or shuffled.
+CRLF ends are mixed, and lets a quote that is never closed swallow the rest of the file. Here each file streams through
+one task, as it does in that reader, and shrinks to one small row, so no record is parsed, sorted or shuffled.
 """
 
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
@@ -15,101 +16,80 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from surveywaves.session import shipped
+from surveywaves.session import shipped, side_session
 
 # A quote opens a field only as its first character.
 _QUOTED_TEXT = '(?:[^"]|"")*'
 _OPEN_FIELD = f'(?:(?:"{_QUOTED_TEXT}")?(?:[^",][^,]*)?,)*"{_QUOTED_TEXT}'
 # Lines that end inside a quoted field, if they start outside one and if they start inside one.
 _ENDS_OPEN = f"^{_OPEN_FIELD}$", f'^{_QUOTED_TEXT}(?:"(?:[^",][^,]*)?,{_OPEN_FIELD})?$'
-_ENDS = pa.struct({"open": pa.bool_(), "lf": pa.int64(), "crlf": pa.int64()})
-_SUMMARY = pa.schema(
-    {
-        "file": pa.string(),
-        "file_size": pa.int64(),
-        "split": pa.int64(),
-        "size": pa.int64(),
-        "ends": pa.list_(_ENDS),
-        "headers": pa.list_(pa.string()),
-    }
+_FINDINGS = pa.schema(
+    {"file": pa.string(), "headers": pa.list_(pa.string()), "record_end": pa.string(), "fault": pa.string()}
 )
 _BYTE_ORDER_MARK_SIZE = 3
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1024p", "spark.sql.files.openCostInBytes": "1024p"}
 
 
-class _SplitSummary:
-    """Counts the record ends of a split twice, since it may start outside or inside a quoted field."""
+class _RecordEnds:
+    """Counts a file's bytes, and its line ends outside quoted fields."""
 
     def __init__(self) -> None:
-        self.size = 0
-        self.ends = [{"open": starts_open, "lf": 0, "crlf": 0} for starts_open in (False, True)]
+        self.size = self.lf = self.crlf = 0
+        self.open = False
 
     def add(self, lines: pa.Array) -> pa.Array:
-        self.size += pc.sum(pc.binary_length(lines)).as_py() + len(lines)
-        outcomes = list(zip(*(np.array(pc.match_substring_regex(lines, ending)).tolist() for ending in _ENDS_OPEN)))
+        outcomes = zip(*(np.array(pc.match_substring_regex(lines, ending)).tolist() for ending in _ENDS_OPEN))
+        is_open = np.array(list(accumulate(outcomes, lambda state, after: after[state], initial=self.open)))[1:]
         has_return = np.array(pc.ends_with(lines, "\r"))
-        for ends in self.ends:
-            is_open = np.array(list(accumulate(outcomes, lambda state, after: after[state], initial=ends["open"])))[1:]
-            ends["open"] = bool(is_open[-1])
-            ends["lf"] += int((~is_open & ~has_return).sum())
-            ends["crlf"] += int((~is_open & has_return).sum())
+        self.size += pc.sum(pc.binary_length(lines)).as_py() + len(lines)
+        self.lf += int((~is_open & ~has_return).sum())
+        self.crlf += int((~is_open & has_return).sum())
+        self.open = bool(is_open[-1])
         return lines
 
 
 def _first_record(batches: Iterable[pa.Array]) -> list[str] | None:
     lines = (line.as_py().decode(errors="replace") + "\n" for batch in batches for line in batch)
+    csv.field_size_limit(sys.maxsize)
     try:
         return next(filter(None, csv.reader(lines, strict=True)), None)
     except csv.Error:
         return None
 
 
-def _runs_of_one_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+def _inspect_file(batches: Iterator[pa.Array], file_size: int) -> dict:
+    ends, fault = _RecordEnds(), None
+    headers = _first_record(map(ends.add, batches))
+    for lines in batches:
+        ends.add(lines)
+    unended_lines = int(file_size - ends.size not in (0, _BYTE_ORDER_MARK_SIZE))
+    if headers is None:
+        fault = "lacks a whole header record"
+    elif ends.open:
+        fault = "is cut off inside a quoted field"
+    elif ends.crlf and ends.lf > unended_lines:
+        fault = "mixes LF and CRLF record ends"
+    return {"headers": headers, "record_end": "\r\n" if ends.crlf else "\n", "fault": fault}
+
+
+def _runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
     for batch in batches:
-        changes = [pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file", "split")]
-        for start, end in pairwise(sorted({0, *changes[0], *changes[1]})):
-            yield tuple(batch[name][start].as_py() for name in ("file", "file_size", "split")), batch["line"][start:end]
+        for start, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+            yield batch["file"][start].as_py(), batch["file_size"][start].as_py(), batch["line"][start:end]
 
 
 @shipped
-def _summarise_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, file_size, split), runs in groupby(_runs_of_one_split(batches), itemgetter(0)):
-        summary, lines = _SplitSummary(), map(itemgetter(1), runs)
-        headers = _first_record(map(summary.add, lines)) if split == 0 else None
-        for rest in lines:
-            summary.add(rest)
-        values = file, file_size, split, summary.size, summary.ends, headers
-        yield pa.record_batch([[value] for value in values], schema=_SUMMARY)
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, file_size), runs in groupby(_runs_of_one_file(batches), itemgetter(0, 1)):
+        findings = _inspect_file(map(itemgetter(2), runs), file_size)
+        yield pa.RecordBatch.from_pylist([{"file": file, **findings}], _FINDINGS)
 
 
 def inspect_files(spark: SparkSession, path: str) -> DataFrame:
     """Give each `file` of a folder its `headers`, its `record_end`, and its `fault`, which is null if it is sound."""
-
-    def carry_on(so_far: Column, split: Column) -> Column:
-        own = split["ends"][so_far["open"].cast("int")]
-        return own.withField("lf", so_far["lf"] + own["lf"]).withField("crlf", so_far["crlf"] + own["crlf"])
-
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split",
-        "binary(value) AS line",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "ends")))
-    last_line_ended = (F.max("file_size") - F.sum("size")).isin(0, _BYTE_ORDER_MARK_SIZE)
-    files = lines.mapInArrow(_summarise_splits, from_arrow_schema(_SUMMARY)).groupBy("file").agg(
-        F.max("headers").alias("headers"),
-        F.aggregate(in_order, F.expr("struct(false, 0, 0)").cast(from_arrow_type(_ENDS)), carry_on).alias("ends"),
-        (~last_line_ended).cast("int").alias("unended_lines"),
-    )
-    has_crlf = F.col("ends.crlf") > 0
-    fault = (
-        F.when(F.col("headers").isNull(), "lacks a whole header record")
-        .when(F.col("ends.open"), "is cut off inside a quoted field")
-        .when(has_crlf & (F.col("ends.lf") > F.col("unended_lines")), "mixes LF and CRLF record ends")
-    )
-    record_end = F.when(has_crlf, "\r\n").otherwise("\n")
-    return files.select("file", "headers", record_end.alias("record_end"), fault.alias("fault"))
+    lines = side_session(spark, _ONE_TASK_PER_FILE).read.text(path, lineSep="\n", recursiveFileLookup=True)
+    named = lines.selectExpr("_metadata.file_path AS file", "_metadata.file_size", "binary(value) AS line")
+    return named.mapInArrow(_inspect, from_arrow_schema(_FINDINGS))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import quoted
-from surveywaves.session import local_table
+from surveywaves.session import local_table, side_session
 
 COLUMN_CATALOG = "_mapeamento_colunas"
 RUN_SUMMARY = "_resumo_execucao"
@@ -102,12 +102,9 @@ def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> lis
     """Count the non-null values of columns that `write_table` stored. This reads only the files' footers."""
     if not columns:
         return []
-    footers = spark.newSession()
-    file_system_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
     pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
-    for key, value in (file_system_settings | pushdown).items():
-        footers.conf.set(key, value)
-    totals = footers.read.parquet(path).selectExpr(*[f"count({quoted(name)})" for name in columns]).first()
+    footers = side_session(spark, pushdown).read.parquet(path)
+    totals = footers.selectExpr(*[f"count({quoted(name)})" for name in columns]).first()
     # For a table without rows, the footers' counts add up to null.
     return [total or 0 for total in totals]
 

@@ -140,6 +140,13 @@ def test_a_header_may_span_any_number_of_lines(spark, tmp_path, settings):
     assert (raw.wave.headers, rows(raw.rows)) == (tuple(header), [tuple(record)])
 
 
+def test_a_header_may_be_longer_than_a_split_and_a_batch(spark, tmp_path, settings):
+    header, record = ["a", "a long question\n" * 12_000, "b"], ["1", "2", "3"]
+    with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
+        raw = read_csv_wave(spark, wave_folder(tmp_path, "x", [header, record]))
+        assert (raw.wave.headers, rows(raw.rows)) == (tuple(header), [tuple(record)])
+
+
 def test_no_rerun_leaves_the_rows_of_a_wave_that_is_no_longer_declared(spark, tmp_path, folders):
     kept, dropped = (wave_folder(tmp_path, label, [["a"], [label]]) for label in "xy")
     run_silver(spark, SurveySpec((kept, dropped)), folders.root)
