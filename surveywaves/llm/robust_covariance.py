@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from surveywaves.llm.arrays import flat
 from surveywaves.llm.frames import stored
+from surveywaves.operators.joins import lookup
 
 _BANDS_PER_DOUBLING = 16
 _MEDIAN_STEPS_PER_UNIT = 8
@@ -85,7 +86,8 @@ def _bands(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFram
     moments = [*(f"point[{i}]" for i in range(dimensions)), *(f"point[{i}] * point[{j}]" for i, j in pairs)]
     sums = F.expr(f"array({', '.join(f'sum({moment})' for moment in moments)})").alias("sums")
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(1 + squared_distance(dimensions))).alias("band")
-    return points.join(estimates, "group").groupBy("group", "log_determinant", band).agg(F.count("*").alias("n"), sums)
+    placed = lookup(points, estimates, ["group"])
+    return placed.groupBy("group", "log_determinant", band).agg(F.count("*").alias("n"), sums)
 
 
 def _nearest(share: float) -> Column:

@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from surveywaves.llm import credentials
+from surveywaves.llm import credentials, robust_covariance
+from surveywaves.llm.frames import stored
 from surveywaves.llm.near_duplicates import near_duplicate_groups
 from surveywaves.llm.substrings import remove_repeats
 from tests.llm.corpus import assert_rows, documents, prose
@@ -21,6 +23,27 @@ def test_the_credential_scan_runs_no_python_and_no_cross_join(spark, monkeypatch
         assert "Join" in plan and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_covariance_step_splits_a_group_with_a_third_of_the_points(spark, settings, monkeypatch, capsys):
+    def explained(df, purpose):
+        df.collect()
+        df.explain()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(robust_covariance, "stored", explained)
+    group, point = F.expr("IF(id % 3 = 0, -1, id % 200)"), F.array(F.randn(1), F.randn(2))
+    points = spark.range(0, 60_000, numPartitions=8).select(group.alias("group"), point.alias("point"))
+    nothing_is_small = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(nothing_is_small):
+        robust_covariance.fit_robust_covariance(points, 2, max_steps=1)
+    assert capsys.readouterr().out.count("skew=true") == 2
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups])
 def test_a_result_outlives_everything_an_executor_holds(spark, operator):
     result = operator(documents(spark, [(number, prose(random.Random(number % 7), 60)) for number in range(10)]))
