@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from surveywaves.llm.arrays import covered, offsets, rows_of
 from surveywaves.llm.frames import stored, whole_text
 from surveywaves.llm.vocabulary import Vocabulary
+from surveywaves.operators.joins import lookup
 
 Item = TypeVar("Item")
 
@@ -103,25 +104,28 @@ def _stream_rows(df: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[
 
 
 def _sectioned(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Spread an oversized conversation over tasks by cutting its range of turn numbers into equal sections."""
+    """Sort each conversation within one task, and an oversized one across several, numbered by `section`.
+
+    Range partitioning follows the turn numbers that really occur, so gaps and outliers among them unbalance nothing.
+    """
     weight = F.sum(F.length(F.concat_ws("", "role", "text")) + _ROW_OVERHEAD)
-    turn = F.col("turn").cast("double")
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.ceil(weight / part_chars).alias("n_sections"), F.min(turn).alias("low"), F.max(turn).alias("high")
+    sizes = turns.groupBy("conv_id").agg((weight > part_chars).alias("oversized"))
+    marked = lookup(turns, stored(sizes.where("oversized"), "long-conversations"), ["conv_id"], "left")
+    return (
+        marked.repartitionByRange("conv_id", F.when(F.col("oversized"), F.col("turn")).asc_nulls_last())
+        .sortWithinPartitions("conv_id", *map(F.asc_nulls_last, ("turn", "role", "text")))
+        .withColumn("section", F.when(F.col("oversized"), F.spark_partition_id()).otherwise(0))
     )
-    oversized = stored(sizes.where("n_sections > 1"), "long-conversations")
-    share = F.try_divide(turn - F.col("low"), F.col("high") - F.col("low"))
-    section = F.coalesce(F.least(F.floor(share * F.col("n_sections")), F.col("n_sections") - 1), F.lit(0))
-    return turns.join(oversized, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").withColumn("section", section)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: int = PART_CHARS) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text`, `ids` and `loss_mask`.
 
-    A conversation is one row. Only one of over `part_chars` characters becomes several, cut between turns; in the
-    order of `part` they add up to the same text, ids and mask. Turns go by `turn` and, in a tie, by role and text,
-    with null turns and roles last. A null role or text is empty, a repeated row is said twice, and rows without a
-    `conv_id` form one conversation. Other columns are ignored, and no rows give no rows.
+    A conversation is one row. Only one of over `part_chars` characters becomes several, cut between turns. The cuts
+    may differ between runs, but in the order of `part` the rows always add up to the same text, ids and mask.
+    Turns go by `turn` and, in a tie, by role and text, with null turns and roles last. A null role or text is empty,
+    a repeated row is said twice, and rows without a `conv_id` form one conversation. Other columns are ignored, and
+    no rows give no rows.
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -130,12 +134,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_chars: i
                 yield conv_id, section * _PARTS_PER_SECTION + place, *template.render(part)
 
     plain = turns.select(F.col("conv_id").cast("long"), "turn", "role", whole_text().alias("text"))
-    ordered = (
-        _sectioned(plain, part_chars)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", *map(F.asc_nulls_last, ("turn", "role", "text")))
-        .select("conv_id", "section", F.coalesce("role", F.lit("")), "text")
-    )
+    ordered = _sectioned(plain, part_chars).select("conv_id", "section", F.coalesce("role", F.lit("")), "text")
     schema = "conv_id long, part long, text string, ids array<int>, loss_mask array<boolean>"
     return _stream_rows(ordered, render, schema)
 

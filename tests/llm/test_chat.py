@@ -85,5 +85,16 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_add_up(spark, templa
     assert_rows(audit_conversations(cut, template), [(*expected_audit(rows)[0], len(whole.text), len(whole.ids))])
 
 
+def test_an_outlying_turn_number_does_not_keep_a_huge_conversation_in_one_task(spark, template, settings):
+    rows = [(1, turn, "assistant", f"reply {turn}") for turn in [*range(2000), 10**15]]
+    rows += [(conv_id, turn, "user", "short") for conv_id in range(2, 40) for turn in range(10)]
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(local_table(spark, rows, TURNS), template, 2000)
+        loads = dict(formatted.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()).values()
+        assert max(loads) < 0.4 * sum(loads)
+        assert_rows(formatted.where("conv_id > 1").select("conv_id", "part"), [(number, 0) for number in range(2, 40)])
+        assert_rows(audit_conversations(formatted, template).drop("formatted_chars", "n_tokens"), expected_audit(rows))
+
+
 def test_an_empty_table(spark, template):
     assert audit_conversations(format_conversations(local_table(spark, [], TURNS), template), template).isEmpty()
