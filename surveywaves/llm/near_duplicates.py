@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.llm.arrays import lists, offsets
@@ -36,25 +36,29 @@ def _full_sets(batch: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     return batch.select(["graph", "node", "n_shingles"]).append_column("shingles", sets)
 
 
-def _grouped(docs: DataFrame, percent: int, shingle_words: int, tile_shingles: int) -> DataFrame:
-    """Give each row's keys, `doc_id`, `n_shingles` and an opaque name for its `group`."""
+def _first_row(*carried: str) -> Column:
+    """Pick the row with the smallest id as the struct `first`. A null id comes last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), *IDENTITY, *carried)).alias("first")
+
+
+def _grouped(docs: DataFrame, percent: int, shingle_words: int, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Give every row with its `node`, and every node that has shingles with its first row and its `group`."""
     texts = identified(docs)
     sketching = partial(_sketch, shingle_words=shingle_words, width=band_width(percent / 100))
     schema = "doc_key long, text_key int, doc_id long, n_shingles long, node binary, bands array<long>"
     sketches = stored(map_texts(texts, sketching, schema), "sketches")
-    example = F.min(F.struct(*IDENTITY, "n_shingles", "bands")).alias("example")
-    nodes = stored(sketches.where("n_shingles > 0").groupBy("node").agg(example).select("node", "example.*"), "nodes")
+    distinct_sets = sketches.where("n_shingles > 0").groupBy("node").agg(_first_row("doc_id", "n_shingles", "bands"))
+    nodes = stored(distinct_sets.select("node", "first.*"), "nodes")
 
     members = nodes.select(F.lit(0).cast("long").alias("graph"), "node", F.explode("bands").alias("bucket"))
-    candidates = texts.join(nodes.drop("bands").join(bucket_clusters(members), "node"), IDENTITY)
+    clustered = nodes.select("node", *IDENTITY, "n_shingles").join(bucket_clusters(members), "node")
+    candidates = texts.join(clustered, IDENTITY)
     shingling = partial(_full_sets, shingle_words=shingle_words)
     sets = map_texts(candidates, shingling, "graph long, node binary, n_shingles long, shingles array<long>")
     links = confirmed_links(stored(sets.dropDuplicates(["node"]), "shingle-sets"), percent, tile_shingles)
 
     roots = stored(merge_groups(links).select("node", "root"), "roots")
-    alone = F.concat_ws(" ", *IDENTITY).cast("binary")
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(alone)
-    return sketches.join(roots, "node", "left").select(*IDENTITY, "doc_id", "n_shingles", group.alias("group"))
+    return sketches, nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
 
 
 def near_duplicate_groups(
@@ -67,15 +71,17 @@ def near_duplicate_groups(
     null or wordless one has none and is linked with nothing. Repeated rows get equal results, and a null id is the
     smallest only where a group has no other. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(docs, percent, shingle_words, tile_shingles)
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return lookup(grouped, smallest, ["group"]).select("doc_id", "n_shingles", "component_id", kept)
+    rows, nodes = _grouped(docs, percent, shingle_words, tile_shingles)
+    smallest = nodes.groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    by_node = lookup(nodes.select("node", "group"), smallest, ["group"]).drop("group")
+    component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
+    kept = F.col("doc_id").eqNullSafe(component).alias("kept")
+    return lookup(rows, by_node, ["node"], "left").select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Keep exactly one whole row of each group of `near_duplicate_groups`: that with the smallest id."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), *IDENTITY)).alias("first")
-    firsts = _grouped(docs, percent, shingle_words, TILE_SHINGLES).groupBy("group").agg(first)
-    survivors = firsts.select(*(f"first.{name}" for name in IDENTITY))
+    rows, nodes = _grouped(docs, percent, shingle_words, TILE_SHINGLES)
+    firsts = nodes.groupBy("group").agg(_first_row()).select("first.*").select(IDENTITY)
+    survivors = firsts.unionByName(rows.where("n_shingles = 0").select(IDENTITY))
     return boxed(docs).dropDuplicates(IDENTITY).join(survivors, IDENTITY, "left_semi").select("row.*")
