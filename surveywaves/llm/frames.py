@@ -37,10 +37,9 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to the shared folder, where it outlives any executor, and free the shuffle files that made it."""
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to the new folder `path`, free the shuffle files that made it, and read it back."""
     spark = df.sparkSession
-    path = scratch_folder(spark, purpose)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -50,6 +49,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to the shared folder, where it outlives any executor."""
+    return written(df, scratch_folder(df.sparkSession, purpose))
+
+
 def map_texts(
     df: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.llm import bpe
 from surveywaves.llm.credentials import redact_credentials
 from surveywaves.llm.decontamination import drop_contaminated, split_items
-from surveywaves.llm.frames import stored
+from surveywaves.llm.frames import written
 from surveywaves.llm.near_duplicates import drop_near_duplicates
 from surveywaves.llm.quality_classifier import drop_low_quality, train_quality_model
 from surveywaves.llm.queries import read_table
 from surveywaves.llm.vocabulary import Vocabulary
+from surveywaves.session import scratch_folder
+from surveywaves.sources.filesystem import absolute, completed_folders
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -44,9 +48,21 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return bpe.encode(docs, Vocabulary(spark)).select("doc_id", "n_tokens", "ids")
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply the named stages to `documents`. Each result is written to the shared folder and read back for the next."""
-    docs = read_table(spark, data_dir, "documents")
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], work_dir: str | None = None
+) -> DataFrame:
+    """Apply the named stages to `documents`. Each result is written under `work_dir` and read back for the next.
+
+    By default that is a new folder in the shared one. Given the `work_dir` of a stopped run, this run goes on after
+    its last finished stage. Changes to the tables or to a stage's code are not noticed, so they need a new `work_dir`.
+    """
+    work_dir = work_dir or scratch_folder(spark, "corpus")
+    docs, origin = read_table(spark, data_dir, "documents"), absolute(spark, data_dir)
     for name, stage in stages:
-        docs = stored(stage(spark, docs, data_dir), name)
+        # A result is named after the table it was made from, and every attempt gets a folder of its own.
+        prefix = f"{name}-{xxhash.xxh3_64_hexdigest(origin.encode())}"
+        finished = completed_folders(spark, f"{work_dir}/{prefix}-*")
+        origin = min(finished, default=f"{prefix}-{uuid.uuid4().hex}")
+        path = f"{work_dir}/{origin}"
+        docs = spark.read.parquet(path) if finished else written(stage(spark, docs, data_dir), path)
     return docs

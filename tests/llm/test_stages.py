@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surveywaves.llm.frames import stored
+from surveywaves.llm.stages import run_stages
 from surveywaves.session import local_table
 from tests.llm.corpus import assert_rows, documents, odd_documents, prose, words
 
@@ -45,3 +47,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer)
 def test_the_whole_run_on_the_smallest_tables(spark, tmp_path, tokenizer, rows):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, "a b c d"))
     assert_rows(result, [(doc_id, 2, tokenizer.encode(text).ids) for doc_id, text in rows])
+
+
+def dropping(doc_id: int, calls: list[int]) -> tuple:
+    def stage(spark, docs, data_dir):
+        calls.append(doc_id)
+        return docs.where(F.col("doc_id") != doc_id)
+
+    return f"without_{doc_id}", stage
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    data_dir, calls = write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], "a b c d"), []
+    stages, work_dir = [dropping(1, calls), dropping(2, calls)], f"{tmp_path}/work"
+
+    def failing(spark, docs, data_dir):
+        return docs.withColumn("text", F.when(F.col("doc_id") == 3, F.raise_error("stopped")).otherwise(F.col("text")))
+
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run_stages(spark, data_dir, [stages[0], ("without_2", failing)], work_dir)
+    for _ in range(2):
+        assert_rows(run_stages(spark, data_dir, stages, work_dir).select("doc_id", "text"), [(3, "c")])
+        assert calls == [1, 2]
+
+
+def test_a_result_is_not_reused_for_other_tables_or_after_other_stages(spark, tmp_path):
+    one = write_tables(spark, tmp_path / "one", [(1, "a"), (2, "b"), (3, "c")], "a b c d")
+    other = write_tables(spark, tmp_path / "other", [(2, "b"), (4, "d")], "a b c d")
+    for data_dir, dropped, left in [(one, [1, 2], 3), (one, [3, 2], 1), (other, [1, 2], 4)]:
+        result = run_stages(spark, data_dir, [dropping(doc_id, []) for doc_id in dropped], f"{tmp_path}/work")
+        assert_rows(result.select("doc_id"), [(left,)])
