@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surveywaves.llm import stages
+from surveywaves.session import build_session
+from surveywaves.sources.filesystem import matching_names
 
 STAGES = [
     ("quality_classifier", stages.filter_quality),
@@ -18,3 +23,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the tables in `sf_dir`, and give `doc_id`, `n_tokens` and `ids` of the documents left."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--out", required=True, help="new Parquet folder for the tokens")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if matching_names(spark, options.out):
+        parser.error(f"{options.out} exists already")
+    stages.run_stages(spark, options.data, STAGES, options.work).write.parquet(options.out, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
