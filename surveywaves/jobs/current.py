@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column
+from surveywaves.functions.compaction import compacted, expanded
 from surveywaves.names import DELIVERY_COLUMNS, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.counts import answered
 from surveywaves.operators.joins import lookup
@@ -32,15 +33,11 @@ def upsert(table: KeyedTable, batch: Survey) -> None:
 
     Only the buckets that hold the batch's ids are read, and only those with a change are written again.
     """
-    rows = batch.current(keep=DELIVERY_COLUMNS).withColumns(
+    keep = list(dict.fromkeys([RESPONSE_ID, RECEIVED_AT, *DELIVERY_COLUMNS]))
+    rows = batch.silver(keep=keep).withColumns(
         {"upload_id": F.lit(None).cast("bigint"), INSERTED_AS: F.lit(None).cast("string")}
     )
-    if table.exists():
-        arrivals = batch.declared.groupBy(RESPONSE_ID).agg(F.max(RECEIVED_AT).alias("arrived_at"))
-        stored = table.read(near=batch.declared)
-        up_to_date = stored.join(arrivals, RESPONSE_ID).where(F.col(RECEIVED_AT) >= F.col("arrived_at"))
-        rows = rows.join(up_to_date.select(RESPONSE_ID), RESPONSE_ID, "left_anti")
-    table.put(rows)
+    table.put(rows, newest_by=RECEIVED_AT)
 
 
 def upsert_backlog(table: KeyedTable, backlog: Survey, batch_count: int) -> None:
@@ -61,15 +58,15 @@ def merge_uploads(table: KeyedTable, uploads: DataFrame, layout: Layout, token:
     The latest uploaded record for a wave and token replaces all answers of every row that has them,
     or is inserted if there is none. Records without a token are left out.
     """
-    match = [WAVE, token]
+    match, answers = [WAVE, token], layout.without(token)
     records = answered(accepted_records(with_status(uploads, layout.waves), layout), token)
-    winners = materialize(latest(records, match, PROVENANCE).drop("uploaded_at", "record_no"))
+    winners = materialize(latest(compacted(records, answers), match, PROVENANCE).drop("uploaded_at", "record_no"))
     stored = table.read().select(*DELIVERY_COLUMNS, INSERTED_AS, *map(column, match))
     matched = materialize(lookup(answered(stored, token), winners.select(*map(column, match)), match, "left_semi"))
 
     new = lookup(winners, matched.select(*map(column, match)).distinct(), match, "left_anti")
     inserted = new.withColumn(INSERTED_AS, F.to_json(F.array(*map(column, match))))
-    table.put(lookup(matched, winners, match).unionByName(inserted, allowMissingColumns=True))
+    table.put(expanded(lookup(matched, winners, match).unionByName(inserted, allowMissingColumns=True), answers))
 
 
 def with_outcome(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import column, quoted
+from surveywaves.operators.joins import lookup
+from surveywaves.session import scratch_folder
+from surveywaves.sources.storage import write_table
+
+MAX_VERSIONS = 1_000
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -19,3 +24,17 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     row = F.expr(f"struct({', '.join(quoted(name) for name in df.columns if name not in keys)})")
     winner = F.max_by(row, F.struct(*map(column, order))).alias("_row")
     return df.groupBy(*map(column, keys)).agg(winner).select(*map(column, keys), "_row.*")
+
+
+def thinned(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Apply `latest` only to the keys with over `MAX_VERSIONS` rows, so that no key overloads a later shuffle.
+
+    Finding them reads just the keys, and the rows of all other keys pass unsorted.
+    """
+    crowded = df.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MAX_VERSIONS)
+    if crowded.isEmpty():
+        return df
+    # A stored table has a known size, so Spark can match the rows against it without shuffling them.
+    crowded = write_table(crowded.drop("_rows"), scratch_folder(df.sparkSession, "crowded")).rows
+    reduced = latest(lookup(df, crowded, keys, "left_semi"), keys, order)
+    return lookup(df, crowded, keys, "left_anti").unionByName(reduced)

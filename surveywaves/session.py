@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import sys
 import tempfile
 import uuid
@@ -22,6 +23,7 @@ Function = TypeVar("Function", bound=Callable)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2**12, 2**16
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -92,6 +94,16 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if 2 * partition_count(df) <= cores else df
 
 
+def in_bounded_tasks(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into so many tasks that their rows do not grow with the input. `df` should be cheap to count.
+
+    Spark sizes tasks by compressed bytes, which says little about rows that take far more room once they are read.
+    """
+    rows, cores = max(df.count(), 1), df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
+    return df.repartition(tasks, *keys)
+
+
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a table that must be small, and fail instead of truncating it if it is not."""
     rows = df.take(bound + 1)

@@ -11,13 +11,15 @@ import json
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from surveywaves.functions.columns import column
+from surveywaves.functions.columns import column, quoted
+from surveywaves.functions.compaction import compacted, expanded
 from surveywaves.operators.joins import lookup
-from surveywaves.session import local_table
+from surveywaves.operators.versions import thinned
+from surveywaves.session import in_bounded_tasks, local_table
 from surveywaves.sources.batches import Batches
 from surveywaves.sources.filesystem import matching_names
 
@@ -81,22 +83,43 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
         return self._scan(self._known.versions if near is None else self._buckets_of(near))
 
-    def put(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, all or none. They must be repeatable, with distinct keys and the same columns."""
+    def _newer_keys(self, rows: DataFrame, newest_by: str) -> DataFrame:
+        arrived = rows.groupBy(*self._keys).agg(F.max(newest_by).alias("_arrived"))
+        stored = self.read(near=rows).select(*self._keys, column(newest_by).alias("_known"))
+        up_to_date = (F.col("_known") >= F.col("_arrived")).eqNullSafe(True)
+        return lookup(arrived, stored, self._keys, "left").where(~up_to_date)
+
+    def _first_per_key(self, rows: DataFrame, order: Sequence[Column], texts: Sequence[str]) -> DataFrame:
+        """One shuffle and one sort of compact rows both choose each key's row and line the buckets up for writing."""
+        places = {BUCKET: self._bucket(), "_share": F.pmod(F.hash(*self._keys), F.lit(_SHARES_PER_BUCKET))}
+        dealt = in_bounded_tasks(compacted(rows, texts).withColumns(places), *places)
+        rank = F.row_number().over(Window.partitionBy(*places, *self._keys).orderBy(*order))
+        return expanded(dealt.withColumn("_rank", rank).where("_rank = 1"), texts)
+
+    def put(self, rows: DataFrame, newest_by: str | None = None) -> None:
+        """Insert or replace `rows`, all or none. They must be repeatable, with distinct keys and the same columns.
+
+        With `newest_by`, keys may repeat: the row with the greatest value in that column wins, the stored one on a tie.
+        """
+        if newest_by:
+            rows = thinned(rows, self._keys, [newest_by])
+        contenders = rows.withColumn("_stored", F.lit(False))
         if self.exists():
             differing = set(rows.columns) ^ set(self._scan([]).columns)
             if differing:
                 raise ValueError(f"the rows and the stored table differ in the columns {sorted(differing)}")
-            touched = self._scan(self._buckets_of(rows))
-            rows = lookup(touched, rows.select(*self._keys), self._keys, "left_anti").unionByName(rows)
+            touched = self._buckets_of(self._newer_keys(rows, newest_by) if newest_by else rows)
+            stored = self._scan(touched).withColumn("_stored", F.lit(True))
+            contenders = stored.unionByName(contenders.where(self._bucket().isin(touched)))
 
-        number = self._known.number + 1
+        number, schema = self._known.number + 1, contenders.drop("_stored").schema
         folder = f"{self._path}/version-{number}"
-        places = {BUCKET: self._bucket(), "_share": F.pmod(F.hash(*self._keys), F.lit(_SHARES_PER_BUCKET))}
-        bucketed = rows.withColumns(places).hint("rebalance", *places).drop("_share")
+        order = [column(newest_by).desc(), F.desc("_stored")] if newest_by else [F.asc("_stored")]
+        texts = [name for name, kind in contenders.dtypes if kind == "string" and name not in (*self._keys, newest_by)]
+        bucketed = self._first_per_key(contenders, order, texts).selectExpr(*map(quoted, schema.names), BUCKET)
         bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(folder)
         written = {name.split("=")[1]: number for name in matching_names(self._spark, f"{folder}/{BUCKET}=*")}
         versions = self._known.versions | written
-        manifest = self._known._replace(number=number, schema=rows.schema.json(), versions=versions)
+        manifest = self._known._replace(number=number, schema=schema.json(), versions=versions)
         self._manifests.write(number, local_table(self._spark, [manifest], _MANIFEST_SCHEMA))
         self._known = manifest

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from surveywaves.session import build_session
 from tests import made_up
@@ -53,6 +53,19 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of each Parquet table that the test writes, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
