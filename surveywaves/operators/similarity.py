@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves.functions.text import jaccard, key_words
@@ -11,34 +13,55 @@ from surveywaves.operators.joins import lookup
 from surveywaves.session import materialize
 
 MIN_PERCENT = 80
+KEYS_PER_TILE = 2**11
+COMPARISONS_PER_TASK = 2**26
 
+# A short key has at most so many words that a similar key lacks.
+_MAX_DROPPED = 2
+_MAX_SHORT_SIZE = (100 * (_MAX_DROPPED + 1) - 1) // (100 - MIN_PERCENT)
+_SKETCH_PARTS = [f"sketch_{number}" for number in range(8)]
 
-def _rarest_words(keys: DataFrame) -> DataFrame:
-    """List so many of each key's rarest words that two similar keys are sure to list a common one.
 
-    Each entry has the key's `size`, the words `left` from this one on, a 64-bit `sketch` of all its words and their
-    `least` hash.
+def _spare_words() -> Column:
+    return F.floor(F.col("size") * (100 - MIN_PERCENT) / 100).cast("int")
+
+
+def _is_enough(shared: Column) -> Column:
+    return (100 + MIN_PERCENT) * shared >= MIN_PERCENT * (F.col("size") + F.col("other_size"))
+
+
+def _words_by_rarity(keys: DataFrame) -> DataFrame:
+    """Give each key the hashes of its `words`, rarest first, and how many of them are `lone`, used by no other key.
+
+    It also gets its `size`, the `least` hash of a word, and its own hash as a `lot`.
     """
     hashes = F.transform(key_words(F.col(KEY)), lambda word: F.xxhash64(word))
-    uses = keys.select("id", F.explode(hashes).alias("word"))
+    uses = keys.select("id", F.xxhash64(KEY).alias("lot"), F.explode(hashes).alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = lookup(uses, uses.groupBy("word").count(), ["word"]).groupBy("id").agg(
+    return lookup(uses, uses.groupBy("word").count(), ["word"]).groupBy("id", "lot").agg(
         by_rarity.alias("words"),
+        F.count_if(F.col("count") == 1).cast("int").alias("lone"),
         F.count("*").cast("int").alias("size"),
-        F.expr("bit_or(shiftleft(1L, int(word & 63)))").alias("sketch"),
         F.min("word").alias("least"),
     )
-    needed = F.floor(F.col("size") * (100 - MIN_PERCENT) / 100).cast("int") + 1
-    entries = ordered.select("*", F.posexplode(F.slice("words", 1, needed)).alias("place", "word"))
-    return entries.select("word", "id", "size", (F.col("size") - F.col("place")).alias("left"), "sketch", "least")
+
+
+def _rarest_words(worded: DataFrame) -> DataFrame:
+    """List so many of each key's rarest words that two similar keys are sure to list a common one.
+
+    Each entry has the number of words `left` from this one on. A lone word leads to no other key and gets no entry.
+    """
+    entries = worded.select("*", F.posexplode(F.slice("words", 1, _spare_words() + 1)).alias("place", "word"))
+    return entries.where("place >= lone").withColumn("left", F.col("size") - F.col("place"))
 
 
 def _verified(pairs: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the pairs of `id` and `other_id` that are similar enough, with both keys and their `similarity`."""
-    named = lookup(pairs.select("id", "other_id").distinct(), keys, ["id"])
-    words, other_words = key_words(F.col(KEY)), key_words(F.col("similar_key"))
-    similarity = jaccard(F.size(F.array_intersect(words, other_words)), F.size(words), F.size(other_words))
-    scored = lookup(named, keys.toDF("other_id", "similar_key"), ["other_id"]).withColumn("similarity", similarity)
+    split = keys.withColumn("words", key_words(F.col(KEY)))
+    named = lookup(pairs.select("id", "other_id").distinct(), split, ["id"])
+    both = lookup(named, split.toDF("other_id", "similar_key", "other_words"), ["other_id"])
+    similarity = jaccard(F.size(F.array_intersect("words", "other_words")), F.size("words"), F.size("other_words"))
+    scored = both.withColumn("similarity", similarity).drop("words", "other_words")
     return scored.where(F.col("similarity") >= MIN_PERCENT / 100)
 
 
@@ -47,33 +70,101 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
 
     A listed word is one bucket. With the key's least hash it is another, which parts families that share the word.
     """
-    members = entries.select("id", F.explode(F.array("word", F.xxhash64("word", "least"))).alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("other_id"))
+    members = entries.select("id", "lot", F.explode(F.array("word", F.xxhash64("word", "least"))).alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min_by("id", F.xxhash64("lot", "bucket")).alias("other_id"))
     return lookup(members, leaders, ["bucket"]).where("id <> other_id")
 
 
+def _shareable_subsets(worded: DataFrame) -> DataFrame:
+    """List each `subset` of a short key's words that may be what it shares with a similar key, as a hash."""
+    size, place = F.col("size"), F.col("place")
+    common = F.slice("words", F.col("lone") + 1, size)
+    whole = F.aggregate(common, F.lit(0).cast("bigint"), lambda subset, word: subset.bitwiseXOR(word))
+    subsets = worded.where((size <= _MAX_SHORT_SIZE) & (F.col("lone") <= _spare_words())).withColumns(
+        {"subset": whole, "dropped": F.col("lone"), "place": F.col("lone") - 1}
+    )
+    for _ in range(_MAX_DROPPED):
+        # The place after the last word stands for dropping no more.
+        start = F.when(F.col("dropped") < _spare_words(), F.least(place + 1, size)).otherwise(size)
+        without_word = F.col("subset").bitwiseXOR(F.coalesce(F.get("words", place), F.lit(0)))
+        subsets = subsets.withColumn("place", F.explode(F.sequence(start, size))).withColumns(
+            {"subset": without_word, "dropped": F.col("dropped") + (place < size).cast("int")}
+        )
+    return subsets.select("subset", "id", "size", "dropped", "unmatched")
+
+
+def _short_pairs(worded: DataFrame) -> DataFrame:
+    """Pair short keys through the very words that they share, if one of the two is `unmatched`.
+
+    Among the keys of one size that have a subset, the last stands for all. So a family of any size gives each member
+    only a few pairs, and these include its closest.
+    """
+    subsets = _shareable_subsets(worded)
+    lasts = subsets.groupBy("subset", F.col("size").alias("other_size")).agg(
+        F.max("id").alias("last"), F.max(F.when(F.col("unmatched"), F.col("id"))).alias("last_unmatched")
+    )
+    similar = lookup(subsets, lasts, ["subset"]).where(_is_enough(F.col("size") - F.col("dropped")))
+    partners = F.array(F.when(F.col("unmatched"), F.col("last")), "last_unmatched")
+    return similar.select("id", F.explode(partners).alias("other_id")).where("id <> other_id")
+
+
+def _sketched(entries: DataFrame) -> DataFrame:
+    """Replace the words by a sketch in which each sets one bit. It is wide, so that a long key does not fill it."""
+    part_of_word = f"pmod(shiftright(word, 6), {len(_SKETCH_PARTS)})"
+    parts = [
+        f"aggregate(words, 0L, (bits, word) -> bits | IF({part_of_word} = {no}, shiftleft(1L, int(word & 63)), 0L))"
+        f" AS {name}"
+        for no, name in enumerate(_SKETCH_PARTS)
+    ]
+    return entries.selectExpr("word", "id", "size", "left", *parts)
+
+
+def _under_same_word(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join probes to the entries of their word, tile by tile, so that no task grows with the keys that list a word."""
+    words = materialize(entries.groupBy("word").count())
+    comparisons = words.agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    tasks = max(math.ceil(comparisons / COMPARISONS_PER_TASK), entries.sparkSession.sparkContext.defaultParallelism)
+    tile_counts = words.select("word", F.ceil(F.col("count") / KEYS_PER_TILE).alias("tiles"))
+    cell = ["word", "tile", "other_tile"]
+
+    def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        placed = lookup(side, tile_counts, ["word"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col("tiles")))
+        copied = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        return copied.drop("tiles").repartition(tasks, *cell)
+
+    renamed = {name: f"other_{name}" for name in entries.columns if name not in cell}
+    others = tiled(entries, "other_tile", "tile").withColumnsRenamed(renamed)
+    return tiled(probes, "tile", "other_tile").join(others, cell)
+
+
 def _possible_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair keys that list the same word, unless the words left after it or their sketches rule out a match."""
-    others = entries.toDF("word", *[f"other_{name}" for name in entries.columns[1:]])
-    sizes = F.col("size") + F.col("other_size")
-    differing = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
-    most_shared = F.least("left", "other_left", F.shiftright(sizes - differing, 1))
-    enough = 100 * most_shared >= MIN_PERCENT * (sizes - most_shared)
-    return probes.join(others, "word").where((F.col("id") != F.col("other_id")) & enough)
+    """Pair keys that list the same word and are not both short, unless their words left or sketches rule it out."""
+    may_match_long = 100 * F.col("left") >= MIN_PERCENT * (_MAX_SHORT_SIZE + 1)
+    pairs = _under_same_word(_sketched(probes.where(may_match_long)), _sketched(entries.where(may_match_long)))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _SKETCH_PARTS)
+    most_shared = F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
+    enough = _is_enough(F.least("left", "other_left")) & _is_enough(most_shared)
+    one_is_long = F.greatest("size", "other_size") > _MAX_SHORT_SIZE
+    return pairs.where(enough & one_is_long).where("id <> other_id").select("id", "other_id")
 
 
 def near_identical_keys(columns: DataFrame) -> DataFrame:
     """Give each key one `similar_key` that shares at least 80% of their distinct words, with the exact `similarity`.
 
     Keys meet through their rarest words, which loses no match (Bayardo et al., 2007). A first pass compares each key
-    only with a few leaders, so a huge family of near copies costs a few comparisons per member. Only the keys still
-    unmatched after that are compared with all keys that list one of their rare words.
+    only with a few leaders, so a huge family of near copies costs a few comparisons per member. For the keys still
+    unmatched after that, short partners are looked up by the words they would share, however common those are. Only
+    where a key is long are all keys compared that list one of its rare words.
     """
-    keys = materialize(columns.select(KEY).where(F.col(KEY) != "").distinct().select(F.xxhash64(KEY).alias("id"), KEY))
-    entries = materialize(_rarest_words(keys))
-    led = materialize(_verified(_leader_pairs(entries), keys))
-    matched = led.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-    probed = _verified(_possible_pairs(lookup(entries, matched, ["id"], "left_anti"), entries), keys)
+    distinct = columns.select(KEY).where(F.col(KEY) != "").distinct()
+    # Ids ascend with the keys, so that they break ties between equally similar keys as the keys themselves do.
+    keys = materialize(distinct.orderBy(KEY).select(F.monotonically_increasing_id().alias("id"), KEY))
+    worded = materialize(_words_by_rarity(keys))
+    led = materialize(_verified(_leader_pairs(_rarest_words(worded)), keys))
+    matched = led.select(F.explode(F.array("id", "other_id")).alias("id"), F.lit(False).alias("unmatched")).distinct()
+    marked = materialize(lookup(worded, matched, ["id"], "left").fillna({"unmatched": True}))
+    entries = _rarest_words(marked)
+    probed = _verified(_short_pairs(marked).union(_possible_pairs(entries.where("unmatched"), entries)), keys)
 
     both_ways = F.stack(F.lit(2), KEY, "similar_key", "similar_key", KEY).alias(KEY, "similar_key")
     closest = F.max(F.struct("similarity", "similar_key")).alias("closest")

@@ -166,6 +166,24 @@ def test_a_huge_family_of_near_copies_is_settled_by_its_leaders(spark, monkeypat
     assert near_identical_keys(columns).count() == 20_000 and probed == [0]
 
 
+@pytest.mark.parametrize(("vocabulary", "sizes"), [(18, range(9, 17)), (80, range(46, 54))])
+def test_keys_without_a_rare_word_are_all_matched_from_few_pairs(spark, monkeypatch, vocabulary, sizes):
+    rng, compared, verified = random.Random(5), [], similarity_search._verified
+    keys = {" ".join(f"w{word}" for word in rng.sample(range(vocabulary), rng.choice(sizes))) for _ in range(600)}
+    keys |= {key.split(" ", 2)[2] for key in sorted(keys)[:40]}
+
+    def count_and_verify(pairs, named):
+        compared.append(pairs.select("id", "other_id").distinct().count())
+        return verified(pairs, named)
+
+    monkeypatch.setattr(similarity_search, "_verified", count_and_verify)
+    monkeypatch.setattr(similarity_search, "KEYS_PER_TILE", 100, raising=False)
+    columns = local_table(spark, [(key,) for key in keys], "pergunta_normalizada string")
+    missed, matched = _missed_keys(rows(near_identical_keys(columns)), keys)
+    assert len(matched) >= 80 and not missed
+    assert compared[-1] < 5 * len(keys)
+
+
 def test_similar_questions_in_the_archive(spark, any_dir):
     sql = statement("archive_columns", body="SELECT pergunta_normalizada FROM archive_columns WHERE status <> 'blank'")
     missed, _ = _missed_keys(rows(similar_questions(spark, any_dir)), {key for key, in sql_rows(any_dir, sql)})
