@@ -3,40 +3,118 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial, reduce
+from itertools import islice
+from operator import and_
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from surveywaves.functions.columns import constant, label_at
+from surveywaves.names import RESPONSE_ID
 from surveywaves.operators.adoption import flag_questions, ticked_options
 from surveywaves.operators.survey import Survey
-from surveywaves.session import materialize
+from surveywaves.session import materialize, shipped
+
+RESPONSES_PER_BLOCK = 2**17
+SETS_PER_CHUNK = 2**14
+
+_BLOCK = pa.schema({"responses": pa.int64(), "ticks": pa.list_(pa.int64()), "bitmaps": pa.list_(pa.binary())})
+_COUNTS = pa.schema({"items": pa.list_(pa.int32()), "n": pa.int64()})
+
+
+@shipped
+def _as_bitmaps(block: pa.Table) -> pa.Table:
+    """Give each option its count of ticks, and a bitmap with one bit per response of the block."""
+    digits = np.frombuffer("".join(block["ticks"].to_pylist()).encode(), np.uint8)
+    ticked = digits.reshape(len(block), -1).T == ord("1")
+    bitmaps = [np.packbits(option).tobytes() for option in ticked]
+    return pa.table([[len(block)], [ticked.sum(axis=1).tolist()], [bitmaps]], schema=_BLOCK)
+
+
+def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[int]]]:
+    for batch in batches:
+        for place in range(len(batch)):
+            (block,) = batch.slice(place, 1).to_pylist()
+            yield block, [int.from_bytes(bitmap, "little") for bitmap in block["bitmaps"]]
+
+
+def _frequent_in_block(bitmaps: list[int], first_options: list[int], min_count: int) -> Iterator[tuple[tuple, int]]:
+    options = list(enumerate(bitmaps))
+    pending = [((option,), bitmaps[option], options[option + 1 :]) for option in first_options]
+    while pending:
+        items, ticked, later = pending.pop()
+        additions = [(option, both) for option, other in later if (both := ticked & other).bit_count() >= min_count]
+        for place, (option, both) in enumerate(additions):
+            yield (*items, option), both.bit_count()
+            pending.append(((*items, option), both, additions[place + 1 :]))
+
+
+@shipped
+def _propose(batches: Iterator[pa.RecordBatch], min_share: Fraction) -> Iterator[pa.RecordBatch]:
+    for block, bitmaps in _blocks_in(batches):
+        found = _frequent_in_block(bitmaps, block["first_options"], max(math.ceil(min_share * block["responses"]), 1))
+        while chunk := list(islice(found, SETS_PER_CHUNK)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=_COUNTS)
+
+
+@shipped
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, bitmaps in _blocks_in(batches):
+        counts = [reduce(and_, [bitmaps[option] for option in items]).bit_count() for items in block["sets"]]
+        yield pa.record_batch([block["sets"], counts], schema=_COUNTS)
+
+
+def _blocks(responses: DataFrame) -> DataFrame:
+    """Deal the responses into blocks by hash, so that about the same sets are frequent in all of them."""
+    block_count = max(math.ceil(responses.count() / RESPONSES_PER_BLOCK), 1)
+    dealt = responses.select(F.pmod(F.xxhash64(RESPONSE_ID), F.lit(block_count)).alias("block"), "ticks")
+    return dealt.repartition(block_count, "block").groupBy("block").applyInArrow(_as_bitmaps, from_arrow_schema(_BLOCK))
+
+
+def _candidates(blocks: DataFrame, block_count: int, option_count: int, min_share: Fraction) -> DataFrame:
+    """List the sets that are frequent in some block, with the number of those `blocks` and their count `n` in them."""
+    shares = math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / block_count)
+    first_options = constant([list(range(share, option_count, shares)) for share in range(shares)], "array<array<int>>")
+    searches = blocks.withColumn("first_options", F.explode(first_options)).repartition(block_count * shares)
+    found = searches.mapInArrow(partial(_propose, min_share=min_share), from_arrow_schema(_COUNTS))
+    return found.groupBy("items").agg(F.sum("n").alias("n"), F.count("*").alias("blocks"))
+
+
+def _recounted(sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Count each of the `sets` in all blocks."""
+    chunk_count = max(math.ceil(sets.count() / SETS_PER_CHUNK), 1)
+    chunks = sets.groupBy(F.pmod(F.hash("items"), F.lit(chunk_count))).agg(F.collect_list("items").alias("sets"))
+    work = blocks.select("bitmaps").crossJoin(chunks.select("sets").hint("shuffle_replicate_nl"))
+    return work.mapInArrow(_count, from_arrow_schema(_COUNTS)).groupBy("items").agg(F.sum("n").alias("n"))
 
 
 def frequent_sets(survey: Survey, min_share: Fraction = Fraction(5, 100)) -> DataFrame:
     """List every set of two or more options that at least `min_share` of the current responses tick.
 
-    `lift` is the set's share divided by the share it would have if its options were independent. Parallel FP-growth
-    merges each task's responses into prefix trees before the shuffle, and the sets are made in the tasks. Only one
-    count per option is fetched.
+    `lift` is the set's share divided by the share it would have if its options were independent. A set that is frequent
+    overall is frequent in some block of the responses (Savasere et al., 1995). So blocks of bounded size are searched
+    on their own, and the sets on which they disagree are counted again. Only one count per option is fetched.
     """
     flags = flag_questions(survey)
-    numbers = F.array_compact(F.transform(F.split("ticks", ""), lambda tick, option: F.when(tick == "1", option)))
-    baskets = materialize(ticked_options(survey, flags).select(numbers.alias("items")))
-    total = max(baskets.count(), 1)
-    # Half a response below the limit, so that the miner's rounding cannot move it.
-    min_support = (max(math.ceil(min_share * total), 1) - 0.5) / total
-    found = FPGrowth(minSupport=min_support, numPartitions=max(len(flags), 1)).fit(baskets).freqItemsets
-
-    ticks = dict(baskets.select(F.explode("items").alias("option")).groupBy("option").count().collect())
+    blocks = materialize(_blocks(ticked_options(survey, flags)))
+    block_count, total = (figure or 1 for figure in blocks.agg(F.count("*"), F.sum("responses")).first())
+    candidates = materialize(_candidates(blocks, block_count, len(flags), min_share))
+    everywhere = F.col("blocks") == block_count
+    disputed = _recounted(candidates.where(~everywhere), blocks).where(F.col("n") >= math.ceil(min_share * total))
+    found = candidates.where(everywhere).drop("blocks").unionByName(disputed)
+
+    ticks = dict(blocks.select(F.posexplode("ticks").alias("option", "n")).groupBy("option").sum("n").collect())
     own_shares = constant([ticks.get(option, 0) / total for option in range(len(flags))], "array<double>")
-    options = F.sort_array("items")
-    independent_share = F.aggregate(options, F.lit(1.0), lambda share, option: share * own_shares[option])
-    return found.where(F.size("items") > 1).select(
-        F.array_join(F.transform(options, lambda option: label_at(option, flags)), ",").alias("option_set"),
+    independent_share = F.aggregate("items", F.lit(1.0), lambda share, option: share * own_shares[option])
+    return found.select(
+        F.array_join(F.transform("items", lambda option: label_at(option, flags)), ",").alias("option_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("n"),
-        (F.col("freq") / total / independent_share).alias("lift"),
+        "n",
+        (F.col("n") / total / independent_share).alias("lift"),
     )

@@ -182,6 +182,17 @@ def test_a_large_set_at_exactly_the_minimum_share_is_found(spark):
     assert rows(option_sets.frequent_sets(survey).select("option_set", "n")) == expected
 
 
+def test_sets_that_are_frequent_in_only_some_blocks_are_counted_in_all(spark, monkeypatch):
+    monkeypatch.setattr(option_sets, "RESPONSES_PER_BLOCK", 50)
+    monkeypatch.setattr(option_sets, "SETS_PER_CHUNK", 16)
+    rng, options = random.Random(7), "abcdefgh"
+    baskets = [{option for option in options if rng.random() < 0.4} for _ in range(300)]
+    survey = small_survey(spark, list(options), [[str(int(name in basket)) for name in options] for basket in baskets])
+    counts = Counter(items for ticked in baskets for n in range(2, 9) for items in combinations(sorted(ticked), n))
+    expected = sorted((",".join(items), n) for items, n in counts.items() if n >= 15)
+    assert rows(option_sets.frequent_sets(survey).select("option_set", "n")) == expected
+
+
 def test_millions_of_option_sets_are_made_in_the_tasks(spark):
     survey = small_survey(spark, [f"option {number}" for number in range(22)], [("1",) * 22] * 100)
     assert option_sets.frequent_sets(survey).count() == 2**22 - 23
