@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from surveywaves.functions.columns import computed_once, constant
 from surveywaves.models.learning import HELD_OUT, is_held_out, ridge_settings, training_rows, with_probability
-from surveywaves.names import CELLS, RESPONSE_ID, WAVE
+from surveywaves.names import CELLS, RECEIVED_AT, RESPONSE_ID, WAVE
 from surveywaves.operators.survey import Survey
-from surveywaves.session import materialize
+from surveywaves.operators.versions import latest, thinned
+from surveywaves.session import in_bounded_tasks, materialize
 
 FEATURE_SLOTS = 2**15
 PENALTY = 40.0
@@ -32,7 +33,9 @@ def _featured_responses(survey: Survey, questions: Sequence[str], label: Column)
         return F.hash(place, F.coalesce(F.get(CELLS, column_no), F.lit("")))
 
     terms = F.array_append(F.transform(survey.column_nos(questions), term), F.hash(WAVE))
-    current = survey.current_values(label.alias("label"), terms.alias("terms"))
+    versions = survey.declared.select(RESPONSE_ID, RECEIVED_AT, label.alias("label"), terms.alias("terms"))
+    dealt = in_bounded_tasks(thinned(versions, [RESPONSE_ID], [RECEIVED_AT]), RESPONSE_ID)
+    current = latest(dealt, [RESPONSE_ID], [RECEIVED_AT])
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
     featured = hasher.transform(current).select(RESPONSE_ID, is_held_out(F.col(RESPONSE_ID)), "label", "features")
     responses = materialize(featured)
