@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from surveywaves.names import WAVE
@@ -12,6 +12,7 @@ from surveywaves.operators.alignment import stack
 from surveywaves.operators.survey import cell_sql
 from surveywaves.session import scratch_folder
 from surveywaves.sources.csv_checks import inspect_files
+from surveywaves.sources.csv_pieces import SPLIT_BYTES, write_pieces
 from surveywaves.sources.storage import write_table
 from surveywaves.spec import Wave, WaveFolder
 
@@ -33,10 +34,19 @@ def wave_from_records(records: DataFrame, wave: Wave) -> RawWave:
     return RawWave(wave, _positional(records.where(F.col(WAVE) == wave.label), len(wave.headers)))
 
 
-def _common_format(files: DataFrame, folder: WaveFolder) -> tuple[tuple[str, ...], list[str]]:
-    """Check that all files are sound and have the same headers, and give those and the record ends in use."""
+def _kinds_of_file(spark: SparkSession, path: str, split_bytes: int) -> tuple[DataFrame, list[Row], int]:
+    """Inspect and group the files, and give the split size that was used. It grows until a split holds the header."""
+    files = inspect_files(spark, path, split_bytes)
+    example, cuts = F.min("file").alias("example"), F.flatten(F.collect_list("cuts")).alias("cuts")
     # A sound folder has two kinds of file at most, so any three show what is wrong with it.
-    kinds = files.groupBy("headers", "record_end", "fault").agg(F.min("file").alias("example")).take(3)
+    kinds = files.groupBy("headers", "record_end", "fault").agg(example, cuts).take(3)
+    if any(cut.start >= split_bytes for kind in kinds if kind.headers is None for cut in kind.cuts):
+        return _kinds_of_file(spark, path, 4 * split_bytes)
+    return files, kinds, split_bytes
+
+
+def _common_headers(kinds: list[Row], folder: WaveFolder) -> tuple[str, ...]:
+    """Check that all files are sound and have the same headers, and give those."""
     if not kinds:
         raise ValueError(f"wave {folder.label!r} has no file with a whole header record in {folder.path}")
     for kind in sorted(kinds, key=lambda kind: not kind.fault):
@@ -44,32 +54,42 @@ def _common_format(files: DataFrame, folder: WaveFolder) -> tuple[tuple[str, ...
             raise ValueError(f"{kind.example} {kind.fault}")
         if kind.headers != kinds[0].headers:
             raise ValueError(f"{kinds[0].example} and {kind.example} have different headers")
-    return tuple(kinds[0].headers), [kind.record_end for kind in kinds]
+    return tuple(kinds[0].headers)
 
 
 def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
     """Read a folder of CSV files that share one header record, or raise a ValueError that names a faulty file.
 
     Empty and missing fields become null, surplus fields are dropped and nothing is trimmed or typed.
-    Quoted line breaks keep Spark from splitting a file, so a large wave should come as many files.
+    Quoted line breaks keep Spark from splitting a file, so a long one is first copied in pieces to the shared folder.
     """
-    files = inspect_files(spark, folder.path)
-    headers, record_ends = _common_format(files, folder)
-    wave = Wave(folder.label, folder.header_style, headers)
+    files, kinds, split_bytes = _kinds_of_file(spark, folder.path, SPLIT_BYTES)
+    wave = Wave(folder.label, folder.header_style, _common_headers(kinds, folder))
+    file, long_files = F.col("_metadata.file_path"), sorted({cut.file for kind in kinds for cut in kind.cuts})
 
-    def parse(record_end: str) -> DataFrame:
-        schema = ", ".join(f"c{column_no} string" for column_no in range(len(headers)))
+    def parse(path: str, record_end: str) -> DataFrame:
+        schema = ", ".join(f"c{column_no} string" for column_no in range(len(wave.headers)))
         dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": record_end}
-        return spark.read.csv(folder.path, schema, recursiveFileLookup=True, **dialect)
+        return spark.read.csv(path, schema, recursiveFileLookup=True, **dialect)
+
+    def short_files(kind: Row) -> DataFrame:
+        records = parse(folder.path, kind.record_end)
+        # Spark applies this filter to its list of files, so the long ones are not opened.
+        return records.where(~file.isin(long_files)) if long_files else records
 
-    if len(record_ends) == 1:
-        return RawWave(wave, parse(record_ends[0]))
+    pieces = [
+        parse(write_pieces(spark, folder.path, split_bytes, kind.cuts, kind.record_end), kind.record_end)
+        for kind in kinds
+        if kind.cuts
+    ]
+    if len(kinds) == 1:
+        return RawWave(wave, stack([short_files(kinds[0]), *pieces]))
 
     # A stored table has a known size, so Spark can match the files against it without shuffling their records.
     ends = write_table(files.select("file", "record_end"), scratch_folder(spark, "record-ends")).rows
 
-    def own_files(record_end: str) -> DataFrame:
-        records = parse(record_end).withColumn("file", F.col("_metadata.file_path"))
-        return records.join(ends.where(F.col("record_end") == record_end), "file", "left_semi").drop("file")
+    def own_files(kind: Row) -> DataFrame:
+        records = short_files(kind).withColumn("file", file)
+        return records.join(ends.where(F.col("record_end") == kind.record_end), "file", "left_semi").drop("file")
 
-    return RawWave(wave, stack(list(map(own_files, record_ends))))
+    return RawWave(wave, stack([*map(own_files, kinds), *pieces]))
