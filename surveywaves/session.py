@@ -94,14 +94,18 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if 2 * partition_count(df) <= cores else df
 
 
+def bounded_task_count(spark: SparkSession, rows: int) -> int:
+    """Give the number of tasks that keeps each one's rows bounded and, if the rows are enough, every core busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
+
+
 def in_bounded_tasks(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into so many tasks that their rows do not grow with the input. `df` should be cheap to count.
 
     Spark sizes tasks by compressed bytes, which says little about rows that take far more room once they are read.
     """
-    rows, cores = max(df.count(), 1), df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
-    return df.repartition(tasks, *keys)
+    return df.repartition(bounded_task_count(df.sparkSession, df.count()), *keys)
 
 
 def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:

@@ -9,25 +9,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from surveywaves.functions.columns import column, quoted
+from surveywaves.functions.columns import column, constant, quoted
 from surveywaves.functions.compaction import compacted, expanded
 from surveywaves.operators.joins import lookup
 from surveywaves.operators.versions import thinned
-from surveywaves.session import in_bounded_tasks, local_table
+from surveywaves.session import bounded_task_count, local_table
 from surveywaves.sources.batches import Batches
 from surveywaves.sources.filesystem import matching_names
 
 BUCKET = "bucket_no"
 
-# Lets several tasks write a change that touches just one bucket.
-_SHARES_PER_BUCKET = 16
-
 
 class _Manifest(NamedTuple):
     number: int
@@ -89,11 +87,21 @@ class KeyedTable:
         up_to_date = (F.col("_known") >= F.col("_arrived")).eqNullSafe(True)
         return lookup(arrived, stored, self._keys, "left").where(~up_to_date)
 
+    def _in_even_tasks(self, rows: DataFrame) -> DataFrame:
+        """Lay the buckets end to end and give each `_task` an equal stretch, so that a crowded bucket spans many."""
+        slot = F.coalesce(F.col(BUCKET).try_cast("int") + 1, F.lit(0))
+        counted = dict(rows.groupBy(slot).count().collect())
+        sizes = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+        *starts, total = accumulate(sizes, initial=0)
+        start, size = (F.get(constant(numbers, "array<bigint>"), slot) for numbers in (starts, sizes))
+        place, tasks = start + F.pmod(F.xxhash64(*self._keys), size), bounded_task_count(self._spark, total)
+        task = F.call_function("div", place, F.lit(total // tasks + 1)).cast("int")
+        return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
     def _first_per_key(self, rows: DataFrame, order: Sequence[Column], texts: Sequence[str]) -> DataFrame:
         """One shuffle and one sort of compact rows both choose each key's row and line the buckets up for writing."""
-        places = {BUCKET: self._bucket(), "_share": F.pmod(F.hash(*self._keys), F.lit(_SHARES_PER_BUCKET))}
-        dealt = in_bounded_tasks(compacted(rows, texts).withColumns(places), *places)
-        rank = F.row_number().over(Window.partitionBy(*places, *self._keys).orderBy(*order))
+        dealt = self._in_even_tasks(compacted(rows, texts).withColumn(BUCKET, self._bucket()))
+        rank = F.row_number().over(Window.partitionBy(BUCKET, "_task", *self._keys).orderBy(*order))
         return expanded(dealt.withColumn("_rank", rank).where("_rank = 1"), texts)
 
     def put(self, rows: DataFrame, newest_by: str | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from surveywaves import session
@@ -30,3 +31,16 @@ def test_a_key_with_very_many_versions_is_reduced_before_the_shuffle(spark, tmp_
     table.put(versions.withColumn("answer", F.lit("replayed")), newest_by="version")
     assert set(rows(table.read())) == {(0, 2, "first"), (1, 3, "first"), (None, 4_999, "first")}
     assert sorted(table.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize("first_key", ["id", "shiftleft(id, 33)", "IF(id % 10 = 0, id * 1000, NULL)"])
+def test_a_crowded_bucket_is_shared_by_as_many_tasks_as_its_rows_need(spark, tmp_path, monkeypatch, first_key):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 200)
+    keys = spark.range(10_000).selectExpr(f"{first_key} AS k", "id")
+    table = KeyedTable(spark, str(tmp_path), ["k", "id"])
+    for version in range(2):
+        batch = keys.withColumn("version", F.lit(version))
+        table.put(batch, newest_by="version")
+        by_task = table.read().groupBy(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).count()
+        assert by_task.agg(F.max("count")).first()[0] < 300
+        assert rows(table.read()) == rows(batch)
