@@ -63,7 +63,7 @@ def append_wave(
 
     def land(name: str) -> tuple[str, StoredTable]:
         path = folders.bronze(name)
-        return name, write_table(new.rows, path) if name == label else open_table(spark, path)
+        return name, write_table(new.rows, path, large=True) if name == label else open_table(spark, path, large=True)
 
     bronze = dict(concurrently(spark, land, after.labels))
     # The catalog is extended before Silver changes, so a wave that it lacks has no rows in Silver yet.

@@ -51,7 +51,8 @@ def landed_waves(spark: SparkSession, folders: Folders, styles: Mapping[str, str
 
 
 def open_bronze(spark: SparkSession, folders: Folders, labels: Sequence[str]) -> dict[str, StoredTable]:
-    return dict(zip(labels, concurrently(spark, lambda label: open_table(spark, folders.bronze(label)), labels)))
+    tables = concurrently(spark, lambda label: open_table(spark, folders.bronze(label), large=True), labels)
+    return dict(zip(labels, tables))
 
 
 def _refuse_leftovers(spark: SparkSession, labels: set[str], folders: Folders) -> None:
@@ -68,7 +69,7 @@ def land_bronze(spark: SparkSession, raw: Sequence[RawWave], folders: Folders) -
     writing anything: that table may be the last copy of the wave's answers, so its owner must decide.
     """
     _refuse_leftovers(spark, {source.wave.label for source in raw}, folders)
-    tables = concurrently(spark, lambda source: write_table(source.rows, folders.bronze(source.wave.label)), raw)
+    tables = concurrently(spark, lambda each: write_table(each.rows, folders.bronze(each.wave.label), large=True), raw)
     write_catalog(spark, [source.wave for source in raw], folders)
     return {source.wave.label: table for source, table in zip(raw, tables)}
 

@@ -43,7 +43,7 @@ def write_silver(
     spark: SparkSession, bronze: Mapping[str, StoredTable], layout: Layout, folders: Folders
 ) -> StoredTable:
     """Replace Silver, and then its run summary."""
-    silver = write_table(unify(bronze, layout), folders.silver)
+    silver = write_table(unify(bronze, layout), folders.silver, large=True)
     write_summary(spark, silver_figures(bronze, layout, silver), folders.silver_summary)
     return silver
 

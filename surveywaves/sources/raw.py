@@ -13,6 +13,7 @@ from surveywaves.operators.survey import cell_sql
 from surveywaves.session import scratch_folder
 from surveywaves.sources.csv_checks import inspect_files
 from surveywaves.sources.csv_pieces import SPLIT_BYTES, write_pieces
+from surveywaves.sources.scans import handed_to, scan_session
 from surveywaves.sources.storage import write_table
 from surveywaves.spec import Wave, WaveFolder
 
@@ -62,15 +63,17 @@ def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
 
     Empty and missing fields become null, surplus fields are dropped and nothing is trimmed or typed.
     Quoted line breaks keep Spark from splitting a file, so a long one is first copied in pieces to the shared folder.
+    A task then parses one file or piece, or as many short ones as `scan_session` allows.
     """
     files, kinds, split_bytes = _kinds_of_file(spark, folder.path, SPLIT_BYTES)
     wave = Wave(folder.label, folder.header_style, _common_headers(kinds, folder))
     file, long_files = F.col("_metadata.file_path"), sorted({cut.file for kind in kinds for cut in kind.cuts})
+    scans = scan_session(spark)
 
     def parse(path: str, record_end: str) -> DataFrame:
         schema = ", ".join(f"c{column_no} string" for column_no in range(len(wave.headers)))
         dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": record_end}
-        return spark.read.csv(path, schema, recursiveFileLookup=True, **dialect)
+        return scans.read.csv(path, schema, recursiveFileLookup=True, **dialect)
 
     def short_files(kind: Row) -> DataFrame:
         records = parse(folder.path, kind.record_end)
@@ -83,7 +86,7 @@ def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
         if kind.cuts
     ]
     if len(kinds) == 1:
-        return RawWave(wave, stack([short_files(kinds[0]), *pieces]))
+        return RawWave(wave, handed_to(spark, stack([short_files(kinds[0]), *pieces])))
 
     # A stored table has a known size, so Spark can match the files against it without shuffling their records.
     ends = write_table(files.select("file", "record_end"), scratch_folder(spark, "record-ends")).rows
@@ -92,4 +95,4 @@ def read_csv_wave(spark: SparkSession, folder: WaveFolder) -> RawWave:
         records = short_files(kind).withColumn("file", file)
         return records.join(ends.where(F.col("record_end") == kind.record_end), "file", "left_semi").drop("file")
 
-    return RawWave(wave, stack([*map(own_files, kinds), *pieces]))
+    return RawWave(wave, handed_to(spark, stack([*map(own_files, kinds), *pieces])))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import quoted
 from surveywaves.session import local_table, side_session
+from surveywaves.sources.scans import scan_table
 
 COLUMN_CATALOG = "_mapeamento_colunas"
 RUN_SUMMARY = "_resumo_execucao"
@@ -85,17 +86,18 @@ class StoredTable(NamedTuple):
     row_count: int
 
 
-def open_table(spark: SparkSession, path: str, schema: StructType | None = None) -> StoredTable:
-    """Open a Parquet table. Counting its rows reads only the files' footers."""
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def open_table(spark: SparkSession, path: str, schema: StructType | None = None, large: bool = False) -> StoredTable:
+    """Open a Parquet table, a `large` one in tasks of bounded size. Counting its rows reads only the files' footers."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = scan_table(spark, path, schema) if large else reader.parquet(path)
     return StoredTable(rows, rows.count())
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> StoredTable:
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", large: bool = False) -> StoredTable:
     """Replace the Parquet table at `path`, or `append` to it, and open it."""
     # Unless their extremes are shortened, a column with a long answer gets no statistics in the footer.
     df.write.mode(mode).option("parquet.statistics.truncate.length", 64).parquet(path)
-    return open_table(df.sparkSession, path, df.schema)
+    return open_table(df.sparkSession, path, df.schema, large)
 
 
 def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> list[int]:
