@@ -13,6 +13,7 @@ from surveywaves.names import WAVE
 from surveywaves.operators.alignment import stack
 from surveywaves.session import concurrently
 from surveywaves.sources import catalog
+from surveywaves.sources.scans import scan_table
 from surveywaves.sources.storage import (
     Figure,
     Folders,
@@ -55,7 +56,7 @@ def run_gold(
     Each table reads only its own few columns of Silver, once, and the tables are built side by side.
     Stored tables that the caller knows to be `unchanged` are kept.
     """
-    folders, silver = Folders(root), spark.read.parquet(silver_path)
+    folders, silver = Folders(root), scan_table(spark, silver_path)
     lacking = [name for name in (*REQUIRED_QUESTIONS, WAVE) if name not in silver.columns]
     if lacking:
         raise ValueError(f"Silver at {silver_path} lacks the required columns {lacking}")

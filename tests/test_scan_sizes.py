@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves import SurveySpec, WaveFolder
+from surveywaves.jobs import gold
 from surveywaves.jobs.bronze import open_bronze
+from surveywaves.jobs.end_to_end import run_survey
 from surveywaves.jobs.silver import run_silver
 from surveywaves.labour import questions as q
 from surveywaves.sources import scans
@@ -75,3 +78,16 @@ def test_a_bounded_scan_follows_the_callers_session_and_leaves_it_unchanged(spar
     assert scan.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionNum") == "1"
     plan = scan.where("id = 3").select("id")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(id,3)" in plan and "struct<id:bigint>" in plan and "Union" not in plan
+
+
+def test_a_whole_run_builds_gold_in_tasks_of_bounded_size(spark, spec, folders, monkeypatch):
+    sizes, with_salary = [], gold.with_salary
+
+    def note_task_size(silver: DataFrame, bands) -> DataFrame:
+        sizes.append(most_rows_in_a_task(silver))
+        return with_salary(silver, bands)
+
+    monkeypatch.setattr(gold, "with_salary", note_task_size)
+    reports = run_survey(spark, spec, folders.root, f"test_{uuid.uuid4().hex}")
+    assert rows(reports["report_gender_share"].select(q.GENDER, "n")) == [(q.WOMEN, len(RECORDS))]
+    assert max(sizes) <= MOST_PER_TASK
