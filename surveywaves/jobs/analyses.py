@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from surveywaves.jobs.gold import written_marts
 from surveywaves.labour.analyses import ANALYSES, Analysis
 from surveywaves.session import concurrently
+from surveywaves.sources.scans import scan_table
 from surveywaves.sources.storage import RUN_SUMMARY, Figure, Folders, StoredTable, write_summary, write_table
 
 
@@ -21,7 +22,7 @@ def run_analyses(spark: SparkSession, run: str, waves: Sequence[str], root: str)
     available = written_marts(spark, folders)
 
     def write(analysis: Analysis) -> tuple[str, StoredTable]:
-        source = spark.read.parquet(folders.gold(analysis.mart.name) if analysis.mart else folders.silver)
+        source = scan_table(spark, folders.gold(analysis.mart.name) if analysis.mart else folders.silver)
         return analysis.name, write_table(analysis.build(source, waves), f"{root}/{analysis.name}")
 
     written = dict(concurrently(spark, write, [each for each in ANALYSES if each.mart in (None, *available)]))

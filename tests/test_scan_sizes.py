@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveywaves import SurveySpec, WaveFolder
-from surveywaves.jobs import gold
+from surveywaves.jobs import analyses, gold
 from surveywaves.jobs.bronze import open_bronze
 from surveywaves.jobs.end_to_end import run_survey
 from surveywaves.jobs.silver import run_silver
@@ -91,3 +91,21 @@ def test_a_whole_run_builds_gold_in_tasks_of_bounded_size(spark, spec, folders,
     reports = run_survey(spark, spec, folders.root, f"test_{uuid.uuid4().hex}")
     assert rows(reports["report_gender_share"].select(q.GENDER, "n")) == [(q.WOMEN, len(RECORDS))]
     assert max(sizes) <= MOST_PER_TASK
+
+
+def test_analyses_read_silver_in_tasks_of_bounded_size(spark, spec, folders, monkeypatch):
+    sizes = {}
+
+    def noting_task_size(analysis: analyses.Analysis) -> analyses.Analysis:
+        def build(source: DataFrame, waves) -> DataFrame:
+            sizes[analysis.name] = most_rows_in_a_task(source)
+            return analysis.build(source, waves)
+
+        return analysis._replace(build=build)
+
+    monkeypatch.setattr(analyses, "ANALYSES", tuple(map(noting_task_size, analyses.ANALYSES)))
+    run_silver(spark, spec, folders.root)
+    gold.run_gold(spark, folders.silver, folders.root)
+    written = analyses.run_analyses(spark, folders.root, ["x"], folders.analyses)
+    assert rows(written["label_consistency"].rows.select("n")) == [(len(RECORDS),)] * 3
+    assert max(sizes["gender_share_by_wave"], sizes["label_consistency"]) <= MOST_PER_TASK
