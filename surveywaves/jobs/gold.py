@@ -11,6 +11,7 @@ from surveywaves.labour.marts import MARTS, REQUIRED_QUESTIONS, WORK_MODEL, Mart
 from surveywaves.labour.questions import SALARY_BANDS
 from surveywaves.names import WAVE
 from surveywaves.operators.alignment import stack
+from surveywaves.operators.counts import counts, counts_by_each
 from surveywaves.session import concurrently
 from surveywaves.sources import catalog
 from surveywaves.sources.scans import scan_table
@@ -53,7 +54,7 @@ def run_gold(
 ) -> dict[str, StoredTable]:
     """Replace every Gold table that stored Silver has the questions for, and then the run summary.
 
-    Each table reads only its own few columns of Silver, once, and the tables are built side by side.
+    One scan of the few columns that Gold needs counts the groups of all tables, which are then built side by side.
     Stored tables that the caller knows to be `unchanged` are kept.
     """
     folders, silver = Folders(root), scan_table(spark, silver_path)
@@ -62,15 +63,22 @@ def run_gold(
         raise ValueError(f"Silver at {silver_path} lacks the required columns {lacking}")
 
     salaries = with_salary(silver, bands)
+    marts = [mart for mart in MARTS if mart.can_be_built_from(silver.columns)]
+    stale = [mart for mart in marts if mart not in unchanged]
+    tallies = dict(zip(stale, counts_by_each(salaries, [mart.grouping(salaries.columns) for mart in stale])))
 
     def store(mart: Mart) -> tuple[str, StoredTable]:
         path = folders.gold(mart.name)
-        return mart.name, open_table(spark, path) if mart in unchanged else write_table(mart.build(salaries), path)
+        if mart in unchanged:
+            return mart.name, open_table(spark, path)
+        return mart.name, write_table(mart.build(tallies[mart], weight="n"), path)
 
-    written = dict(concurrently(spark, store, [mart for mart in MARTS if mart.can_be_built_from(silver.columns)]))
+    written = dict(concurrently(spark, store, marts))
 
+    # Any one tally counts every row of Silver once.
+    silver_rows = counts(tallies[stale[0]], [], weight="n").first().n if stale else silver.count()
     figures = [
-        *size_figures("silver", StoredTable(silver, silver.count())),
+        *size_figures("silver", StoredTable(silver, silver_rows)),
         *[_row_figure(mart, written) for mart in MARTS],
         _wave_figure(WORK_MODEL, written),
     ]

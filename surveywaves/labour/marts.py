@@ -37,54 +37,60 @@ def median_salaries(histogram: DataFrame, group: str, min_size: int = 1) -> Data
     return stats.select(column(group), "mediana", F.col("row_count").alias("n"))
 
 
-def _gender_by_level(silver: DataFrame) -> DataFrame:
-    return counts(silver, [q.LEVEL, q.GENDER])
+def _gender_by_level(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return counts(silver, [q.LEVEL, q.GENDER], weight)
 
 
-def _salary_by_level(silver: DataFrame) -> DataFrame:
-    return level_salaries(counts(silver, [WAVE, q.LEVEL, q.SALARY]))
+def _salary_by_level(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return level_salaries(counts(silver, [WAVE, q.LEVEL, q.SALARY], weight))
 
 
-def _llm_adoption(silver: DataFrame) -> DataFrame:
-    return adoption(silver, q.USES_LLM, [WAVE]).withColumnRenamed("usa", "usa_llm")
+def _llm_adoption(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return adoption(silver, q.USES_LLM, [WAVE], weight).withColumnRenamed("usa", "usa_llm")
 
 
-def _tech_adoption(silver: DataFrame) -> DataFrame:
-    return multi_adoption(silver, [flag for flag in q.TECHNOLOGIES if flag in silver.columns], "tecnologia")
+def _tech_adoption(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return multi_adoption(silver, [flag for flag in q.TECHNOLOGIES if flag in silver.columns], "tecnologia", weight)
 
 
-def _region_by_level(silver: DataFrame) -> DataFrame:
-    return counts(silver, [q.REGION, q.LEVEL])
+def _region_by_level(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return counts(silver, [q.REGION, q.LEVEL], weight)
 
 
-def _salary_by_role(silver: DataFrame) -> DataFrame:
-    return median_salaries(counts(silver, [q.ROLE, q.SALARY]), q.ROLE, q.MIN_GROUP_SIZE)
+def _salary_by_role(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return median_salaries(counts(silver, [q.ROLE, q.SALARY], weight), q.ROLE, q.MIN_GROUP_SIZE)
 
 
-def _salary_by_education(silver: DataFrame) -> DataFrame:
-    return median_salaries(counts(silver, [q.EDUCATION, q.SALARY]), q.EDUCATION)
+def _salary_by_education(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return median_salaries(counts(silver, [q.EDUCATION, q.SALARY], weight), q.EDUCATION)
 
 
-def _work_model(silver: DataFrame) -> DataFrame:
-    return counts(answered(silver, q.WORK_MODEL), [WAVE, q.WORK_MODEL])
+def _work_model(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    return counts(answered(silver, q.WORK_MODEL), [WAVE, q.WORK_MODEL], weight)
 
 
 @dataclass(frozen=True)
 class Mart:
     """A Gold table: its name, its key columns, how it is built from Silver with salaries, and what it reads.
 
+    `build` gives the same table from Silver's counts by `grouping`, if it is told their column as its `weight`.
     The table is skipped if Silver lacks its `optional_question`.
     """
 
     name: str
     keys: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     reads: tuple[str, ...]
     optional_question: str | None = None
 
     def can_be_built_from(self, questions: Sequence[str]) -> bool:
         return self.optional_question is None or self.optional_question in questions
 
+    def grouping(self, columns: Sequence[str]) -> list[str]:
+        """Pick the columns of Silver with salaries that the table depends on. A band counts only by its estimate."""
+        needed = {q.SALARY if name == q.SALARY_BAND else name for name in (*self.keys, *self.reads)}
+        return [name for name in columns if name in needed]
+
 
 GENDER_BY_LEVEL = Mart("genero_por_nivel", (q.LEVEL, q.GENDER), _gender_by_level, (q.LEVEL, q.GENDER))
 SALARY_BY_LEVEL = Mart("salario_por_nivel", (WAVE, q.LEVEL), _salary_by_level, (q.LEVEL, q.SALARY_BAND))

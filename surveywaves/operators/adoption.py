@@ -10,28 +10,33 @@ from pyspark.sql import functions as F
 from surveywaves.functions.columns import column
 from surveywaves.functions.numbers import as_flag, as_number, rate_percent
 from surveywaves.names import ANSWER, CELLS, QUESTION, WAVE
+from surveywaves.operators.counts import count_of
 from surveywaves.operators.survey import Survey
 from surveywaves.operators.waves import with_previous
 
 
-def adoption(df: DataFrame, flag: str, by: Sequence[str]) -> DataFrame:
+def adoption(df: DataFrame, flag: str, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Give each group's sum of numeric answers (`usa`), all its answers, and the rate of the two.
 
     An answer that is no number stays in `respondentes_bloco` and so lowers `pct_adocao`.
+    With a `weight` column, each row stands for that many respondents.
     """
-    totals = df.groupBy(*map(column, by)).agg(
-        F.sum(as_number(column(flag))).alias("usa"), F.count(column(flag)).alias("respondentes_bloco")
-    )
-    return _with_rate(totals)
+    return _with_rate(df.groupBy(*map(column, by)).agg(*_totals(flag, weight)))
 
 
-def multi_adoption(df: DataFrame, flags: Sequence[str], name: str) -> DataFrame:
+def multi_adoption(df: DataFrame, flags: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
     """Give the figures of `adoption` for several flags in one scan, each with its own denominator."""
-    totals = [F.struct(F.lit(flag), F.sum(as_number(column(flag))), F.count(column(flag))) for flag in flags]
+    totals = [F.struct(F.lit(flag), *_totals(flag, weight)) for flag in flags]
     rows = F.array(*totals).cast(f"array<struct<{name}:string,usa:double,respondentes_bloco:bigint>>")
     return _with_rate(df.agg(rows.alias("flags")).select(F.inline("flags")))
 
 
+def _totals(flag: str, weight: str | None) -> tuple[Column, Column]:
+    number = as_number(column(flag))
+    total = F.sum(number * column(weight) if weight else number)
+    return total.alias("usa"), count_of(column(flag), weight).alias("respondentes_bloco")
+
+
 def _with_rate(totals: DataFrame) -> DataFrame:
     return totals.withColumn("pct_adocao", rate_percent(F.col("usa"), F.col("respondentes_bloco")))
 

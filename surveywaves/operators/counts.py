@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surveywaves.functions.columns import column, packed, quoted
 from surveywaves.functions.numbers import exact_percent
 from surveywaves.operators.joins import lookup
+from surveywaves.session import materialize
 
 
 def answered(df: DataFrame, *names: str) -> DataFrame:
@@ -17,9 +18,30 @@ def answered(df: DataFrame, *names: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the rows of each group as `n`. Null is a group of its own."""
-    return df.groupBy(*map(column, by)).agg(F.count("*").alias("n"))
+def count_of(value: Column, weight: str | None = None) -> Column:
+    """Count the rows in which `value` is not null. With a `weight` column, each row stands for that many."""
+    return F.coalesce(F.sum(F.when(value.isNotNull(), column(weight))), F.lit(0)) if weight else F.count(value)
+
+
+def counts(df: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Count the rows of each group as `n`, each row once or `weight` times. Null is a group of its own."""
+    return df.groupBy(*map(column, by)).agg(count_of(F.lit(1), weight).alias("n"))
+
+
+def counts_by_each(df: DataFrame, groupings: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """Give the `counts` of several groupings from one scan of `df`. Only their groups go to the shared folder."""
+    if not groupings:
+        return []
+    names = {name: column(name) for by in groupings for name in by}
+
+    def grouping_id(by: Sequence[str]) -> int:
+        """Spark sets one bit for each column that a grouping leaves out, the lowest for the last column."""
+        return sum(2**place for place, name in enumerate(reversed(names)) if name not in by)
+
+    distinct = {grouping_id(by): [names[name] for name in by] for by in groupings}
+    grouped = df.groupingSets(list(distinct.values()), *names.values())
+    counted = materialize(grouped.agg(F.grouping_id().alias("_grouping"), F.count("*").alias("n")))
+    return [counted.where(F.col("_grouping") == grouping_id(by)).select(*map(column, by), "n") for by in groupings]
 
 
 def column_sizes(df: DataFrame) -> DataFrame:
