@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveywaves.functions.columns import quoted
 from surveywaves.session import local_table, side_session
-from surveywaves.sources.scans import scan_table
+from surveywaves.sources.scans import handed_to, scan_session, scan_table
 
 COLUMN_CATALOG = "_mapeamento_colunas"
 RUN_SUMMARY = "_resumo_execucao"
@@ -86,18 +87,26 @@ class StoredTable(NamedTuple):
     row_count: int
 
 
-def open_table(spark: SparkSession, path: str, schema: StructType | None = None, large: bool = False) -> StoredTable:
-    """Open a Parquet table, a `large` one in tasks of bounded size. Counting its rows reads only the files' footers."""
+def open_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, large: bool = False, row_count: int | None = None
+) -> StoredTable:
+    """Open a Parquet table, a `large` one in tasks of bounded size.
+
+    Unless the caller knows its `row_count`, that takes a job which reads every file's footer.
+    """
     reader = spark.read.schema(schema) if schema else spark.read
     rows = scan_table(spark, path, schema) if large else reader.parquet(path)
-    return StoredTable(rows, rows.count())
+    return StoredTable(rows, rows.count() if row_count is None else row_count)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", large: bool = False) -> StoredTable:
-    """Replace the Parquet table at `path`, or `append` to it, and open it."""
+    """Replace the Parquet table at `path`, or `append` to it, and open it. A new table is counted as it is written."""
+    # In Spark 4.1.2, a session that has observed a query can no longer send a fitted logistic model to its tasks.
+    session, written = scan_session(df.sparkSession), Observation()
+    counted = handed_to(session, df).observe(written, F.count("*").alias("rows"))
     # Unless their extremes are shortened, a column with a long answer gets no statistics in the footer.
-    df.write.mode(mode).option("parquet.statistics.truncate.length", 64).parquet(path)
-    return open_table(df.sparkSession, path, df.schema, large)
+    counted.write.mode(mode).option("parquet.statistics.truncate.length", 64).parquet(path)
+    return open_table(df.sparkSession, path, df.schema, large, written.get["rows"] if mode == "overwrite" else None)
 
 
 def filled_counts(spark: SparkSession, path: str, columns: Sequence[str]) -> list[int]:

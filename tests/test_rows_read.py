@@ -7,15 +7,20 @@ from itertools import cycle, islice
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from surveywaves import SurveySpec, WaveFolder
 from surveywaves.jobs.gold import run_gold
+from surveywaves.jobs.silver import run_silver
 from surveywaves.labour import questions as q
 from surveywaves.labour.marts import MARTS, TECH_ADOPTION, with_salary
 from surveywaves.names import WAVE
 from surveywaves.operators.counts import counts, counts_by_each
 from surveywaves.sources.storage import Folders, read_summary, write_table
 from tests.compare import rows
+from tests.made_up import csv_text
 
 RESPONSES = 600
 # Made-up answers, among them missing, empty, misspelled and unusable ones.
@@ -34,6 +39,11 @@ ANSWERS = {
     q.WORK_MODEL: ["Remoto", None, "Presencial", ""],
     WAVE: ["x", "y", None],
 }
+# Made-up exports, with a repeated record, a blank one, one that is too short and a wave that nobody answered.
+HEADER = ["1_genero", "2_nivel", "3_faixa_salarial", "4_onde"]
+RECORD = [q.WOMEN, q.LEVELS[0], q.SALARY_BANDS[0].label, "Remoto"]
+EXPORTS = {"x": [RECORD, RECORD, ["", "", "", ""]], "X.y": [RECORD, [q.MEN]], "unfielded": []}
+EXPORTED_ROWS = {"bronze/x": 3, "bronze/X.y": 2, "bronze/unfielded": 0, "bronze/_mapeamento_colunas": 12, "silver": 5}
 
 
 @pytest.fixture
@@ -47,6 +57,14 @@ def silver(spark) -> DataFrame:
     return spark.createDataFrame(records, ", ".join(f"`{name}` string" for name in ANSWERS))
 
 
+@pytest.fixture
+def spec(tmp_path) -> SurveySpec:
+    for label, records in EXPORTS.items():
+        (tmp_path / label).mkdir()
+        (tmp_path / label / "export.csv").write_bytes(csv_text([HEADER, *records]).encode())
+    return SurveySpec(tuple(WaveFolder(label, "prefixed", str(tmp_path / label)) for label in EXPORTS))
+
+
 @pytest.fixture
 def scanned(spark, monkeypatch) -> list[str]:
     """The folders that the test reads, each as often as the plan of an action names it."""
@@ -99,3 +117,27 @@ def test_gold_counts_silver_even_if_no_table_needs_a_column_of_it(spark, silver,
 def test_shared_counts_tell_null_from_left_out_and_allow_a_repeated_grouping(silver):
     groupings = [[q.LEVEL], [q.LEVEL, q.REGION], [q.REGION, q.LEVEL], []]
     assert list(map(rows, counts_by_each(silver, groupings))) == [rows(counts(silver, by)) for by in groupings]
+
+
+def test_silver_is_summarised_without_reading_back_what_was_written(spark, spec, folders, scanned):
+    run_silver(spark, spec, folders.root)
+    assert sorted(path for path in scanned if path.startswith(folders.root)) == sorted(map(folders.bronze, EXPORTS))
+    assert summarised_rows(spark, folders.silver_summary) == EXPORTED_ROWS
+
+
+def test_a_written_table_counts_all_of_its_rows_and_no_others(spark, silver, folders):
+    in_order, nothing = silver.orderBy(q.LEVEL), silver.where("false")
+    writes = [(in_order, "overwrite", RESPONSES), (silver, "append", 2 * RESPONSES), (nothing, "overwrite", 0)]
+    for df, mode, expected in writes:
+        table = write_table(df, folders.silver, mode)
+        assert table.row_count == table.rows.count() == expected
+        assert table.rows.sparkSession is spark
+
+
+def test_a_write_follows_the_callers_settings_and_leaves_its_session_fit_for_models(spark, tmp_path, settings):
+    examples = [(float(number > 1), Vectors.dense(number)) for number in range(4)]
+    with settings({"spark.sql.parquet.compression.codec": "gzip"}):
+        stored = write_table(spark.createDataFrame(examples, ["label", "features"]), str(tmp_path / "table")).rows
+    assert list(tmp_path.glob("table/*.gz.parquet"))
+    model = LogisticRegression(maxIter=5).fit(stored)
+    assert model.transform(stored).where("prediction = label").count() == len(examples)
