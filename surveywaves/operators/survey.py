alias_backfill_job: read only the asked columns to count answers

Symptom: Counting the answers to two aliases, before and after the repair, read all of Silver twice.
Evidence: The answers were picked from one array of all questions at places known only at run time, so both scans decoded all 101 columns and took 15 percent of the job's task CPU.
Fix: When few questions are asked for and every wave keeps them in the same place, as stored Silver does, Survey picks them at constant places, so Spark prunes the other columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1282 -> 1148 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.11 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5801 -> 4833 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 12.58 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 104 -> 106 MB; with hot keys, at 1 GB of input CPU 1193 -> 1184 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.11 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -98,9 +98,21 @@ class Survey:
         """Like `current`, for expressions over `declared`. Only their results cross the shuffle."""
         return latest(self.declared.select(RESPONSE_ID, RECEIVED_AT, WAVE, *values), [RESPONSE_ID], [RECEIVED_AT])
 
+    def _cells_for(self, questions: Sequence[str]) -> tuple[Column, Column]:
+        """Give an array of cells that holds the answers to these questions, and their places in it.
+
+        Spark skips a column of stored Silver only if all cells are picked at constant places. Where most questions
+        are asked for, that saves little and picking costs more, so the record is left whole.
+        """
+        places = [set(self._positions(question)) for question in questions]
+        if not 0 < 2 * len(questions) <= len(self.layout.questions) or any(len(each) != 1 for each in places):
+            return F.col(CELLS), self.column_nos(questions)
+        return F.array(*[F.get(CELLS, place) for (place,) in places]), constant(list(range(len(places))), "array<int>")
+
     def _melt(self, questions: Sequence[str], keep: Sequence[str | Column], with_nulls: bool) -> DataFrame:
-        rows = self.declared.select(*keep, "wave_index", CELLS)
-        slots = rows.select("*", F.posexplode(self.column_nos(questions)).alias("_slot", "_column_no"))
+        needed, column_nos = self._cells_for(questions)
+        rows = self.declared.select(*keep, "wave_index", needed.alias(CELLS))
+        slots = rows.select("*", F.posexplode(column_nos).alias("_slot", "_column_no"))
         cells = slots.withColumn(ANSWER, F.get(CELLS, "_column_no")).drop(CELLS, "_column_no")
         return cells.withColumn(ANSWER, F.nullif(ANSWER, F.lit(""))) if with_nulls else cells.where(F.col(ANSWER) != "")
 

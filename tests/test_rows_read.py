@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from itertools import cycle, islice
 from urllib.parse import urlparse
@@ -11,12 +12,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from surveywaves import SurveySpec, WaveFolder
+from surveywaves import Survey, SurveySpec, Wave, WaveFolder, resolve_layout
 from surveywaves.jobs.gold import run_gold
 from surveywaves.jobs.silver import run_silver
 from surveywaves.labour import questions as q
 from surveywaves.labour.marts import MARTS, TECH_ADOPTION, with_salary
-from surveywaves.names import WAVE
+from surveywaves.names import CELLS, WAVE
 from surveywaves.operators.counts import counts, counts_by_each
 from surveywaves.sources.storage import Folders, read_summary, write_table
 from tests.compare import rows
@@ -141,3 +142,28 @@ def test_a_write_follows_the_callers_settings_and_leaves_its_session_fit_for_mod
     assert list(tmp_path.glob("table/*.gz.parquet"))
     model = LogisticRegression(maxIter=5).fit(stored)
     assert model.transform(stored).where("prediction = label").count() == len(examples)
+
+
+def test_counting_a_few_questions_reads_only_their_columns_of_stored_silver(silver, folders):
+    stored = Survey.from_silver(write_table(silver, folders.silver).rows, ["x", "y"])
+    plan = stored.answer_counts([q.WORK_MODEL, q.LEVEL], with_nulls=True)._jdf.queryExecution().executedPlan()
+    assert "ReadSchema: struct<nivel:string,modelo_trabalho:string,ano_pesquisa:string>" in plan.toString()
+
+
+@pytest.mark.parametrize("with_nulls", [True, False])
+@pytest.mark.parametrize("questions", [[], ["never asked"], [q.WORK_MODEL, "never asked", q.LEVEL], list(ANSWERS)[:-1]])
+def test_answers_of_stored_silver_count_the_same_for_few_and_many_questions(silver, folders, questions, with_nulls):
+    stored = Survey.from_silver(write_table(silver, folders.silver).rows, ["x", "y"])
+    declared = [record.asDict() for record in silver.collect() if record[WAVE]]
+    answers = Counter((record[WAVE], name, record.get(name) or None) for record in declared for name in questions)
+    expected = Counter((*key, n) for key, n in answers.items() if with_nulls or key[-1])
+    assert Counter(rows(stored.answer_counts(questions, with_nulls=with_nulls))) == expected
+
+
+def test_a_picked_cell_that_a_record_lacks_counts_as_no_answer(spark):
+    # Made-up records: a whole one, one that is too short, and two without cells.
+    records = [("x", RECORD), ("x", RECORD[:1]), ("x", []), ("x", None)]
+    layout = resolve_layout(spark, [Wave("x", "prefixed", tuple(HEADER))])
+    survey = Survey(spark.createDataFrame(records, f"{WAVE} string, {CELLS} array<string>"), layout)
+    counted = survey.answer_counts(["onde"], with_nulls=True)
+    assert set(rows(counted)) == {("x", "onde", "Remoto", 1), ("x", "onde", None, 3)}
